@@ -45,6 +45,20 @@ def chord_between(a: Column, b: Column) -> Column:
     return norm([a[axis] - b[axis] for axis in AXES])
 
 
+def bounding_box(place: str) -> list[Column]:
+    """Aggregates for the corners ``low`` and ``high`` of the smallest box around the places of a group."""
+    return [
+        F.struct(*(extreme(f"{place}.{axis}").alias(axis) for axis in AXES)).alias(name)
+        for name, extreme in (("low", F.min), ("high", F.max))
+    ]
+
+
+def chords_to_box(place: Column) -> tuple[Column, Column]:
+    """The straight-line distances from a place to the nearest and the farthest point of a `bounding_box`."""
+    gaps = [(F.col("low")[axis] - place[axis], place[axis] - F.col("high")[axis]) for axis in AXES]
+    return norm([F.greatest(*gap, F.lit(0.0)) for gap in gaps]), norm([F.least(*gap) for gap in gaps])
+
+
 def metres_between(a: Column, b: Column) -> Column:
     """The great-circle distance between two unit vectors, accurate for close and for opposite places alike."""
     return 2 * EARTH_RADIUS_M * F.atan2(chord_between(a, b), norm([a[axis] + b[axis] for axis in AXES]))
@@ -55,7 +69,7 @@ def metres_to_chord(metres: Column) -> Column:
 
 
 def chord_to_metres(chord: Column) -> Column:
-    return 2 * EARTH_RADIUS_M * F.asin(chord / 2)
+    return 2 * EARTH_RADIUS_M * F.asin(F.when(chord > 2, 1).otherwise(chord / 2))
 
 
 def cell_of(place: Column, size: Column) -> Column:

@@ -68,11 +68,13 @@ def format_object(kind: Column, value: Column, datatype: Column, lang: Column) -
     )
 
 
-def pack_strings(*parts: Column | str) -> Column:
-    """One string from several, such that different parts, nulls included, never give the same string.
+def hash_strings(*parts: Column | str, seed: int = 0) -> Column:
+    """A 64-bit hash of several columns. Spark's own skips nulls, and so confuses ``(a, null)`` with ``(null, a)``."""
+    return F.xxhash64(F.lit(seed), *parts, *map(F.isnull, parts))
+
 
-    Hash this rather than the parts: Spark's hash functions skip nulls.
-    """
+def pack_strings(*parts: Column | str) -> Column:
+    """One string from several, such that different parts, nulls included, never give the same string."""
     lengths = [F.coalesce(F.octet_length(part), F.lit(-1)).cast("string") for part in parts]
     return F.concat_ws(" ", *lengths, *parts)
 

@@ -37,12 +37,14 @@ def saturation(tf: Column, field_len: Column, mean_len: Column) -> Column:
     return (K1 + 1) * tf / (tf + K1 * (1 - B + B * field_len / mean_len))
 
 
-def highlight(text: Column | str, wanted: Column, tags: tuple[str, str] = HIGHLIGHT_TAGS) -> Column:
-    """The whole text, with tags around each word whose token is in the array ``wanted``."""
-    opening, closing = map(F.lit, tags)
+def spellings(distinct_words: Column, wanted: Column) -> Column:
+    """Those of a text's words whose token is in the array ``wanted``."""
+    return F.filter(distinct_words, lambda word: F.array_contains(wanted, F.lower(word)))
 
-    def mark(piece: Column) -> Column:
-        return F.when(F.array_contains(wanted, F.lower(piece)), F.concat(opening, piece, closing)).otherwise(piece)
 
-    pieces = F.regexp_extract_all(text, F.lit(f"[{WORD_CHARACTERS}]+|[^{WORD_CHARACTERS}]+"), 0)
-    return F.array_join(F.transform(pieces, mark), "")
+def highlight(text: Column | str, marked_words: Column, tags: tuple[str, str] = HIGHLIGHT_TAGS) -> Column:
+    """The whole text, with tags around every occurrence of the words in a non-empty array."""
+    opening, closing = (tag.replace("\\", "\\\\").replace("$", "\\$") for tag in tags)
+    alternatives = F.array_join(marked_words, "|")
+    pattern = F.concat(F.lit(f"(^|[^{WORD_CHARACTERS}])("), alternatives, F.lit(f")(?![{WORD_CHARACTERS}])"))
+    return F.regexp_replace(text, pattern, F.lit(f"$1{opening}$2{closing}"))

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadmill.plans.staging import stage_measured
+from quadmill.plans.staging import scratch_scope, stage_measured
 from quadmill.schemas import STATEMENT
 from quadmill.storage.quad_store import QuadStore, WriteHook
 
@@ -17,6 +18,16 @@ _RECORD = "finished_loads"
 _RECORD_SCHEMA = "load_no int, rows_read bigint, added bigint, added_named bigint, stored bigint"
 
 
+class FinishedLoad(NamedTuple):
+    """The rows that a load read, the statements that it added, those in named graphs, and the total after it."""
+
+    load_no: int
+    rows_read: int
+    added: int
+    added_named: int
+    stored: int
+
+
 def run_loads(
     store: QuadStore, loaded: DataFrame, loads_per_commit: int = 1, before_write: WriteHook | None = None
 ) -> None:
@@ -34,18 +45,17 @@ def run_loads(
     stored = store.size()
     for start in range(0, len(pending), loads_per_commit):
         numbers = pending[start : start + loads_per_commit]
-        new, figures = _new_statements(store, loaded, numbers)
-        for number, added, named in zip(numbers, figures["added"], figures["named"]):
-            stored += added
-            record.append(
-                {"load_no": number, "rows_read": rows_read[number], "added": added, "added_named": named, "stored": stored}
-            )
-        store.append(new, {_RECORD: record}, before_write)
+        with scratch_scope(store.spark):
+            new, figures = _new_statements(store, loaded, numbers)
+            for number, added, named in zip(numbers, figures["added"], figures["named"]):
+                stored += added
+                record.append(FinishedLoad(number, rows_read[number], added, named, stored)._asdict())
+            store.append(new, {_RECORD: record}, before_write)
         log.info("Finished loads %s; the store holds %d statements", numbers, stored)
 
 
 def finished_loads(store: QuadStore) -> DataFrame:
-    """Per finished load: the rows it read, the statements it added, those in named graphs, and the total after it."""
+    """One row per `FinishedLoad`."""
     return store.spark.createDataFrame(store.snapshot().notes.get(_RECORD, []), _RECORD_SCHEMA)
 
 

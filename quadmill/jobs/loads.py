@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from quadmill.jobs.options import FullTextOptions, LoadOptions
 from quadmill.operators.documents import select_documents, subject_entries
 from quadmill.operators.statements import literal_entries
 from quadmill.plans.concurrency import run_together
+from quadmill.plans.staging import scratch_scope
 from quadmill.sources.delivery import Delivery
 from quadmill.storage.postings_table import PostingsTable
 from quadmill.storage.quad_store import QuadStore
@@ -39,7 +41,8 @@ def bulk_load(spark: SparkSession, options: LoadOptions, unpacked: Delivery | No
     """Add the files' statements to the store, creating it if need be. Rejects go to its folder ``quarantine``."""
     store = QuadStore(spark, options.location)
     quarantine = store.side_table("quarantine")
-    added = store.add(options.find_files(spark, unpacked).read(quarantine, options.strict))
+    with scratch_scope(spark):
+        added = store.add(options.find_files(spark, unpacked).read(quarantine, options.strict))
     log.info("Added %d statements to %s; rejects are in %s", added, store.location, quarantine)
     return store
 
@@ -54,7 +57,8 @@ def fulltext_load(
     """
     index = SearchIndex(spark, options.location, seed)
     quarantine = index.side_table("quarantine")
-    _index_literals(index, options.find_files(spark, unpacked).read(quarantine, options.strict), options)
+    with scratch_scope(spark):
+        _index_literals(index, options.find_files(spark, unpacked).read(quarantine, options.strict), options)
     log.info("Indexed the literals in %s; rejects are in %s", index.location, quarantine)
     return index
 
@@ -62,17 +66,21 @@ def fulltext_load(
 def load_warehouse(spark: SparkSession, options: FullTextOptions, unpacked: Delivery | None = None) -> Warehouse:
     """Run both loads on a single reading of the files, and keep the text index of the documents current."""
     warehouse = Warehouse.at(spark, options.location)
-    statements = options.find_files(spark, unpacked).read(warehouse.store.side_table("quarantine"), options.strict)
+    quarantine = warehouse.store.side_table("quarantine")
+    with scratch_scope(spark):
+        statements = options.find_files(spark, unpacked).read(quarantine, options.strict)
+        store = partial(warehouse.store.add, statements)
+        added, _ = run_together(spark, [store, partial(_make_searchable, warehouse, statements, options)])
+    log.info("Added %d statements to %s; rejects are in %s", added, options.location, quarantine)
+    return warehouse
 
-    def make_searchable() -> None:
-        entries = _index_literals(warehouse.index, statements, options)
-        if warehouse.postings.snapshot().version:
-            warehouse.postings.update(select_documents(warehouse.index.documents(), entries), entries)
-        else:
-            warehouse.postings.rebuild(warehouse.index.documents())
 
-    run_together(spark, [lambda: warehouse.store.add(statements), make_searchable])
-    return warehouse
+def _make_searchable(warehouse: Warehouse, statements: DataFrame, options: FullTextOptions) -> None:
+    entries = _index_literals(warehouse.index, statements, options)
+    if warehouse.postings.exists():
+        warehouse.postings.update(select_documents(warehouse.index.documents(), entries), entries)
+    else:
+        warehouse.postings.rebuild(warehouse.index.documents())
 
 
 def _index_literals(index: SearchIndex, statements: DataFrame, options: FullTextOptions) -> DataFrame:

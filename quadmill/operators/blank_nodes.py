@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadmill.functions.terms import BLANK_PREFIX, digest, is_blank, pack_strings
+from quadmill.functions.terms import BLANK_PREFIX, digest, hash_strings, is_blank
 from quadmill.operators.statements import distinct_statements
 from quadmill.operators.traversal import connected_components
 from quadmill.plans.joins import SkewedTable, salted_join, union_all
@@ -52,7 +52,7 @@ def _blank_nodes() -> Column:
 
 def _fingerprint(*parts: str) -> Column:
     """An aggregate that identifies a multiset of rows. Being a sum, it needs no order and no list of the rows."""
-    sums = (F.sum(F.xxhash64(F.lit(seed), pack_strings(*parts)).cast("decimal(28, 0)")) for seed in (1, 2))
+    sums = (F.sum(hash_strings(*parts, seed=seed).cast("decimal(28, 0)")) for seed in (1, 2))
     return F.concat_ws(" ", *sums)
 
 

@@ -6,6 +6,7 @@ or window can tell. Tasks therefore walk each sorted history once, at a cost per
 
 from __future__ import annotations
 
+import hashlib
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
@@ -59,12 +60,16 @@ class Document:
                 altered = True
         return altered
 
-    def parts(self, max_bytes: int) -> Iterator[tuple]:
-        """The text values, entries and part number of each row of the document."""
+    def content(self) -> tuple[list[str], Entries]:
+        """The text values and the entries, both sorted."""
         text = Counter(self.literals)
         text.update(self.drift)
-        values = sorted(text.elements())
-        entries = sorted((name, literal) for name, field in self.fields.items() for literal in field.elements())
+        entries = ((name, literal) for name, field in self.fields.items() for literal in field.elements())
+        return sorted(text.elements()), sorted(entries)
+
+    def parts(self, max_bytes: int) -> Iterator[tuple]:
+        """The text values, entries and part number of each row of the document."""
+        values, entries = self.content()
         count = (sum(map(len, values)) + sum(len(name) + len(literal) for name, literal in entries)) // max_bytes + 1
         if count == 1:
             yield values, entries, None
@@ -116,21 +121,33 @@ def apply_request(
 
 
 def replay(rows: Iterable[tuple], max_bytes: int) -> Iterator[tuple]:
-    """Walk stretches of histories, each sorted with the stored document's rows first.
+    """Walk histories, or numbered stretches of them, each sorted with the rows of its starting document first.
 
-    Gives one row per request, with its outcome, and the rows of the document that the last stretch ends with.
+    Gives a row with the outcome of each request and the rows of the final document. A numbered stretch also gives its
+    *seam*: the version and content that it began and ended with, and whether the count of versions started afresh.
     """
-    for (uri, context, _, is_last), stretch in groupby(rows, key=lambda row: row[:4]):
-        document = None
-        for *_, seq, op, version, names, literals, text_values in stretch:
+    for key, history in groupby(rows, key=lambda row: row[:3]):
+        is_stretch = key[2] is not None
+        document, began, restarted = None, None, False
+        for _, _, _, seq, op, version, names, literals, text_values in history:
             entries = list(zip(names, literals))
             if seq is None:
                 document = document or Document(version)
                 document.load(entries, text_values)
                 continue
+            if is_stretch and began is None:
+                began = _state(document)
             document, outcome = apply_request(document, op, version, entries)
-            state = (document.version, document.size) if document else (None, None)
-            yield uri, context, seq, op, outcome, *state, None, None, None
-        if document and is_last:
-            for part in document.parts(max_bytes):
-                yield uri, context, None, None, None, document.version, None, *part
+            restarted = restarted or outcome in ("created", "deleted")
+            after = (document.version, document.size) if document else (None, None)
+            yield *key, (seq, op, outcome, *after), None, None
+        for part in document.parts(max_bytes) if document else ():
+            yield *key, None, (document.version, *part), None
+        if began:
+            yield *key, None, None, (began, _state(document), restarted)
+
+
+def _state(document: Document | None) -> tuple:
+    if document is None:
+        return None, None
+    return document.version, hashlib.sha256(repr(document.content()).encode()).digest()

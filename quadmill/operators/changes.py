@@ -7,29 +7,20 @@ current. A refused request changes nothing and does not stop the others.
 
 from __future__ import annotations
 
-from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadmill.functions.fields import clean_entries
-from quadmill.operators.change_rules import replay
 from quadmill.operators.documents import HEAD, select_documents, summarise
+from quadmill.operators.histories import walk_histories
 from quadmill.plans.joins import join_on, salted_join, union_all
-from quadmill.plans.python_tasks import map_rows
-from quadmill.plans.sizing import DOCUMENT_BYTES, ROWS_PER_TASK, is_small
-from quadmill.plans.staging import stage, stage_counted
-from quadmill.schemas import DOCUMENT_KEY, ENTRIES_TYPE
+from quadmill.plans.staging import stage
+from quadmill.schemas import DOCUMENT_KEY
 
 REFUSALS = ("conflict", "missing", "unknown_op")
-# Bounds the list of cuts that each request of a hot document is compared with.
-MAX_CUTS = 1024
 _OUTCOME = ["seq", *DOCUMENT_KEY, "op", "outcome", "doc_version"]
-_REPLAY_SCHEMA = (
-    "uri string, context string, seq bigint, op string, outcome string, doc_version bigint, entries bigint, "
-    f"text_values array<string>, props {ENTRIES_TYPE}, part int"
-)
 
 
 class Applied(NamedTuple):
@@ -40,12 +31,6 @@ class Applied(NamedTuple):
     outcomes: DataFrame
 
 
-def distinct_requests(changes: DataFrame) -> DataFrame:
-    """Each request once, however often it was sent, with clean entries."""
-    requests = changes.select("seq", "op", *DOCUMENT_KEY, "expected_version", "props").distinct()
-    return requests.withColumn("props", clean_entries("props"))
-
-
 def refused(outcomes: DataFrame) -> DataFrame:
     return outcomes.where(F.col("outcome").isin(*REFUSALS)).selectExpr("seq", *DOCUMENT_KEY, "op", "outcome AS reason")
 
@@ -90,7 +75,7 @@ def delete_documents(documents: DataFrame, changes: DataFrame) -> Applied:
     found = stage(
         salted_join(earliest, select_documents(documents, deletes).select(*HEAD).distinct(), DOCUMENT_KEY)
         .groupBy(*HEAD)
-        .agg(F.min(F.when(_version_matches(), F.col("seq"))).alias("deleter"))
+        .agg(F.expr("min(seq) FILTER (WHERE coalesce(expected_version = doc_version, true))").alias("deleter"))
     )
     outcome = F.expr(
         "CASE WHEN doc_version IS NULL OR seq > deleter THEN 'missing'"
@@ -112,57 +97,11 @@ def update_documents(documents: DataFrame, changes: DataFrame) -> Applied:
 def apply_changes(documents: DataFrame, changes: DataFrame) -> Applied:
     """Apply any mix of requests. ``doc_version`` and ``entries`` describe the document after each request.
 
-    Only the documents that the requests name are shuffled. They meet their requests in one sort, and each task then
-    streams through its histories, holding one document at a time.
+    Only the documents that the requests name take part.
     """
-    content = ["props.property AS names", "props.literal AS literals"]
-    requests = distinct_requests(changes).selectExpr(*DOCUMENT_KEY, "seq", "op", "expected_version AS version", *content)
-    stored = select_documents(documents, changes).selectExpr(
-        *DOCUMENT_KEY, "doc_version AS version", *content, "text_values"
-    )
-    stretch = [*DOCUMENT_KEY, "stretch"]
-    histories = (
-        _cut_histories(union_all([requests, stored]), changes)
-        .select(*stretch, "is_last", "seq", "op", "version", "names", "literals", "text_values")
-        .repartition(*stretch)
-        .sortWithinPartitions(*stretch, "seq")
-    )
-    walk = partial(replay, max_bytes=DOCUMENT_BYTES.of(changes.sparkSession))
-    replayed = stage(map_rows(histories, walk, _REPLAY_SCHEMA))
+    walked = walk_histories(select_documents(documents, changes), changes)
     return Applied(
-        replayed.where("seq IS NULL").select(*HEAD, "text_values", "props", "part"),
-        replayed.select(*DOCUMENT_KEY),
-        replayed.where("seq IS NOT NULL").select(*_OUTCOME, "entries"),
-    )
-
-
-def _version_matches() -> Column:
-    return F.expr("expected_version IS NULL OR expected_version = doc_version")
-
-
-def _cut_histories(rows: DataFrame, changes: DataFrame) -> DataFrame:
-    """Divide the long history of a hot document into stretches that different tasks can walk.
-
-    A delete without an expected version leaves no document, whatever came before it, so the requests after it depend
-    on nothing earlier. Enough of these deletes are picked, by hash, to give stretches of about a task's worth of rows.
-    """
-    uncut = rows.withColumns({"stretch": F.lit(0), "is_last": F.lit(True)})
-    if is_small(changes):
-        return uncut
-    resets = F.expr("op = 'delete' AND expected_version IS NULL")
-    wanted_cuts = F.least(F.floor(F.count("*") / ROWS_PER_TASK.of(changes.sparkSession)), F.lit(MAX_CUTS))
-    hot, count = stage_counted(changes.groupBy(*DOCUMENT_KEY).agg(wanted_cuts.alias("wanted")).where("wanted > 0"))
-    if not count:
-        return uncut
-    cuts = (
-        salted_join(changes.where(resets).select(*DOCUMENT_KEY, "seq"), hot, DOCUMENT_KEY)
-        .groupBy(*DOCUMENT_KEY, F.pmod(F.hash("seq"), "wanted"))
-        .agg(F.min_by("seq", F.xxhash64("seq")).alias("seq"))
-        .groupBy(*DOCUMENT_KEY)
-        .agg(F.collect_list("seq").alias("cuts"))
-    )
-    return (
-        salted_join(rows, cuts, DOCUMENT_KEY, "left")
-        .withColumn("stretch", F.expr("coalesce(array_size(filter(cuts, cut -> cut < seq)), 0)"))
-        .withColumn("is_last", F.expr("stretch = coalesce(array_size(cuts), 0)"))
+        walked.where("document IS NOT NULL").select(*DOCUMENT_KEY, "document.*"),
+        changes.select(*DOCUMENT_KEY),
+        walked.where("request IS NOT NULL").select(*DOCUMENT_KEY, "request.*").select(*_OUTCOME, "entries"),
     )

@@ -87,12 +87,6 @@ def in_scope(scope: Column, wanted_context: Column) -> Column:
     )
 
 
-def in_contexts(contexts: Iterable[str | None]) -> Column:
-    """Whether a row's ``context`` is listed; None lists the default graph."""
-    listed = set(contexts)
-    return F.when(F.col("context").isNull(), None in listed).otherwise(F.col("context").isin(sorted(listed - {None})))
-
-
 def flatten(documents: DataFrame) -> DataFrame:
     """One row per copy of each value; an empty document gives one row with a null literal."""
     return documents.select(*HEAD, F.inline_outer(_all_values()))

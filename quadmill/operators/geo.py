@@ -16,7 +16,7 @@ from quadmill.functions.wkt import SHAPE_PATTERNS, on_earth, point_position
 from quadmill.operators.documents import in_scope
 from quadmill.operators.postings import TextIndex
 from quadmill.operators.search import HIT, find_hits
-from quadmill.plans.joins import join_on, salted_join
+from quadmill.plans.joins import join_on, prefilter, salted_join
 from quadmill.plans.ranking import rank_within
 from quadmill.plans.staging import stage
 from quadmill.schemas import DOCUMENT_KEY
@@ -89,28 +89,42 @@ def nearest_documents(points: DataFrame, requests: DataFrame, count: int) -> Dat
     """
     centres = _valid(requests)
     points = stage(join_on(points, centres.select("property").distinct(), ["property"], "semi"))
-    sizes = F.explode(F.lit(CELL_SIZES))
-    size = F.col("size")
+    reaches = _sufficient_reaches(points, centres, count)
+    circles = stage(centres.join(reaches, "request_id", "left").fillna(math.inf, ["reach_m"]))
+    # Under a constant bound on the rank, Spark keeps only each task's best rows per request ahead of the shuffle.
+    rank = F.row_number().over(Window.partitionBy("request_id").orderBy(*_nearest_first()))
+    return _within_reach(points, circles, carried=[]).withColumn("rank", rank).where(F.col("rank") <= count)
 
-    one_per_document = points.groupBy(*DOCUMENT_KEY, "property").agg(F.min(F.struct("lon", "lat")).alias("first"))
-    filed = one_per_document.select(
-        "property", "context", sphere.unit_vector("first.lon", "first.lat").alias("place")
-    ).withColumn("size", sizes)
+
+def _sufficient_reaches(points: DataFrame, centres: DataFrame, count: int) -> DataFrame:
+    """Per request with ``count`` documents in scope: a distance ``reach_m`` within which that many are sure to lie.
+
+    Documents are counted per cell in grids of every size. If the cells around a centre hold enough of them, the
+    farthest corner of their bounding boxes is such a distance.
+    """
+    sizes, size = F.explode(F.lit(CELL_SIZES)), F.col("size")
     around = sphere.with_cells_around(centres.withColumn("size", sizes), F.col("centre"), size / 2, size)
-    # The farthest of `count` or more documents near a centre bounds the distance of the `count` nearest.
-    reaches = (
-        salted_join(filed.withColumn("cell", sphere.cell_of(F.col("place"), size)).drop("size"), around, ["property", "cell"])
+    filed = (
+        points.groupBy(*DOCUMENT_KEY, "property")
+        .agg(F.min(F.struct("lon", "lat")).alias("first"))
+        .select("property", "context", sphere.unit_vector("first.lon", "first.lat").alias("place"))
+        .withColumn("size", sizes)
+        .withColumn("cell", sphere.cell_of(F.col("place"), size))
+    )
+    cells = (
+        prefilter(filed, around, ["cell"])
+        .groupBy("property", "context", "cell")
+        .agg(F.count("*").alias("documents"), *sphere.bounding_box("place"))
+    )
+    return (
+        salted_join(cells, around, ["property", "cell"])
         .where(in_scope(F.col("graph_scope"), F.col("wanted_context")))
         .groupBy("request_id", "size")
-        .agg(F.count("*").alias("found"), F.max(sphere.metres_between(F.col("place"), F.col("centre"))).alias("far"))
+        .agg(F.sum("documents").alias("found"), F.max(sphere.chords_to_box(F.col("centre"))[1]).alias("far"))
         .where(F.col("found") >= count)
         .groupBy("request_id")
-        .agg((F.min("far") + 10**-DISTANCE_DECIMALS).alias("reach_m"))
+        .agg(sphere.chord_to_metres(F.min("far") + _SLACK).alias("reach_m"))
     )
-    circles = stage(centres.join(reaches, "request_id", "left").fillna(math.inf, ["reach_m"]))
-    # Under a constant bound on the rank, Spark keeps only each task's best rows per request ahead of the shuffle.
-    rank = F.row_number().over(Window.partitionBy("request_id").orderBy(*_nearest_first()))
-    return _within_reach(points, circles, carried=[]).withColumn("rank", rank).where(F.col("rank") <= count)
 
 
 def _nearest_first() -> list[Column]:

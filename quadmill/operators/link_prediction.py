@@ -56,7 +56,7 @@ def propose_links(model: LinkModel, statements: DataFrame, min_score: float = 0.
     usage = present.groupBy("p", "s").count()
     single_valued = usage.groupBy("p").agg(F.avg("count").alias("mean")).where(F.col("mean") < SINGLE_VALUED_BELOW)
     filled = salted_join(usage, single_valued, ["p"], "semi").select("s", "p")
-    scored = _products_above(model, min_score).where("s != o_value")
+    scored = products_above(model, min_score).where("s != o_value")
     return join_on(join_on(scored, filled, ["s", "p"], "anti"), present, ["s", *TRAIT], "anti")
 
 
@@ -82,7 +82,7 @@ def _dot(other: str, rank: int) -> str:
     return " + ".join(f"vector[{k}] * {other}[{k}]" for k in range(rank))
 
 
-def _products_above(model: LinkModel, threshold: float) -> DataFrame:
+def products_above(model: LinkModel, threshold: float) -> DataFrame:
     """Every resource and link trait whose dot product reaches the threshold, found without trying all pairs.
 
     In such a pair, some dimension contributes at least its share of the threshold. Traits are filed by dimension, sign

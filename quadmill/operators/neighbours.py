@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadmill.functions import sphere
-from quadmill.functions.sphere import AXES
 from quadmill.plans.joins import salted_join, union_all
 from quadmill.plans.staging import stage, stage_counted
 
@@ -109,17 +108,13 @@ def _summarise_cells(places: DataFrame) -> DataFrame:
         F.count("*").alias("places"),
         F.sum("anchors").alias("anchors"),
         F.expr("IF(count(owner) = count(*) AND min(owner) = max(owner), min(owner), NULL)").alias("owner"),
-        F.struct(*(F.min(f"place.{axis}").alias(axis) for axis in AXES)).alias("low"),
-        F.struct(*(F.max(f"place.{axis}").alias(axis) for axis in AXES)).alias("high"),
+        *sphere.bounding_box("place"),
     )
 
 
 def _judge_cells(frontier: DataFrame, cells: DataFrame, reach: float) -> DataFrame:
     """From its bounding box: is a cell wholly ``inside`` a probe's circle, and must it be divided (``open``)?"""
-    below = [F.col("low")[axis] - F.col("probe")[axis] for axis in AXES]
-    above = [F.col("probe")[axis] - F.col("high")[axis] for axis in AXES]
-    near = sphere.norm([F.greatest(a, b, F.lit(0.0)) for a, b in zip(below, above)])
-    far = sphere.norm([F.least(a, b) for a, b in zip(below, above)])
+    near, far = sphere.chords_to_box(F.col("probe"))
     met = (
         salted_join(frontier, cells, ["cell"])
         .select(*_PROBE, "counting", "cell", "anchors", near.alias("near"), far.alias("far"), _is_foreign().alias("other"))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,10 +20,15 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
 
     Every node starts with one unit, and each step forwards what has just arrived along the links, damped. A score is
     a node's share of all that ever arrived; nodes without links need no extra term, as they only scale that total.
-    If at most ``e`` per node is left unforwarded, no total is more than the fraction ``e`` too low. Small amounts are
-    therefore dropped, and after a few steps only the neighbourhoods of cycles are still at work.
     """
-    links = stage(links.where("source != target"))
+    nodes, edges = _numbered(stage(links.where("source != target")), damping)
+    arrivals = union_all(_waves(nodes.selectExpr("id", "1D AS amount"), edges, tolerance))
+    totals, figures = stage_measured(arrivals.groupBy("id").agg(F.sum("amount").alias("amount")), total=F.sum("amount"))
+    return nodes.join(totals, "id").select("node", (F.col("amount") / F.lit(figures["total"])).alias("score"))
+
+
+def _numbered(links: DataFrame, damping: float) -> tuple[DataFrame, SkewedTable]:
+    """The graph with integers for IRIs, since its edges are read in every step, and each edge's damped ``share``."""
     nodes = stage(
         links.selectExpr("stack(2, source, 1, target, 0) AS (node, degree)")
         .groupBy("node")
@@ -30,23 +38,34 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     sources = nodes.select(F.col("node").alias("source"), "id", F.try_divide(F.lit(damping), "degree").alias("share"))
     leaving = SkewedTable(links, ["source"]).join(sources, staged=True)
     numbered = SkewedTable(leaving, ["target"]).join(nodes.selectExpr("node AS target", "id AS next"), staged=True)
-    edges = SkewedTable(stage(numbered.select("id", "next", "share")), ["id"])
+    return nodes, SkewedTable(stage(numbered.select("id", "next", "share")), ["id"])
+
 
-    arrivals = [nodes.selectExpr("id", "1D AS amount")]
-    moving = arrivals[0]
-    allowance = tolerance / (1 + tolerance) * (1 - _ALLOWANCE_DECAY)
-    while True:
-        forwarded = edges.join(moving, staged=True).groupBy(F.col("next").alias("id"))
+def _waves(start: DataFrame, edges: SkewedTable, tolerance: float) -> Iterator[DataFrame]:
+    """The ``amount`` that arrives at each node in each step. Two bounds each use a little under half the tolerance.
+
+    If at most ``e`` per node is ever left unforwarded, no total is more than the fraction ``e`` too low. Small amounts
+    are therefore dropped, and after a few steps only the neighbourhoods of cycles are still at work.
+    If step ``k`` brings no node more than the fraction ``e / k`` of what it has forwarded so far, all later steps add
+    at most about the fraction ``e``, so the walk ends there.
+    """
+    budget = 0.49 * tolerance
+    allowance = budget * (1 - _ALLOWANCE_DECAY)
+    yield start
+    moving = start.selectExpr("id", "amount", "amount AS forwarded")
+    for step in count(1):
+        sent = edges.join(moving.select("id", "amount"), staged=True).selectExpr("next AS id", "amount * share AS amount")
+        goes_on = F.col("amount") > allowance
+        matters = F.col("amount") > F.col("forwarded") * (budget / step)
         arrived, figures = stage_measured(
-            forwarded.agg(F.sum(F.expr("amount * share")).alias("amount")), largest=F.max("amount")
+            union_all([sent.withColumn("forwarded", F.lit(0.0)), moving.drop("amount")])
+            .groupBy("id")
+            .agg(F.sum("amount").alias("amount"), F.sum("forwarded").alias("forwarded"))
+            .where("amount IS NOT NULL"),
+            mattering=F.count_if(goes_on & matters),
         )
-        arrivals.append(arrived)
-        if (figures["largest"] or 0) <= allowance:
-            break
-        moving = arrived.where(F.col("amount") > allowance)
+        yield arrived.select("id", "amount")
+        if not figures["mattering"]:
+            return
+        moving = arrived.where(goes_on).selectExpr("id", "amount", "amount + forwarded AS forwarded")
         allowance *= _ALLOWANCE_DECAY
-
-    totals, figures = stage_measured(
-        union_all(arrivals).groupBy("id").agg(F.sum("amount").alias("amount")), total=F.sum("amount")
-    )
-    return nodes.join(totals, "id").select("node", (F.col("amount") / F.lit(figures["total"])).alias("score"))

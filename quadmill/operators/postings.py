@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from quadmill.functions.fields import group_entries
 from quadmill.functions.text import inverse_frequency, saturation, words
 from quadmill.operators.documents import sum_over_parts
-from quadmill.plans.joins import join_on, salted_join, union_all
+from quadmill.plans.expressions import one_of
+from quadmill.plans.joins import join_on, prefilter, salted_join, union_all
 from quadmill.plans.sizing import few_rows, spread
 from quadmill.plans.staging import stage
 from quadmill.schemas import DOCUMENT_KEY, TERM
@@ -64,13 +65,15 @@ class Wanted(NamedTuple):
         return cls(None if rows is None else {row.property for row in rows})
 
     def has_property(self) -> Column:
-        if self.properties is None:
-            return F.lit(True)
-        named = F.col("property").isin(sorted(set(self.properties) - {None}))
-        return named | F.col("property").isNull() if None in self.properties else named
+        return F.lit(True) if self.properties is None else one_of("property", self.properties)
 
     def has_token(self) -> Column:
-        return F.lit(True) if self.tokens is None else F.col("token").isin(sorted(self.tokens))
+        return F.lit(True) if self.tokens is None else one_of("token", self.tokens)
+
+    def narrow(self, rows: DataFrame, terms: DataFrame) -> DataFrame:
+        """Drop rows of unwanted terms before any shuffle, whether or not the terms could be listed."""
+        rows = rows.where(self.has_property() & self.has_token())
+        return prefilter(rows, terms, TERM) if self.tokens is None else rows
 
 
 class DocumentScan:
@@ -81,7 +84,7 @@ class DocumentScan:
 
     def frequencies(self, terms: DataFrame) -> DataFrame:
         wanted = Wanted.from_terms(terms)
-        found = _explode_tokens(_field_words(self.documents, wanted)).where(wanted.has_token())
+        found = wanted.narrow(_explode_tokens(_field_words(self.documents, wanted)), terms)
         return found.groupBy(*POSTING_KEY).agg(F.count("*").alias("tf"))
 
     def weights(self, terms: DataFrame) -> DataFrame:
@@ -97,7 +100,7 @@ class DocumentScan:
         wanted = Wanted.from_terms(terms)
         values = _fields(self.documents, wanted).select("*", F.posexplode("values").alias("value_no", "value"))
         found = _explode_tokens(values.withColumn("words", words("value")).drop("values", "value"))
-        return found.where(wanted.has_token())
+        return wanted.narrow(found, terms)
 
     def vocabulary(self, fields: DataFrame) -> DataFrame:
         return _explode_tokens(_field_words(self.documents, Wanted.from_fields(fields))).select(*TERM).distinct()

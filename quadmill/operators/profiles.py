@@ -91,15 +91,9 @@ def join_cardinalities(statements: DataFrame) -> DataFrame:
 
     Paths are counted as the product of a resource's incoming and outgoing triples, and never listed.
     """
-    degrees = (
-        distinct_triples(statements)
-        .selectExpr("p", f"stack(2, s, 0, 1, IF({_IS_LINK}, o_value, NULL), 1, 0) AS (middle, arriving, leaving)")
-        .where("middle IS NOT NULL")
-        .groupBy("middle", "p")
-        .agg(F.sum("arriving").alias("arriving"), F.sum("leaving").alias("leaving"))
-    )
-    first = degrees.where("arriving > 0").selectExpr("middle", "p AS first_p", "arriving")
-    second = degrees.where("leaving > 0").selectExpr("middle", "p AS second_p", "leaving")
+    triples = distinct_triples(statements)
+    first = triples.where(_IS_LINK).groupBy("o_value", "p").count().toDF("middle", "first_p", "arriving")
+    second = triples.groupBy("s", "p").count().toDF("middle", "second_p", "leaving")
     return (
         join_on(first, second, ["middle"])
         .groupBy("first_p", "second_p")

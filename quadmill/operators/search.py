@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadmill.functions.fields import count_entries
-from quadmill.functions.text import HIGHLIGHT_TAGS, distinct_tokens, highlight, tokens
+from quadmill.functions.text import HIGHLIGHT_TAGS, distinct_tokens, highlight, spellings, tokens, words
 from quadmill.operators.postings import TextIndex
+from quadmill.plans.expressions import evaluated_once
 from quadmill.plans.joins import prefilter, salted_join
 from quadmill.plans.ranking import rank_within
 from quadmill.plans.sizing import spread
@@ -137,12 +138,14 @@ def highlight_hits(
     entries = (
         spread(prefilter(documents, hits, DOCUMENT_KEY))
         .select(*DOCUMENT_KEY, F.inline(count_entries(F.col("props"))))
-        .withColumn("present", distinct_tokens("literal"))
+        .withColumn("words", F.array_distinct(words("literal")))
     )
     return (
         salted_join(entries, salted_join(hits, asked, ["request_id"]), DOCUMENT_KEY)
-        .where("(searched IS NULL OR searched = property) AND arrays_overlap(present, wanted)")
-        .select(*HIT, *VALUE, highlight("literal", F.col("wanted"), tags).alias("highlighted"))
+        .where("searched IS NULL OR searched = property")
+        .withColumn("marked", evaluated_once(spellings(F.col("words"), F.col("wanted"))))
+        .where("size(marked) > 0")
+        .select(*HIT, *VALUE, highlight("literal", F.col("marked"), tags).alias("highlighted"))
     )
 
 

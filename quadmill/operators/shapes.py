@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quadmill.functions import planar
 from quadmill.functions.wkt import is_well_formed, shape_kind, shape_paths
+from quadmill.plans.expressions import evaluated_once
 from quadmill.plans.joins import join_on, salted_join, union_all
 from quadmill.plans.sizing import spread
 from quadmill.plans.staging import stage, stage_measured
@@ -59,7 +60,7 @@ def _distinct_shapes(entries: DataFrame, *kinds: str) -> tuple[DataFrame, list[i
         spread(entries.select("literal").distinct())
         .withColumn("kind", shape_kind(F.col("literal")))
         .where(F.col("kind").isin(*kinds))
-        .withColumn("paths", F.explode_outer(F.array(shape_paths(F.col("literal")))))
+        .withColumn("paths", evaluated_once(shape_paths(F.col("literal"))))
         .where(is_well_formed(F.col("kind"), F.col("paths")))
     )
     box = [

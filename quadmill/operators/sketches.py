@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quadmill.functions.terms import pack_strings
+from quadmill.functions.terms import hash_strings
 from quadmill.operators.indexes import sort_key
 from quadmill.plans.joins import union_all
 from quadmill.plans.staging import stage_counted, stage_measured
@@ -25,11 +25,9 @@ SPLIT_SAMPLE = 65_536
 
 def predicate_sketches(loaded: DataFrame) -> DataFrame:
     """Per load and predicate: its number of rows, and HyperLogLog sketches of its subjects and its objects."""
-    return loaded.groupBy("load_no", "p").agg(
-        F.count("*").alias("statements"),
-        F.hll_sketch_agg(F.xxhash64("s"), HLL_PRECISION).alias("subjects"),
-        F.hll_sketch_agg(F.xxhash64(pack_strings(*OBJECT)), HLL_PRECISION).alias("objects"),
-    )
+    hashed = loaded.select("load_no", "p", F.xxhash64("s").alias("subjects"), hash_strings(*OBJECT).alias("objects"))
+    sketches = (F.hll_sketch_agg(name, HLL_PRECISION).alias(name) for name in ("subjects", "objects"))
+    return hashed.groupBy("load_no", "p").agg(F.count("*").alias("statements"), *sketches)
 
 
 def merge_predicate_sketches(sketches: DataFrame) -> DataFrame:
@@ -40,13 +38,13 @@ def merge_predicate_sketches(sketches: DataFrame) -> DataFrame:
 
 def pair_sketch(statements: DataFrame) -> DataFrame:
     """A count-min sketch of the predicate-object pairs, as rows of ``cell`` and ``n``. Sketches add up cell by cell."""
-    hashed = statements.select(_pair_hash().alias("pair_hash"))
+    hashed = statements.select(hash_strings(*PAIR).alias("pair_hash"))
     return hashed.select(F.explode(F.array(*_cells())).alias("cell")).groupBy("cell").agg(F.count("*").alias("n"))
 
 
 def estimate_pairs(sketch: DataFrame, asked: DataFrame) -> DataFrame:
     """Add to each row an ``estimate`` of its pair's count, which is never too low. Needs no shuffle."""
-    rows = asked.withColumn("pair_hash", _pair_hash())
+    rows = asked.withColumn("pair_hash", hash_strings(*PAIR))
     counts = [f"n{depth}" for depth in range(SKETCH_DEPTH)]
     for cell, count in zip(_cells(), counts):
         rows = rows.join(F.broadcast(sketch.withColumnRenamed("n", count)), cell == F.col("cell"), "left").drop("cell")
@@ -71,14 +69,14 @@ def index_splits(statements: DataFrame, indexes: Sequence[str], ranges: int, sam
     They are the quantiles of a sample of bounded size. It is drawn by hash, so a statement's chance does not depend on
     its number of copies, and only the sample has to be made distinct and sorted.
     """
-    draw = F.xxhash64(pack_strings(*STATEMENT))
-    distinct = statements.select(F.hll_sketch_estimate(F.hll_sketch_agg(draw))).first()[0]
+    draw = hash_strings(*STATEMENT)
+    distinct = statements.select(draw.alias("draw")).select(F.approx_count_distinct("draw")).first()[0]
     drawn = statements.select(*STATEMENT).where(F.abs(draw / 2.0**63) <= sample_size / max(distinct, 1))
     sample, size = stage_counted(drawn.distinct())
     positions = F.lit([max(1, round(split * size / ranges)) for split in range(1, ranges)])
 
     def splits(index: str) -> DataFrame:
-        position = F.row_number().over(Window.partitionBy(F.col("s").isNull()).orderBy(*sort_key(index)))
+        position = F.row_number().over(Window.orderBy(*sort_key(index)))
         return (
             sample.withColumn("position", position)
             .where(F.array_contains(positions, F.col("position")))
@@ -90,10 +88,6 @@ def index_splits(statements: DataFrame, indexes: Sequence[str], ranges: int, sam
     return union_all(map(splits, indexes))
 
 
-def _pair_hash() -> Column:
-    return F.xxhash64(pack_strings(*PAIR))
-
-
 def _cells() -> list[Column]:
     """The cell of ``pair_hash`` in each row of the sketch."""
     return [

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadmill.plans.concurrency import run_together
-from quadmill.plans.joins import SkewedTable, join_on, salted_join, union_all
-from quadmill.plans.staging import LoopState, stage, stage_counted
+from quadmill.plans.joins import SkewedTable, salted_join
+from quadmill.plans.staging import LoopState, stage
 
 # A pointer that has wound around a cycle for longer than this cannot be part of a shortest path.
 _MAX_STEPS = 1 << 30
@@ -62,23 +62,6 @@ def both_ways(links: DataFrame) -> DataFrame:
     return links.selectExpr("stack(2, source, target, target, source) AS (source, target)")
 
 
-def hop_distances(links: DataFrame, start: str) -> DataFrame:
-    """Every ``node`` connected to ``start`` in either direction, with the fewest links as ``hops``.
-
-    A breadth-first search. In an undirected graph a level borders only on the two next to it, so new nodes are checked
-    against the last two levels and not against all that were visited.
-    """
-    edges = SkewedTable(stage(both_ways(links)), ["source"])
-    levels = [links.sparkSession.range(0, 1, 1, 1).select(F.lit(start).alias("node"), F.lit(0).alias("hops"))]
-    while True:
-        reached = edges.join(levels[-1].selectExpr("node AS source"), "semi", staged=True).selectExpr("target AS node")
-        fresh = join_on(reached, union_all(levels[-2:]), ["node"], "anti").distinct()
-        level, count = stage_counted(fresh.withColumn("hops", F.lit(len(levels))))
-        if not count:
-            return union_all(levels)
-        levels.append(level)
-
-
 def connected_components(links: DataFrame) -> DataFrame:
     """Every ``node`` of a link with its ``component``, which is named after an arbitrary member.
 

@@ -16,13 +16,11 @@ def number_rows(table: DataFrame, name: str, within: Sequence[str] = ()) -> Data
 
     A row's number is its place in its file plus the rows in earlier files, so the window sees one row per file.
     """
-    file_order = F.expr(
-        r"shiftleft(bigint(split_part(_metadata.file_name, '-', 2)), 32)"
-        r" + bigint(regexp_extract(_metadata.file_name, r'[-.]c(\d+)\.[a-z0-9.]+$', 1))"
-    )
-    rows = table.select("*", file_order.alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    rows = table.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _row")
     run = [*within, "_file"]
-    running = Window.partitionBy(*within or [F.col("_file").isNull()]).orderBy("_file")
+    # Files are named after their task's number, and then by a counter if the task wrote several.
+    file_order = [F.expr("bigint(split_part(_file, '-', 2))"), F.length("_file"), F.col("_file")]
+    running = Window.partitionBy(*within).orderBy(*file_order)
     shifts = (
         rows.groupBy(*run)
         .agg(F.count("*").alias("_rows"), F.max("_row").alias("_last"))

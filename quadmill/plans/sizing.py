@@ -21,12 +21,15 @@ class Limit(NamedTuple):
 SMALL_INPUT_BYTES = Limit("spark.quadmill.smallInputBytes", 8 << 20)
 # A key with more rows than this is hot, and is spread over several tasks.
 ROWS_PER_TASK = Limit("spark.quadmill.rowsPerTask", 250_000)
+# A document with more write requests than this is hot, and its history is walked in several tasks.
+REQUESTS_PER_TASK = Limit("spark.quadmill.requestsPerTask", 20_000)
 # A search document with more text than this is stored as several rows.
 DOCUMENT_BYTES = Limit("spark.quadmill.documentBytes", 16 << 20)
 # Up to this many distinct values become a filter that reaches the file scan; more are joined.
-FILTER_VALUES = Limit("spark.quadmill.filterValues", 1000)
+FILTER_VALUES = Limit("spark.quadmill.filterValues", 2000)
 
-_BYTES_PER_CORE = 16 << 20
+# Spark gives a scan no more tasks than it has this many bytes.
+_BYTES_PER_SPLIT = 4 << 20
 
 
 def input_bytes(frame: DataFrame) -> int:
@@ -48,7 +51,7 @@ def is_broadcastable(frame: DataFrame) -> bool:
 def spread(frame: DataFrame) -> DataFrame:
     """Give every core a share of an input with too few file splits, ahead of costly work per row."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.isStreaming or input_bytes(frame) > cores * _BYTES_PER_CORE:
+    if input_bytes(frame) > cores * _BYTES_PER_SPLIT:
         return frame
     return frame.repartition(cores)
 

@@ -8,6 +8,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,6 +20,8 @@ from quadmill.filesystem import FileSystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without the setting."""
@@ -32,7 +37,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/quadmill/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex[:16]}"
+    parent = _scope.get() or f"{shared_folder(spark)}/quadmill/{spark.sparkContext.applicationId}"
+    return f"{parent}/{label}-{uuid.uuid4().hex[:16]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Stage into a new folder that is removed when the block ends. Nothing staged inside may be read afterwards."""
+    folder = scratch_path(spark, "scope")
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        FileSystem(spark).remove(folder)
 
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:

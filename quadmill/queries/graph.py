@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadmill.operators import link_prediction, reasoning, traversal, type_prediction
+from quadmill.operators import distances, link_prediction, reasoning, type_prediction
 from quadmill.operators.pagerank import pagerank
 from quadmill.operators.statements import links
 from quadmill.plans.concurrency import run_together
@@ -46,7 +46,7 @@ def ultimate_parents(spark: SparkSession, data_dir: str) -> DataFrame:
 def hop_distances(spark: SparkSession, data_dir: str, start: str = RESOURCES + "org/state") -> DataFrame:
     """The fewest ownership, management or acquaintance links between ``start`` and each resource connected to it."""
     ties = links(read_quads(spark, data_dir), terms("parent", "director", "knows"), ["iri"])
-    return traversal.hop_distances(ties, start).withColumnRenamed("node", "uri")
+    return distances.hop_distances(ties, start).withColumnRenamed("node", "uri")
 
 
 def rank_resources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,10 +55,11 @@ def read_rejects(spark: SparkSession, data_dir: str, output: str | None = None)
 def validate_sources(spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False) -> DataFrame:
     """Write a report with a verdict per file. With ``strict`` a failed file raises, which stops a load in time."""
     path = f"{output_folder(spark, output)}/report"
-    report, figures = write_measured(read_delivery(spark, data_dir).report(), path, failed=F.count_if(~F.col("passed")))
+    verdicts = read_delivery(spark, data_dir).report()
+    report, figures = write_measured(verdicts, path, failed=F.count_if(~F.col("passed")))
     if strict and figures["failed"]:
         raise BadSyntaxError(f"{figures['failed']} files have errors; see {path}")
-    return report
+    return report.drop("file_path")
 
 
 def union_quads(spark: SparkSession, data_dir: str) -> DataFrame:

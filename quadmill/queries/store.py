@@ -157,10 +157,13 @@ def repair_counters(spark: SparkSession, data_dir: str, output: str | None = Non
 def drop_graphs(
     spark: SparkSession, data_dir: str, output: str | None = None, graphs: Sequence[str] = RETIRED_GRAPHS
 ) -> DataFrame:
-    """Write the store without the listed graphs, and return the counters that fell."""
+    """Write the store without the listed graphs, or take them out of it if it exists; return the counters that fell."""
     quads = read_quads(spark, data_dir)
     store = QuadStore(spark, output_folder(spark, output))
-    store.drop_graphs(graphs)
+    if store.exists():
+        before = store.counters()
+        store.drop_graphs(graphs)
+        return counters.compare_counters(before, store.counters())
     store.add(statements.outside_graphs(quads, graphs))
     removed = counters.count_statements(statements.distinct_statements(quads.where(F.col("g").isin(*graphs))))
     return counters.lowered_counters(store.counters(), removed)

@@ -105,8 +105,8 @@ class Delivery:
             )
         )
         return (
-            self._files_in(*FORMAT_ENDINGS)
-            .drop("scope")
+            self.files.where(F.col("format").isin(*FORMAT_ENDINGS))
+            .select("file_id", "file_path", "format")
             .join(tally, "file_id", "left")
             .fillna(0, ["statements", "errors"])
             .withColumn("passed", F.col("errors") == 0)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadmill.functions.fields import DEFAULT_CONTEXT, entry, field_property
+from quadmill.plans.expressions import evaluated_once
 from quadmill.plans.sizing import spread
 from quadmill.plans.staging import stage
 from quadmill.schemas import DOCUMENT_KEY
@@ -24,7 +25,7 @@ def parse_json_documents(rows: DataFrame) -> DataFrame:
     # in the text's own hash proves that nothing follows.
     seal = F.md5("json_text")
     wrapped = F.try_parse_json(F.concat(F.lit("["), "json_text", F.lit(',"'), seal, F.lit('"]')))
-    parsed = rows.withColumn("_json", F.explode_outer(F.array(wrapped)))
+    parsed = rows.withColumn("_json", evaluated_once(wrapped))
 
     def typed(path: str, kind: str) -> Column:
         return _only(kind, F.try_variant_get("_json", path, "variant"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadmill.functions.terms import IRI_FORBIDDEN, unescape
+from quadmill.plans.expressions import evaluated_once
 
 XSD_STRING = "http://www.w3.org/2001/XMLSchema#string"
 
@@ -52,8 +53,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     which mean something only in valid lines. Blank nodes keep their labels as written.
     """
     captured = F.split(F.regexp_replace("line_text", _LINE, "\n".join(_CAPTURES.values())), "\n")
-    # Filters cannot be pushed through a generator, so later ones never copy the expression and match a line twice.
-    matched = lines.withColumn("_terms", F.explode_outer(F.array(captured)))
+    matched = lines.withColumn("_terms", evaluated_once(captured))
     term = {name: F.col("_terms")[index] for index, name in enumerate(_CAPTURES)}
     status = (
         F.when((term["p"] != "") & ((term["g"] == "") | (F.col("format") == "nquads")), "valid")

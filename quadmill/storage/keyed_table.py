@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,26 +38,34 @@ class KeyedTable(LayeredTables):
     def rows(self) -> DataFrame:
         return self._rows_at(self.snapshot())
 
-    def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
+    def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         base = self.snapshot()
         layer = self._new_layer(base)
         self._write_rows(layer, rows)
-        self._publish(base, [layer], batch)
+        self._publish(base, [layer])
 
-    def upsert(self, rows: DataFrame, keys: DataFrame, batch: Batch | None = None) -> None:
-        """Replace the rows that have one of ``keys`` by ``rows``; a key without a new row is deleted."""
+    def upsert(
+        self, rows: DataFrame, keys: DataFrame, batch: Batch | None = None, alongside: Sequence[Callable] = ()
+    ) -> None:
+        """Replace the rows that have one of ``keys`` by ``rows``; a key without a new row is deleted.
+
+        The actions ``alongside`` run at the same time, and the change is published only if they succeed too.
+        """
         base = self.snapshot()
         if base.includes(batch):
             return
         keys = keys.select(*self._key).distinct()
-        if not 0 < len(base.layers) < self._max_layers:
-            self.overwrite(join_on(self._rows_at(base), keys, self._key, "anti").unionByName(rows), batch)
-            return
         layer = self._new_layer(base)
-        write_keys = partial(write_table, keys, self._path(layer, "replaced"))
-        run_together(self.spark, [partial(self._write_change, base, layer, rows, keys), write_keys])
-        self._publish(base, [*base.layers, layer], batch)
+        kept = base.layers if len(base.layers) < self._max_layers else []
+        if kept:
+            write_keys = partial(write_table, keys, self._path(layer, "replaced"))
+            writes = [partial(self._write_change, base, layer, rows, keys), write_keys]
+        else:
+            whole = join_on(self._rows_at(base), keys, self._key, "anti").unionByName(rows)
+            writes = [partial(self._write_rows, layer, whole)]
+        run_together(self.spark, [*writes, *alongside])
+        self._publish(base, [*kept, layer], batch)
 
     def _write_rows(self, layer: str, rows: DataFrame) -> DataFrame:
         return write_table(rows, self._path(layer, "rows"))

@@ -45,6 +45,9 @@ class LayeredTables:
         self.location = location.rstrip("/")
         self._files = FileSystem(spark)
 
+    def exists(self) -> bool:
+        return self._files.exists(self._snapshot_path(1))
+
     def snapshot(self) -> Snapshot:
         """The newest snapshot, found by bisection because a stream leaves too many of them to list."""
         beyond = 1

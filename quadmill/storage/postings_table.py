@@ -55,8 +55,7 @@ class PostingsTable(KeyedTable):
         return self.rows().where(Wanted.from_fields(fields).has_property()).select(*TERM).distinct()
 
     def _postings_of(self, terms: DataFrame) -> DataFrame:
-        wanted = Wanted.from_terms(terms)
-        return self.rows().where(wanted.has_property() & wanted.has_token())
+        return Wanted.from_terms(terms).narrow(self.rows(), terms)
 
     def _write_rows(self, layer: str, rows: DataFrame, *carried_totals: DataFrame) -> DataFrame:
         written = write_table(rows.orderBy(*POSTING_KEY), self._path(layer, "rows"))

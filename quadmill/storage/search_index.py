@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quadmill.operators.changes import Applied, refused
-from quadmill.operators.documents import INDEX_SCHEMA, in_contexts, merge_entries, replace_entries
+from quadmill.operators.documents import INDEX_SCHEMA, merge_entries, replace_entries
+from quadmill.plans.expressions import one_of
 from quadmill.plans.staging import write_table
 from quadmill.schemas import DOCUMENT_KEY
 from quadmill.storage.keyed_table import KeyedTable
@@ -32,13 +34,13 @@ class SearchIndex(KeyedTable):
         self.upsert(replace_entries(self.documents(), entries), entries)
 
     def record(self, applied: Applied, batch: Batch | None = None) -> None:
-        """Store the result of write requests, after putting the refused ones in a new table under ``refused``."""
-        write_table(refused(applied.outcomes), self.side_table("refused"))
-        self.upsert(applied.documents, applied.keys, batch)
+        """Store the result of write requests, and put the refused ones in a new table under ``refused``."""
+        report = partial(write_table, refused(applied.outcomes), self.side_table("refused"))
+        self.upsert(applied.documents, applied.keys, batch, alongside=[report])
 
     def clear_contexts(self, contexts: Iterable[str | None]) -> None:
         """Delete the documents of the listed graphs; None lists the default graph. Needs no shuffle."""
-        self.overwrite(self.documents().where(~in_contexts(contexts)))
+        self.overwrite(self.documents().where(~one_of("context", contexts)))
 
     def clear(self) -> None:
         """Delete all documents. The index stays, with its schema."""

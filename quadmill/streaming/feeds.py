@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quadmill.filesystem import FileSystem
-from quadmill.plans.staging import scratch_path
+from quadmill.plans.sizing import spread
+from quadmill.plans.staging import scratch_path, scratch_scope
 from quadmill.storage.layers import Batch
 
 # State that has to be kept for ever does not fit on the heap. These apply unless the session says otherwise.
@@ -55,10 +56,10 @@ class Feed:
         """
 
         def handle(rows: DataFrame, number: int) -> None:
-            path = scratch_path(self.spark, "batch")
-            rows.write.parquet(path)
-            apply(self.spark.read.schema(rows.schema).parquet(path), Batch(self.checkpoint, number))
-            FileSystem(self.spark).remove(path)
+            with scratch_scope(self.spark):
+                path = scratch_path(self.spark, "batch")
+                rows.write.parquet(path)
+                apply(self.spark.read.schema(rows.schema).parquet(path), Batch(self.checkpoint, number))
 
         return self.start(stream.writeStream.outputMode(mode).foreachBatch(handle))
 
@@ -73,7 +74,7 @@ def backfill(table: DataFrame, feed: Feed, job: Callable[[Feed], StreamingQuery]
     numbered = table.withColumn("_arrival", F.monotonically_increasing_id())
     cuts = numbered.approxQuantile("_arrival", [part / deliveries for part in range(1, deliveries)], 0.01)
     delivery = sum(((F.col("_arrival") > cut).cast("int") for cut in cuts), F.lit(0))
-    numbered.withColumn("delivery", delivery).drop("_arrival").write.partitionBy("delivery").parquet(outbox)
+    spread(numbered.withColumn("delivery", delivery).drop("_arrival")).write.partitionBy("delivery").parquet(outbox)
 
     files.make_folder(feed.inbox)
     for number in range(deliveries):

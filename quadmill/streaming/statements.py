@@ -6,6 +6,7 @@ None of them uses a watermark: a statement may be sent again or arrive months la
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quadmill.functions.terms import digest
 from quadmill.operators.counters import count_statements
 from quadmill.plans.concurrency import run_together
+from quadmill.plans.staging import stage
 from quadmill.schemas import STATEMENT
 from quadmill.sources.delivery import Delivery, statements_of
 from quadmill.storage.append_log import AppendLog
@@ -36,16 +38,12 @@ def bad_lines(store: QuadStore) -> AppendLog:
 def load_lines(feed: Feed, delivery: Delivery, store: QuadStore) -> StreamingQuery:
     """Parse arriving lines of the delivery's files, store the new statements and quarantine the bad lines."""
 
-    def apply(records: DataFrame, batch: Batch) -> None:
-        run_together(
-            feed.spark,
-            [
-                lambda: bad_lines(store).append(delivery.rejects(records), batch),
-                lambda: store.add(statements_of(records)),
-            ],
-        )
+    def apply(lines: DataFrame, batch: Batch) -> None:
+        records = stage(replace(delivery, lines=lines).line_records())
+        quarantine = partial(bad_lines(store).append, delivery.rejects(records), batch)
+        run_together(feed.spark, [quarantine, partial(store.add, statements_of(records))])
 
-    return feed.each_batch(replace(delivery, lines=feed.stream()).line_records(), apply)
+    return feed.each_batch(feed.stream(), apply)
 
 
 def count_new_statements(feed: Feed, counters: CounterTable) -> StreamingQuery:
