@@ -7,6 +7,7 @@ resource has the trait and near 0 where it has not, so a high product for an abs
 
 from __future__ import annotations
 
+import json
 from typing import NamedTuple
 
 import numpy as np
@@ -74,39 +75,38 @@ def _orthonormal(traits: DataFrame, rank: int) -> DataFrame:
     strengths, directions = np.linalg.eigh(gram)
     usable = strengths > 1e-12 * max(strengths.max(), 1.0)
     rotation = directions * np.where(usable, np.maximum(strengths, 1e-300) ** -0.5, 0.0)
-    columns = ", ".join(f"array({', '.join(f'{value:.17e}' for value in column)})" for column in rotation.T)
-    return stage(traits.withColumn("vector", F.expr(f"transform(array({columns}), axis -> {_dot('axis', rank)})")))
+    axes = F.from_json(F.lit(json.dumps(rotation.T.tolist())), "array<array<double>>")
+    return stage(traits.withColumn("vector", F.transform(axes, lambda axis: _dot("vector", axis))))
 
 
-def _dot(other: str, rank: int) -> str:
-    return " + ".join(f"vector[{k}] * {other}[{k}]" for k in range(rank))
+def _dot(a: Column | str, b: Column | str) -> Column:
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, product: total + product)
 
 
 def products_above(model: LinkModel, threshold: float) -> DataFrame:
     """Every resource and link trait whose dot product reaches the threshold, found without trying all pairs.
 
-    In such a pair, some dimension contributes at least its share of the threshold. Traits are filed by dimension, sign
-    and power of two, and a resource asks for just the powers that are large enough next to its own component.
+    A product is at most the product of the two lengths. Traits are filed in bands by length, and a resource asks only
+    for the bands that are long enough for it. The squared lengths of all traits add up to the rank, so however many
+    traits there are, only a bounded number of them is long.
     """
-    share = threshold / model.rank
-    components = F.posexplode("vector").alias("dimension", "component")
+    length = F.sqrt(_dot("vector", "vector"))
     filed, figures = stage_measured(
-        model.traits.where("o_value IS NOT NULL")
-        .select("*", components)
-        .where("component != 0")
-        .selectExpr(*TRAIT, "vector AS other", "dimension", "component > 0 AS sign", "floor(log2(abs(component))) AS power"),
-        highest=F.coalesce(F.max("power"), F.lit(0)),
+        model.traits.where("o_value IS NOT NULL").select(*TRAIT, F.col("vector").alias("other"), _band(length)),
+        highest=F.coalesce(F.max("band"), F.lit(0)),
     )
     asking = (
-        model.resources.select("*", components)
-        .withColumn("lowest", F.floor(F.log2(F.try_divide(F.lit(share), F.abs("component")))))
-        .where(F.col("lowest") <= figures["highest"])
-        .selectExpr("s", "vector", "dimension", "component > 0 AS sign", f"explode(sequence(lowest, {figures['highest']})) AS power")
+        model.resources.select("*", _band(F.try_divide(F.lit(threshold), length)))
+        .where(F.col("band") <= figures["highest"])
+        .withColumn("band", F.explode(F.sequence("band", F.lit(figures["highest"]))))
     )
     return (
-        SkewedTable(asking, ["dimension", "sign", "power"])
+        SkewedTable(asking, ["band"])
         .join(filed, staged=True)
-        .selectExpr("s", *TRAIT, f"{_dot('other', model.rank)} AS score")
+        .select("s", *TRAIT, _dot("vector", "other").alias("score"))
         .where(F.col("score") >= threshold)
-        .distinct()
     )
+
+
+def _band(length: Column) -> Column:
+    return F.floor(4 * F.log2(length)).alias("band")

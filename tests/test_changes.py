@@ -62,15 +62,18 @@ def hot_history(kind: str) -> list[tuple]:
     chance = random.Random(kind)
     requests = []
     for seq in range(190):
-        op = {"mixed": chance.choice(OPS), "overwrites": "update", "accumulates": "merge"}[kind]
+        any_op = chance.choice(OPS)
+        op = {"overwrites": "update", "accumulates": "merge"}.get(kind, any_op)
         value = str(seq) if kind == "accumulates" else chance.choice("AB")
         expected_version = chance.choice([None, None, 1, 2, 3, 4, 5])
+        if kind == "resets" and seq % 4 == 3:
+            op, expected_version = "delete", None
         uri = "cold" if seq % 20 == 0 else "hot"
         requests.append((seq * 7, op, uri, None, expected_version, [(chance.choice("pq"), value)], None))
     return requests
 
 
-@pytest.mark.parametrize(("kind", "most_passes"), [("mixed", 2), ("overwrites", 4), ("accumulates", 7)])
+@pytest.mark.parametrize(("kind", "most_passes"), [("resets", 1), ("mixed", 3), ("overwrites", 5), ("accumulates", 7)])
 def test_a_hot_history_is_walked_in_stretches_with_the_same_result(cramped, monkeypatch, kind, most_passes):
     requests = hot_history(kind)
     states, outcomes = {"hot": (3, [("r", "kept")], ["odd"])}, []

@@ -31,15 +31,9 @@ def test_distances_units_and_scores(spark):
         TABLE_SCHEMAS["geo_requests"],
     )
     ranked = rows(geo.rank_by_distance(points, requests), "request_id", "rank", "uri", "distance", "score")
-    assert ranked == [
-        pytest.approx(row, rel=1e-6)
-        for row in [
-            (1, 1, "a", 0.0, 1.0),
-            (1, 2, "b", 111_195.08, 0.722012),
-            (1, 3, "c", 157_249.60, 0.606876),
-            (2, 1, "e", 0.998882, 0.500559),
-        ]
-    ]
+    assert [row[:3] for row in ranked] == [(1, 1, "a"), (1, 2, "b"), (1, 3, "c"), (2, 1, "e")]
+    assert [row[3] for row in ranked] == pytest.approx([0.0, 111_195.08, 157_249.60, 0.998882], rel=1e-6)
+    assert [row[4] for row in ranked] == pytest.approx([1.0, 0.722012, 0.606876, 0.500559], rel=1e-6)
     assert rows(geo.check_requests(requests), "reason") == [(None,), (None,), ("unsupported_unit",)]
 
 
@@ -57,9 +51,9 @@ def test_neighbours_in_crowded_places_match_measuring_every_pair(spark):
             if uri != other and (distance := metres(a, b)) <= 500:
                 gaps[uri][other] = min(distance, gaps[uri].get(other, math.inf))
     found = rows(count_neighbours(table(spark, points, POINT_SCHEMA), 500, crowded=4))
-    assert found == [
-        pytest.approx((uri, len(near), min(near.values(), default=None)), abs=1e-6) for uri, near in sorted(gaps.items())
-    ]
+    assert {uri: count for uri, count, _ in found} == {uri: len(near) for uri, near in gaps.items()}
+    nearest = {uri: min(near.values()) for uri, near in gaps.items() if near}
+    assert {uri: gap for uri, _, gap in found if gap is not None} == pytest.approx(nearest, abs=1e-6)
 
 
 def test_a_point_on_a_slanted_edge_is_covered(spark):
