@@ -98,7 +98,7 @@ def _search(arguments: argparse.Namespace) -> None:
         "request_id bigint, property string, query_text string, subject string",
     )
     hits = search_query_string(_existing(loads.Warehouse.at(spark, arguments.location).postings), request).hits
-    for hit in hits.orderBy(*best_first()).take(arguments.limit):
+    for hit in hits.orderBy(best_first(), "uri", "context").take(arguments.limit):
         print(f"{hit.score:.4f}\t{hit.uri}\t{hit.context or ''}")
 
 

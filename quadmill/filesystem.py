@@ -76,6 +76,14 @@ class FileSystem:
         if not system.rename(self._path(source), location):
             raise OSError(f"could not move {source} to {target}")
 
-    def remove(self, path: str) -> None:
-        system, location = self._resolve(path)
+
+class TemporaryFolder(FileSystem):
+    """A folder with a name of its own under ``parent``. It is the only kind of path that this package ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark)
+        self.path = f"{parent}/temporary-{uuid.uuid4().hex}"
+
+    def remove(self) -> None:
+        system, location = self._resolve(self.path)
         system.delete(location, True)

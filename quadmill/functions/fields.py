@@ -31,8 +31,9 @@ def field_property(name: Column, prefix: str = PROPERTY_PREFIX) -> Column:
     return F.when(name.startswith(prefix), F.replace(F.substr(name, F.lit(len(prefix) + 1)), F.lit("^"), F.lit(".")))
 
 
-def entry(property_iri: Column | None, literal: Column | None) -> Column:
-    return F.struct(F.lit(property_iri).cast("string").alias("property"), F.lit(literal).cast("string").alias("literal"))
+def entry(property_iri: Column | None, literal: Column) -> Column:
+    """One value of a document; without a property, it belongs to the catch-all field."""
+    return F.struct(F.lit(property_iri).cast("string").alias("property"), literal.alias("literal"))
 
 
 def clean_values(values: Column | str) -> Column:

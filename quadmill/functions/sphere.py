@@ -26,6 +26,11 @@ def metres_per(unit: Column) -> Column:
     return F.coalesce(*(F.when(unit == name, metres) for name, metres in METRES_PER_UNIT.items()))
 
 
+def in_every_unit(metres: Column) -> list[Column]:
+    """A distance as one column per supported unit, named after it."""
+    return [(metres / unit_m).alias(unit) for unit, unit_m in METRES_PER_UNIT.items()]
+
+
 def unit_vector(lon: Column | str, lat: Column | str) -> Column:
     ring = F.cos(F.radians(lat))
     return F.struct(

@@ -23,7 +23,7 @@ MAX_TIE_BREAKS = 8
 
 
 def canonicalise(statements: DataFrame) -> DataFrame:
-    """The distinct statements that have a blank node, relabelled, with the number of ``copies`` that each stands for."""
+    """The distinct statements with a blank node, relabelled, and the number of ``copies`` that each stands for."""
     statements = stage(distinct_statements(statements.where(F.size(_blank_nodes()) > 0)))
     joints = statements.where(F.size(_blank_nodes()) > 1)
     connections = joints.select(_blank_nodes()[0].alias("source"), F.explode(_blank_nodes()).alias("target"))

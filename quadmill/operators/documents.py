@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quadmill.functions.fields import clean_entries, clean_values, count_entries, entry, field_name, group_entries
 from quadmill.operators.statements import distinct_triples, literal_entries, literals
+from quadmill.plans.expressions import hash_first
 from quadmill.plans.joins import join_on, prefilter, salted_join, union_all
 from quadmill.plans.sizing import DOCUMENT_BYTES, is_small
 from quadmill.plans.staging import stage, stage_counted
@@ -102,9 +103,8 @@ def count_values(documents: DataFrame, with_text: bool = True) -> DataFrame:
     """One row per document and distinct value, with its ``copies``; one row with 0 copies if it has no values."""
     values = _all_values() if with_text else F.col("props")
     counted = documents.select(*HEAD, "part", F.inline_outer(count_entries(values)))
-    empty_although_split = (
-        documents.where("part IS NOT NULL").groupBy(*HEAD).agg(F.sum(F.size(values)).alias("copies")).where("copies = 0")
-    )
+    split = documents.where("part IS NOT NULL")
+    empty_although_split = split.groupBy(*HEAD).agg(F.sum(F.size(values)).alias("copies")).where("copies = 0")
     rows = counted.where("copies IS NOT NULL OR part IS NULL").fillna(0, ["copies"])
     return union_all([sum_over_parts(rows, [*HEAD, *VALUE], "copies"), empty_although_split])
 
@@ -146,7 +146,7 @@ def fetch_by_subject(documents: DataFrame, lookups: DataFrame) -> DataFrame:
 
 
 def property_usage(documents: DataFrame) -> DataFrame:
-    """Per property: its field name, its documents, entries and distinct literals, and its most entries in a document."""
+    """Per property: its field name, documents, entries and distinct literals, and its most entries in a document."""
     fields = documents.select(*DOCUMENT_KEY, "part", F.inline(group_entries(F.col("props"))))
     widths = sum_over_parts(fields.withColumn("width", F.size("values")), [*DOCUMENT_KEY, "property"], "width")
     usage = widths.groupBy("property").agg(
@@ -220,7 +220,7 @@ def _pack(values: DataFrame) -> DataFrame:
         return F.sort_array(F.flatten(F.collect_list(F.when(wanted & F.col("literal").isNotNull(), copies))))
 
     return (
-        values.groupBy(*DOCUMENT_KEY, "part")
+        values.groupBy(*hash_first(*DOCUMENT_KEY, "part"))
         .agg(
             F.expr("coalesce(max(doc_version) + bigint(max(changed)), 1)").alias("doc_version"),
             gathered(is_text, F.col("literal")).alias("text_values"),
@@ -236,16 +236,13 @@ def _assign_parts(values: DataFrame) -> DataFrame:
     if is_small(values):
         return values.withColumn("part", undivided)
     values = stage(values)
-    size = F.expr(f"copies * (octet_length(concat_ws('', property, literal)) + {_VALUE_OVERHEAD})")
-    oversized, count = stage_counted(
-        values.groupBy(*DOCUMENT_KEY)
-        .agg(
-            F.ceil(F.sum(F.when(F.col("literal").isNotNull(), size)) / DOCUMENT_BYTES.of(values.sparkSession)).alias("parts"),
-            F.max("doc_version").alias("whole_version"),
-            F.max("changed").alias("whole_changed"),
-        )
-        .where("parts > 1")
+    size = F.expr(f"copies * (octet_length(literal) + coalesce(octet_length(property), 0) + {_VALUE_OVERHEAD})")
+    measured = values.groupBy(*DOCUMENT_KEY).agg(
+        F.ceil(F.sum(size) / DOCUMENT_BYTES.of(values.sparkSession)).alias("parts"),
+        F.max("doc_version").alias("whole_version"),
+        F.max("changed").alias("whole_changed"),
     )
+    oversized, count = stage_counted(measured.where("parts > 1"))
     if not count:
         return values.withColumn("part", undivided)
     return (

@@ -31,10 +31,12 @@ _SLACK = 1e-9
 
 def extract_points(entries: DataFrame) -> DataFrame:
     """The rows whose ``literal`` is a point on earth, with its ``lon`` and ``lat``."""
-    literal = F.col("literal")
-    position = point_position(literal)
-    located = entries.where(literal.rlike(SHAPE_PATTERNS["point"])).withColumns({"lon": position["x"], "lat": position["y"]})
-    return located.where(on_earth(F.col("lon"), F.col("lat")))
+    position = point_position(F.col("literal"))
+    return (
+        entries.where(F.col("literal").rlike(SHAPE_PATTERNS["point"]))
+        .withColumns({"lon": position["x"], "lat": position["y"]})
+        .where(on_earth(F.col("lon"), F.col("lat")))
+    )
 
 
 def document_points(documents: DataFrame) -> DataFrame:
@@ -55,13 +57,6 @@ def check_requests(requests: DataFrame) -> DataFrame:
     return requests.withColumns({"unit_m": unit_m, "reason": reason})
 
 
-def convert_radii(requests: DataFrame) -> DataFrame:
-    """The radius of each valid request in every supported unit."""
-    metres = F.col("radius") * F.col("unit_m")
-    converted = [(metres / unit_m).alias(unit) for unit, unit_m in sphere.METRES_PER_UNIT.items()]
-    return check_requests(requests).where("reason IS NULL").select("request_id", *converted)
-
-
 def search_radius(points: DataFrame, requests: DataFrame) -> DataFrame:
     """The documents in scope within each valid request's radius, with ``distance`` in its unit and ``distance_m``."""
     circles = _valid(requests).withColumn("reach_m", F.col("radius") * F.col("unit_m"))
@@ -72,7 +67,7 @@ def search_radius(points: DataFrame, requests: DataFrame) -> DataFrame:
 def rank_by_distance(points: DataFrame, requests: DataFrame) -> DataFrame:
     """The hits of `search_radius` by ``rank``, up to ``max_docs``. ``score`` falls from 1 to 0.5 at the radius."""
     scored = search_radius(points, requests).withColumn("score", 1 - 0.5 * F.col("distance") / F.col("radius"))
-    return rank_within(scored, "request_id", _nearest_first(), cap="max_docs")
+    return rank_within(scored, "request_id", _nearest_first(), DOCUMENT_KEY, cap="max_docs")
 
 
 def search_text_near(index: TextIndex, points: DataFrame, requests: DataFrame) -> DataFrame:
@@ -92,7 +87,7 @@ def nearest_documents(points: DataFrame, requests: DataFrame, count: int) -> Dat
     reaches = _sufficient_reaches(points, centres, count)
     circles = stage(centres.join(reaches, "request_id", "left").fillna(math.inf, ["reach_m"]))
     # Under a constant bound on the rank, Spark keeps only each task's best rows per request ahead of the shuffle.
-    rank = F.row_number().over(Window.partitionBy("request_id").orderBy(*_nearest_first()))
+    rank = F.row_number().over(Window.partitionBy("request_id").orderBy(_nearest_first(), *DOCUMENT_KEY))
     return _within_reach(points, circles, carried=[]).withColumn("rank", rank).where(F.col("rank") <= count)
 
 
@@ -127,8 +122,8 @@ def _sufficient_reaches(points: DataFrame, centres: DataFrame, count: int) -> Da
     )
 
 
-def _nearest_first() -> list[Column]:
-    return [F.round("distance_m", DISTANCE_DECIMALS), *map(F.col, DOCUMENT_KEY)]
+def _nearest_first() -> Column:
+    return F.round("distance_m", DISTANCE_DECIMALS)
 
 
 def _valid(requests: DataFrame) -> DataFrame:

@@ -25,6 +25,8 @@ from quadmill.plans.sizing import DOCUMENT_BYTES, REQUESTS_PER_TASK, is_small
 from quadmill.plans.staging import stage, stage_counted, stage_measured
 from quadmill.schemas import DOCUMENT_KEY, ENTRIES_TYPE
 
+# A request that leaves no document, whatever came before it.
+IS_RESET = "(op = 'delete' AND expected_version IS NULL)"
 # Bounds the list of cuts that each request of a hot document is compared with.
 MAX_CUTS = 1024
 # A history that only ever accumulates settles one stretch per pass. After this many passes, what is left of it is
@@ -71,7 +73,7 @@ def _choose_cuts(changes: DataFrame) -> DataFrame | None:
     hot, found = stage_counted(changes.groupBy(*DOCUMENT_KEY).agg(wanted.alias("wanted")).where("wanted > 0"))
     if not found:
         return None
-    candidates = changes.selectExpr(*DOCUMENT_KEY, "seq", "op = 'delete' AND expected_version IS NULL AS resets")
+    candidates = changes.selectExpr(*DOCUMENT_KEY, "seq", f"{IS_RESET} AS resets")
     return stage(
         salted_join(candidates, hot, DOCUMENT_KEY)
         .groupBy(*DOCUMENT_KEY, F.pmod(F.hash("seq"), "wanted"))
@@ -111,7 +113,7 @@ def _walk_in_stretches(stored: DataFrame, requests: DataFrame, cuts: DataFrame)
 
 
 def _check_seams(walked: DataFrame) -> DataFrame:
-    """Per stretch: whether it is ``settled``, and the ``shift`` by which wrong guesses have put its last version off."""
+    """Per stretch: whether it is ``settled``, and the ``shift`` that corrects its last version for wrong guesses."""
     whole = Window.partitionBy(*DOCUMENT_KEY)
     in_order = whole.orderBy("stretch")
     handed_over = F.coalesce(F.lag("seam.ended").over(in_order), "seam.began")

@@ -34,7 +34,8 @@ class LinkModel(NamedTuple):
 
 def learn_vectors(statements: DataFrame, rank: int = 24, passes: int = 2) -> LinkModel:
     """Find the leading singular vectors by subspace iteration: two joins and sums per pass, from a hashed start."""
-    held = stage(statements.selectExpr("s", "p", "explode(array(IF(o_kind = 'iri', o_value, NULL), NULL)) AS o_value").distinct())
+    link_and_use = "explode(array(IF(o_kind = 'iri', o_value, NULL), NULL)) AS o_value"
+    held = stage(statements.selectExpr("s", "p", link_and_use).distinct())
     shared = held.groupBy(*TRAIT).count().where(F.col("count") >= MIN_SUPPORT).select(*TRAIT)
     cells = stage(salted_join(held, shared, TRAIT, "semi"))
     by_trait, by_resource = SkewedTable(cells, TRAIT), SkewedTable(cells, ["s"])
@@ -66,7 +67,7 @@ def _per_dimension(template: str, rank: int) -> Column:
 
 
 def _orthonormal(traits: DataFrame, rank: int) -> DataFrame:
-    """Rotate and scale the vectors so that their dimensions are orthonormal. Only a rank by rank matrix leaves Spark."""
+    """Rotate and scale the vectors to orthonormal dimensions. Only a matrix of rank by rank numbers leaves Spark."""
     traits = stage(traits)
     gram = np.zeros((rank, rank))
     weighted = traits.select("vector", F.posexplode("vector").alias("row", "weight"))
@@ -109,4 +110,4 @@ def products_above(model: LinkModel, threshold: float) -> DataFrame:
 
 
 def _band(length: Column) -> Column:
-    return F.floor(4 * F.log2(length)).alias("band")
+    return F.floor(F.log2(length)).alias("band")

@@ -6,16 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadmill.operators.statements import links, literals
-from quadmill.plans.joins import join_on, salted_join, union_all
-from quadmill.plans.staging import stage
+from quadmill.plans.joins import optional_join, salted_join
 
 
 def count_facets(hits: DataFrame, statements: DataFrame, predicate: str) -> DataFrame:
     """Per request and ``facet``, an IRI object of ``predicate``: the distinct ``subjects`` found. Null is "none"."""
-    found = stage(hits.select("request_id", "uri").distinct())
     facets = links(statements, [predicate], ["iri"]).toDF("uri", "facet")
-    # One resource may have any number of facets but is found once per request, so the facets are the side to salt.
-    rows = union_all([salted_join(facets, found, ["uri"]), join_on(found, facets.select("uri").distinct(), ["uri"], "anti")])
+    rows = optional_join(hits.select("request_id", "uri").distinct(), facets, ["uri"])
     return rows.groupBy("request_id", "facet").agg(F.count("*").alias("subjects"))
 
 
@@ -24,4 +21,4 @@ def follow_links(hits: DataFrame, statements: DataFrame, predicate: str, label_p
     linked = links(statements, [predicate], ["iri"]).toDF("uri", "target")
     reached = salted_join(linked, hits.select("request_id", "uri").distinct(), ["uri"])
     labels = literals(statements, [label_property]).selectExpr("s AS target", "o_value AS label").distinct()
-    return salted_join(reached, labels, ["target"], "left").select("request_id", "uri", "target", "label")
+    return optional_join(reached, labels, ["target"]).select("request_id", "uri", "target", "label")

@@ -36,7 +36,8 @@ def match_names(index: TextIndex, lookups: DataFrame, name_property: str) -> Dat
         .groupBy("name", "size")
         .agg(F.sort_array(F.collect_list(F.struct("df", "token")))["token"].alias("tokens"))
         .where("size(tokens) = size")
-        .withColumn("key", F.expr("explode(array(array_join(sort_array(slice(tokens, 1, 2)), ' '), '* ' || tokens[0]))"))
+        .withColumn("rarest_two", F.array_join(F.sort_array(F.slice("tokens", 1, 2)), " "))
+        .withColumn("key", F.expr("explode(array(rarest_two, '* ' || tokens[0]))"))
     )
     checks = salted_join(_filing_keys(weights), anchored, ["key"]).select(
         "name", "size", *DOCUMENT_KEY, F.explode("tokens").alias("token")

@@ -9,14 +9,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadmill.functions import sphere
-from quadmill.plans.joins import salted_join, union_all
+from quadmill.plans.joins import SkewedTable, salted_join, union_all
+from quadmill.plans.sizing import spread
 from quadmill.plans.staging import stage, stage_counted
 
 # A cell with more distinct places than this is judged as a whole, or divided, before any of them is measured.
 CROWDED_PLACES = 64
 # Cells are not divided below this size, which is less than a tenth of a millimetre.
 _SMALLEST_CELL = 1e-11
-_PROBE = ["probe", "probe_owner"]
+# Each probe meets many places, so a task takes far fewer of them than of ordinary rows.
+_PROBES_PER_TASK = 5000
+_PROBE = ["probe_id", "probe", "probe_owner"]
 
 
 def count_neighbours(points: DataFrame, radius_m: float, crowded: int = CROWDED_PLACES) -> DataFrame:
@@ -29,15 +32,15 @@ def count_neighbours(points: DataFrame, radius_m: float, crowded: int = CROWDED_
     reach = 2 * math.sin(min(radius_m / (2 * sphere.EARTH_RADIUS_M), math.pi / 2))
     located = stage(_with_anchors(points, 2 * reach))
     places = stage(
-        located.groupBy("place").agg(
+        located.groupBy("place")
+        .agg(
             F.count_if(F.col("place") == F.col("anchor")).alias("anchors"),
-            F.when(F.count("*") == 1, F.min("uri")).alias("owner"),
+            F.when(F.count("*") == 1, F.min(F.xxhash64("uri"))).alias("owner"),
         )
+        .withColumn("id", F.monotonically_increasing_id())
     )
-    around = (
-        union_all(_look_around(places, reach, crowded))
-        .groupBy(F.col("probe").alias("place"))
-        .agg(F.sum("anchors").alias("anchors"), F.min("gap").alias("gap"))
+    around = _per_probe(union_all(_look_around(places, reach, crowded))).join(
+        places.selectExpr("id AS probe_id", "place"), "probe_id"
     )
     found = salted_join(located, around, ["place"]).selectExpr(
         "uri", "IF(place = anchor, anchors - 1, 0) AS neighbours", "gap"
@@ -61,7 +64,7 @@ def _with_anchors(points: DataFrame, size: float) -> DataFrame:
         .groupBy("uri")
         .agg(F.max(F.struct("count", "place"))["place"].alias("anchor"))
     )
-    return salted_join(located, anchors, ["uri"])
+    return salted_join(located, anchors, ["uri"]).withColumn("site", F.xxhash64("place", "anchor"))
 
 
 def _look_around(places: DataFrame, reach: float, crowded: int) -> Iterator[DataFrame]:
@@ -71,7 +74,7 @@ def _look_around(places: DataFrame, reach: float, crowded: int) -> Iterator[Data
     reach, and goes on into smaller cells only along the edge of its circle and towards its nearest neighbour.
     """
     size = 2 * reach
-    probes = places.selectExpr("place AS probe", "owner AS probe_owner", "true AS counting")
+    probes = spread(places).selectExpr("id AS probe_id", "place AS probe", "owner AS probe_owner", "true AS counting")
     frontier = sphere.with_cells_around(probes, F.col("probe"), F.lit(reach * (1 + 1e-9)), F.lit(size))
     places = _in_cells(places, size)
     while size > _SMALLEST_CELL:
@@ -80,7 +83,7 @@ def _look_around(places: DataFrame, reach: float, crowded: int) -> Iterator[Data
             break
         yield _measure(frontier, salted_join(places, cells.select("cell"), ["cell"], "anti"), reach)
         judged = stage(_judge_cells(frontier, cells, reach))
-        yield judged.where("counting AND inside").select("probe", "anchors")
+        yield judged.where("counting AND inside").select("probe_id", "anchors")
         size /= 4
         inner = salted_join(places, cells.select("cell"), ["cell"], "semi").withColumn("parent", F.col("cell"))
         places = stage(_in_cells(inner, size))
@@ -94,13 +97,16 @@ def _is_foreign() -> Column:
     return F.expr("coalesce(owner != probe_owner, true)")
 
 
+def _per_probe(partial_results: DataFrame) -> DataFrame:
+    return partial_results.groupBy("probe_id").agg(F.sum("anchors").alias("anchors"), F.min("gap").alias("gap"))
+
+
 def _measure(frontier: DataFrame, places: DataFrame, reach: float) -> DataFrame:
+    """The sums follow the join directly, so that Spark fuses the two and never builds a row for a pair."""
     gap = sphere.chord_between(F.col("probe"), F.col("place"))
-    return (
-        salted_join(frontier, places, ["cell"])
-        .where(gap <= reach)
-        .select("probe", F.expr("IF(counting, anchors, 0)").alias("anchors"), F.when(_is_foreign(), gap).alias("gap"))
-    )
+    pairs = SkewedTable(frontier, ["cell"], _PROBES_PER_TASK).join(places).where(gap <= reach)
+    counted = {"anchors": F.expr("IF(counting, anchors, 0)"), "gap": F.when(_is_foreign(), gap)}
+    return _per_probe(pairs.withColumns(counted))
 
 
 def _summarise_cells(places: DataFrame) -> DataFrame:
@@ -117,7 +123,7 @@ def _judge_cells(frontier: DataFrame, cells: DataFrame, reach: float) -> DataFra
     near, far = sphere.chords_to_box(F.col("probe"))
     met = (
         salted_join(frontier, cells, ["cell"])
-        .select(*_PROBE, "counting", "cell", "anchors", near.alias("near"), far.alias("far"), _is_foreign().alias("other"))
+        .withColumns({"near": near, "far": far, "other": _is_foreign()})
         .where(F.col("near") <= reach)
         .withColumn("inside", F.col("far") <= reach)
         .withColumn("bound", F.min(F.when(F.col("other"), F.col("far"))).over(Window.partitionBy("probe")))
@@ -133,13 +139,22 @@ def _judge_cells(frontier: DataFrame, cells: DataFrame, reach: float) -> DataFra
 
 
 def _further_neighbours(located: DataFrame, reach: float) -> DataFrame:
-    """One row for each resource and neighbour whose anchors are out of reach of each other."""
-    further = located.where("place != anchor").selectExpr("uri AS other", "place AS probe", "anchor AS other_anchor")
+    """One row for each resource and neighbour whose anchors are out of reach of each other.
+
+    Resources that share both a place and an anchor are measured once.
+    """
+    further = spread(located.where("place != anchor")).selectExpr("uri AS other", "place AS probe", "anchor AS home")
     probes = sphere.with_cells_around(further, F.col("probe"), F.lit(reach * (1 + 1e-9)), F.lit(2 * reach))
-    return (
-        salted_join(located, probes, ["cell"])
+    reached = (
+        SkewedTable(probes, ["cell"], _PROBES_PER_TASK)
+        .join(located.select("cell", "place", "anchor", "site").distinct())
         .where(sphere.chord_between(F.col("place"), F.col("probe")) <= reach)
-        .where(sphere.chord_between(F.col("anchor"), F.col("other_anchor")) > reach)
+        .where(sphere.chord_between(F.col("anchor"), F.col("home")) > reach)
+        .select("other", "cell", "site")
+        .distinct()
+    )
+    return (
+        salted_join(located, reached, ["cell", "site"])
         .selectExpr("stack(2, uri, other, other, uri) AS (uri, other)")
         .distinct()
         .selectExpr("uri", "1L AS neighbours")

@@ -54,11 +54,11 @@ def _waves(start: DataFrame, edges: SkewedTable, tolerance: float) -> Iterator[D
     yield start
     moving = start.selectExpr("id", "amount", "amount AS forwarded")
     for step in count(1):
-        sent = edges.join(moving.select("id", "amount"), staged=True).selectExpr("next AS id", "amount * share AS amount")
+        sent = edges.join(moving, staged=True).selectExpr("next AS id", "amount * share AS amount", "0D AS forwarded")
         goes_on = F.col("amount") > allowance
         matters = F.col("amount") > F.col("forwarded") * (budget / step)
         arrived, figures = stage_measured(
-            union_all([sent.withColumn("forwarded", F.lit(0.0)), moving.drop("amount")])
+            union_all([sent, moving.drop("amount")])
             .groupBy("id")
             .agg(F.sum("amount").alias("amount"), F.sum("forwarded").alias("forwarded"))
             .where("amount IS NOT NULL"),

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,12 +14,12 @@ from quadmill.schemas import COUNTER_KEY, STATEMENT
 SLOT_BITS = {"S": 1, "P": 2, "O": 4, "C": 8}
 SHAPES = range(16)
 _PATTERN_KEY = ["shape", *STATEMENT]
-# The counters that can bound a pattern, each with the slots it needs; the first wins a tie.
-_ESTIMATE_BASES = {"PO": "PO", "P": "P", "C": "C"}
+# The counters that can bound a pattern, named after the slots that they need. The first wins a tie.
+_ESTIMATE_BASES = ("PO", "P", "C")
 
 
-def _is_bound(slot: str) -> Column:
-    return F.col(SLOT_COLUMNS[slot][0]).isNotNull()
+def _shape() -> Column:
+    return sum(F.col(SLOT_COLUMNS[slot][0]).isNotNull().cast("int") * bit for slot, bit in SLOT_BITS.items())
 
 
 def _masked_by_shape() -> list[str]:
@@ -33,14 +31,22 @@ def _masked_by_shape() -> list[str]:
     ]
 
 
+def _key_of_stat() -> list[Column]:
+    """The key of a counter, with null in the columns that the row's ``stat`` does not use."""
+    key = [F.col("stat")]
+    for column in COUNTER_KEY[1:]:
+        users = [stat for stat, columns in STAT_KEYS.items() if column in columns]
+        key.append(F.when(F.col("stat").isin(users), F.col(column)).alias(column))
+    return key
+
+
 def count_matches(statements: DataFrame, patterns: DataFrame) -> DataFrame:
     """Per pattern: the index that serves it, the number of matching statements and of their distinct subjects.
 
     Each statement is turned into the sixteen patterns it answers, and those that nobody asked are dropped before the
     shuffle. Counting comes before the join, so a pattern that matches everything, or is asked often, costs no more.
     """
-    shape = sum(_is_bound(slot).cast("int") * bit for slot, bit in SLOT_BITS.items())
-    asked = patterns.withColumn("shape", shape).selectExpr("pattern_id", "shape", *_masked_by_shape())
+    asked = patterns.withColumn("shape", _shape()).selectExpr("pattern_id", "shape", *_masked_by_shape())
     answered = statements.withColumn("shape", F.explode(F.lit(list(SHAPES)))).selectExpr(
         "s AS subject", "shape", *_masked_by_shape()
     )
@@ -62,23 +68,17 @@ def estimate_sizes(counters: DataFrame, patterns: DataFrame) -> DataFrame:
 
     A pattern that no counter applies to gets the basis ``ALL`` and the size of the whole store.
     """
-    keyed_by_stat = [
-        F.when(F.col("stat").isin([stat for stat, key in STAT_KEYS.items() if column in key]), F.col(column)).alias(column)
-        for column in COUNTER_KEY[1:]
-    ]
-    counted_under = F.when(F.col("stat") == "C", F.lit(["C", "ALL"])).otherwise(F.array("stat"))
-    rows = counters.where(F.col("stat").isin(*STAT_KEYS)).withColumn("stat", F.explode(counted_under))
-
-    applicable = F.array_compact(
-        F.array(*(F.when(reduce(lambda a, b: a & b, map(_is_bound, slots)), stat) for stat, slots in _ESTIMATE_BASES.items()))
-    )
+    needs = {stat: sum(SLOT_BITS[slot] for slot in stat) for stat in _ESTIMATE_BASES}
+    applicable = F.array(*(F.when(_shape().bitwiseAND(bits) == bits, stat) for stat, bits in needs.items()))
     asked = (
-        patterns.select("*", F.posexplode_outer(applicable).alias("precedence", "stat"))
+        patterns.select("*", F.posexplode_outer(F.array_compact(applicable)).alias("precedence", "stat"))
         .fillna("ALL", ["stat"])
-        .select("pattern_id", "precedence", "stat", *keyed_by_stat)
+        .select("pattern_id", "precedence", *_key_of_stat())
     )
+    counted_under = F.when(F.col("stat") == "C", F.lit(["C", "ALL"])).otherwise(F.array("stat"))
+    stored = counters.where(F.col("stat").isin(*STAT_KEYS)).withColumn("stat", F.explode(counted_under))
     totals = (
-        prefilter(rows.select("stat", *keyed_by_stat, "n"), asked, COUNTER_KEY)
+        prefilter(stored.select(*_key_of_stat(), "n"), asked, COUNTER_KEY)
         .groupBy(*COUNTER_KEY)
         .agg(F.sum("n").alias("estimate"))
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quadmill.functions.fields import group_entries
 from quadmill.functions.text import inverse_frequency, saturation, words
 from quadmill.operators.documents import sum_over_parts
-from quadmill.plans.expressions import one_of
+from quadmill.plans.expressions import hash_first, one_of
 from quadmill.plans.joins import join_on, prefilter, salted_join, union_all
 from quadmill.plans.sizing import few_rows, spread
 from quadmill.plans.staging import stage
@@ -111,10 +111,12 @@ def build_postings(documents: DataFrame) -> DataFrame:
     fields = _fields(documents, Wanted()).withColumn("values", F.transform(F.sort_array("values"), lambda v: words(v)))
     length = F.aggregate("values", F.lit(0), lambda total, value: total + F.size(value))
     values = _with_field_length(fields, length).select("*", F.posexplode_outer("values").alias("value_no", "words"))
+    positions = F.sort_array(F.collect_list(F.struct("value_no", "position")))
     return (
         _explode_tokens(values.drop("values"))
-        .groupBy(*POSTING_KEY, "part", "field_len")
-        .agg(F.count("*").alias("tf"), F.sort_array(F.collect_list(F.struct("value_no", "position"))).alias("positions"))
+        .groupBy(*hash_first(*POSTING_KEY, "part", "field_len"))
+        .agg(F.count("*").alias("tf"), positions.alias("positions"))
+        .drop("_hash")
     )
 
 

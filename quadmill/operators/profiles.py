@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadmill.operators.statements import distinct_statements, distinct_triples
+from quadmill.plans.expressions import hash_first
 from quadmill.plans.joins import join_on, salted_join, union_all
 from quadmill.schemas import OBJECT, PAIR, TRIPLE
 
@@ -36,7 +37,7 @@ def graph_profile(statements: DataFrame) -> DataFrame:
     )
     # Counting the triples that only one graph has takes no join back to the statements.
     exclusive = (
-        statements.groupBy(*TRIPLE)
+        statements.groupBy(*hash_first(*TRIPLE))
         .agg(F.count("*").alias("graphs"), F.max("g").alias("g"))
         .where("graphs = 1")
         .groupBy("g")
@@ -79,7 +80,7 @@ def characteristic_sets(statements: DataFrame) -> DataFrame:
     """Per set of predicates that subjects use (Neumann and Moerkotte, 2011): these subjects and their triples."""
     return (
         distinct_triples(statements)
-        .groupBy("s")
+        .groupBy(*hash_first("s"))
         .agg(F.array_join(F.sort_array(F.collect_set("p")), " ").alias("predicate_set"), F.count("*").alias("triples"))
         .groupBy("predicate_set")
         .agg(F.count("*").alias("subjects"), F.sum("triples").alias("triples"))
@@ -104,9 +105,8 @@ def join_cardinalities(statements: DataFrame) -> DataFrame:
 def dangling_links(statements: DataFrame) -> DataFrame:
     """Per ``target`` of links that is no statement's subject: its links, their sources and their least predicate."""
     pointing = statements.where(_IS_LINK)
-    roles = union_all(
-        [pointing.selectExpr("o_value", "false AS described"), statements.selectExpr("s AS o_value", "true AS described")]
-    )
+    subjects = statements.selectExpr("s AS o_value", "true AS described")
+    roles = union_all([pointing.selectExpr("o_value", "false AS described"), subjects])
     undescribed = roles.groupBy("o_value").agg(F.max("described").alias("described")).where("NOT described")
     return (
         salted_join(distinct_statements(pointing), undescribed.select("o_value"), ["o_value"], "semi")

@@ -51,9 +51,8 @@ def search_query_string(index: TextIndex, requests: DataFrame) -> Answered:
 
 def _score_leaves(index: TextIndex, clauses: DataFrame) -> DataFrame:
     """Per clause and matching document: the BM25 sum for terms and phrases, the best near token if fuzzy, else 1."""
-    leaves = clauses.where("kind != 'group'").select(
-        F.struct("request_id", "node", "kind").alias("request_id"), "property", "kind", "query_text", "leeway", "excluded"
-    )
+    # To the operators that match them, the clauses look like requests with a compound id.
+    leaves = clauses.where("kind != 'group'").withColumn("request_id", F.struct("request_id", "node", "kind"))
     vocabulary = stage(index.vocabulary(leaves.where(F.col("kind").isin("fuzzy", *PATTERN_KINDS))))
     excluded = leaves.select("request_id", F.explode("excluded").alias("token"))
     terms = stage(

@@ -25,8 +25,8 @@ HIT = ["request_id", *DOCUMENT_KEY]
 SCORE_DECIMALS = 6
 
 
-def best_first() -> list[Column]:
-    return [F.round("score", SCORE_DECIMALS).desc(), *map(F.col, DOCUMENT_KEY)]
+def best_first() -> Column:
+    return F.round("score", SCORE_DECIMALS).desc()
 
 
 def query_terms(requests: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def find_hits(index: TextIndex, requests: DataFrame) -> DataFrame:
 
 def top_hits(index: TextIndex, requests: DataFrame) -> DataFrame:
     """The hits of `score_hits` with their ``rank``, up to ``max_docs`` where that is positive."""
-    return rank_within(score_hits(index, requests), "request_id", best_first(), cap="max_docs")
+    return rank_within(score_hits(index, requests), "request_id", best_first(), DOCUMENT_KEY, cap="max_docs")
 
 
 def count_hits(index: TextIndex, requests: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ def search_boolean(index: TextIndex, requests: DataFrame) -> DataFrame:
     )
     clauses = (
         requests.select("request_id", usable.alias("clauses"))
-        .select("request_id", F.expr("size(filter(clauses, c -> c.occur = 'must'))").alias("musts"), F.inline("clauses"))
+        .selectExpr("request_id", "size(filter(clauses, c -> c.occur = 'must')) AS musts", "inline(clauses)")
         .withColumn("token", F.get(tokens("term"), 0))
     )
     matched = salted_join(index.weights(clauses), clauses, TERM)

@@ -18,11 +18,11 @@ _CELL = ["level", "column", "row"]
 
 
 def points_in_areas(points: DataFrame, areas: DataFrame) -> DataFrame:
-    """The distinct ``area_uri`` and ``uri`` where a polygon (``uri``, ``literal``) covers a point (``lon``, ``lat``)."""
+    """Each ``area_uri`` and ``uri`` where a polygon (``uri``, ``literal``) covers a point (``lon``, ``lat``)."""
     polygons, levels = _distinct_shapes(areas, "polygon")
     x, y = F.col("lon"), F.col("lat")
     filed = points.withColumn("level", F.explode(_int_list(levels))).withColumns({"column": _step(x), "row": _step(y)})
-    in_box = x.between(F.col("shape.x_min"), F.col("shape.x_max")) & y.between(F.col("shape.y_min"), F.col("shape.y_max"))
+    in_box = F.expr("lon BETWEEN shape.x_min AND shape.x_max AND lat BETWEEN shape.y_min AND shape.y_max")
     covered = salted_join(filed, _in_cells(polygons), _CELL).where(in_box & planar.covers(F.col("shape.edges"), x, y))
     return _with_owners(covered.select("uri", "shape.shape_id"), areas, "area_uri").select("area_uri", "uri").distinct()
 
@@ -37,7 +37,9 @@ def relate_shapes(shapes: DataFrame, areas: DataFrame) -> DataFrame:
     candidates, shape_levels = _distinct_shapes(shapes, "point", "line", "polygon")
     polygons, area_levels = _distinct_shapes(areas, "polygon")
     pairs = _overlapping_boxes(spread(candidates), polygons, sorted({*shape_levels, *area_levels}))
-    related = pairs.select("shape.shape_id", F.col("area.shape_id").alias("area_id"), F.explode(_relation()).alias("relation"))
+    related = pairs.withColumn("relation", F.explode(_relation())).selectExpr(
+        "shape.shape_id", "area.shape_id AS area_id", "relation"
+    )
     owned = _with_owners(stage(related), shapes, "uri").withColumnRenamed("area_id", "shape_id")
     touching = stage(
         _with_owners(owned, areas, "area_uri")
@@ -68,7 +70,8 @@ def _distinct_shapes(entries: DataFrame, *kinds: str) -> tuple[DataFrame, list[i
         for axis in "xy"
         for name, extreme in (("min", F.array_min), ("max", F.array_max))
     ]
-    shapes = parsed.select(F.struct(_shape_id(), "kind", planar.edges_of(F.col("paths")).alias("edges"), *box).alias("shape"))
+    edges = planar.edges_of(F.col("paths")).alias("edges")
+    shapes = parsed.select(F.struct(_shape_id(), "kind", edges, *box).alias("shape"))
     extent = "greatest(shape.x_max - shape.x_min, shape.y_max - shape.y_min)"
     level = F.expr(f"int(greatest(ceil(log(4, {extent} / 2)), {_FINEST_LEVEL}))")
     staged, figures = stage_measured(shapes.withColumn("level", level), levels=F.collect_set("level"))
@@ -125,12 +128,15 @@ def _relation() -> Column:
     def in_area(point: Column) -> Column:
         return planar.covers(area, point["x"], point["y"])
 
+    def outside_area(point: Column) -> Column:
+        return point["x"].isNotNull() & ~in_area(point)
+
     def strictly_inside(point: Column) -> Column:
         return planar.covers(own, point["x"], point["y"]) & ~planar.on_boundary(own, point["x"], point["y"])
 
     def decide(covered: Column) -> Column:
         encloses_a_ring = is_polygon & F.exists(planar.witness_points(area, own), strictly_inside)
-        fills_a_hole = is_polygon & F.exists(F.array(planar.inner_point(own)), lambda p: p["x"].isNotNull() & ~in_area(p))
+        fills_a_hole = is_polygon & F.exists(F.array(planar.inner_point(own)), outside_area)
         within = F.array_min(covered) & ~encloses_a_ring & ~fills_a_hole
         return F.when(within, "within").when(F.array_max(covered) | encloses_a_ring, "intersects")
 

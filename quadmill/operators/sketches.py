@@ -63,7 +63,7 @@ def heavy_pairs(statements: DataFrame, share: float) -> DataFrame:
     return suspects.groupBy(*PAIR).agg(F.count("*").alias("n")).where(F.col("n") >= threshold)
 
 
-def index_splits(statements: DataFrame, indexes: Sequence[str], ranges: int, sample_size: int = SPLIT_SAMPLE) -> DataFrame:
+def index_splits(statements: DataFrame, indexes: Sequence[str], ranges: int) -> DataFrame:
     """The statements that cut each index into ``ranges`` of nearly equal size, by ``index_name`` and ``split_no``.
 
     They are the quantiles of a sample of bounded size. It is drawn by hash, so a statement's chance does not depend on
@@ -71,7 +71,7 @@ def index_splits(statements: DataFrame, indexes: Sequence[str], ranges: int, sam
     """
     draw = hash_strings(*STATEMENT)
     distinct = statements.select(draw.alias("draw")).select(F.approx_count_distinct("draw")).first()[0]
-    drawn = statements.select(*STATEMENT).where(F.abs(draw / 2.0**63) <= sample_size / max(distinct, 1))
+    drawn = statements.select(*STATEMENT).where(F.abs(draw / 2.0**63) <= SPLIT_SAMPLE / max(distinct, 1))
     sample, size = stage_counted(drawn.distinct())
     positions = F.lit([max(1, round(split * size / ranges)) for split in range(1, ranges)])
 

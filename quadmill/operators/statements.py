@@ -47,7 +47,8 @@ def links(statements: DataFrame, predicates: Iterable[str] = (), kinds: Iterable
 
 def literal_entries(statements: DataFrame, properties: Iterable[str] = ()) -> DataFrame:
     """The `literals` in the terms of the search index: ``uri``, ``context``, ``property`` and ``literal``."""
-    return literals(statements, properties).selectExpr("s AS uri", "g AS context", "p AS property", "o_value AS literal")
+    found = literals(statements, properties)
+    return found.selectExpr("s AS uri", "g AS context", "p AS property", "o_value AS literal")
 
 
 def without_blank_nodes(statements: DataFrame) -> DataFrame:

@@ -50,12 +50,13 @@ def extract_features(statements: DataFrame, labelled: DataFrame, type_of: str) -
 
 
 def train(features: DataFrame, classes: Sequence[str]) -> DataFrame:
-    """Per ``model`` and ``feature``: ``weights``, the evidence that it gives for each of the classes, in their order."""
+    """Per ``model`` and ``feature``: ``weights``, its evidence for each of the classes, in their order."""
+    seen = F.array(*(F.count_if(F.col("known_class") == name) for name in classes))
     counts = (
         features.where("known_class IS NOT NULL")
         .withColumn("model", F.explode(F.array_remove(F.lit(list(range(FOLDS + 1))), F.col("model"))))
         .groupBy("model", "feature")
-        .agg(F.array(*(F.count_if(F.col("known_class") == name) for name in classes)).alias("seen"), F.count("*").alias("n"))
+        .agg(seen.alias("seen"), F.count("*").alias("n"))
     )
     priors = counts.where(F.col("feature") == _BIAS).selectExpr(
         "model", f"transform(seen, count -> (count + 1) / (n + {len(classes)})) AS priors"
@@ -69,15 +70,13 @@ def train(features: DataFrame, classes: Sequence[str]) -> DataFrame:
 def predict(models: DataFrame, features: DataFrame, classes: Sequence[str]) -> DataFrame:
     """Each subject's ``known_class``, ``predicted_class`` and ``confidence``. Without any model, both are null."""
     totals = F.array(*(F.coalesce(F.sum(F.col("weights")[index]), F.lit(0)) for index in range(len(classes))))
-    scored = (
-        salted_join(features, models, ["model", "feature"], "left").groupBy("uri", "known_class").agg(totals.alias("totals"))
-    )
+    weighted = salted_join(features, models, ["model", "feature"], "left")
+    scored = weighted.groupBy("uri", "known_class").agg(totals.alias("totals"))
     best = F.element_at(F.lit(list(classes)), F.expr("int(array_position(totals, array_max(totals)))"))
     confidence = F.expr(f"1 / aggregate(totals, 0D, (sum, t) -> sum + exp((t - array_max(totals)) / {WEIGHT_SCALE}))")
     trained = F.lit(not models.isEmpty())
-    return scored.select(
-        "uri", "known_class", F.when(trained, best).alias("predicted_class"), F.when(trained, confidence).alias("confidence")
-    )
+    predictions = {"predicted_class": F.when(trained, best), "confidence": F.when(trained, confidence)}
+    return scored.withColumns(predictions).drop("totals")
 
 
 def accuracy_report(predictions: DataFrame) -> DataFrame:

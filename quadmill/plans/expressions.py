@@ -16,6 +16,14 @@ def evaluated_once(value: Column) -> Column:
     return F.explode_outer(F.array(value))
 
 
+def hash_first(*keys: str) -> list[Column | str]:
+    """Grouping keys for an aggregate of lists or strings; the result gains a column ``_hash``.
+
+    Such an aggregate sorts its input, comparing the first eight bytes first, and nearly all IRIs agree in those.
+    """
+    return [F.xxhash64(*keys).alias("_hash"), *keys]
+
+
 def one_of(column: str, values: Iterable[str | None]) -> Column:
     """Like ``isin`` for strings, but None matches null, and a long list reaches the JVM in a single call."""
     listed = set(values)

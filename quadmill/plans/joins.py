@@ -40,10 +40,12 @@ class SkewedTable:
 
     The rows of a hot key are dealt out over several salts, and their partners are repeated once per salt. The salt
     is a hash of the row, so that a retried task deals the same way; collapse exact copies of a row beforehand.
+    Where each row meets many partners, pass a ``rows_per_task`` below that of the session.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], rows_per_task: int | None = None):
         self.rows = rows
+        self._rows_per_task = rows_per_task
         self.keys = list(keys)
 
     @cached_property
@@ -53,7 +55,7 @@ class SkewedTable:
     @cached_property
     def _hot_keys(self) -> DataFrame | None:
         """The hashes of the hot keys with the number of salts for each, estimated from a sample."""
-        rows_per_task = ROWS_PER_TASK.of(self.rows.sparkSession)
+        rows_per_task = self._rows_per_task or ROWS_PER_TASK.of(self.rows.sparkSession)
         fraction = min(1.0, SAMPLED_PER_TASK / rows_per_task)
         salts = F.least(F.ceil(F.count("*") / (fraction * rows_per_task)), F.lit(MAX_SALTS))
         hot, count = stage_counted(
@@ -94,6 +96,13 @@ def salted_join(many: DataFrame, other: DataFrame, keys: Sequence[str], how: str
     return SkewedTable(many, keys).join(other, how)
 
 
+def optional_join(rows: DataFrame, many: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join whose right side has the hot keys. Spark cannot split that side, but it can in an inner join."""
+    rows = stage(rows)
+    unmatched = salted_join(rows, many.select(*keys).distinct(), keys, "anti")
+    return union_all([salted_join(many, rows, keys), unmatched])
+
+
 def prefilter(large: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop, without shuffling ``large``, most of its rows whose key is not in ``wanted``. It never drops a match."""
     bucket = F.pmod(F.xxhash64(*keys), F.lit(FILTER_BUCKETS)).cast("int")

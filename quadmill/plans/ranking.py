@@ -29,21 +29,14 @@ def number_rows(table: DataFrame, name: str, within: Sequence[str] = ()) -> Data
     return salted_join(rows, shifts, run).select(*table.columns, F.expr("_row + _shift").alias(name))
 
 
-def rank_within(rows: DataFrame, group: str, order: Sequence[Column], cap: str | None = None) -> DataFrame:
-    """Add ``rank``, from 1 within each group. Where the column ``cap`` is positive, keep only that many rows.
+def rank_within(rows: DataFrame, group: str, order: Column, key: Sequence[str], cap: str) -> DataFrame:
+    """Add ``rank``, from 1 within each group by ``order`` and then by the unique ``key``.
 
-    ``order`` must leave no ties. Each group is sorted across as many tasks as it needs.
+    Where the column ``cap`` is positive, only that many rows are kept. A group is sorted in as many tasks as it needs.
     """
-    if cap is None:
-        return number_rows(stage(rows.orderBy(group, *order)), "rank", [group])
-    within_cap = F.expr(f"coalesce({cap}, 0) <= 0 OR rank <= {cap}")
+    within_cap = f"coalesce({cap}, 0) <= 0 OR rank <= {cap}"
     # The best rows of a group are among the best of each slice, so most capped rows never reach the full sort.
     slices = rows.sparkSession.sparkContext.defaultParallelism
-    in_slice = Window.partitionBy(group, F.pmod(F.xxhash64(*_identity(rows)), F.lit(slices))).orderBy(*order)
+    in_slice = Window.partitionBy(group, F.pmod(F.xxhash64(*key), F.lit(slices))).orderBy(order, *key)
     contenders = rows.withColumn("rank", F.row_number().over(in_slice)).where(within_cap).drop("rank")
-    return rank_within(contenders, group, order).where(within_cap)
-
-
-def _identity(rows: DataFrame) -> list[str]:
-    """The columns that a retried task computes to the same bits; a sum of doubles may differ in the last one."""
-    return [name for name, kind in rows.dtypes if kind != "double"]
+    return number_rows(stage(contenders.orderBy(group, order, *key)), "rank", [group]).where(within_cap)

@@ -16,7 +16,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from quadmill.filesystem import FileSystem
+from quadmill.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -35,22 +35,25 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _scratch_root(spark: SparkSession) -> str:
+    return _scope.get() or f"{shared_folder(spark)}/quadmill/{spark.sparkContext.applicationId}"
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used before."""
-    parent = _scope.get() or f"{shared_folder(spark)}/quadmill/{spark.sparkContext.applicationId}"
-    return f"{parent}/{label}-{uuid.uuid4().hex[:16]}"
+    return f"{_scratch_root(spark)}/{label}-{uuid.uuid4().hex[:16]}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Stage into a new folder that is removed when the block ends. Nothing staged inside may be read afterwards."""
-    folder = scratch_path(spark, "scope")
-    token = _scope.set(folder)
+    folder = TemporaryFolder(spark, _scratch_root(spark))
+    token = _scope.set(folder.path)
     try:
         yield
     finally:
         _scope.reset(token)
-        FileSystem(spark).remove(folder)
+        folder.remove()
 
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
@@ -83,13 +86,13 @@ class LoopState:
     """A table that a loop carries from pass to pass. Of the states that it has staged, it keeps the last two."""
 
     def __init__(self) -> None:
-        self._paths: list[str] = []
+        self._folders: list[TemporaryFolder] = []
 
     def advance(self, frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-        self._paths.append(scratch_path(frame.sparkSession, "pass"))
-        staged = write_measured(frame, self._paths[-1], **metrics)
-        if len(self._paths) > 2:
-            FileSystem(frame.sparkSession).remove(self._paths.pop(0))
+        self._folders.append(TemporaryFolder(frame.sparkSession, _scratch_root(frame.sparkSession)))
+        staged = write_measured(frame, self._folders[-1].path, **metrics)
+        if len(self._folders) > 2:
+            self._folders.pop(0).remove()
         return staged
 
 

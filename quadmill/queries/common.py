@@ -35,7 +35,8 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_delivery(spark: SparkSession, data_dir: str, scope: Column | None = None) -> Delivery:
-    return Delivery.from_tables(read_table(spark, data_dir, "rdf_files"), read_table(spark, data_dir, "rdf_lines"), scope)
+    listing, lines = (read_table(spark, data_dir, name) for name in ("rdf_files", "rdf_lines"))
+    return Delivery.from_tables(listing, lines, scope)
 
 
 def hide_labels(rows: DataFrame) -> DataFrame:

@@ -29,7 +29,8 @@ def counters(statements: str) -> str:
         SELECT {COUNTER_KEY}, n FROM (
             SELECT 'C' AS stat, g, count(*) AS n FROM {statements} GROUP BY g
             UNION ALL BY NAME SELECT 'P' AS stat, p, count(*) AS n FROM {statements} GROUP BY p
-            UNION ALL BY NAME SELECT 'PO' AS stat, p, {OBJECT}, count(*) AS n FROM {statements} GROUP BY p, {OBJECT}))"""
+            UNION ALL BY NAME SELECT 'PO' AS stat, p, {OBJECT}, count(*) AS n
+            FROM {statements} GROUP BY p, {OBJECT}))"""
 
 
 def counter_changes(before: str, after: str) -> str:
@@ -40,13 +41,15 @@ def counter_changes(before: str, after: str) -> str:
 
 
 def literal_entries(statements: str) -> str:
-    return f"(SELECT s AS uri, g AS context, p AS property, o_value AS literal FROM {statements} WHERE o_kind = 'literal')"
+    return f"""(
+        SELECT s AS uri, g AS context, p AS property, o_value AS literal FROM {statements} WHERE o_kind = 'literal')"""
 
 
 def with_text_values(entries: str) -> str:
     """Entries together with one value of the catch-all field for each."""
     return f"""(
-        SELECT uri, context, property, literal FROM {entries} UNION ALL SELECT uri, context, NULL, literal FROM {entries})"""
+        SELECT uri, context, property, literal FROM {entries}
+        UNION ALL SELECT uri, context, NULL, literal FROM {entries})"""
 
 
 def entries_of(documents: str) -> str:
@@ -56,7 +59,8 @@ def entries_of(documents: str) -> str:
 def values_of(documents: str) -> str:
     return f"""(
         FROM {entries_of(documents)} UNION ALL
-        SELECT uri, context, NULL, literal FROM {documents}, unnest(text_values) AS u(literal) WHERE literal IS NOT NULL)"""
+        SELECT uri, context, NULL, literal
+        FROM {documents}, unnest(text_values) AS u(literal) WHERE literal IS NOT NULL)"""
 
 
 STORED_ENTRIES = entries_of("search_docs")
@@ -73,7 +77,8 @@ def index_with(values: str, keys: str) -> str:
     """The index when it holds ``values``: new ``keys`` have version 1, and documents that differ gain 1."""
     return f"""
         WITH old AS {STORED_VALUES}, new AS {values},
-        changed AS (SELECT DISTINCT uri, context FROM ((FROM old EXCEPT ALL FROM new) UNION (FROM new EXCEPT ALL FROM old))),
+        changed AS (
+            SELECT DISTINCT uri, context FROM ((FROM old EXCEPT ALL FROM new) UNION (FROM new EXCEPT ALL FROM old))),
         heads AS (
             SELECT k.uri, k.context, coalesce(d.doc_version + (c.uri IS NOT NULL)::INT, 1) AS doc_version
             FROM (SELECT uri, context FROM search_docs UNION SELECT uri, context FROM {keys}) k
@@ -91,7 +96,8 @@ def replaced_values(entries: str, keys: str) -> str:
 
 
 LAST_REPLACEMENTS = """(
-    FROM doc_changes WHERE op = 'replace' QUALIFY row_number() OVER (PARTITION BY uri, context ORDER BY seq DESC) = 1)"""
+    FROM doc_changes WHERE op = 'replace'
+    QUALIFY row_number() OVER (PARTITION BY uri, context ORDER BY seq DESC) = 1)"""
 VALUES_AFTER_REPLACEMENTS = replaced_values(entries_of(LAST_REPLACEMENTS), LAST_REPLACEMENTS)
 
 
@@ -104,7 +110,8 @@ def term_frequencies(values: str) -> str:
 def postings(values: str) -> str:
     """Term frequencies with field lengths, document frequencies and BM25 weights."""
     return f"""(
-        SELECT *, ln(1 + (n - df + 0.5) / (df + 0.5)) * 2.2 * tf / (tf + 1.2 * (0.25 + 0.75 * field_len / (total / n))) AS weight
+        SELECT *, ln(1 + (n - df + 0.5) / (df + 0.5))
+            * 2.2 * tf / (tf + 1.2 * (0.25 + 0.75 * field_len / (total / n))) AS weight
         FROM (
             SELECT *,
                 (sum(tf) OVER (PARTITION BY property, uri, context))::BIGINT AS field_len,

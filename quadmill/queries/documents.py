@@ -14,7 +14,7 @@ from quadmill.operators.statements import literal_entries
 from quadmill.plans.staging import write_table
 from quadmill.queries.common import GRAPHS, output_folder, read_documents, read_quads
 from quadmill.schemas import DOCUMENT_KEY, VALUE
-from quadmill.sources.json_documents import parse_json_documents, restore_documents
+from quadmill.sources.json_documents import exported_values, restore_documents
 from quadmill.sources.tables import read_table
 from quadmill.storage.exports import write_json_documents
 from quadmill.storage.search_index import SearchIndex
@@ -130,14 +130,7 @@ def rename_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the index as JSON files of at most 1000 documents, and return the values that the files hold."""
     lines = write_json_documents(read_documents(spark, data_dir), f"{output_folder(spark, output)}/json")
-    return (
-        parse_json_documents(lines)
-        .select(*DOCUMENT_KEY, "doc_id", F.explode("fields").alias("field_name", "values"))
-        .withColumn("field_value", F.explode("values"))
-        .groupBy(*DOCUMENT_KEY, "doc_id", "field_name", "field_value")
-        .agg(F.count("*").alias("copies"))
-        .drop(*DOCUMENT_KEY)
-    )
+    return exported_values(lines)
 
 
 def import_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

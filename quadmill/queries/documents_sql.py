@@ -54,10 +54,12 @@ def with_history(condition: str) -> str:
             FROM (
                 SELECT r.*, h.doc_version AS version,
                     CASE WHEN op = 'insert' THEN version IS NOT NULL
-                        WHEN op IN ('update', 'delete') THEN version IS NULL OR coalesce(expected_version <> version, false)
+                        WHEN op IN ('update', 'delete')
+                            THEN version IS NULL OR coalesce(expected_version <> version, false)
                         ELSE op NOT IN ('replace', 'merge') END AS refused,
                     list_sort(CASE WHEN refused THEN props WHEN op = 'delete' THEN []
-                        WHEN op = 'merge' THEN props || [e FOR e IN list_distinct(supplied) IF NOT list_contains(props, e)]
+                        WHEN op = 'merge'
+                            THEN props || [e FOR e IN list_distinct(supplied) IF NOT list_contains(props, e)]
                         WHEN op = 'update' THEN supplied
                             || [e FOR e IN props IF NOT list_contains([x.property FOR x IN supplied], e.property)]
                         ELSE supplied END) AS new_props,
@@ -104,7 +106,8 @@ GET_DOCUMENTS = f"""
 LIST_PROPERTIES = f"""
     SELECT property, 'p_' || replace(property, '.', '^') AS field_name, count(DISTINCT (uri, context)) AS documents,
         count(*) AS entries, count(DISTINCT literal) AS literals, max(width) AS widest
-    FROM (SELECT *, count(*) OVER (PARTITION BY uri, context, property) AS width FROM {STORED_ENTRIES}) GROUP BY property"""
+    FROM (SELECT *, count(*) OVER (PARTITION BY uri, context, property) AS width FROM {STORED_ENTRIES})
+    GROUP BY property"""
 
 DOCUMENT_IDS = "SELECT uri, context, concat_ws(' ', uri, context) AS doc_id FROM search_docs"
 
@@ -126,9 +129,10 @@ IMPORT_DOCUMENTS = """
     WITH parsed AS MATERIALIZED (SELECT dump_id, json_text AS j FROM doc_dump WHERE json_valid(json_text)),
     newest AS MATERIALIZED (
         SELECT json_extract_string(j, '$._source.uri') AS uri,
-            IF(json_type(j, '$._source.context') = 'VARCHAR', nullif(json_extract_string(j, '$._source.context'), 'null'),
-                NULL) AS context,
-            try_cast(json_extract_string(j, '$._version') AS BIGINT) AS doc_version, json_extract(j, '$._source') AS source
+            IF(json_type(j, '$._source.context') = 'VARCHAR',
+                nullif(json_extract_string(j, '$._source.context'), 'null'), NULL) AS context,
+            try_cast(json_extract_string(j, '$._version') AS BIGINT) AS doc_version,
+            json_extract(j, '$._source') AS source
         FROM parsed
         WHERE json_type(j, '$._version') IN ('BIGINT', 'UBIGINT') AND json_type(j, '$._source.uri') = 'VARCHAR'
         QUALIFY row_number() OVER (PARTITION BY uri, context ORDER BY doc_version DESC, dump_id DESC) = 1),

@@ -5,7 +5,7 @@ from quadmill.queries.common_sql import STATEMENT, STATEMENTS, V
 
 
 def _with_reached(links: str, origins: str, both_ways: bool = False) -> str:
-    """Opens a query in which ``reached`` has each ``origin`` with every ``node`` that it leads to, and the ``depth``."""
+    """Opens a query in which ``reached`` has each ``origin``, every ``node`` it leads to, and the ``depth``."""
     backwards = "UNION SELECT target, source FROM links" if both_ways else ""
     return f"""
         WITH RECURSIVE links AS (SELECT DISTINCT s AS source, o_value AS target FROM quads WHERE {links}),
@@ -32,7 +32,8 @@ _SUBCLASS = f"p = '{V}subClassOf' AND o_kind = 'iri'"
 
 INFER_TYPES = f"""
     {_with_reached(_SUBCLASS, f"SELECT o_value FROM {_TYPES}")}
-    SELECT s AS uri, node AS class_uri, min(depth) AS depth FROM {_TYPES} JOIN reached ON origin = o_value GROUP BY ALL"""
+    SELECT s AS uri, node AS class_uri, min(depth) AS depth
+    FROM {_TYPES} JOIN reached ON origin = o_value GROUP BY ALL"""
 
 _PARENT = f"p = '{V}parent' AND o_kind = 'iri' AND s <> o_value"
 

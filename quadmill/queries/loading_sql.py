@@ -27,9 +27,9 @@ BULK_LOAD = WITH_SOURCES + hidden(
     "o_value",
 )
 
-BULK_LOAD_APPEND = WITH_SOURCES + hidden(
-    counter_changes(counters(STATEMENTS), counters(f"(FROM {STATEMENTS} UNION FROM {_DISTINCT_SOURCES})")), "g", "o_value"
-)
+_BOTH = f"(FROM {STATEMENTS} UNION FROM {_DISTINCT_SOURCES})"
+
+BULK_LOAD_APPEND = WITH_SOURCES + hidden(counter_changes(counters(STATEMENTS), counters(_BOTH)), "g", "o_value")
 
 BULK_LOAD_RESUME = f"""
     SELECT load_no, rows_read, count(s) AS added, count(g) AS added_named,

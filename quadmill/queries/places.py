@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quadmill.functions.sphere import in_every_unit
 from quadmill.operators import geo, neighbours, shapes
 from quadmill.operators.postings import DocumentScan
 from quadmill.operators.search import HIT
@@ -27,8 +28,9 @@ def extract_points(
 
 
 def convert_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The radius of each valid request in metres, degrees, radians and unities."""
-    return geo.convert_radii(_requests(spark, data_dir))
+    """The distance of every radius hit in metres, degrees, radians and unities."""
+    hits = geo.search_radius(_points(spark, data_dir), _requests(spark, data_dir))
+    return hits.select(*HIT, *in_every_unit(hits.distance_m))
 
 
 def search_radius(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

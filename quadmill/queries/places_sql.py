@@ -1,6 +1,14 @@
 """The results of `quadmill.queries.places` in DuckDB's SQL, by measuring every pair."""
 
-from quadmill.queries.common_sql import STORED_ENTRIES, STORED_VALUES, V, literal_entries, same, term_frequencies, tokens
+from quadmill.queries.common_sql import (
+    STORED_ENTRIES,
+    STORED_VALUES,
+    V,
+    literal_entries,
+    same,
+    term_frequencies,
+    tokens,
+)
 
 _EARTH = "6371008.7714::DOUBLE"
 _NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:e[+-]?[0-9]+)?"
@@ -47,9 +55,9 @@ EXTRACT_POINTS = f"""
     FROM {_QUAD_POINTS} WHERE property IN ('{V}location', '{V}entrance')"""
 
 CONVERT_DISTANCE = f"""
-    SELECT request_id, radius * unit_m AS metre, metre / 111319.4908 AS degree, metre / {_EARTH} AS radian,
+    SELECT request_id, uri, context, distance_m AS metre, metre / 111319.4908 AS degree, metre / {_EARTH} AS radian,
         radian / pi() AS unity
-    FROM {_VALID_REQUESTS}"""
+    FROM {_HITS}"""
 
 SEARCH_RADIUS = f"SELECT request_id, uri, context, distance, distance_m FROM {_HITS}"
 
@@ -91,4 +99,5 @@ POINTS_IN_AREAS = rf"""
     FROM edges JOIN {_LOCATIONS} ON lat BETWEEN least(y1, y2) AND greatest(y1, y2)
     GROUP BY area_uri, wkt, uri, lon, lat
     HAVING count(*) FILTER ((y1 > lat) <> (y2 > lat) AND lon < x1 + (lat - y1) * (x2 - x1) / (y2 - y1)) % 2 = 1
-        OR bool_or((x2 - x1) * (lat - y1) = (y2 - y1) * (lon - x1) AND lon BETWEEN least(x1, x2) AND greatest(x1, x2))"""
+        OR bool_or((x2 - x1) * (lat - y1) = (y2 - y1) * (lon - x1)
+            AND lon BETWEEN least(x1, x2) AND greatest(x1, x2))"""

@@ -49,7 +49,8 @@ CHECK_TYPED_LITERALS = rf"""
 ENTITY_TABLE = f"""
     SELECT s AS uri, min(literal) FILTER (p = '{V}regNo') AS reg_no, min(literal) FILTER (p = '{V}name') AS name,
         min(literal) FILTER (p = '{V}status') AS status,
-        max(try_cast(literal AS BIGINT)) FILTER (p = '{V}staff' AND regexp_full_match(literal, '[+-]?[0-9]{{1,18}}')) AS staff,
+        max(try_cast(literal AS BIGINT))
+            FILTER (p = '{V}staff' AND regexp_full_match(literal, '[+-]?[0-9]{{1,18}}')) AS staff,
         min(o_value) FILTER (p = '{V}activity' AND o_kind = 'iri') AS activity,
         count(DISTINCT literal) FILTER (p = '{V}name') AS names
     FROM (SELECT *, IF(o_kind = 'literal', o_value, NULL) AS literal FROM quads) GROUP BY s HAVING reg_no IS NOT NULL"""
@@ -57,14 +58,16 @@ ENTITY_TABLE = f"""
 REVENUE_BY_TOWN = rf"""
     WITH revenues AS (
         SELECT s, max(try_cast(o_value AS DECIMAL(38, 2))) AS revenue FROM quads
-        WHERE p = '{V}revenue' AND o_kind = 'literal' AND regexp_full_match(o_value, '[+-]?[0-9]{{1,15}}(\.[0-9]{{1,2}})?')
+        WHERE p = '{V}revenue' AND o_kind = 'literal'
+            AND regexp_full_match(o_value, '[+-]?[0-9]{{1,15}}(\.[0-9]{{1,2}})?')
         GROUP BY s),
     placed AS (
         SELECT DISTINCT f.s, t.o_value AS town, try_cast(y.o_value AS INT) AS filing_year
         FROM {_LINKS} f JOIN {_LINKS} a ON a.s = f.o_value JOIN {_LINKS} t ON t.s = a.o_value JOIN quads y ON y.s = f.s
         WHERE f.p = '{V}filer' AND a.p = '{V}address' AND t.p = '{V}town'
             AND y.p = '{V}year' AND y.o_kind = 'literal' AND regexp_full_match(y.o_value, '[0-9]{{4}}'))
-    SELECT town, filing_year, count(*) AS filings, sum(revenue) AS revenue FROM placed JOIN revenues USING (s) GROUP BY ALL"""
+    SELECT town, filing_year, count(*) AS filings, sum(revenue) AS revenue
+    FROM placed JOIN revenues USING (s) GROUP BY ALL"""
 
 APPROX_HEAVY_PAIRS = f"""
     SELECT p, {OBJECT}, count(*) AS estimate FROM quads

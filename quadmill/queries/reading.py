@@ -76,7 +76,8 @@ def diff_dump_and_store(spark: SparkSession, data_dir: str, output: str | None =
     compared = stage(statements.compare(delivered, statements.without_blank_nodes(read_quads(spark, data_dir))))
     write_table(compared.where("side != 'both'"), f"{output_folder(spark, output)}/differences")
     columns = {"files": "only_files", "store": "only_store", "both": "in_both"}
-    return compared.groupBy("g", "p").agg(*(F.count_if(F.col("side") == side).alias(name) for side, name in columns.items()))
+    counts = (F.count_if(F.col("side") == side).alias(name) for side, name in columns.items())
+    return compared.groupBy("g", "p").agg(*counts)
 
 
 def canonical_blank_nodes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -70,7 +70,8 @@ def scoped(statements: str) -> str:
 
 
 LINE_STATEMENTS = f"(SELECT file_id, {STATEMENT} FROM {LINES} WHERE valid)"
-_ALL_STATEMENTS = f"(FROM {LINE_STATEMENTS} UNION ALL SELECT file_id, {TRIPLE}, NULL FROM turtle_triples WHERE reason IS NULL)"
+_ALL_STATEMENTS = f"""(
+    FROM {LINE_STATEMENTS} UNION ALL SELECT file_id, {TRIPLE}, NULL FROM turtle_triples WHERE reason IS NULL)"""
 # Opens a query in which ``sources`` holds the statements of the delivery.
 WITH_SOURCES = f"WITH sources AS MATERIALIZED {scoped(_ALL_STATEMENTS)}"
 

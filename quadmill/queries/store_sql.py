@@ -32,12 +32,14 @@ def _iri(column: str) -> str:
 FORMAT_TERMS = rf"""
     SELECT IF(starts_with(s, '_:'), s, {_iri("s")}) AS subject, {_iri("p")} AS predicate,
         CASE o_kind WHEN 'bnode' THEN o_value WHEN 'iri' THEN {_iri("o_value")} ELSE
-            '"' || replace(replace(replace(replace(o_value, '\', '\\'), '"', '\"'), chr(10), '\n'), chr(13), '\r') || '"'
+            '"' || replace(replace(replace(replace(o_value, '\', '\\'), '"', '\"'),
+                chr(10), '\n'), chr(13), '\r') || '"'
             || coalesce('@' || o_lang, '^^' || {_iri("o_datatype")}, '') END AS object,
         IF(starts_with(g, '_:'), g, {_iri("g")}) AS graph
     FROM quads WHERE o_kind IN ('iri', 'bnode', 'literal')"""
 
-EXPORT_NQUADS = f"SELECT DISTINCT concat_ws(' ', subject, predicate, object, graph, '.') AS line_text FROM ({FORMAT_TERMS})"
+EXPORT_NQUADS = f"""
+    SELECT DISTINCT concat_ws(' ', subject, predicate, object, graph, '.') AS line_text FROM ({FORMAT_TERMS})"""
 
 
 def _positions(*indexes: str) -> str:

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quadmill.operators.documents import count_values, summarise
+from quadmill.plans.sizing import input_bytes
 from quadmill.queries.common import output_folder, read_delivery, read_documents
 from quadmill.schemas import TABLE_SCHEMAS
 from quadmill.sources.tables import read_table
+from quadmill.storage.append_log import AppendLog
 from quadmill.storage.counter_table import CounterTable
 from quadmill.storage.keyed_table import KeyedTable
 from quadmill.storage.quad_store import QuadStore
@@ -20,6 +22,8 @@ from quadmill.storage.search_index import SearchIndex
 from quadmill.streaming import search, statements
 from quadmill.streaming.feeds import Feed, backfill
 
+INPUT_BYTES_PER_STATE_PARTITION = 256 << 20
+
 
 def stream_bulk_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load dump lines into a store as they arrive, and return its statements. Blank nodes carry their file's id."""
@@ -66,14 +70,16 @@ def stream_changes(spark: SparkSession, data_dir: str, output: str | None = None
 def stream_search_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Raise one alert per saved search and document that an arriving literal matches, and return the alerts."""
     folder = output_folder(spark, output)
-    alerts = f"{folder}/alerts"
+    alerts = AppendLog(spark, f"{folder}/alerts", search.ALERT_SCHEMA)
     requests = read_table(spark, data_dir, "search_requests").where("kind = 'terms'")
     _backfill(spark, data_dir, "quads", folder, partial(search.raise_alerts, requests=requests, alerts=alerts))
-    return spark.read.schema(search.ALERT_SCHEMA).parquet(alerts)
+    return alerts.rows()
 
 
 def _backfill(
     spark: SparkSession, data_dir: str, table: str, folder: str, job: Callable[[Feed], StreamingQuery]
 ) -> None:
-    feed = Feed(spark, f"{folder}/inbox", TABLE_SCHEMAS[table], f"{folder}/checkpoint")
-    backfill(read_table(spark, data_dir, table), feed, job)
+    rows = read_table(spark, data_dir, table)
+    partitions = max(spark.sparkContext.defaultParallelism, input_bytes(rows) // INPUT_BYTES_PER_STATE_PARTITION)
+    feed = Feed(spark, f"{folder}/inbox", TABLE_SCHEMAS[table], f"{folder}/checkpoint", state_partitions=partitions)
+    backfill(rows, feed, job)

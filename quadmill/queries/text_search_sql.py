@@ -44,13 +44,16 @@ SEARCH_BOOLEAN = f"""
     HAVING count(*) FILTER (occur = 'must') = musts AND NOT bool_or(occur = 'must_not')"""
 
 SEARCH_PHRASE = f"""
-    WITH phrases AS (SELECT request_id, property, {tokens("query_text")} AS phrase FROM search_requests WHERE kind = 'phrase'),
-    texts AS MATERIALIZED (SELECT *, {tokens("literal")} AS words, row_number() OVER () AS text_id FROM {STORED_VALUES}),
+    WITH phrases AS (
+        SELECT request_id, property, {tokens("query_text")} AS phrase FROM search_requests WHERE kind = 'phrase'),
+    texts AS MATERIALIZED (
+        SELECT *, {tokens("literal")} AS words, row_number() OVER () AS text_id FROM {STORED_VALUES}),
     starts AS MATERIALIZED (
         SELECT uri, context, property, word, list(word) OVER (
             PARTITION BY text_id ORDER BY place
             ROWS BETWEEN CURRENT ROW AND (SELECT coalesce(max(len(phrase)), 0) FROM phrases) FOLLOWING) AS ahead
-        FROM (SELECT uri, context, property, text_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts))
+        FROM (SELECT uri, context, property, text_id, unnest(words) AS word,
+            unnest(range(len(words))) AS place FROM texts))
     SELECT request_id, uri, context, count(*) AS occurrences
     FROM phrases r JOIN starts t ON {same("r", "t", "property")} AND word = phrase[1]
     WHERE ahead[:len(phrase)] = phrase GROUP BY ALL"""
@@ -77,7 +80,8 @@ SEARCH_PATTERN = rf"""
 SEARCH_FUZZY = f"""
     WITH frequencies AS MATERIALIZED {_FREQUENCIES},
     compared AS MATERIALIZED (
-        SELECT request_id, v.*, word, array_to_string(list_distinct(regexp_extract_all(word || token, '.')), '') AS letters
+        SELECT request_id, v.*, word,
+            array_to_string(list_distinct(regexp_extract_all(word || token, '.')), '') AS letters
         FROM (
             SELECT request_id, property, {tokens("query_text")}[1] AS word
             FROM search_requests WHERE kind = 'fuzzy' AND len({tokens("query_text")}) = 1) r

@@ -19,34 +19,23 @@ class Restored(NamedTuple):
     unusable: DataFrame
 
 
-def parse_json_documents(rows: DataFrame) -> DataFrame:
-    """Add ``doc_id``, the key, ``doc_version``, ``part``, the ``fields`` as a map of lists, and a ``reason`` if unusable."""
-    # Spark's parser ignores whatever follows the first value. Reading the text as the head of a list that has to end
-    # in the text's own hash proves that nothing follows.
-    seal = F.md5("json_text")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), "json_text", F.lit(',"'), seal, F.lit('"]')))
-    parsed = rows.withColumn("_json", evaluated_once(wrapped))
-
-    def typed(path: str, kind: str) -> Column:
-        return _only(kind, F.try_variant_get("_json", path, "variant"))
-
-    source = F.try_variant_get("_json", "$[0]._source", "map<string, variant>")
-    described = parsed.withColumns(
-        {
-            "_sealed": typed("$[1]", "STRING").eqNullSafe(seal) & seal.isNotNull(),
-            "doc_id": typed("$[0]._id", "STRING"),
-            "uri": typed("$[0]._source.uri", "STRING"),
-            "context": F.nullif(typed("$[0]._source.context", "STRING"), F.lit(DEFAULT_CONTEXT)),
-            "doc_version": typed("$[0]._version", "BIGINT"),
-            "part": typed("$[0]._part", "BIGINT").try_cast("int"),
-            "fields": F.transform_values(source, lambda _, value: _strings(value)),
-        }
-    )
-    reason = F.expr(
-        "CASE WHEN NOT _sealed THEN 'bad_json' WHEN doc_version IS NULL THEN 'no_version'"
-        " WHEN uri IS NULL THEN 'no_uri' END"
+def exported_values(lines: DataFrame) -> DataFrame:
+    """One row per ``doc_id``, ``field_name`` and ``field_value`` of an export, with its ``copies``. Bad JSON fails."""
+    values = F.expr("coalesce(try_cast(value AS array<string>), array(string(value)))")
+    return (
+        spread(lines)
+        .withColumn("json", evaluated_once(F.parse_json("json_text")))
+        .select(
+            F.variant_get("json", "$._id", "string").alias("doc_id"),
+            F.variant_get("json", "$._source.uri", "string").alias("uri"),
+            F.variant_get("json", "$._source", "map<string, variant>").alias("fields"),
+        )
+        .select("doc_id", "uri", F.explode_outer("fields").alias("field_name", "value"))
+        .withColumn("field_value", F.explode(values))
+        .groupBy("doc_id", "uri", "field_name", "field_value")
+        .agg(F.count("*").alias("copies"))
+        .drop("uri")
     )
-    return described.withColumn("reason", reason).drop("_json", "_sealed")
 
 
 def restore_documents(dump: DataFrame) -> Restored:
@@ -57,7 +46,7 @@ def restore_documents(dump: DataFrame) -> Restored:
 
     property_fields = F.map_filter("fields", lambda name, _: field_property(name).isNotNull())
     rows = stage(
-        parse_json_documents(spread(dump)).select(
+        _parse(spread(dump)).select(
             "dump_id",
             *DOCUMENT_KEY,
             "doc_version",
@@ -82,6 +71,35 @@ def restore_documents(dump: DataFrame) -> Restored:
     )
 
 
+def _parse(rows: DataFrame) -> DataFrame:
+    """Add the key, ``doc_version``, ``part``, the ``fields`` as a map of lists, and a ``reason`` if unusable."""
+    # Spark's parser ignores whatever follows the first value. Reading the text as the head of a list that has to end
+    # in the text's own hash proves that nothing follows.
+    seal = F.md5("json_text")
+    wrapped = F.try_parse_json(F.concat(F.lit("["), "json_text", F.lit(',"'), seal, F.lit('"]')))
+    parsed = rows.withColumn("_json", evaluated_once(wrapped))
+
+    def typed(path: str, kind: str) -> Column:
+        return _only(kind, F.try_variant_get("_json", path, "variant"))
+
+    source = F.try_variant_get("_json", "$[0]._source", "map<string, variant>")
+    described = parsed.withColumns(
+        {
+            "_sealed": typed("$[1]", "STRING").eqNullSafe(seal) & seal.isNotNull(),
+            "uri": typed("$[0]._source.uri", "STRING"),
+            "context": F.nullif(typed("$[0]._source.context", "STRING"), F.lit(DEFAULT_CONTEXT)),
+            "doc_version": typed("$[0]._version", "BIGINT"),
+            "part": typed("$[0]._part", "BIGINT").try_cast("int"),
+            "fields": F.transform_values(source, lambda _, value: _strings(value)),
+        }
+    )
+    reason = F.expr(
+        "CASE WHEN NOT _sealed THEN 'bad_json' WHEN doc_version IS NULL THEN 'no_version'"
+        " WHEN uri IS NULL THEN 'no_uri' END"
+    )
+    return described.withColumn("reason", reason).drop("_json", "_sealed")
+
+
 def _only(kind: str, value: Column) -> Column:
     """A JSON value if it has exactly this type; a plain cast would turn the number 1 into the string "1"."""
     return F.when(F.schema_of_variant(value) == kind, value.try_cast(kind))

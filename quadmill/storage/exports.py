@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadmill.functions.fields import DEFAULT_CONTEXT, document_id, field_name, group_entries
+from quadmill.functions.fields import DEFAULT_CONTEXT, document_id, entry, field_name, group_entries
 from quadmill.operators.statements import format_statements
 from quadmill.plans.sizing import spread
 
@@ -33,26 +33,21 @@ def write_json_documents(documents: DataFrame, folder: str, documents_per_file:
 
 
 def _document_json() -> Column:
-    def field(name: Column, values: Column) -> Column:
-        return F.struct(name.alias("name"), values.alias("values"))
-
-    def scalar_or_list(values: Column) -> Column:
-        return F.when(F.size(values) == 1, values[0].cast("variant")).otherwise(values.cast("variant"))
-
-    fields = F.concat(
-        F.array(
-            field(F.lit("uri"), F.array("uri")),
-            field(F.lit("context"), F.array(F.coalesce("context", F.lit(DEFAULT_CONTEXT)))),
-            field(F.lit("text"), F.col("text_values")),
-        ),
-        F.transform(group_entries(F.col("props")), lambda item: field(field_name(item["property"]), item["values"])),
+    def member(field: Column) -> Column:
+        values = field["values"]
+        string_or_list = F.when(F.size(values) == 1, values[0].cast("variant")).otherwise(values.cast("variant"))
+        return F.struct(field["property"], string_or_list)
+
+    named_values = F.concat(
+        F.array(entry(F.lit("uri"), F.col("uri")), entry(F.lit("context"), F.nvl("context", F.lit(DEFAULT_CONTEXT)))),
+        F.transform("text_values", lambda literal: entry(F.lit("text"), literal)),
+        F.transform("props", lambda item: entry(field_name(item["property"]), item["literal"])),
     )
-    filled = F.map_from_entries(F.filter(fields, lambda item: F.size(item["values"]) > 0))
     envelope = F.struct(
         document_id("uri", "context").alias("_id"),
         F.lit(DOCUMENT_TYPE).alias("_type"),
         F.col("doc_version").alias("_version"),
         F.col("part").alias("_part"),
-        F.transform_values(filled, lambda _, values: scalar_or_list(values)).alias("_source"),
+        F.map_from_entries(F.transform(group_entries(named_values), member)).alias("_source"),
     )
     return F.to_json(envelope, {"ignoreNullFields": "true"})

@@ -14,6 +14,7 @@ from quadmill.operators.indexes import INDEXES, in_index_order, index_for, sort_
 from quadmill.operators.statements import distinct_statements, outside_graphs
 from quadmill.plans.concurrency import run_together
 from quadmill.plans.joins import join_on, prefilter, union_all
+from quadmill.plans.sizing import input_bytes
 from quadmill.plans.staging import write_measured, write_table
 from quadmill.schemas import COUNTER_SCHEMA, OBJECT, STATEMENT, STATEMENT_SCHEMA
 from quadmill.storage.layers import LayeredTables, Snapshot
@@ -82,16 +83,26 @@ class QuadStore(LayeredTables):
     ) -> int:
         """Store statements that are known to be distinct and `absent`. ``notes`` are published along with them."""
         base = self.snapshot()
-        layers, count = self._write_layer(base, new, before_write or (lambda table: None))
+        layers, count = self._write_layer(base, new, before_write)
         if layers or notes or not base.version:
             self._publish(base, [*base.layers, *layers], notes)
         return count
 
-    def compact(self) -> None:
-        """Merge all layers into one, so that each index is a single sorted run again."""
+    def compact(self, max_layers: int = 1) -> None:
+        """Merge layers if there are more than ``max_layers``; by default, make each index a single sorted run again.
+
+        The smaller half is merged, and with it every further layer that is no larger than what is merged already. A
+        statement is thus rewritten only a logarithmic number of times, however many loads follow.
+        """
         base = self.snapshot()
-        if len(base.layers) > 1:
-            self._publish(base, self._write_layer(base, self.statements(), lambda table: None)[0])
+        if len(base.layers) <= max_layers:
+            return
+        sizes = {layer: input_bytes(self._read([layer], "SPOC", STATEMENT_SCHEMA)) for layer in base.layers}
+        kept, merged = sorted(sizes, key=sizes.get, reverse=True), []
+        while len(kept) > max_layers // 2 or (kept and sizes[kept[-1]] <= sum(map(sizes.get, merged))):
+            merged.append(kept.pop())
+        layers, _ = self._write_layer(base, self._read(merged, "SPOC", STATEMENT_SCHEMA))
+        self._publish(base, [*kept, *layers])
 
     def drop_graphs(self, graphs: Sequence[str]) -> None:
         """Remove named graphs. Layers that hold none of them stay as they are."""
@@ -100,17 +111,23 @@ class QuadStore(LayeredTables):
         if layers != list(base.layers):
             self._publish(base, layers)
 
-    def _write_layer(self, base: Snapshot, statements: DataFrame, before_write: WriteHook) -> tuple[list[str], int]:
-        """Write SPOC, then feed the other tables from it, so that the statements are computed only once."""
+    def _write_layer(
+        self, base: Snapshot, statements: DataFrame, before_write: WriteHook | None = None
+    ) -> tuple[list[str], int]:
+        """The new layer, or none if there are no statements, and its size.
+
+        SPOC is written first and feeds the other tables, so that the statements are computed only once.
+        """
+        announce = before_write or (lambda table: None)
         layer = self._new_layer(base)
         first, *others = INDEXES
-        before_write(first)
+        announce(first)
         written, figures = write_measured(in_index_order(statements, first), self._path(layer, first))
         if not figures["rows"]:
             return [], 0
 
         def write(table: str) -> None:
-            before_write(table)
+            announce(table)
             rows = count_statements(written) if table == COUNTERS else in_index_order(written, table)
             rows.write.parquet(self._path(layer, table))
 

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from quadmill.filesystem import FileSystem
 from quadmill.plans.sizing import spread
@@ -28,7 +27,8 @@ STATE_SETTINGS = {
 class Feed:
     """Files of a declared ``schema`` that arrive in ``inbox``. A job that is started again resumes at ``checkpoint``.
 
-    Without an ``interval``, a job works through what has arrived and stops; with one, it keeps running.
+    Without an ``interval``, a job works through what has arrived and stops; with one, it keeps running. A job's state
+    is divided into ``state_partitions`` for good when it first starts; the default is the session's shuffle partitions.
     """
 
     spark: SparkSession
@@ -37,16 +37,19 @@ class Feed:
     checkpoint: str
     interval: str | None = None
     bytes_per_batch: int = 64 << 30
+    state_partitions: int | None = None
 
     def stream(self) -> DataFrame:
-        reader = self.spark.readStream.schema(self.schema).option("maxBytesPerTrigger", self.bytes_per_batch)
+        """The arriving rows, in a copy of the session, so that the settings for state do not leak into other work."""
+        session = self.spark.newSession()
+        settings = {**STATE_SETTINGS, **self.spark.conf.getAll}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        for name, value in settings.items() - session.conf.getAll.items():
+            session.conf.set(name, value)
+        reader = session.readStream.schema(self.schema).option("maxBytesPerTrigger", self.bytes_per_batch)
         return reader.option("recursiveFileLookup", True).parquet(self.inbox)
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _default_settings(self.spark, STATE_SETTINGS):
-            return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
-
     def each_batch(
         self, stream: DataFrame, apply: Callable[[DataFrame, Batch], None], mode: str = "append"
     ) -> StreamingQuery:
@@ -61,7 +64,20 @@ class Feed:
                 rows.write.parquet(path)
                 apply(self.spark.read.schema(rows.schema).parquet(path), Batch(self.checkpoint, number))
 
-        return self.start(stream.writeStream.outputMode(mode).foreachBatch(handle))
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
+        return writer.option("checkpointLocation", self.checkpoint).start()
+
+
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row in the batch that first brings it; to be written in update mode.
+
+    ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregate collapses them before the
+    shuffle. Spark gives each batch one timestamp, which a replay keeps, so a row is new if all its copies share it.
+    """
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    is_new = F.min("_batch_time") == F.max("_batch_time")
+    return stamped.groupBy(*stream.columns).agg(is_new.alias("_is_new")).where("_is_new").drop("_is_new")
 
 
 def backfill(table: DataFrame, feed: Feed, job: Callable[[Feed], StreamingQuery], deliveries: int = 3) -> None:
@@ -81,16 +97,3 @@ def backfill(table: DataFrame, feed: Feed, job: Callable[[Feed], StreamingQuery]
         if files.exists(f"{outbox}/delivery={number}"):
             files.move(f"{outbox}/delivery={number}", f"{feed.inbox}/{outbox.rpartition('/')[2]}-{number}")
         job(feed).awaitTermination()
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so the session can have its own back right after."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quadmill.functions.text import distinct_tokens
 from quadmill.operators.changes import apply_changes
+from quadmill.operators.histories import IS_RESET
 from quadmill.operators.search import HIT
 from quadmill.operators.statements import literal_entries
+from quadmill.plans.concurrency import run_together
 from quadmill.plans.joins import join_on, prefilter, salted_join
 from quadmill.plans.staging import stage
 from quadmill.schemas import DOCUMENT_KEY
 from quadmill.storage.append_log import AppendLog
 from quadmill.storage.layers import Batch
 from quadmill.storage.search_index import SearchIndex
-from quadmill.streaming.feeds import Feed
+from quadmill.streaming.feeds import Feed, first_arrivals
 
 ALERT_SCHEMA = "request_id bigint, uri string, context string"
 
@@ -30,7 +34,8 @@ def follow_changes(feed: Feed, index: SearchIndex, original: DataFrame) -> Strea
     """Apply write requests that may arrive late or twice, so that the index is always what their true order gives.
 
     Every request is logged. A document whose new requests all come after its logged ones simply goes on from its
-    current state. Any other is worked out again from the ``original`` documents and its whole log.
+    current state. Any other is worked out again from its log, starting at the ``original`` document or at the last
+    unconditional delete before the new requests.
     """
     log = AppendLog(feed.spark, f"{index.location}/requests", f"{feed.schema}, batch bigint")
 
@@ -38,28 +43,35 @@ def follow_changes(feed: Feed, index: SearchIndex, original: DataFrame) -> Strea
         if index.snapshot().includes(batch):
             return
         earlier = prefilter(log.rows().where(F.col("batch") < batch.number).drop("batch"), arrived, DOCUMENT_KEY)
-        log.append(arrived.withColumn("batch", F.lit(batch.number).cast("long")), batch)
-        disordered = stage(
-            join_on(
-                arrived.groupBy(*DOCUMENT_KEY).agg(F.min("seq").alias("first_new")),
-                earlier.groupBy(*DOCUMENT_KEY).agg(F.max("seq").alias("last_applied")),
-                DOCUMENT_KEY,
-            )
-            .where("first_new <= last_applied")
-            .select(*DOCUMENT_KEY)
-        )
+        logged = partial(log.append, arrived.withColumn("batch", F.lit(batch.number).cast("long")), batch)
+        _, disordered = run_together(feed.spark, [logged, lambda: stage(_out_of_order(arrived, earlier))])
         current = join_on(prefilter(index.documents(), arrived, DOCUMENT_KEY), disordered, DOCUMENT_KEY, "anti")
         starts = current.unionByName(join_on(original, disordered, DOCUMENT_KEY, "semi"))
-        requests = arrived.unionByName(salted_join(earlier, disordered, DOCUMENT_KEY, "semi"))
-        index.record(apply_changes(starts, requests), batch)
+        repeated = salted_join(earlier, disordered, DOCUMENT_KEY).where("coalesce(seq >= last_reset, true)")
+        index.record(apply_changes(starts, arrived.unionByName(repeated.drop("last_reset"))), batch)
 
     return feed.each_batch(feed.stream(), apply)
 
 
-def raise_alerts(feed: Feed, requests: DataFrame, alerts: str) -> StreamingQuery:
-    """Append a row to the table ``alerts`` the first time a document gets a literal with all tokens of a request.
+def _out_of_order(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The keys with an arrived request that is not newer than all earlier ones, and the ``last_reset`` before it."""
+    first_new = arrived.groupBy(*DOCUMENT_KEY).agg(F.min("seq").alias("first_new"))
+    return (
+        salted_join(earlier, first_new, DOCUMENT_KEY)
+        .groupBy(*DOCUMENT_KEY)
+        .agg(
+            F.expr("bool_or(seq >= first_new)").alias("overtaken"),
+            F.expr(f"max(seq) FILTER (WHERE {IS_RESET} AND seq < first_new)").alias("last_reset"),
+        )
+        .where("overtaken")
+        .drop("overtaken")
+    )
+
+
+def raise_alerts(feed: Feed, requests: DataFrame, alerts: AppendLog) -> StreamingQuery:
+    """Append a row to ``alerts`` the first time a document gets a literal with all tokens of a request.
 
-    A literal meets only the requests whose longest token it holds. The file sink commits each batch exactly once.
+    A literal meets only the requests whose longest token it holds.
     """
     saved = requests.select(
         "request_id", F.col("property").alias("searched"), "subject", distinct_tokens("query_text").alias("wanted")
@@ -72,4 +84,4 @@ def raise_alerts(feed: Feed, requests: DataFrame, alerts: str) -> StreamingQuery
         .where("coalesce(searched = property, true) AND coalesce(subject = uri, true)")
         .where("size(array_intersect(present, wanted)) = size(wanted)")
     )
-    return feed.start(matches.select(*HIT).dropDuplicates().writeStream.format("parquet").option("path", alerts))
+    return feed.each_batch(first_arrivals(matches.select(*HIT)), alerts.append, mode="update")

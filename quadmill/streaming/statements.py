@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quadmill.functions.terms import digest
 from quadmill.operators.counters import count_statements
 from quadmill.plans.concurrency import run_together
 from quadmill.plans.staging import stage
@@ -23,8 +22,10 @@ from quadmill.storage.counter_table import CounterTable
 from quadmill.storage.keyed_table import KeyedTable
 from quadmill.storage.layers import Batch
 from quadmill.storage.quad_store import QuadStore
-from quadmill.streaming.feeds import Feed
+from quadmill.streaming.feeds import Feed, first_arrivals
 
+# Every batch adds a layer to the store, and every lookup reads all layers.
+MAX_STORE_LAYERS = 32
 BAD_LINE_SCHEMA = "file_id bigint, file_path string, line_no bigint, reason string, raw_text string"
 VOLUME_KEY = ["issue_day", "g"]
 VOLUME_SCHEMA = "issue_day date, g string, statements bigint, literals bigint, first_load int, last_load int"
@@ -42,15 +43,15 @@ def load_lines(feed: Feed, delivery: Delivery, store: QuadStore) -> StreamingQue
         records = stage(replace(delivery, lines=lines).line_records())
         quarantine = partial(bad_lines(store).append, delivery.rejects(records), batch)
         run_together(feed.spark, [quarantine, partial(store.add, statements_of(records))])
+        store.compact(MAX_STORE_LAYERS)
 
     return feed.each_batch(feed.stream(), apply)
 
 
 def count_new_statements(feed: Feed, counters: CounterTable) -> StreamingQuery:
-    """Raise the counters for each statement when it first arrives. The state is 16 bytes per distinct statement."""
-    statements = feed.stream().select(*STATEMENT, digest(*STATEMENT).alias("id"))
-    first_arrivals = statements.dropDuplicates(["id"]).drop("id", "s")
-    return feed.each_batch(first_arrivals, lambda rows, batch: counters.add(count_statements(rows), batch))
+    """Raise the counters for each statement when it first arrives."""
+    new = first_arrivals(feed.stream().select(*STATEMENT)).drop("s")
+    return feed.each_batch(new, lambda rows, batch: counters.add(count_statements(rows), batch), mode="update")
 
 
 def track_daily_volume(feed: Feed, volume: KeyedTable) -> StreamingQuery:

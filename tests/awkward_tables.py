@@ -52,7 +52,8 @@ QUADS = [
     link(A + "/alone", V + "sameAs", A + "/alone"),
     link(A, V + "type", B),
     link(A, V + "knows", RESOURCES + "org/state"),
-    *(literal(A, LOCATION, f"POINT({xy})") for xy in ("180 0", "10 90", "1 1", "1e999 0", "1\t1", "180.1 0", ".5e1 5.")),
+    *(literal(A, LOCATION, f"POINT({xy})") for xy in ("180 0", "10 90", "1 1", ".5e1 5.")),
+    *(literal(A, LOCATION, f"POINT({xy})") for xy in ("1e999 0", "1\t1", "180.1 0")),
     *(literal(B, LOCATION, f"point ( {xy} )") for xy in ("-180 0", "-170 90", "2 2", "0 2")),
     literal(C, LOCATION, "POINT(-179.999 0.001)"),
     literal(C, LOCATION, "POINT(2.5 2.5)\n"),
@@ -153,7 +154,9 @@ def _extra_rows() -> dict[str, list[tuple]]:
             (4, A, None, None, None, None, None, ""),
         ],
         "search_docs": [
-            (A, None, 3, [odd_text, None, odd_text], [(NAME, odd_text), (NAME, "start"), None, (NAME, None), (None, "x")]),
+            (A, None, 3, [odd_text, None, odd_text], [(NAME, odd_text), (NAME, "start"), None, (NAME, None)]),
+            (C, "null", 1, [], [("same.name", "x"), ("same^name", '["x"]'), (None, "x")]),
+            (f"{C} null", None, 1, [], [("same.name", "x")]),
             (A, "", 0, None, [(LOCATION, "POINT(180 0)"), (LOCATION, "POINT(0 90)")]),
             (B, None, 1, [None], None),
             (B, "wide", 2, [value for _, value in wide], wide),

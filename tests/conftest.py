@@ -11,8 +11,14 @@ from tests.awkward_tables import write_awkward_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.default.parallelism": "2"}
-    session = build_session("quadmill-tests", {**settings, "spark.driver.memory": "6g"})
+    settings = {
+        "spark.master": "local[*]",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "2",
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms3g",
+    }
+    session = build_session("quadmill-tests", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -49,7 +49,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert not extra and not missing, f"{len(extra)} extra: {extra[:3]}; {len(missing)} missing: {missing[:3]}"
     for got_row, wanted_row in zip(got, wanted):
         for a, b in zip(got_row[len(exact) :], wanted_row[len(exact) :]):
-            assert a == b or (None not in (a, b) and math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-7)), (got_row, wanted_row)
+            close = None not in (a, b) and math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-7)
+            assert a == b or close, (got_row, wanted_row)
 
 
 def rows(frame, *columns: str) -> list[tuple]:

@@ -80,7 +80,8 @@ def test_an_oversized_document_is_searched_as_one(spark, split_and_whole, tmp_pa
     split, whole = split_and_whole
     stored = PostingsTable(spark, str(tmp_path))
     stored.rebuild(split)
-    requests = table(spark, [(1, "terms", "red value", None), (2, "terms", "red", "p0")], TABLE_SCHEMAS["search_requests"])
+    asked = [(1, "terms", "red value", None), (2, "terms", "red", "p0")]
+    requests = table(spark, asked, TABLE_SCHEMAS["search_requests"])
     for search in (score_hits, search_phrase):
         expected = search(DocumentScan(whole), requests).toArrow()
         for index in (DocumentScan(split), stored):
@@ -93,7 +94,8 @@ def test_a_split_document_that_shrinks_becomes_one_row_again(spark, split_and_wh
 
 
 def test_exported_documents_are_restored_unchanged(spark, split_and_whole, tmp_path):
-    awkward = [document("q", [("http://e.org/a.b", 'line\n"two" \xe9\U0001f600'), ("n", "1")] * 2, "g", 7), document("e", [])]
+    entries = [("http://e.org/a.b", 'line\n"two" \xe9\U0001f600'), ("n", "1")]
+    awkward = [document("q", entries * 2, "g", 7), document("e", [])]
     original = split_and_whole[0].unionByName(documents(spark, awkward))
     lines = write_json_documents(original, f"{tmp_path}/json")
     restored = restore_documents(lines.selectExpr("xxhash64(json_text) AS dump_id", "json_text"))

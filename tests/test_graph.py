@@ -71,7 +71,8 @@ def test_pagerank_is_within_its_tolerance_despite_a_hub_and_a_sink(spark):
     for source, target in proper:
         moves[nodes.index(target), nodes.index(source)] = 1
     moves[:, moves.sum(axis=0) == 0] = 1
-    exact = np.linalg.solve(np.eye(len(nodes)) - 0.85 * moves / moves.sum(axis=0), np.full(len(nodes), 0.15 / len(nodes)))
+    moves /= moves.sum(axis=0)
+    exact = np.linalg.solve(np.eye(len(nodes)) - 0.85 * moves, np.full(len(nodes), 0.15 / len(nodes)))
 
     scores = dict(rows(pagerank(table(spark, edges, LINK_SCHEMA))))
     assert scores == pytest.approx(dict(zip(nodes, exact)), rel=0.001)

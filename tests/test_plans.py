@@ -44,7 +44,8 @@ def test_salting_spreads_a_hot_key_over_all_tasks(skewed):
 def test_ranks_run_across_tasks_and_stop_at_each_groups_cap(cramped):
     caps = {"all": None, "zero": 0, "three": 3}
     data = [(group, cap, n * 37 % 101) for group, cap in caps.items() for n in range(101)]
-    ranked = rank_within(table(cramped, data, "group string, cap int, value int"), "group", [F.desc("value")], "cap")
+    frame = table(cramped, data, "group string, cap int, value int")
+    ranked = rank_within(frame, "group", F.desc("value"), ["value"], "cap")
     expected = [(group, rank, 101 - rank) for group, cap in caps.items() for rank in range(1, (cap or 101) + 1)]
     assert rows(ranked, "group", "rank", "value") == sorted(expected)
 
@@ -63,7 +64,8 @@ def test_one_of_takes_any_text_literally(spark):
 
 def test_a_cluster_must_name_a_shared_folder():
     def session(settings: dict):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_folder(session({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(ValueError):
@@ -97,6 +99,7 @@ def test_requests_meet_the_data_in_equi_joins(spark, small_dir, job):
 def test_a_search_of_stored_postings_pushes_its_terms_into_the_scan(spark, tmp_path):
     postings = PostingsTable(spark, str(tmp_path))
     postings.rebuild(documents(spark, [document("a", [("name", "red widget")])]))
-    plan = plan_of(postings.frequencies(table(spark, [("name", "red"), ("name", "blue")], "property string, token string")))
+    terms = table(spark, [("name", "red"), ("name", "blue")], "property string, token string")
+    plan = plan_of(postings.frequencies(terms))
     assert "In(token, [blue,red])" in plan and "EqualTo(property,name)" in plan
     assert "positions" not in plan

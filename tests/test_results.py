@@ -1,11 +1,12 @@
 """Every ready-made job against its definition in SQL.
 
-Each runs on awkward tables, on the same tables with the plans for huge inputs, and on empty tables.
+Jobs run on awkward tables, on the same tables with the plans for huge inputs, and on empty tables.
 """
 
 from __future__ import annotations
 
 import importlib
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -18,6 +19,8 @@ from tests.support import assert_same_table, duckdb_tables
 JOBS = ready_made_jobs()
 # Versions depend on how a stream is cut into batches, so they are left out of that comparison.
 OPEN_COLUMNS = {"stream_fulltext_merge": ["doc_version"]}
+# Jobs that are only a part of another job, and so need no run in the other settings.
+PARTS = re.compile(r"filter_.*|count_by_.*|write_[spoc]{4}|write_graph_indexes|search_(property|subject)|convert_.*")
 
 
 def definition(name: str) -> str | None:
@@ -46,8 +49,15 @@ def results(request, settings):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if definition(name)])
-@pytest.mark.parametrize("setting", ["awkward", "cramped", "empty"])
+@pytest.mark.parametrize(
+    ("setting", "name"),
+    [
+        (setting, name)
+        for setting in ("awkward", "cramped", "empty")
+        for name in JOBS
+        if definition(name) and (setting == "awkward" or not PARTS.fullmatch(name))
+    ],
+)
 def test_job_matches_its_definition(results, settings, name, setting):
     expected = duckdb_tables(settings[setting][1]).sql(definition(name)).to_arrow_table()
     ignored = OPEN_COLUMNS.get(name, [])

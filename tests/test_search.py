@@ -24,12 +24,13 @@ def corpus(spark, names=NAMES):
 
 
 def requests_for(spark, texts):
-    return table(spark, [(number, "terms", text) for number, text in enumerate(texts)], TABLE_SCHEMAS["search_requests"])
+    requests = [(number, "terms", text) for number, text in enumerate(texts)]
+    return table(spark, requests, TABLE_SCHEMAS["search_requests"])
 
 
 def scores_by_text(hits, texts) -> dict[str, dict]:
     found = hits.collect()
-    return {text: {hit.uri: hit.score for hit in found if hit.request_id == number} for number, text in enumerate(texts)}
+    return {text: {hit.uri: hit.score for hit in found if hit.request_id == n} for n, text in enumerate(texts)}
 
 
 @pytest.fixture(scope="module", params=["scanned", "stored"])
@@ -43,7 +44,8 @@ def index(request, spark, tmp_path_factory):
 
 def test_tokens_are_cut_before_they_are_lower_cased(spark):
     dotted = "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}zmir"
-    assert spark.range(1).select(tokens(F.lit(f"{dotted}, CAF\xc9_4x4"))).first()[0] == [dotted.lower(), "caf\xe9", "4x4"]
+    found = spark.range(1).select(tokens(F.lit(f"{dotted}, CAF\xc9_4x4"))).first()[0]
+    assert found == [dotted.lower(), "caf\xe9", "4x4"]
 
 
 def test_scores_follow_bm25(spark, index):
@@ -81,7 +83,9 @@ def test_query_strings(spark, index):
     assert rows(answered.malformed, "request_id") == [(len(scored) - 1,)]
 
 
-@pytest.mark.parametrize("text", ['"open', "(a", "a)", "()", "AND a", "a OR", "a AND OR b", "[a TO", "f:", "(" * 40 + "a"])
+@pytest.mark.parametrize(
+    "text", ['"open', "(a", "a)", "()", "AND a", "a OR", "a AND OR b", "[a TO", "f:", "(" * 40 + "a" + ")" * 40]
+)
 def test_malformed_query_strings(text):
     with pytest.raises(QuerySyntaxError):
         parse_query(text)

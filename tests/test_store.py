@@ -72,6 +72,18 @@ def test_overlapping_loads_dropping_and_compacting_keep_all_tables_in_step(cramp
     assert store.index("CSPO").isEmpty()
 
 
+def test_partial_compaction_leaves_a_large_layer_alone(spark, tmp_path):
+    large = [literal("a:s", "a:p", str(7**n)) for n in range(300)]
+    store = QuadStore(spark, str(tmp_path))
+    for load in (large, DATA[:1], DATA[1:2]):
+        store.add(statements(spark, load))
+    before = store.snapshot().layers
+    store.compact(max_layers=2)
+    after = store.snapshot().layers
+    assert len(after) == 2 and set(before) & set(after) == {before[0]}
+    assert_holds(store, large + DATA[:2])
+
+
 def test_a_lookup_reads_the_index_that_starts_with_its_terms(spark, tmp_path):
     store = QuadStore(spark, str(tmp_path))
     store.add(statements(spark, DATA))

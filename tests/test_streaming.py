@@ -56,7 +56,8 @@ def test_a_late_request_rewrites_the_history_after_it(spark, tmp_path):
 
     overwrite = (4, "replace", "b", None, None, [("name", "B2")])
     assert after((3, "delete", "a", None, 1), overwrite) == [("b", 2, ["B2"])]
-    late, in_order = (1, "merge", "a", None, None, [("name", "late")]), (5, "replace", "b", None, None, [("name", "B3")])
+    late = (1, "merge", "a", None, None, [("name", "late")])
+    in_order = (5, "replace", "b", None, None, [("name", "B3")])
     assert after(late, in_order) == [("a", 2, ["A", "late"]), ("b", 3, ["B3"])]
     assert after(overwrite) == [("a", 2, ["A", "late"]), ("b", 3, ["B3"])]
 
