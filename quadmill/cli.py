@@ -7,21 +7,24 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quadmill.jobs import loads
 from quadmill.jobs.options import FULLTEXT_MODES, FullTextOptions, LoadOptions
+from quadmill.operators.changes import apply_changes
 from quadmill.operators.query_string import search_query_string
 from quadmill.operators.query_syntax import parse_query
 from quadmill.operators.search import best_first
-from quadmill.plans.staging import write_table
+from quadmill.plans.staging import scratch_scope, small_table, write_table
 from quadmill.queries import documents, graph, loading, places, profiling, reading, store, streams, text_search
+from quadmill.schemas import TABLE_SCHEMAS
 from quadmill.session import build_session
 from quadmill.sources.delivery import BadSyntaxError
 from quadmill.sources.folders import FolderDelivery
 from quadmill.storage.exports import write_json_documents, write_nquads
-from quadmill.storage.layers import LayeredTables
+from quadmill.storage.layers import Batch, LayeredTables
 from quadmill.storage.quad_store import QuadStore
 from quadmill.storage.search_index import SearchIndex
 
@@ -60,25 +63,25 @@ def _existing(tables: LayeredTables) -> LayeredTables:
     return tables
 
 
-def _fulltext_options(arguments: argparse.Namespace) -> FullTextOptions:
-    return FullTextOptions(arguments.source, arguments.location, arguments.strict, arguments.mode, arguments.properties)
+def _options(kind: type[LoadOptions], arguments: argparse.Namespace) -> LoadOptions:
+    return kind(**{field.name: getattr(arguments, field.name) for field in fields(kind)})
 
 
 def _bulk_load(arguments: argparse.Namespace) -> None:
     """Add RDF files to a statement store."""
-    options = LoadOptions(arguments.source, arguments.location, arguments.strict)
+    options = _options(LoadOptions, arguments)
     loads.bulk_load(_session(), options)
 
 
 def _fulltext_load(arguments: argparse.Namespace) -> None:
     """Add the literals of RDF files to a search index."""
-    options = _fulltext_options(arguments)
+    options = _options(FullTextOptions, arguments)
     loads.fulltext_load(_session(), options)
 
 
 def _load(arguments: argparse.Namespace) -> None:
     """Add RDF files to a store, a search index and a text index under one location."""
-    options = _fulltext_options(arguments)
+    options = _options(FullTextOptions, arguments)
     loads.load_warehouse(_session(), options)
 
 
@@ -93,13 +96,38 @@ def _search(arguments: argparse.Namespace) -> None:
     """Print the best hits of a query string in what `load` has written."""
     parse_query(arguments.query)
     spark = _session()
-    request = spark.createDataFrame(
+    request = small_table(
+        spark,
         [(0, arguments.property, arguments.query, arguments.subject)],
         "request_id bigint, property string, query_text string, subject string",
     )
-    hits = search_query_string(_existing(loads.Warehouse.at(spark, arguments.location).postings), request).hits
-    for hit in hits.orderBy(best_first(), "uri", "context").take(arguments.limit):
-        print(f"{hit.score:.4f}\t{hit.uri}\t{hit.context or ''}")
+    postings = _existing(loads.Warehouse.at(spark, arguments.location).postings)
+    with scratch_scope(spark):
+        hits = search_query_string(postings, request).hits
+        for hit in hits.orderBy(best_first(), "uri", "context").take(arguments.limit):
+            print(f"{hit.score:.4f}\t{hit.uri}\t{hit.context or ''}")
+
+
+def _apply_changes(arguments: argparse.Namespace) -> None:
+    """Apply a Parquet table of write requests to a search index, unless that table was applied before."""
+    spark = _session()
+    index = SearchIndex(spark, arguments.location)
+    batch = Batch(arguments.changes, 0)
+    if not index.snapshot().includes(batch):
+        requests = spark.read.schema(TABLE_SCHEMAS["doc_changes"]).parquet(arguments.changes)
+        with scratch_scope(spark):
+            index.record(apply_changes(index.documents(), requests), batch)
+
+
+def _clear_contexts(arguments: argparse.Namespace) -> None:
+    """Delete the documents of the given graphs from a search index; an empty name is the default graph."""
+    _existing(SearchIndex(_session(), arguments.location)).clear_contexts(name or None for name in arguments.graphs)
+
+
+def _refresh(arguments: argparse.Namespace) -> None:
+    """Bring the text index that `load` has written up to date after its documents were changed in another way."""
+    warehouse = loads.Warehouse.at(_session(), arguments.location)
+    warehouse.postings.follow(_existing(warehouse.index))
 
 
 def _compact(arguments: argparse.Namespace) -> None:
@@ -144,7 +172,10 @@ def _parser() -> argparse.ArgumentParser:
         "--location": {"required": True, "help": "folder of the store or index"},
         "--output": {"required": True, "help": "new folder to write to"},
         "--data": {"required": True, "help": "folder of the Parquet tables"},
+        "--changes": {"required": True, "help": "Parquet table of write requests"},
         "--strict": {"action": "store_true", "help": "fail on bad syntax instead of quarantining it"},
+        "--shared-labels": {"action": "store_true", "help": "a blank node label means the same node in all files"},
+        "--base-iri": {"help": "base for the relative IRIs of Turtle files that declare none"},
         "--mode": {"choices": FULLTEXT_MODES, "default": FULLTEXT_MODES[0]},
         "--properties": {"default": "", "help": "comma-separated predicates to index; all by default"},
         "--batch-size": {"type": int, "default": 1000, "help": "most documents per file"},
@@ -155,12 +186,16 @@ def _parser() -> argparse.ArgumentParser:
         "graphs": {"nargs": "+"},
         "job": {"choices": sorted(ready_made_jobs()), "metavar": "job"},
     }
+    loading_options = "--source --location --strict --shared-labels --base-iri"
     commands = {
-        "bulk-load": (_bulk_load, "--source --location --strict"),
-        "fulltext-load": (_fulltext_load, "--source --location --strict --mode --properties"),
-        "load": (_load, "--source --location --strict --mode --properties"),
+        "bulk-load": (_bulk_load, loading_options),
+        "fulltext-load": (_fulltext_load, f"{loading_options} --mode --properties"),
+        "load": (_load, f"{loading_options} --mode --properties"),
         "validate": (_validate, "--source --output"),
         "search": (_search, "query --location --property --subject --limit"),
+        "apply-changes": (_apply_changes, "--changes --location"),
+        "clear-contexts": (_clear_contexts, "graphs --location"),
+        "refresh": (_refresh, "--location"),
         "compact": (_compact, "--location"),
         "drop-graphs": (_drop_graphs, "graphs --location"),
         "export-nquads": (_export_nquads, "--location --output"),

@@ -37,6 +37,11 @@ class FileSystem:
         system, location = self._resolve(path)
         return system.exists(location)
 
+    def size(self, path: str) -> int:
+        """The bytes of all files under a path."""
+        system, location = self._resolve(path)
+        return system.getContentSummary(location).getLength()
+
     def glob(self, pattern: str) -> Iterator[FileEntry]:
         """The files and folders that match a Hadoop glob; nothing if there is no match."""
         system, location = self._resolve(pattern)

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadmill.plans.staging import scratch_scope, stage_measured
+from quadmill.plans.staging import scratch_scope, small_table, stage_measured
 from quadmill.schemas import STATEMENT
 from quadmill.storage.quad_store import QuadStore, WriteHook
 
@@ -56,7 +56,8 @@ def run_loads(
 
 def finished_loads(store: QuadStore) -> DataFrame:
     """One row per `FinishedLoad`."""
-    return store.spark.createDataFrame(store.snapshot().notes.get(_RECORD, []), _RECORD_SCHEMA)
+    record = [FinishedLoad(**entry) for entry in store.snapshot().notes.get(_RECORD, [])]
+    return small_table(store.spark, record, _RECORD_SCHEMA)
 
 
 def _new_statements(store: QuadStore, loaded: DataFrame, numbers: list[int]) -> tuple[DataFrame, dict]:

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from quadmill.jobs.options import FullTextOptions, LoadOptions
-from quadmill.operators.documents import select_documents, subject_entries
+from quadmill.operators.documents import subject_entries
 from quadmill.operators.statements import literal_entries
 from quadmill.plans.concurrency import run_together
 from quadmill.plans.staging import scratch_scope
@@ -76,18 +76,12 @@ def load_warehouse(spark: SparkSession, options: FullTextOptions, unpacked: Deli
 
 
 def _make_searchable(warehouse: Warehouse, statements: DataFrame, options: FullTextOptions) -> None:
-    entries = _index_literals(warehouse.index, statements, options)
-    if warehouse.postings.exists():
-        warehouse.postings.update(select_documents(warehouse.index.documents(), entries), entries)
-    else:
-        warehouse.postings.rebuild(warehouse.index.documents())
+    _index_literals(warehouse.index, statements, options)
+    warehouse.postings.follow(warehouse.index)
 
 
-def _index_literals(index: SearchIndex, statements: DataFrame, options: FullTextOptions) -> DataFrame:
+def _index_literals(index: SearchIndex, statements: DataFrame, options: FullTextOptions) -> None:
     if options.mode == "initial":
-        entries = subject_entries(statements, options.properties)
-        index.replace(entries)
+        index.replace(subject_entries(statements, options.properties))
     else:
-        entries = literal_entries(statements, options.properties)
-        index.merge(entries)
-    return entries
+        index.merge(literal_entries(statements, options.properties))

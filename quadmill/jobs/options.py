@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -19,21 +20,27 @@ class LoadOptions:
     """Load the files that ``source``, a comma-separated string of globs, names into ``location``.
 
     With ``strict``, bad syntax fails the load before anything is stored; otherwise it is quarantined.
+    ``shared_labels`` and ``base_iri`` are those of a `Delivery`.
     """
 
     source: str
     location: str
     strict: bool = False
+    shared_labels: bool = False
+    base_iri: str | None = None
 
     def __post_init__(self) -> None:
         if not split_list(self.source or ""):
             raise ValueError("source must name at least one file or glob")
         if not (self.location or "").strip(" /") or any(wildcard in self.location for wildcard in "*?[{"):
             raise ValueError(f"location must be the plain path of a folder, not {self.location!r}")
+        if self.base_iri is not None and not urlsplit(self.base_iri).scheme:
+            raise ValueError(f"base_iri must be absolute, not {self.base_iri!r}")
 
     def find_files(self, spark: SparkSession, unpacked: Delivery | None = None) -> Delivery:
         """The source files: those of a delivery that is already unpacked, or else those on the file system."""
-        return FolderDelivery.find(spark, self.source) if unpacked is None else unpacked.matching(self.source)
+        found = FolderDelivery.find(spark, self.source) if unpacked is None else unpacked.matching(self.source)
+        return replace(found, shared_labels=self.shared_labels, base_iri=self.base_iri)
 
 
 @dataclass(frozen=True)

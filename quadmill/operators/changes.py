@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadmill.functions.fields import clean_entries
-from quadmill.operators.documents import HEAD, select_documents, summarise
-from quadmill.operators.histories import walk_histories
+from quadmill.operators.documents import HEAD, merge_in_sequence, select_documents, summarise
+from quadmill.operators.histories import hot_documents, walk_histories
 from quadmill.plans.joins import join_on, salted_join, union_all
-from quadmill.plans.staging import stage
+from quadmill.plans.staging import stage, stage_counted
 from quadmill.schemas import DOCUMENT_KEY
 
 REFUSALS = ("conflict", "missing", "unknown_op")
@@ -24,7 +24,7 @@ _OUTCOME = ["seq", *DOCUMENT_KEY, "op", "outcome", "doc_version"]
 
 
 class Applied(NamedTuple):
-    """``documents`` take the place of the stored documents with the ``keys``; ``outcomes`` has a row per request."""
+    """``documents`` take the place of the stored ones with the ``keys``; ``outcomes`` are those of the requests."""
 
     documents: DataFrame
     keys: DataFrame
@@ -97,11 +97,25 @@ def update_documents(documents: DataFrame, changes: DataFrame) -> Applied:
 def apply_changes(documents: DataFrame, changes: DataFrame) -> Applied:
     """Apply any mix of requests. ``doc_version`` and ``entries`` describe the document after each request.
 
-    Only the documents that the requests name take part.
+    Merges cannot be refused and get no outcome. Those that end the history of a hot document depend on no version and
+    no other request on them, so they are applied by aggregates, however many there are and however large it grows.
     """
-    walked = walk_histories(select_documents(documents, changes), changes)
-    return Applied(
-        walked.where("document IS NOT NULL").select(*DOCUMENT_KEY, "document.*"),
-        changes.select(*DOCUMENT_KEY),
-        walked.where("request IS NOT NULL").select(*DOCUMENT_KEY, "request.*").select(*_OUTCOME, "entries"),
-    )
+    stored = select_documents(documents, changes)
+    hot = hot_documents(changes)
+    if hot is None:
+        final, outcomes = walk_histories(stored, changes, hot)
+    else:
+        marked = salted_join(changes, hot, DOCUMENT_KEY, "left")
+        is_closing_merge = F.expr("requests IS NOT NULL AND coalesce(seq > last_other, true)")
+        earlier = marked.where(~is_closing_merge).select(*changes.columns)
+        final, outcomes = walk_histories(stored, earlier, hot)
+        final = _merge_onto(final, marked.where(is_closing_merge))
+    return Applied(final, changes.select(*DOCUMENT_KEY), outcomes.where("op != 'merge'").select(*_OUTCOME, "entries"))
+
+
+def _merge_onto(documents: DataFrame, merges: DataFrame) -> DataFrame:
+    entries, count = stage_counted(merges.select(*DOCUMENT_KEY, "seq", F.inline_outer(clean_entries("props"))))
+    if not count:
+        return documents
+    others = join_on(documents, entries.select(*DOCUMENT_KEY).distinct(), DOCUMENT_KEY, "anti")
+    return others.unionByName(merge_in_sequence(documents, entries))

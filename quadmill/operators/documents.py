@@ -64,6 +64,21 @@ def merge_entries(documents: DataFrame, entries: DataFrame) -> DataFrame:
     return _pack(tally.withColumns({"copies": F.greatest("stored", F.lit(1)), "changed": F.col("stored") == 0}))
 
 
+def merge_in_sequence(documents: DataFrame, entries: DataFrame) -> DataFrame:
+    """`merge_entries` for entries that arrive in numbered requests (``seq``), each of which may raise the version.
+
+    A request does so if it is the first to bring some absent value, or the first for a missing document. An entry with
+    a null literal stands for a request without entries.
+    """
+    tally = stage(_tally(documents, entries, F.min("seq").alias("seq")))
+    adding = F.when(F.expr("stored = 0 AND literal IS NOT NULL"), F.col("seq"))
+    created_empty = ~F.min("seq").eqNullSafe(F.min(adding))
+    version = F.coalesce(F.max("doc_version"), created_empty.cast("long")) + F.countDistinct(adding)
+    versions = tally.groupBy(*DOCUMENT_KEY).agg(version.alias("doc_version"))
+    values = salted_join(tally.drop("doc_version"), versions, DOCUMENT_KEY)
+    return _pack(values.withColumns({"copies": F.greatest("stored", F.lit(1)), "changed": F.lit(False)}))
+
+
 def replace_entries(documents: DataFrame, entries: DataFrame) -> DataFrame:
     """Make the entries the whole content of the documents they name, with one text value each.
 
@@ -186,12 +201,10 @@ def _all_values() -> Column:
     return F.concat(F.transform("text_values", lambda literal: entry(None, literal)), "props")
 
 
-def _tally(documents: DataFrame, entries: DataFrame) -> DataFrame:
+def _tally(documents: DataFrame, entries: DataFrame, *further: Column) -> DataFrame:
     """Per value of the documents that the entries name: how often it is ``stored`` and how often ``supplied``."""
     stored = flatten(select_documents(documents, entries))
-    supplied = entries.select(
-        *DOCUMENT_KEY, F.explode(F.array("property", F.lit(None).cast("string"))).alias("property"), "literal"
-    )
+    supplied = entries.withColumn("property", F.explode(F.array("property", F.lit(None).cast("string"))))
     return (
         union_all([stored, supplied])
         .groupBy(*DOCUMENT_KEY, *VALUE)
@@ -199,6 +212,7 @@ def _tally(documents: DataFrame, entries: DataFrame) -> DataFrame:
             F.max("doc_version").alias("doc_version"),
             F.count("doc_version").alias("stored"),
             F.count_if(F.col("doc_version").isNull()).alias("supplied"),
+            *further,
         )
     )
 

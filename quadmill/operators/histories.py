@@ -29,7 +29,7 @@ from quadmill.schemas import DOCUMENT_KEY, ENTRIES_TYPE
 IS_RESET = "(op = 'delete' AND expected_version IS NULL)"
 # Bounds the list of cuts that each request of a hot document is compared with.
 MAX_CUTS = 1024
-# A history that only ever accumulates settles one stretch per pass. After this many passes, what is left of it is
+# A history that never forgets settles one stretch per pass. After this many passes, what is left of it is
 # streamed through a single task instead, which is no slower.
 MAX_GUESSES = 6
 
@@ -43,15 +43,26 @@ _WALK_SCHEMA = (
 )
 
 
-def walk_histories(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Rows of a key and either the outcome of a distinct ``request`` or a row of the final ``document``."""
+def hot_documents(changes: DataFrame) -> DataFrame | None:
+    """The keys with too many ``requests`` for one task, and the last of these that is not a merge (``last_other``)."""
+    if is_small(changes):
+        return None
+    histories = changes.groupBy(*DOCUMENT_KEY).agg(
+        F.count("*").alias("requests"), F.expr("max(seq) FILTER (WHERE op != 'merge')").alias("last_other")
+    )
+    hot, found = stage_counted(histories.where(F.col("requests") > REQUESTS_PER_TASK.of(changes.sparkSession)))
+    return hot if found else None
+
+
+def walk_histories(stored: DataFrame, changes: DataFrame, hot: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """The final documents, and the outcome of each distinct request. ``hot`` holds the `hot_documents`."""
     requests = changes.selectExpr(*DOCUMENT_KEY, "seq", "op", "expected_version AS doc_version", "props").distinct()
-    cuts = _choose_cuts(changes)
-    if cuts is None:
+    if hot is None:
         walked = _walk(union_all([stored, requests]).withColumn("stretch", F.lit(None).cast("int")))
     else:
-        walked = union_all(_walk_in_stretches(stored, requests, cuts))
-    return walked.select(*DOCUMENT_KEY, "request", "document")
+        walked = union_all(_walk_in_stretches(stored, requests, _choose_cuts(changes, hot)))
+    documents = walked.where("document IS NOT NULL").select(*DOCUMENT_KEY, "document.*")
+    return documents, walked.where("request IS NOT NULL").select(*DOCUMENT_KEY, "request.*")
 
 
 def _walk(rows: DataFrame) -> DataFrame:
@@ -65,18 +76,13 @@ def _walk(rows: DataFrame) -> DataFrame:
     return stage(map_rows(ordered, partial(replay, max_bytes=DOCUMENT_BYTES.of(rows.sparkSession)), _WALK_SCHEMA))
 
 
-def _choose_cuts(changes: DataFrame) -> DataFrame | None:
+def _choose_cuts(changes: DataFrame, hot: DataFrame) -> DataFrame:
     """Per hot document, the sorted ``cuts``: requests, picked by hash, after which a new stretch begins."""
-    if is_small(changes):
-        return None
-    wanted = F.least(F.floor(F.count("*") / REQUESTS_PER_TASK.of(changes.sparkSession)), F.lit(MAX_CUTS))
-    hot, found = stage_counted(changes.groupBy(*DOCUMENT_KEY).agg(wanted.alias("wanted")).where("wanted > 0"))
-    if not found:
-        return None
+    wanted = F.least(F.floor(F.col("requests") / REQUESTS_PER_TASK.of(changes.sparkSession)), F.lit(MAX_CUTS))
     candidates = changes.selectExpr(*DOCUMENT_KEY, "seq", f"{IS_RESET} AS resets")
     return stage(
         salted_join(candidates, hot, DOCUMENT_KEY)
-        .groupBy(*DOCUMENT_KEY, F.pmod(F.hash("seq"), "wanted"))
+        .groupBy(*DOCUMENT_KEY, F.pmod(F.hash("seq"), wanted))
         .agg(F.max_by(F.struct("seq", "resets"), F.struct("resets", F.xxhash64("seq"))).alias("cut"))
         .groupBy(*DOCUMENT_KEY)
         .agg(F.sort_array(F.collect_list("cut")).alias("cuts"))

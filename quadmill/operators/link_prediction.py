@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadmill.plans.joins import SkewedTable, join_on, salted_join
+from quadmill.plans.joins import SkewedTable, salted_join, union_all
 from quadmill.plans.staging import stage, stage_measured
 
 TRAIT = ["p", "o_value"]
@@ -50,16 +50,21 @@ def learn_vectors(statements: DataFrame, rank: int = 24, passes: int = 2) -> Lin
 
 
 def propose_links(model: LinkModel, statements: DataFrame, min_score: float = 0.1) -> DataFrame:
-    """All absent links ``s``, ``p``, ``o_value`` whose ``score`` is at least ``min_score``.
+    """The absent links ``s``, ``p``, ``o_value`` whose ``score`` is at least ``min_score``.
 
-    A resource that already has a link of a single-valued predicate is offered no second one.
+    Of a single-valued predicate, a resource is offered only the best link, and none if it has one already.
     """
     present = stage(statements.where("o_kind = 'iri'").select("s", *TRAIT).distinct())
-    usage = present.groupBy("p", "s").count()
-    single_valued = usage.groupBy("p").agg(F.avg("count").alias("mean")).where(F.col("mean") < SINGLE_VALUED_BELOW)
-    filled = salted_join(usage, single_valued, ["p"], "semi").select("s", "p")
-    scored = products_above(model, min_score).where("s != o_value")
-    return join_on(join_on(scored, filled, ["s", "p"], "anti"), present, ["s", *TRAIT], "anti")
+    is_single = F.count("*") < SINGLE_VALUED_BELOW * F.countDistinct("s")
+    predicates = present.groupBy("p").agg(is_single.alias("single"))
+    known_and_scored = stage(union_all([present, products_above(model, min_score).where("s != o_value")]))
+    return (
+        salted_join(known_and_scored, predicates, ["p"])
+        .groupBy("s", "p", F.when(~F.col("single"), F.col("o_value")))
+        .agg(F.max(F.struct("score", "o_value")).alias("best"), F.bool_or(F.isnull("score")).alias("filled"))
+        .where("NOT filled")
+        .select("s", "p", "best.o_value", "best.score")
+    )
 
 
 def _per_dimension(template: str, rank: int) -> Column:

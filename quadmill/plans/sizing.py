@@ -33,9 +33,10 @@ _BYTES_PER_SPLIT = 4 << 20
 
 
 def input_bytes(frame: DataFrame) -> int:
-    """The size of the files that a DataFrame reads."""
+    """The size of the tables that a DataFrame reads, each counted once."""
     leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
+    tables = {leaf.semanticHash(): leaf for leaf in map(leaves.apply, range(leaves.size()))}
+    return sum(int(table.stats().sizeInBytes()) for table in tables.values())
 
 
 def is_small(frame: DataFrame) -> bool:

@@ -32,11 +32,16 @@ class Delivery:
     ``files`` has ``file_id``, ``file_path``, ``format`` and a ``scope`` that keeps the file's blank nodes apart from
     all others. ``lines`` (``file_id``, ``line_no``, ``line_text``) holds the N-Triples and N-Quads files, and
     ``contents`` (``file_id``, ``file_bytes``) the Turtle files. Content of files that are not listed is ignored.
+
+    With ``shared_labels``, a blank node label means the same node in every file, as in a dump that was cut into parts.
+    ``base_iri`` resolves the relative IRIs of Turtle files that declare no base.
     """
 
     files: DataFrame
     lines: DataFrame
     contents: DataFrame
+    shared_labels: bool = False
+    base_iri: str | None = None
 
     @classmethod
     def from_tables(cls, listing: DataFrame, lines: DataFrame, scope: Column | None = None) -> Delivery:
@@ -54,7 +59,7 @@ class Delivery:
 
     def parsed_turtle(self) -> DataFrame:
         """The Turtle files, as `parse_turtle_files` returns them."""
-        return parse_turtle_files(self.contents.join(self._files_in("turtle"), "file_id"))
+        return parse_turtle_files(self.contents.join(self._files_in("turtle"), "file_id"), self.base_iri)
 
     def line_records(self) -> DataFrame:
         """The part of `records` that comes from N-Triples and N-Quads files."""
@@ -64,14 +69,14 @@ class Delivery:
             "reason": F.when(bad, "bad_syntax"),
             "raw_text": F.when(bad, F.col("line_text")),
         }
-        return _scope_blank_nodes(self.parsed_lines().withColumns(marked).drop("line_text", "format", "status"))
+        return self._scope_blank_nodes(self.parsed_lines().withColumns(marked).drop("line_text", "format", "status"))
 
     def records(self) -> DataFrame:
         """Everything in the delivery: statements have a ``p``, and skipped files and bad lines have a ``reason``."""
         reason = F.when(F.col("format") == "directory", "directory").otherwise("unknown_format")
         skipped = self._files_in("directory", "unknown").select("file_id", reason.alias("reason"))
         turtle = self.parsed_turtle().withColumn("g", F.lit(None).cast("string")).drop("blank_nodes")
-        return union_all([self.line_records(), _scope_blank_nodes(turtle), skipped])
+        return union_all([self.line_records(), self._scope_blank_nodes(turtle), skipped])
 
     def statements(self) -> DataFrame:
         """The statements of all valid lines and valid Turtle files, with their ``file_id``; repeats are kept."""
@@ -115,6 +120,21 @@ class Delivery:
     def _files_in(self, *formats: str) -> DataFrame:
         return self.files.where(F.col("format").isin(*formats)).select("file_id", "format", "scope")
 
+    def _scope_blank_nodes(self, records: DataFrame) -> DataFrame:
+        def scoped(name: str, blank: Column) -> Column:
+            label = F.substr(name, F.lit(len(BLANK_PREFIX) + 1))
+            # Nodes that Turtle writes without a label, numbered -1, -2 and so on, always belong to their file.
+            local = blank & label.startswith("-") if self.shared_labels else blank
+            return F.when(local, F.concat(F.lit(BLANK_PREFIX), "scope", F.lit("_"), label)).otherwise(F.col(name))
+
+        return records.withColumns(
+            {
+                "s": scoped("s", is_blank(F.col("s"))),
+                "o_value": scoped("o_value", F.col("o_kind") == "bnode"),
+                "g": scoped("g", is_blank(F.col("g"))),
+            }
+        ).drop("scope")
+
     def _numbered(self, staged_records: DataFrame | None) -> DataFrame:
         """The records with their true ``line_no``, which unpacked lines have from the start."""
         return self.records() if staged_records is None else staged_records
@@ -131,17 +151,3 @@ def describe_files(listing: DataFrame, scope: Column | None = None) -> DataFrame
 
 def statements_of(records: DataFrame) -> DataFrame:
     return records.where("p IS NOT NULL").select("file_id", *STATEMENT)
-
-
-def _scope_blank_nodes(records: DataFrame) -> DataFrame:
-    def scoped(name: str, blank: Column) -> Column:
-        label = F.substr(name, F.lit(len(BLANK_PREFIX) + 1))
-        return F.when(blank, F.concat(F.lit(BLANK_PREFIX), "scope", F.lit("_"), label)).otherwise(F.col(name))
-
-    return records.withColumns(
-        {
-            "s": scoped("s", is_blank(F.col("s"))),
-            "o_value": scoped("o_value", F.col("o_kind") == "bnode"),
-            "g": scoped("g", is_blank(F.col("g"))),
-        }
-    ).drop("scope")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quadmill.filesystem import FileEntry, FileSystem
 from quadmill.functions.paths import FORMAT_ENDINGS, LINE_FORMATS, glob_regex, split_list
 from quadmill.plans.joins import salted_join
-from quadmill.plans.staging import empty_table, stage
+from quadmill.plans.staging import empty_table, small_table, stage
 from quadmill.sources.delivery import Delivery, describe_files
 
 _LISTING_SCHEMA = "file_path string, is_directory boolean, modified_at bigint, length bigint"
@@ -31,8 +31,7 @@ class FolderDelivery(Delivery):
         """
         system = FileSystem(spark)
         entries = sorted({entry for glob in split_list(source) for entry in _expand(system, glob)})
-        listing = spark.createDataFrame(entries, _LISTING_SCHEMA).withColumn("file_id", _file_id(F.col("file_path")))
-        listing = stage(listing.coalesce(1))
+        listing = stage(small_table(spark, entries, _LISTING_SCHEMA).withColumn("file_id", _file_id("file_path")))
         hidden = F.substring(F.substring_index("file_path", "/", -1), 1, 1).isin(*_HIDDEN_PREFIXES)
         files = describe_files(listing).withColumn(
             "format", F.when(hidden & (F.col("format") != "directory"), "unknown").otherwise(F.col("format"))
@@ -78,7 +77,7 @@ def _paths(entries: list[FileEntry], *formats: str) -> list[str]:
     return [_literal(entry.path) for entry, name in names if name.endswith(endings) and name[0] not in _HIDDEN_PREFIXES]
 
 
-def _file_id(path: Column) -> Column:
+def _file_id(path: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.regexp_replace(path, "^file:/+", "/")), 1)
 
 

@@ -56,7 +56,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     matched = lines.withColumn("_terms", evaluated_once(captured))
     term = {name: F.col("_terms")[index] for index, name in enumerate(_CAPTURES)}
     status = (
-        F.when((term["p"] != "") & ((term["g"] == "") | (F.col("format") == "nquads")), "valid")
+        F.when(~F.is_valid_utf8("line_text"), "bad")
+        .when((term["p"] != "") & ((term["g"] == "") | (F.col("format") == "nquads")), "valid")
         .when(F.col("line_text").rlike(rf"\A{_COMMENT}"), "blank")
         .otherwise("bad")
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from quadmill.plans.python_tasks import map_rows
@@ -12,9 +14,10 @@ from quadmill.sources.turtle_syntax import parse_files
 PARSED_SCHEMA = f"file_id bigint, scope string, {strings(TRIPLE)}, blank_nodes bigint, reason string"
 
 
-def parse_turtle_files(contents: DataFrame) -> DataFrame:
+def parse_turtle_files(contents: DataFrame, base_iri: str | None = None) -> DataFrame:
     """One row per distinct triple of each file's ``file_bytes``, with the file's number of ``blank_nodes``.
 
     A file without content or with an error anywhere gives a single row with a ``reason`` instead of a triple.
     """
-    return map_rows(spread(contents.select("file_id", "scope", "file_bytes")), parse_files, PARSED_SCHEMA)
+    files = spread(contents.select("file_id", "scope", "file_bytes"))
+    return map_rows(files, partial(parse_files, base=base_iri), PARSED_SCHEMA)

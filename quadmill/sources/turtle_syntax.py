@@ -50,7 +50,7 @@ class TurtleError(ValueError):
     """The file is not valid Turtle."""
 
 
-def parse_files(files: Iterator[tuple]) -> Iterator[tuple]:
+def parse_files(files: Iterator[tuple], base: str | None = None) -> Iterator[tuple]:
     """Replace the content, the last column, by a triple, the number of blank nodes and a reason to skip the file."""
     nothing = (None,) * 7
     for *file, content in files:
@@ -58,7 +58,7 @@ def parse_files(files: Iterator[tuple]) -> Iterator[tuple]:
             yield *file, *nothing, "unreadable"
             continue
         try:
-            triples = parse_turtle(content)
+            triples = parse_turtle(content, base)
         except TurtleError:
             yield *file, *nothing, "bad_syntax"
             continue
@@ -68,10 +68,10 @@ def parse_files(files: Iterator[tuple]) -> Iterator[tuple]:
             yield *file, *triple, len(blank_nodes), None
 
 
-def parse_turtle(content: bytes) -> list[tuple]:
+def parse_turtle(content: bytes, base: str | None = None) -> list[tuple]:
     """The distinct triples of a file. Unlabelled blank nodes read ``_:-1``, ``_:-2``, which no file can write."""
     try:
-        return _Parser(content.decode("utf-8-sig")).parse()
+        return _Parser(content.decode("utf-8-sig"), base).parse()
     except UnicodeDecodeError as error:
         raise TurtleError("the file is not UTF-8") from error
 
@@ -117,10 +117,10 @@ def _unescape(text: str) -> str:
 class _Parser:
     """Rules that nest are generators that yield their inner rules, so any depth fits without recursion."""
 
-    def __init__(self, text: str):
+    def __init__(self, text: str, base: str | None):
         self.tokens = (match for match in re.finditer(_TOKEN, text) if match.lastgroup != "space")
         self.kind = self.text = ""
-        self.base: str | None = None
+        self.base = base
         self.prefixes: dict[str, str] = {}
         self.unlabelled = 0
         self.triples: dict[tuple, None] = {}

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quadmill.storage.layers import Batch, LayeredTables
 
+MAX_LAYERS = 32
+
 
 class AppendLog(LayeredTables):
     def __init__(self, spark: SparkSession, location: str, schema: str):
@@ -20,5 +22,7 @@ class AppendLog(LayeredTables):
         base = self.snapshot()
         if not base.includes(batch):
             layer = self._new_layer(base)
-            rows.write.parquet(self._path(layer, "rows"))
-            self._publish(base, [*base.layers, layer], batch)
+            kept = self._layers_to_keep(base, MAX_LAYERS)
+            merged = self._read(base.layers[len(kept) :], "rows", self._schema)
+            merged.unionByName(rows).write.parquet(self._path(layer, "rows"))
+            self._publish(base, [*kept, layer], batch=batch)

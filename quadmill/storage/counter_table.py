@@ -10,7 +10,7 @@ from quadmill.storage.layers import Batch, LayeredTables, Snapshot
 
 
 class CounterTable(LayeredTables):
-    """A batch is written as a layer of increments; at ``max_layers`` they are summed into one row per counter.
+    """A batch is written as a layer of increments; at ``max_layers``, the newer layers are summed into one.
 
     ``seed`` holds the counters to start from while nothing is written.
     """
@@ -27,17 +27,17 @@ class CounterTable(LayeredTables):
         return rows if len(snapshot.layers) == 1 else add_counters(rows)
 
     def add(self, counts: DataFrame, batch: Batch) -> None:
-        """Raise or create the counters in ``counts``, one row each, unless this batch was added before."""
+        """Raise or create the counters in ``counts``, unless this batch was added before."""
         base = self.snapshot()
         if base.includes(batch):
             return
         layer = self._new_layer(base)
-        kept = base.layers if 0 < len(base.layers) < self._max_layers else []
-        rows = counts if kept else add_counters(self._increments(base), counts)
+        kept = self._layers_to_keep(base, self._max_layers)
+        rows = add_counters(self._increments(base, skip=len(kept)), counts)
         rows.write.parquet(self._path(layer, "counters"))
-        self._publish(base, [*kept, layer], batch)
+        self._publish(base, [*kept, layer], batch=batch)
 
-    def _increments(self, snapshot: Snapshot) -> DataFrame:
+    def _increments(self, snapshot: Snapshot, skip: int = 0) -> DataFrame:
         if not snapshot.version and self._seed is not None:
             return self._seed
-        return self._read(snapshot.layers, "counters", COUNTER_SCHEMA)
+        return self._read(snapshot.layers[skip:], "counters", COUNTER_SCHEMA)

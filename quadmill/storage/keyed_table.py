@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,8 +17,8 @@ from quadmill.storage.layers import Batch, LayeredTables, Snapshot
 class KeyedTable(LayeredTables):
     """Each layer has its ``rows`` and the keys that it has ``replaced`` in earlier layers.
 
-    The change that would exceed ``max_layers`` writes the whole table as one layer again. ``seed`` holds the rows to
-    start from while nothing is written.
+    The change that would exceed ``max_layers`` is merged with the newer layers, or with all if they are of like size.
+    ``seed`` holds the rows to start from while nothing is written.
     """
 
     def __init__(
@@ -38,15 +39,26 @@ class KeyedTable(LayeredTables):
     def rows(self) -> DataFrame:
         return self._rows_at(self.snapshot())
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def changed_keys(self, since: Sequence[str]) -> DataFrame | None:
+        """At least the keys replaced since the table had the layers ``since``; None if it was rewritten meanwhile."""
+        layers = self.snapshot().layers
+        newer = [layer for layer in layers if layer not in since]
+        return self._replaced_keys(newer) if len(newer) < len(layers) else None
+
+    def overwrite(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
         """Make ``rows`` the whole table."""
         base = self.snapshot()
         layer = self._new_layer(base)
         self._write_rows(layer, rows)
-        self._publish(base, [layer])
+        self._publish(base, [layer], notes)
 
     def upsert(
-        self, rows: DataFrame, keys: DataFrame, batch: Batch | None = None, alongside: Sequence[Callable] = ()
+        self,
+        rows: DataFrame,
+        keys: DataFrame,
+        batch: Batch | None = None,
+        notes: Mapping[str, Any] | None = None,
+        alongside: Sequence[Callable] = (),
     ) -> None:
         """Replace the rows that have one of ``keys`` by ``rows``; a key without a new row is deleted.
 
@@ -55,17 +67,19 @@ class KeyedTable(LayeredTables):
         base = self.snapshot()
         if base.includes(batch):
             return
-        keys = keys.select(*self._key).distinct()
         layer = self._new_layer(base)
-        kept = base.layers if len(base.layers) < self._max_layers else []
+        kept = self._layers_to_keep(base, self._max_layers)
+        keys = keys.select(*self._key)
+        carried = join_on(self._rows_at(base, skip=len(kept)), keys.distinct(), self._key, "anti")
+        rows = carried.unionByName(rows)
         if kept:
+            keys = keys.unionByName(self._replaced_keys(base.layers[len(kept) :])).distinct()
             write_keys = partial(write_table, keys, self._path(layer, "replaced"))
             writes = [partial(self._write_change, base, layer, rows, keys), write_keys]
         else:
-            whole = join_on(self._rows_at(base), keys, self._key, "anti").unionByName(rows)
-            writes = [partial(self._write_rows, layer, whole)]
+            writes = [partial(self._write_rows, layer, rows)]
         run_together(self.spark, [*writes, *alongside])
-        self._publish(base, [*kept, layer], batch)
+        self._publish(base, [*kept, layer], notes, batch)
 
     def _write_rows(self, layer: str, rows: DataFrame) -> DataFrame:
         return write_table(rows, self._path(layer, "rows"))
@@ -74,14 +88,17 @@ class KeyedTable(LayeredTables):
         """Write a layer on top of ``base``. Subclasses that keep totals also take the replaced rows off them."""
         self._write_rows(layer, rows)
 
-    def _rows_at(self, snapshot: Snapshot) -> DataFrame:
+    def _replaced_keys(self, layers: Sequence[str]) -> DataFrame:
+        return self._read(layers, "replaced", self._seed.select(*self._key).schema.toDDL())
+
+    def _rows_at(self, snapshot: Snapshot, skip: int = 0) -> DataFrame:
+        """The current rows of a snapshot, without those in its first ``skip`` layers."""
         if not snapshot.layers:
             return self._seed
-        key_schema = self._seed.select(*self._key).schema.toDDL()
-        surviving = []
-        for position, layer in enumerate(snapshot.layers):
+        surviving = [empty_table(self.spark, self._schema)]
+        for position, layer in enumerate(snapshot.layers[skip:], skip):
             rows = self._read([layer], "rows", self._schema)
             if later := snapshot.layers[position + 1 :]:
-                rows = join_on(rows, self._read(later, "replaced", key_schema), self._key, "anti")
+                rows = join_on(rows, self._replaced_keys(later), self._key, "anti")
             surviving.append(rows)
         return union_all(surviving)

@@ -72,6 +72,20 @@ class LayeredTables:
     def _new_layer(self, base: Snapshot) -> str:
         return f"{base.version + 1:010d}-{uuid.uuid4().hex[:12]}"
 
+    def _layers_to_keep(self, base: Snapshot, max_layers: int) -> list[str]:
+        """The oldest layers, fewer than ``max_layers``. The next layer has to take in the content of all the others.
+
+        Once any must be merged, so is each older one that is not much larger than they are together. Sizes then fall
+        off steeply, and a row is rewritten only a logarithmic number of times however many changes follow it.
+        """
+        kept = list(base.layers)
+        if len(kept) < max_layers:
+            return kept
+        sizes = [self._files.size(f"{self.location}/layers/{layer}") for layer in kept]
+        while kept and (len(kept) >= max_layers or sizes[len(kept) - 1] <= 2 * sum(sizes[len(kept) :])):
+            kept.pop()
+        return kept
+
     def _path(self, layer: str, table: str) -> str:
         return f"{self.location}/layers/{layer}/{table.lower()}"
 
@@ -81,8 +95,10 @@ class LayeredTables:
         reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
         return reader.parquet(*(self._path(layer, table) for layer in layers))
 
-    def _publish(self, base: Snapshot, layers: Sequence[str], notes: Mapping[str, Any] | Batch | None = None) -> None:
+    def _publish(
+        self, base: Snapshot, layers: Sequence[str], notes: Mapping[str, Any] | None = None, batch: Batch | None = None
+    ) -> None:
         """Make ``layers`` current. Fails if another writer has published since ``base`` was read."""
-        added = dict([notes]) if isinstance(notes, Batch) else notes or {}
-        snapshot = Snapshot(base.version + 1, list(layers), {**base.notes, **added})
+        progress = {batch.feed: batch.number} if batch else {}
+        snapshot = Snapshot(base.version + 1, list(layers), {**base.notes, **(notes or {}), **progress})
         self._files.create_text(self._snapshot_path(snapshot.version), json.dumps(asdict(snapshot), indent=1))

@@ -21,6 +21,9 @@ from quadmill.plans.staging import write_table
 from quadmill.schemas import DOCUMENT_KEY, TERM
 from quadmill.storage.keyed_table import KeyedTable
 from quadmill.storage.layers import Snapshot
+from quadmill.storage.search_index import SearchIndex
+
+_FOLLOWED = "document_layers"
 
 
 class PostingsTable(KeyedTable):
@@ -39,6 +42,18 @@ class PostingsTable(KeyedTable):
         """Index only ``documents``, which take the place of those with the ``keys``."""
         self.upsert(build_postings(documents), keys)
 
+    def follow(self, index: SearchIndex) -> None:
+        """Catch up with a search index: by its changed documents if it can still name them, else by a rebuild."""
+        followed = self.snapshot().notes.get(_FOLLOWED, [])
+        notes = {_FOLLOWED: list(index.snapshot().layers)}
+        if followed == notes[_FOLLOWED]:
+            return
+        keys = index.changed_keys(since=followed)
+        if keys is None:
+            self.overwrite(build_postings(index.documents()), notes)
+        else:
+            self.upsert(build_postings(select_documents(index.documents(), keys)), keys, notes=notes)
+
     def totals(self) -> DataFrame:
         return self._read(self.snapshot().layers[-1:], "totals", TOTALS_SCHEMA)
 

@@ -14,7 +14,6 @@ from quadmill.operators.indexes import INDEXES, in_index_order, index_for, sort_
 from quadmill.operators.statements import distinct_statements, outside_graphs
 from quadmill.plans.concurrency import run_together
 from quadmill.plans.joins import join_on, prefilter, union_all
-from quadmill.plans.sizing import input_bytes
 from quadmill.plans.staging import write_measured, write_table
 from quadmill.schemas import COUNTER_SCHEMA, OBJECT, STATEMENT, STATEMENT_SCHEMA
 from quadmill.storage.layers import LayeredTables, Snapshot
@@ -89,20 +88,12 @@ class QuadStore(LayeredTables):
         return count
 
     def compact(self, max_layers: int = 1) -> None:
-        """Merge layers if there are more than ``max_layers``; by default, make each index a single sorted run again.
-
-        The smaller half is merged, and with it every further layer that is no larger than what is merged already. A
-        statement is thus rewritten only a logarithmic number of times, however many loads follow.
-        """
+        """Merge layers if there are more than ``max_layers``; by default, make each index one sorted run again."""
         base = self.snapshot()
-        if len(base.layers) <= max_layers:
-            return
-        sizes = {layer: input_bytes(self._read([layer], "SPOC", STATEMENT_SCHEMA)) for layer in base.layers}
-        kept, merged = sorted(sizes, key=sizes.get, reverse=True), []
-        while len(kept) > max_layers // 2 or (kept and sizes[kept[-1]] <= sum(map(sizes.get, merged))):
-            merged.append(kept.pop())
-        layers, _ = self._write_layer(base, self._read(merged, "SPOC", STATEMENT_SCHEMA))
-        self._publish(base, [*kept, *layers])
+        if len(base.layers) > max_layers:
+            kept = self._layers_to_keep(base, max_layers)
+            merged, _ = self._write_layer(base, self._read(base.layers[len(kept) :], "SPOC", STATEMENT_SCHEMA))
+            self._publish(base, [*kept, *merged])
 
     def drop_graphs(self, graphs: Sequence[str]) -> None:
         """Remove named graphs. Layers that hold none of them stay as they are."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quadmill.operators.changes import Applied, refused
 from quadmill.operators.documents import INDEX_SCHEMA, merge_entries, replace_entries
 from quadmill.plans.expressions import one_of
-from quadmill.plans.staging import write_table
+from quadmill.plans.staging import scratch_scope, write_table
 from quadmill.schemas import DOCUMENT_KEY
 from quadmill.storage.keyed_table import KeyedTable
 from quadmill.storage.layers import Batch
@@ -27,11 +27,13 @@ class SearchIndex(KeyedTable):
 
     def merge(self, entries: DataFrame, batch: Batch | None = None) -> None:
         """Add the entries that their documents lack."""
-        self.upsert(merge_entries(self.documents(), entries), entries, batch)
+        with scratch_scope(self.spark):
+            self.upsert(merge_entries(self.documents(), entries), entries, batch)
 
     def replace(self, entries: DataFrame) -> None:
         """Make the entries the whole content of the documents they name."""
-        self.upsert(replace_entries(self.documents(), entries), entries)
+        with scratch_scope(self.spark):
+            self.upsert(replace_entries(self.documents(), entries), entries)
 
     def record(self, applied: Applied, batch: Batch | None = None) -> None:
         """Store the result of write requests, and put the refused ones in a new table under ``refused``."""

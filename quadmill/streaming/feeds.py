@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -62,12 +63,16 @@ class Feed:
             with scratch_scope(self.spark):
                 path = scratch_path(self.spark, "batch")
                 rows.write.parquet(path)
-                apply(self.spark.read.schema(rows.schema).parquet(path), Batch(self.checkpoint, number))
+                apply(self.spark.read.schema(rows.schema).parquet(path), Batch(self._query_id(), number))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
         return writer.option("checkpointLocation", self.checkpoint).start()
 
+    def _query_id(self) -> str:
+        """It outlives restarts, but not the checkpoint, whose successor numbers its batches from zero again."""
+        return json.loads(FileSystem(self.spark).read_text(f"{self.checkpoint}/metadata"))["id"]
+
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row in the batch that first brings it; to be written in update mode.

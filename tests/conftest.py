@@ -1,12 +1,14 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from quadmill.cli import ready_made_jobs
 from quadmill.plans import sizing
 from quadmill.session import build_session
-from tests.awkward_tables import write_awkward_tables
+from tests.awkward_tables import write_awkward_tables, write_empty_tables
 
 
 @pytest.fixture(scope="session")
@@ -58,7 +60,23 @@ def small_dir(data_root) -> str:
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(small_dir, tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("awkward")
-    write_awkward_tables(small_dir, folder)
-    return str(folder)
+def job_settings(spark, cramped, small_dir, tmp_path_factory) -> dict[str, tuple]:
+    """The sessions and data folders on which the ready-made jobs are tried."""
+    awkward, empty = tmp_path_factory.mktemp("awkward"), tmp_path_factory.mktemp("empty")
+    write_awkward_tables(small_dir, awkward)
+    write_empty_tables(small_dir, empty)
+    return {"awkward": (spark, str(awkward)), "cramped": (cramped, str(awkward)), "empty": (spark, str(empty))}
+
+
+@pytest.fixture(scope="session", autouse=True)
+def job_results(request):
+    """The results that the selected tests ask for. On small tables a job leaves most cores idle, so they run ahead."""
+    asked = [item.callspec.params for item in request.session.items if item.path.name == "test_results.py"]
+    settings = request.getfixturevalue("job_settings") if asked else {}
+
+    def run(name: str, setting: str):
+        return ready_made_jobs()[name](*settings[setting]).toArrow()
+
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {(params["name"], params["setting"]): pool.submit(run, **params) for params in asked}
+    pool.shutdown(cancel_futures=True)

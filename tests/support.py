@@ -8,10 +8,9 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from quadmill.operators.documents import as_documents
+from quadmill.plans.staging import small_table
 from quadmill.schemas import STATEMENT_SCHEMA, TABLE_SCHEMAS, TRIPLE
 from quadmill.sources.turtle_syntax import parse_files
 
@@ -63,12 +62,9 @@ def in_order(tuples) -> list[tuple]:
     return sorted(tuples, key=lambda row: [(value is not None, value) for value in row])
 
 
-def table(spark, data: list, schema: str):
-    """A small DataFrame that needs no Python worker to be read."""
-    struct = StructType.fromDDL(schema)
-    arrow = to_arrow_schema(struct)
-    records = [row if isinstance(row, dict) else dict(zip(arrow.names, row)) for row in data]
-    return spark.createDataFrame(pa.Table.from_pylist(records, arrow), struct)
+def table(spark, data: list[tuple], schema: str):
+    """A small DataFrame. A row may leave out its last columns, which are then null."""
+    return small_table(spark, data, schema)
 
 
 def link(s: str, p: str, o: str, g: str | None = None) -> tuple:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import threading
 from collections import Counter
 
 import pytest
@@ -57,6 +58,29 @@ def test_rules_match_the_model(entries, text, requests):
         assert (actual and (actual.version, *reversed(actual.content()))) == state
 
 
+def values_of(states: dict) -> list[tuple]:
+    return in_order(
+        (uri, None, state[0], *value, copies)
+        for uri, state in states.items()
+        if state
+        for value, copies in (Counter(state[1] + [(None, text) for text in state[2]]) or {(None, None): 0}).items()
+    )
+
+
+def watch_walks(monkeypatch) -> list:
+    """A list that collects the output of each pass that this thread makes over histories."""
+    passes, walk = [], histories._walk
+
+    def watched(frame):
+        walked = walk(frame)
+        if threading.current_thread() is threading.main_thread():
+            passes.append(walked)
+        return walked
+
+    monkeypatch.setattr(histories, "_walk", watched)
+    return passes
+
+
 def hot_history(kind: str) -> list[tuple]:
     """Requests that are nearly all for one document."""
     chance = random.Random(kind)
@@ -65,6 +89,8 @@ def hot_history(kind: str) -> list[tuple]:
         any_op = chance.choice(OPS)
         op = {"overwrites": "update", "accumulates": "merge"}.get(kind, any_op)
         value = str(seq) if kind == "accumulates" else chance.choice("AB")
+        if (kind, seq) == ("accumulates", 185):
+            op = "insert"
         expected_version = chance.choice([None, None, 1, 2, 3, 4, 5])
         if kind == "resets" and seq % 4 == 3:
             op, expected_version = "delete", None
@@ -79,25 +105,37 @@ def test_a_hot_history_is_walked_in_stretches_with_the_same_result(cramped, monk
     states, outcomes = {"hot": (3, [("r", "kept")], ["odd"])}, []
     for seq, op, uri, _, expected_version, supplied, _ in requests:
         states[uri], outcome = step(states.get(uri), op, expected_version, supplied)
-        outcomes.append((seq, outcome, *((states[uri][0], len(states[uri][1])) if states[uri] else (None, None))))
-    values = [
-        (uri, None, state[0], *value, copies)
-        for uri, state in states.items()
-        if state
-        for value, copies in Counter(state[1] + [(None, text) for text in state[2]]).items()
-    ]
+        if op != "merge":
+            outcomes.append((seq, outcome, *((states[uri][0], len(states[uri][1])) if states[uri] else (None, None))))
 
-    passes, walk = [], histories._walk
-    monkeypatch.setattr(histories, "_walk", lambda frame: passes.append(walk(frame)) or passes[-1])
+    passes = watch_walks(monkeypatch)
     stored = documents(cramped, [document("hot", [("r", "kept")], version=3, text=["odd"])])
     applied = changes.apply_changes(stored, table(cramped, requests[::-1] + requests[:9], TABLE_SCHEMAS["doc_changes"]))
 
     assert rows(applied.outcomes, "seq", "outcome", "doc_version", "entries") == outcomes
-    assert rows(count_values(applied.documents)) == in_order(values)
+    assert rows(count_values(applied.documents)) == values_of(states)
     assert passes[0].select("stretch").distinct().count() > 8
     assert len(passes) <= most_passes
 
 
+def test_hot_merges_are_applied_without_a_walk(cramped, monkeypatch):
+    chance = random.Random(1)
+    states = {"stored": (3, [("p", "1"), ("p", "1")], ["2"])}
+    requests = []
+    for seq in range(240):
+        uri = ["stored", "new", "begins empty", "stays empty"][seq % 4]
+        entries = [(chance.choice("pq"), str(chance.randrange(40))) for _ in range(chance.randrange(1, 3))]
+        supplied = [] if uri == "stays empty" or seq == 2 else entries
+        requests.append((seq, "merge", uri, None, None, supplied))
+        states[uri], _ = step(states.get(uri), "merge", None, supplied)
+
+    passes = watch_walks(monkeypatch)
+    stored = documents(cramped, [document("stored", [("p", "1"), ("p", "1")], version=3, text=["2"])])
+    applied = changes.apply_changes(stored, table(cramped, requests * 2, TABLE_SCHEMAS["doc_changes"]))
+    assert rows(count_values(applied.documents)) == values_of(states)
+    assert all(walked.where("request IS NOT NULL").isEmpty() for walked in passes)
+
+
 def test_refused_requests_are_written_and_do_not_stop_the_others(spark, tmp_path):
     requests = [
         (1, "update", "a", None, 1, [("name", "B")], None),

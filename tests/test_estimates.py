@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quadmill.operators import link_prediction, sketches, type_prediction
 from quadmill.operators.indexes import TRIPLE_INDEXES
 from quadmill.plans.staging import stage
 from quadmill.queries import graph, profiling, store_sql
+from quadmill.queries.common import read_quads
 from quadmill.queries.common_sql import OBJECT, STATEMENT, same
 from tests.support import duckdb_tables, link, literal, rows, statements
 
@@ -109,3 +112,14 @@ def test_held_out_links_are_proposed_and_no_high_product_is_missed(spark):
     }
     found = {row[:3]: row.score for row in link_prediction.products_above(model, 0.005).collect()}
     assert found == pytest.approx({key: score for key, score in products.items() if score >= 0.005})
+
+
+def test_held_out_types_of_the_register_are_proposed_far_better_than_by_popularity(spark, medium_dir):
+    quads = read_quads(spark, medium_dir)
+    hidden = (F.col("p") == graph.TYPE) & (F.pmod(F.xxhash64("s"), F.lit(10)) == 0)
+    held_out = set(rows(quads.where(hidden), "s", "o_value"))
+    known = quads.where(~hidden)
+    proposed = link_prediction.propose_links(link_prediction.learn_vectors(known), known)
+    recalled = held_out & set(rows(proposed.where(F.col("p") == graph.TYPE), "s", "o_value"))
+    commonest = Counter(name for _, name in held_out).most_common(1)[0][1]
+    assert len(recalled) >= 1.5 * commonest

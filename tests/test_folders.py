@@ -10,9 +10,10 @@ from quadmill.cli import main
 from quadmill.jobs.loads import Warehouse
 from quadmill.jobs.options import FullTextOptions, LoadOptions
 from quadmill.operators.documents import count_values
+from quadmill.schemas import TABLE_SCHEMAS
 from quadmill.sources.folders import FolderDelivery
 from quadmill.storage.quad_store import QuadStore
-from tests.support import rows
+from tests.support import rows, table
 
 
 @pytest.fixture
@@ -54,11 +55,24 @@ def test_each_file_is_read_once_by_its_own_format(spark, upload, tmp_path):
     ]
 
 
+def test_labels_can_be_shared_between_files_and_a_base_can_be_given(spark, tmp_path):
+    for name in ("a.ttl", "b.ttl"):
+        (tmp_path / name).write_text("_:x <knows> [] .")
+    options = LoadOptions(f"{tmp_path}/*", "/unused", shared_labels=True, base_iri="http://h/v/")
+    found = rows(options.find_files(spark).statements(), "s", "p", "o_value")
+    assert {row[:2] for row in found} == {("_:x", "http://h/v/knows")} and len(set(found)) == 2
+
+
 def test_a_double_star_enters_folders(spark, upload):
     subjects = {s for (s,) in rows(FolderDelivery.find(spark, f"{upload}/**.nt").statements(), "s")}
     assert {s for s in subjects if s.startswith("a:")} == {"a:a", "a:d"}
 
 
+def test_a_line_that_is_not_utf8_is_rejected_rather_than_altered(spark, tmp_path):
+    (tmp_path / "latin.nt").write_bytes('<a:s> <a:p> "caf\xe9" .'.encode("latin-1"))
+    assert rows(FolderDelivery.find(spark, f"{tmp_path}/*").rejects(), "line_no", "reason") == [(1, "bad_syntax")]
+
+
 def test_a_source_without_files_is_empty(spark, tmp_path):
     assert FolderDelivery.find(spark, f"{tmp_path}/absent/*").read(f"{tmp_path}/quarantine").isEmpty()
 
@@ -80,6 +94,7 @@ def test_line_numbers_hold_in_a_file_that_is_split_across_tasks(spark, tmp_path)
         {"source": "*", "location": ""},
         {"source": "*", "location": "/x/*"},
         {"source": "*", "location": "/x", "mode": "fast"},
+        {"source": "*", "location": "/x", "base_iri": "relative/"},
     ],
 )
 def test_bad_options_are_refused(options):
@@ -89,7 +104,7 @@ def test_bad_options_are_refused(options):
 
 def test_blank_properties_are_dropped_and_loads_are_incremental_and_lenient_by_default():
     assert FullTextOptions("*", "/x", properties=" ,a:p , ,a:q").properties == ("a:p", "a:q")
-    assert FullTextOptions("*", "/x", properties=["", " "]) == FullTextOptions("*", "/x", False, "incremental", ())
+    assert FullTextOptions("*", "/x", properties=["", " "]) == FullTextOptions("*", "/x", mode="incremental")
     assert not LoadOptions("*", "/x").strict
 
 
@@ -105,7 +120,7 @@ def test_load_search_and_load_again(spark, upload, tmp_path, capsys):
 
     def content() -> list:
         tables = warehouse.store.counters(), count_values(warehouse.index.documents()), warehouse.postings.totals()
-        return [rows(table) for table in tables]
+        return list(map(rows, tables))
 
     assert main(["load", "--source", f"{upload}/a.nt", "--location", location]) == 0
     assert main(["load", "--source", f"{upload}/*", "--location", location]) == 0
@@ -114,8 +129,22 @@ def test_load_search_and_load_again(spark, upload, tmp_path, capsys):
     assert content() == loaded
     assert warehouse.store.size() == 6
 
-    assert main(["search", "red -gear", "--location", location]) == 0
-    assert [line.split("\t")[1:] for line in capsys.readouterr().out.splitlines()] == [["a:b", "a:g"], ["a:a", ""]]
+    def search() -> list:
+        assert main(["search", "red -gear", "--location", location]) == 0
+        return [line.split("\t")[1:] for line in capsys.readouterr().out.splitlines()]
+
+    assert search() == [["a:b", "a:g"], ["a:a", ""]]
+
+    changes = [(1, "delete", "a:a"), (2, "insert", "a:n", None, None, [("a:name", "red")])]
+    table(spark, changes, TABLE_SCHEMAS["doc_changes"]).write.parquet(f"{tmp_path}/changes")
+    assert main(["apply-changes", "--changes", f"{tmp_path}/changes", "--location", warehouse.index.location]) == 0
+    assert main(["refresh", "--location", location]) == 0
+    assert sorted(search()) == [["a:b", "a:g"], ["a:n", ""]]
+    assert len(warehouse.postings.snapshot().layers) > 1
+
+    assert main(["clear-contexts", "", "--location", warehouse.index.location]) == 0
+    assert main(["refresh", "--location", location]) == 0
+    assert set(rows(warehouse.postings.rows(), "uri")) == {("a:b",)}
 
 
 def test_ready_made_jobs_are_listed_and_run(spark, small_dir, tmp_path, capsys):

@@ -7,13 +7,11 @@ from __future__ import annotations
 
 import importlib
 import re
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from quadmill.cli import ready_made_jobs
 from quadmill.queries import documents_sql
-from tests.awkward_tables import write_empty_tables
 from tests.support import assert_same_table, duckdb_tables
 
 JOBS = ready_made_jobs()
@@ -29,26 +27,6 @@ def definition(name: str) -> str | None:
     return getattr(importlib.import_module(f"{JOBS[name].__module__}_sql"), name.upper(), None)
 
 
-@pytest.fixture(scope="module")
-def settings(spark, cramped, small_dir, awkward_dir, tmp_path_factory):
-    empty_dir = tmp_path_factory.mktemp("empty")
-    write_empty_tables(small_dir, empty_dir)
-    return {"awkward": (spark, awkward_dir), "cramped": (cramped, awkward_dir), "empty": (spark, str(empty_dir))}
-
-
-@pytest.fixture(scope="module")
-def results(request, settings):
-    """The selected jobs, run side by side, since on small tables each of them leaves most cores idle."""
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-
-    def run(name: str, setting: str):
-        return JOBS[name](*settings[setting]).toArrow()
-
-    pool = ThreadPoolExecutor(max_workers=6)
-    yield {(params["name"], params["setting"]): pool.submit(run, **params) for params in selected}
-    pool.shutdown(cancel_futures=True)
-
-
 @pytest.mark.parametrize(
     ("setting", "name"),
     [
@@ -58,13 +36,13 @@ def results(request, settings):
         if definition(name) and (setting == "awkward" or not PARTS.fullmatch(name))
     ],
 )
-def test_job_matches_its_definition(results, settings, name, setting):
-    expected = duckdb_tables(settings[setting][1]).sql(definition(name)).to_arrow_table()
+def test_job_matches_its_definition(job_results, job_settings, name, setting):
+    expected = duckdb_tables(job_settings[setting][1]).sql(definition(name)).to_arrow_table()
     ignored = OPEN_COLUMNS.get(name, [])
-    assert_same_table(results[name, setting].result().drop_columns(ignored), expected.drop_columns(ignored))
+    assert_same_table(job_results[name, setting].result().drop_columns(ignored), expected.drop_columns(ignored))
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if not definition(name)])
 @pytest.mark.parametrize("setting", ["awkward", "empty"])
-def test_job_without_a_definition_has_rows_only_if_its_input_has(results, name, setting):
-    assert bool(results[name, setting].result().num_rows) == (setting == "awkward")
+def test_job_without_a_definition_has_rows_only_if_its_input_has(job_results, name, setting):
+    assert bool(job_results[name, setting].result().num_rows) == (setting == "awkward")

@@ -138,6 +138,17 @@ def test_a_keyed_table_shows_the_newest_row_of_each_key_across_layers(spark, tmp
     assert len(keyed.snapshot().layers) == 1
 
 
+def test_small_changes_never_rewrite_a_large_keyed_table(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path), "id bigint, value bigint", ["id"], max_layers=2)
+    keyed.overwrite(spark.range(5000).selectExpr("id", "xxhash64(id) AS value"))
+    written = keyed.snapshot().layers
+    for key in range(3):
+        keyed.upsert(table(spark, [(key, 0)] if key else [], "id bigint, value bigint"), spark.range(key, key + 1))
+    assert keyed.snapshot().layers[:-1] == written
+    assert keyed.rows().count() == 4999 and rows(keyed.rows().where("id < 3")) == [(1, 0), (2, 0)]
+    assert rows(keyed.changed_keys(since=written)) == [(0,), (1,), (2,)]
+
+
 def test_the_slower_of_two_writers_fails_instead_of_undoing_the_other(spark, tmp_path):
     keyed = KeyedTable(spark, str(tmp_path), "key string", ["key"])
     slow, fast = (table(spark, [(name,)], "key string") for name in ("slow", "fast"))
