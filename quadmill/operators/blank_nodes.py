@@ -29,7 +29,7 @@ def canonicalise(statements: DataFrame) -> DataFrame:
     connections = joints.select(_blank_nodes()[0].alias("source"), F.explode(_blank_nodes()).alias("target"))
     nodes = (
         _surroundings(statements)
-        .join(connected_components(connections.where("source != target").distinct()), "node", "left")
+        .join(connected_components(connections.where("source != target")), "node", "left")
         .selectExpr("node", "coalesce(component, node) AS component", "surroundings AS colour")
     )
     colours = _tell_apart(nodes, joints)

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadmill.operators.traversal import both_ways
+from quadmill.operators.traversal import neighbourhoods
 from quadmill.plans.joins import SkewedTable, join_on, salted_join, union_all
-from quadmill.plans.staging import LoopState, stage, stage_counted
+from quadmill.plans.staging import LoopState, small_table, stage, stage_counted, stage_measured
 
 # Few real graphs are deeper than this, except along chains, which are then shortened rather than walked.
 PLAIN_LEVELS = 32
@@ -19,30 +19,44 @@ def hop_distances(links: DataFrame, start: str, plain_levels: int = PLAIN_LEVELS
     A breadth-first search. In an undirected graph a level borders only on the two next to it, so new nodes are checked
     against the last two levels and not against all that were visited.
     """
-    edges = SkewedTable(stage(both_ways(links)), ["source"])
-    levels = [links.sparkSession.range(0, 1, 1, 1).select(F.lit(start).alias("node"), F.lit(0).alias("hops"))]
-    while len(levels) <= plain_levels:
-        reached = edges.join(levels[-1].selectExpr("node AS source"), "semi", staged=True)
-        offered = reached.select(F.col("target").alias("node"), F.lit(len(levels)).alias("hops"))
-        level, found = stage_counted(_fewest([offered, *levels[-2:]]).where(F.col("hops") == len(levels)))
-        if not found:
-            return union_all(levels)
-        levels.append(level)
-    inner = stage(union_all(levels[:-1]))
-    outer = edges.rows
-    for end in ("source", "target"):
-        outer = SkewedTable(outer, [end]).join(inner.selectExpr(f"node AS {end}"), "anti", staged=True)
-    return inner.unionByName(_by_contraction(outer.withColumn("length", F.lit(1)), levels[-1]))
+    edges = SkewedTable(stage(neighbourhoods(links)), ["source"])
+    recent = small_table(links.sparkSession, [(start, 0)], "node string, hops int")
+    visited, level = [recent], 0
+    while level < plain_levels:
+        first_new = level + 1
+        for _ in range(edges.steps_per_pass(recent)):
+            recent = _next_level(recent, edges, level)
+            level += 1
+        found, figures = stage_measured(recent, deepest=F.max("hops"))
+        visited.append(found.where(F.col("hops") >= first_new))
+        if figures["deepest"] != level:
+            return union_all(visited)
+        recent = found.where(F.col("hops") >= level - 1)
+    inner = stage(union_all(visited).where(F.col("hops") < level))
+    outer = _without_nodes(edges.rows, inner).withColumn("length", F.lit(1))
+    return inner.unionByName(_by_contraction(outer, recent.where(F.col("hops") == level)))
+
+
+def _next_level(recent: DataFrame, edges: SkewedTable, level: int) -> DataFrame:
+    return (
+        edges.join(recent.withColumnRenamed("node", "source"), staged=True)
+        .where(f"source = target OR hops = {level}")
+        .groupBy(F.col("target").alias("node"))
+        .agg(F.expr("min(hops + int(source != target))").alias("hops"))
+    )
 
 
-def _fewest(offers: list[DataFrame]) -> DataFrame:
-    return union_all(offers).groupBy("node").agg(F.min("hops").alias("hops"))
+def _without_nodes(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    for end in ("source", "target"):
+        edges = SkewedTable(edges, [end]).join(nodes.selectExpr(f"node AS {end}"), "anti", staged=True)
+    return edges
 
 
 def _extend(known: DataFrame, edges: DataFrame) -> DataFrame:
     """The known distances, improved by going along one more weighted edge."""
     onward = SkewedTable(edges, ["source"]).join(known.withColumnRenamed("node", "source"), staged=True)
-    return _fewest([known, onward.selectExpr("target AS node", "hops + length AS hops")])
+    offers = known.unionByName(onward.selectExpr("target AS node", "hops + length AS hops"))
+    return offers.groupBy("node").agg(F.min("hops").alias("hops"))
 
 
 def _by_contraction(edges: DataFrame, known: DataFrame) -> DataFrame:
@@ -60,10 +74,8 @@ def _by_contraction(edges: DataFrame, known: DataFrame) -> DataFrame:
         if not found:
             break
         removals.append(removed)
-        for end in ("source", "target"):
-            edges = SkewedTable(edges, [end]).join(removed.selectExpr(f"node AS {end}"), "anti", staged=True)
         ends = "stack(2, a.target, b.target, b.target, a.target) AS (source, target)"
-        edges = edges.unionByName(removed.selectExpr(ends, "a.length + b.length AS length"))
+        edges = _without_nodes(edges, removed).unionByName(removed.selectExpr(ends, "a.length + b.length AS length"))
 
     progress = None
     while True:

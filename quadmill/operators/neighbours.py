@@ -126,7 +126,7 @@ def _judge_cells(frontier: DataFrame, cells: DataFrame, reach: float) -> DataFra
         .withColumns({"near": near, "far": far, "other": _is_foreign()})
         .where(F.col("near") <= reach)
         .withColumn("inside", F.col("far") <= reach)
-        .withColumn("bound", F.min(F.when(F.col("other"), F.col("far"))).over(Window.partitionBy("probe")))
+        .withColumn("bound", F.min(F.when(F.col("other"), F.col("far"))).over(Window.partitionBy("probe_id")))
     )
     return met.selectExpr(
         *_PROBE,

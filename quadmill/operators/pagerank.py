@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadmill.plans.joins import SkewedTable, union_all
@@ -28,7 +27,10 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
 
 
 def _numbered(links: DataFrame, damping: float) -> tuple[DataFrame, SkewedTable]:
-    """The graph with integers for IRIs, since its edges are read in every step, and each edge's damped ``share``."""
+    """The graph with integers for IRIs, since its edges are read in every step, and each edge's damped ``share``.
+
+    Every node also gets an edge to itself without a share, along which it keeps its own sums.
+    """
     nodes = stage(
         links.selectExpr("stack(2, source, 1, target, 0) AS (node, degree)")
         .groupBy("node")
@@ -38,11 +40,12 @@ def _numbered(links: DataFrame, damping: float) -> tuple[DataFrame, SkewedTable]
     sources = nodes.select(F.col("node").alias("source"), "id", F.try_divide(F.lit(damping), "degree").alias("share"))
     leaving = SkewedTable(links, ["source"]).join(sources, staged=True)
     numbered = SkewedTable(leaving, ["target"]).join(nodes.selectExpr("node AS target", "id AS next"), staged=True)
-    return nodes, SkewedTable(stage(numbered.select("id", "next", "share")), ["id"])
+    edges = union_all([numbered.select("id", "next", "share"), nodes.selectExpr("id", "id AS next")])
+    return nodes, SkewedTable(stage(edges), ["id"])
 
 
 def _waves(start: DataFrame, edges: SkewedTable, tolerance: float) -> Iterator[DataFrame]:
-    """The ``amount`` that arrives at each node in each step. Two bounds each use a little under half the tolerance.
+    """The ``amount`` that arrives at each node in each pass. Two bounds each use a little under half the tolerance.
 
     If at most ``e`` per node is ever left unforwarded, no total is more than the fraction ``e`` too low. Small amounts
     are therefore dropped, and after a few steps only the neighbourhoods of cycles are still at work.
@@ -50,22 +53,34 @@ def _waves(start: DataFrame, edges: SkewedTable, tolerance: float) -> Iterator[D
     at most about the fraction ``e``, so the walk ends there.
     """
     budget = 0.49 * tolerance
-    allowance = budget * (1 - _ALLOWANCE_DECAY)
     yield start
-    moving = start.selectExpr("id", "amount", "amount AS forwarded")
-    for step in count(1):
-        sent = edges.join(moving, staged=True).selectExpr("next AS id", "amount * share AS amount", "0D AS forwarded")
-        goes_on = F.col("amount") > allowance
-        matters = F.col("amount") > F.col("forwarded") * (budget / step)
-        arrived, figures = stage_measured(
-            union_all([sent, moving.drop("amount")])
-            .groupBy("id")
-            .agg(F.sum("amount").alias("amount"), F.sum("forwarded").alias("forwarded"))
-            .where("amount IS NOT NULL"),
-            mattering=F.count_if(goes_on & matters),
-        )
-        yield arrived.select("id", "amount")
+    moving, step = start.withColumn("forwarded", F.lit(0.0)), 0
+
+    def goes_on() -> Column:
+        return F.col("amount") > budget * (1 - _ALLOWANCE_DECAY) * _ALLOWANCE_DECAY**step
+
+    while True:
+        state = moving.withColumn("arrived", F.lit(0.0))
+        for _ in range(edges.steps_per_pass(moving)):
+            state = _forward(state.withColumn("amount", F.when(goes_on(), F.col("amount")).otherwise(0.0)), edges)
+            step += 1
+        matters = goes_on() & (F.col("amount") > F.col("forwarded") * (budget / step))
+        state, figures = stage_measured(state, mattering=F.count_if(matters))
+        yield state.selectExpr("id", "arrived AS amount")
         if not figures["mattering"]:
             return
-        moving = arrived.where(goes_on).selectExpr("id", "amount", "amount + forwarded AS forwarded")
-        allowance *= _ALLOWANCE_DECAY
+        moving = state.where(goes_on())
+
+
+def _forward(state: DataFrame, edges: SkewedTable) -> DataFrame:
+    """One step: ``amount`` moves on and is added to its sender's ``forwarded`` and its receiver's ``arrived``."""
+    return (
+        edges.join(state, staged=True)
+        .where("share IS NULL OR amount > 0")
+        .groupBy(F.col("next").alias("id"))
+        .agg(
+            F.expr("sum(IF(share IS NULL, 0, amount * share))").alias("amount"),
+            F.expr("sum(IF(share IS NULL, forwarded + amount, 0))").alias("forwarded"),
+            F.expr("sum(IF(share IS NULL, arrived, amount * share))").alias("arrived"),
+        )
+    )

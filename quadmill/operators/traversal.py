@@ -16,6 +16,8 @@ from quadmill.plans.staging import LoopState, stage
 
 # A pointer that has wound around a cycle for longer than this cannot be part of a shortest path.
 _MAX_STEPS = 1 << 30
+# How far a node looks for the one to join when components are contracted.
+_CONTRACTION_HOPS = 4
 
 
 def spread_labels(links: DataFrame, origins: DataFrame) -> DataFrame:
@@ -58,29 +60,33 @@ def _jump(pointers: DataFrame) -> DataFrame:
     )
 
 
-def both_ways(links: DataFrame) -> DataFrame:
-    return links.selectExpr("stack(2, source, target, target, source) AS (source, target)")
+def neighbourhoods(links: DataFrame) -> DataFrame:
+    """The links in both directions, and one from each node to itself, along which a join lets it keep its own state."""
+    pairs = "source, target, target, source, source, source, target, target"
+    return links.selectExpr(f"stack(4, {pairs}) AS (source, target)").distinct()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Every ``node`` of a link with its ``component``, which is named after an arbitrary member.
 
-    Randomised contraction (Boegeholz, Brand and Todor, 2020): each node joins the neighbour with the lowest hash, which
-    shrinks any graph, long chains included, by a constant factor per pass. The joins are then undone in reverse.
+    Randomised contraction (Boegeholz, Brand and Todor, 2020): each node joins the nearby node with the lowest hash.
+    That shrinks any graph, long chains included, by a constant factor per pass. The joins are then undone in reverse.
     """
     state = LoopState()
-    edges, _ = state.advance(links)
+    edges, _ = state.advance(neighbourhoods(links))
     contractions = []
     while True:
-        choices = both_ways(edges).selectExpr("source AS node", "explode(array(source, target)) AS choice")
-        priority = F.xxhash64("choice", F.lit(len(contractions)))
-        leaders = stage(choices.groupBy("node").agg(F.min_by("choice", priority).alias("component")))
+        by_target = SkewedTable(edges, ["target"])
+        lowest = F.min_by("component", F.xxhash64("component", F.lit(len(contractions)))).alias("component")
+        offers = edges.withColumn("component", F.col("target"))
+        for _ in range(_CONTRACTION_HOPS - 1):
+            offers = by_target.join(offers.groupBy(F.col("source").alias("target")).agg(lowest), staged=True)
+        leaders = stage(offers.groupBy(F.col("source").alias("node")).agg(lowest))
         contractions.append(leaders)
-        for end in ("source", "target"):
-            renamed = SkewedTable(edges, [end]).join(leaders.withColumnRenamed("node", end), staged=True)
-            edges = renamed.drop(end).withColumnRenamed("component", end)
-        ordered = edges.selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
-        edges, figures = state.advance(ordered.where("source != target").distinct())
+
+        half = by_target.join(leaders.toDF("target", "high"), staged=True).select("source", "high").distinct()
+        merged = SkewedTable(half, ["source"]).join(leaders.toDF("source", "low"), staged=True).where("low < high")
+        edges, figures = state.advance(neighbourhoods(merged.selectExpr("low AS source", "high AS target")))
         if not figures["rows"]:
             break
     result = contractions.pop()

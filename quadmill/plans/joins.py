@@ -14,6 +14,7 @@ from quadmill.plans.staging import stage, stage_counted
 # Bounds the broadcast list of hot keys. A key that misses the list has less than this fraction of the rows.
 MAX_HOT_KEYS = 10_000
 MAX_SALTS = 4096
+CHAINED_JOINS = 5
 # Rows that the sample holds of a key that is just large enough to be hot.
 SAMPLED_PER_TASK = 200
 # Bounds the broadcast set of hash buckets in `prefilter` to 16 MB of integers.
@@ -79,7 +80,7 @@ class SkewedTable:
         )
 
     def join(self, other: DataFrame, how: str = "inner", staged: bool = False) -> DataFrame:
-        """`join_on` with this table on the left. ``staged`` says that ``other`` is read straight from files."""
+        """`join_on` with this table on the left. Unless ``staged``, ``other`` may be staged to learn its size."""
         if self._is_small or is_broadcastable(other):
             return join_on(self.rows, other, self.keys, how)
         if not staged:
@@ -90,6 +91,14 @@ class SkewedTable:
         right = self._salted(other, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
         return join_on(left, right, [*self.keys, "_salt"], how).drop("_salt")
 
+    def steps_per_pass(self, frontier: DataFrame) -> int:
+        """How many joins with this table a loop should chain before it stages its state again.
+
+        Chained joins share one shuffle of the table. But a frontier that can be broadcast needs no shuffle at all, and
+        only staging tells Spark whether the next one still can.
+        """
+        return CHAINED_JOINS if self._is_small or not is_broadcastable(frontier) else 1
+
 
 def salted_join(many: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """`join_on` for a left side with hot keys: a broadcast if ``other`` is small, otherwise salted."""

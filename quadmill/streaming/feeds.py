@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -78,7 +79,7 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row in the batch that first brings it; to be written in update mode.
 
     ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregate collapses them before the
-    shuffle. Spark gives each batch one timestamp, which a replay keeps, so a row is new if all its copies share it.
+    shuffle. Spark gives each batch one timestamp, so a row is new if all its copies share it.
     """
     stamped = stream.withColumn("_batch_time", F.current_timestamp())
     is_new = F.min("_batch_time") == F.max("_batch_time")
@@ -91,7 +92,9 @@ def backfill(table: DataFrame, feed: Feed, job: Callable[[Feed], StreamingQuery]
     The job is started for each delivery and stops when it has caught up, as it would under a scheduler.
     """
     files = FileSystem(feed.spark)
-    outbox = scratch_path(feed.spark, "outbox")
+    run = uuid.uuid4().hex
+    # Beside the inbox, so that a whole delivery can appear in it by one rename.
+    outbox = f"{feed.inbox.rstrip('/')}-pending/{run}"
     numbered = table.withColumn("_arrival", F.monotonically_increasing_id())
     cuts = numbered.approxQuantile("_arrival", [part / deliveries for part in range(1, deliveries)], 0.01)
     delivery = sum(((F.col("_arrival") > cut).cast("int") for cut in cuts), F.lit(0))
@@ -100,5 +103,5 @@ def backfill(table: DataFrame, feed: Feed, job: Callable[[Feed], StreamingQuery]
     files.make_folder(feed.inbox)
     for number in range(deliveries):
         if files.exists(f"{outbox}/delivery={number}"):
-            files.move(f"{outbox}/delivery={number}", f"{feed.inbox}/{outbox.rpartition('/')[2]}-{number}")
+            files.move(f"{outbox}/delivery={number}", f"{feed.inbox}/{run}-{number}")
         job(feed).awaitTermination()
