@@ -1,3 +1,7 @@
 """Load, index, profile and search RDF data with Apache Spark."""
 
+import logging
+
 __version__ = "0.1.0"
+
+logging.getLogger(__name__).addHandler(logging.NullHandler())

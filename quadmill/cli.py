@@ -11,6 +11,7 @@ from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quadmill.functions.paths import FORMAT_ENDINGS
 from quadmill.jobs import loads
 from quadmill.jobs.options import FULLTEXT_MODES, FullTextOptions, LoadOptions
 from quadmill.operators.changes import apply_changes
@@ -176,6 +177,7 @@ def _parser() -> argparse.ArgumentParser:
         "--strict": {"action": "store_true", "help": "fail on bad syntax instead of quarantining it"},
         "--shared-labels": {"action": "store_true", "help": "a blank node label means the same node in all files"},
         "--base-iri": {"help": "base for the relative IRIs of Turtle files that declare none"},
+        "--default-format": {"choices": list(FORMAT_ENDINGS), "help": "format of files with an unknown ending"},
         "--mode": {"choices": FULLTEXT_MODES, "default": FULLTEXT_MODES[0]},
         "--properties": {"default": "", "help": "comma-separated predicates to index; all by default"},
         "--batch-size": {"type": int, "default": 1000, "help": "most documents per file"},
@@ -186,7 +188,7 @@ def _parser() -> argparse.ArgumentParser:
         "graphs": {"nargs": "+"},
         "job": {"choices": sorted(ready_made_jobs()), "metavar": "job"},
     }
-    loading_options = "--source --location --strict --shared-labels --base-iri"
+    loading_options = "--source --location --strict --shared-labels --base-iri --default-format"
     commands = {
         "bulk-load": (_bulk_load, loading_options),
         "fulltext-load": (_fulltext_load, f"{loading_options} --mode --properties"),

@@ -43,7 +43,7 @@ def bulk_load(spark: SparkSession, options: LoadOptions, unpacked: Delivery | No
     quarantine = store.side_table("quarantine")
     with scratch_scope(spark):
         added = store.add(options.find_files(spark, unpacked).read(quarantine, options.strict))
-    log.info("Added %d statements to %s; rejects are in %s", added, store.location, quarantine)
+    log.info("Added %d statements to %s", added, store.location)
     return store
 
 
@@ -59,7 +59,7 @@ def fulltext_load(
     quarantine = index.side_table("quarantine")
     with scratch_scope(spark):
         _index_literals(index, options.find_files(spark, unpacked).read(quarantine, options.strict), options)
-    log.info("Indexed the literals in %s; rejects are in %s", index.location, quarantine)
+    log.info("Indexed the literals in %s", index.location)
     return index
 
 
@@ -71,7 +71,7 @@ def load_warehouse(spark: SparkSession, options: FullTextOptions, unpacked: Deli
         statements = options.find_files(spark, unpacked).read(quarantine, options.strict)
         store = partial(warehouse.store.add, statements)
         added, _ = run_together(spark, [store, partial(_make_searchable, warehouse, statements, options)])
-    log.info("Added %d statements to %s; rejects are in %s", added, options.location, quarantine)
+    log.info("Added %d statements to %s", added, options.location)
     return warehouse
 
 

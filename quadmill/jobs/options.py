@@ -8,7 +8,7 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
-from quadmill.functions.paths import split_list
+from quadmill.functions.paths import FORMAT_ENDINGS, split_list
 from quadmill.sources.delivery import Delivery
 from quadmill.sources.folders import FolderDelivery
 
@@ -20,7 +20,8 @@ class LoadOptions:
     """Load the files that ``source``, a comma-separated string of globs, names into ``location``.
 
     With ``strict``, bad syntax fails the load before anything is stored; otherwise it is quarantined.
-    ``shared_labels`` and ``base_iri`` are those of a `Delivery`.
+    ``shared_labels`` and ``base_iri`` are those of a `Delivery`. Files on a file system whose ending names no format
+    are read as ``default_format``, or skipped if there is none.
     """
 
     source: str
@@ -28,6 +29,7 @@ class LoadOptions:
     strict: bool = False
     shared_labels: bool = False
     base_iri: str | None = None
+    default_format: str | None = None
 
     def __post_init__(self) -> None:
         if not split_list(self.source or ""):
@@ -36,10 +38,15 @@ class LoadOptions:
             raise ValueError(f"location must be the plain path of a folder, not {self.location!r}")
         if self.base_iri is not None and not urlsplit(self.base_iri).scheme:
             raise ValueError(f"base_iri must be absolute, not {self.base_iri!r}")
+        if self.default_format not in (None, *FORMAT_ENDINGS):
+            raise ValueError(f"default_format must be one of {', '.join(FORMAT_ENDINGS)}, not {self.default_format!r}")
 
     def find_files(self, spark: SparkSession, unpacked: Delivery | None = None) -> Delivery:
         """The source files: those of a delivery that is already unpacked, or else those on the file system."""
-        found = FolderDelivery.find(spark, self.source) if unpacked is None else unpacked.matching(self.source)
+        if unpacked is None:
+            found = FolderDelivery.find(spark, self.source, self.default_format)
+        else:
+            found = unpacked.matching(self.source)
         return replace(found, shared_labels=self.shared_labels, base_iri=self.base_iri)
 
 

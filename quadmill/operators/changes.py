@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quadmill.functions.fields import clean_entries
 from quadmill.operators.documents import HEAD, merge_in_sequence, select_documents, summarise
 from quadmill.operators.histories import hot_documents, walk_histories
-from quadmill.plans.joins import join_on, salted_join, union_all
+from quadmill.plans.joins import join_on, salted_join, union_all, without_keys
 from quadmill.plans.staging import stage, stage_counted
 from quadmill.schemas import DOCUMENT_KEY
 
@@ -97,8 +97,8 @@ def update_documents(documents: DataFrame, changes: DataFrame) -> Applied:
 def apply_changes(documents: DataFrame, changes: DataFrame) -> Applied:
     """Apply any mix of requests. ``doc_version`` and ``entries`` describe the document after each request.
 
-    Merges cannot be refused and get no outcome. Those that end the history of a hot document depend on no version and
-    no other request on them, so they are applied by aggregates, however many there are and however large it grows.
+    Merges cannot be refused and get no outcome. Those that end the history of a hot document decide the fate of no
+    other request, so they are applied by aggregates, however many there are and however large the document grows.
     """
     stored = select_documents(documents, changes)
     hot = hot_documents(changes)
@@ -117,5 +117,4 @@ def _merge_onto(documents: DataFrame, merges: DataFrame) -> DataFrame:
     entries, count = stage_counted(merges.select(*DOCUMENT_KEY, "seq", F.inline_outer(clean_entries("props"))))
     if not count:
         return documents
-    others = join_on(documents, entries.select(*DOCUMENT_KEY).distinct(), DOCUMENT_KEY, "anti")
-    return others.unionByName(merge_in_sequence(documents, entries))
+    return without_keys(documents, entries, DOCUMENT_KEY).unionByName(merge_in_sequence(documents, entries))

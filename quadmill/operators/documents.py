@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quadmill.functions.fields import clean_entries, clean_values, count_entries, entry, field_name, group_entries
 from quadmill.operators.statements import distinct_triples, literal_entries, literals
 from quadmill.plans.expressions import hash_first
-from quadmill.plans.joins import join_on, prefilter, salted_join, union_all
+from quadmill.plans.joins import prefilter, salted_join, union_all, with_keys
 from quadmill.plans.sizing import DOCUMENT_BYTES, is_small
 from quadmill.plans.staging import stage, stage_counted
 from quadmill.schemas import DOCUMENT_KEY, DOCUMENT_SCHEMA, VALUE
@@ -90,7 +90,7 @@ def replace_entries(documents: DataFrame, entries: DataFrame) -> DataFrame:
 
 def select_documents(documents: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents whose key occurs in ``keys``."""
-    return join_on(documents, keys.select(*DOCUMENT_KEY).distinct(), DOCUMENT_KEY, "semi")
+    return with_keys(documents, keys, DOCUMENT_KEY)
 
 
 def in_scope(scope: Column, wanted_context: Column) -> Column:

@@ -59,14 +59,18 @@ def check_requests(requests: DataFrame) -> DataFrame:
 
 def search_radius(points: DataFrame, requests: DataFrame) -> DataFrame:
     """The documents in scope within each valid request's radius, with ``distance`` in its unit and ``distance_m``."""
-    circles = _valid(requests).withColumn("reach_m", F.col("radius") * F.col("unit_m"))
-    hits = _within_reach(points, circles, carried=["radius", "unit_m", "max_docs"])
-    return hits.withColumn("distance", F.col("distance_m") / F.col("unit_m")).drop("unit_m")
+    return _hits(points, _valid(requests))
 
 
 def rank_by_distance(points: DataFrame, requests: DataFrame) -> DataFrame:
-    """The hits of `search_radius` by ``rank``, up to ``max_docs``. ``score`` falls from 1 to 0.5 at the radius."""
-    scored = search_radius(points, requests).withColumn("score", 1 - 0.5 * F.col("distance") / F.col("radius"))
+    """The hits of `search_radius` by ``rank``, up to ``max_docs``. ``score`` falls from 1 to 0.5 at the radius.
+
+    A capped request with a wide radius measures only as far out as it must to fill its cap.
+    """
+    circles = _valid(requests)
+    if not is_small(points):
+        points, circles = _narrowed(points, circles)
+    scored = _hits(points, circles).withColumn("score", 1 - 0.5 * F.col("distance") / F.col("radius"))
     return rank_within(scored, "request_id", _nearest_first(), DOCUMENT_KEY, cap="max_docs")
 
 
@@ -82,17 +86,21 @@ def nearest_documents(points: DataFrame, requests: DataFrame, count: int) -> Dat
 
     Cell counts first give every request a circle that is sure to hold enough documents; only those are measured.
     """
-    centres = _valid(requests)
-    points = stage(join_on(points, centres.select("property").distinct(), ["property"], "semi"))
-    reaches = _sufficient_reaches(points, centres, count)
-    circles = stage(centres.join(reaches, "request_id", "left").fillna(math.inf, ["reach_m"]))
+    unbounded = _valid(requests).withColumns({"reach_m": F.lit(math.inf), "max_docs": F.lit(count)})
     # Under a constant bound on the rank, Spark keeps only each task's best rows per request ahead of the shuffle.
     rank = F.row_number().over(Window.partitionBy("request_id").orderBy(_nearest_first(), *DOCUMENT_KEY))
-    return _within_reach(points, circles, carried=[]).withColumn("rank", rank).where(F.col("rank") <= count)
+    return _hits(*_narrowed(points, unbounded)).withColumn("rank", rank).where(F.col("rank") <= count)
+
+
+def _narrowed(points: DataFrame, circles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The points of the requested properties, and the circles shrunk to what holds their ``max_docs`` nearest."""
+    points = stage(salted_join(points, circles.select("property").distinct(), ["property"], "semi"))
+    shrunk = circles.join(_sufficient_reaches(points, circles.where("max_docs > 0")), "request_id", "left")
+    return points, stage(shrunk.withColumn("reach_m", F.least("reach_m", "sufficient_m")))
 
 
-def _sufficient_reaches(points: DataFrame, centres: DataFrame, count: int) -> DataFrame:
-    """Per request with ``count`` documents in scope: a distance ``reach_m`` within which that many are sure to lie.
+def _sufficient_reaches(points: DataFrame, centres: DataFrame) -> DataFrame:
+    """Per request with ``max_docs`` documents in scope: a distance ``sufficient_m`` that is sure to hold as many.
 
     Documents are counted per cell in grids of every size. If the cells around a centre hold enough of them, the
     farthest corner of their bounding boxes is such a distance.
@@ -114,11 +122,11 @@ def _sufficient_reaches(points: DataFrame, centres: DataFrame, count: int) -> Da
     return (
         salted_join(cells, around, ["property", "cell"])
         .where(in_scope(F.col("graph_scope"), F.col("wanted_context")))
-        .groupBy("request_id", "size")
+        .groupBy("request_id", "max_docs", "size")
         .agg(F.sum("documents").alias("found"), F.max(sphere.chords_to_box(F.col("centre"))[1]).alias("far"))
-        .where(F.col("found") >= count)
+        .where("found >= max_docs")
         .groupBy("request_id")
-        .agg(sphere.chord_to_metres(F.min("far") + _SLACK).alias("reach_m"))
+        .agg(sphere.chord_to_metres(F.min("far") + _SLACK).alias("sufficient_m"))
     )
 
 
@@ -127,12 +135,14 @@ def _nearest_first() -> Column:
 
 
 def _valid(requests: DataFrame) -> DataFrame:
+    """The valid requests as circles: a ``centre`` and a ``reach_m``."""
     valid = check_requests(requests).where("reason IS NULL").withColumnRenamed("context", "wanted_context")
-    return valid.withColumn("centre", sphere.unit_vector("lon", "lat")).drop("lon", "lat", "reason", "query_text")
+    circles = valid.withColumns({"centre": sphere.unit_vector("lon", "lat"), "reach_m": F.expr("radius * unit_m")})
+    return circles.drop("lon", "lat", "reason", "query_text")
 
 
-def _within_reach(points: DataFrame, circles: DataFrame, carried: list[str]) -> DataFrame:
-    """Per circle and document in its scope with a point within ``reach_m``: the nearest such ``distance_m``.
+def _hits(points: DataFrame, circles: DataFrame) -> DataFrame:
+    """Per circle and document in its scope with a point within reach: the distance to the nearest such point.
 
     Each circle picks the finest grid in which it spans at most three cells a side, and each point is filed in the
     grids that are in use. The two then meet in an equi-join on the cell.
@@ -153,6 +163,8 @@ def _within_reach(points: DataFrame, circles: DataFrame, carried: list[str]) ->
         .where(in_scope(F.col("graph_scope"), F.col("wanted_context")))
         .withColumn("distance_m", sphere.metres_between(F.col("place"), F.col("centre")))
         .where("distance_m <= reach_m")
-        .groupBy(*HIT, *carried)
+        .groupBy(*HIT, "radius", "unit_m", "max_docs")
         .agg(F.min("distance_m").alias("distance_m"))
+        .withColumn("distance", F.expr("distance_m / unit_m"))
+        .drop("unit_m")
     )

@@ -33,6 +33,7 @@ MAX_CUTS = 1024
 # streamed through a single task instead, which is no slower.
 MAX_GUESSES = 6
 
+_PYTHON_COST = 10
 _STRETCH = [*DOCUMENT_KEY, "stretch"]
 _STATE = "struct<version: bigint, content: binary>"
 _WALK_SCHEMA = (
@@ -45,7 +46,7 @@ _WALK_SCHEMA = (
 
 def hot_documents(changes: DataFrame) -> DataFrame | None:
     """The keys with too many ``requests`` for one task, and the last of these that is not a merge (``last_other``)."""
-    if is_small(changes):
+    if is_small(changes, cost=_PYTHON_COST):
         return None
     histories = changes.groupBy(*DOCUMENT_KEY).agg(
         F.count("*").alias("requests"), F.expr("max(seq) FILTER (WHERE op != 'merge')").alias("last_other")

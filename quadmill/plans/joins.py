@@ -17,8 +17,8 @@ MAX_SALTS = 4096
 CHAINED_JOINS = 5
 # Rows that the sample holds of a key that is just large enough to be hot.
 SAMPLED_PER_TASK = 200
-# Bounds the broadcast set of hash buckets in `prefilter` to 16 MB of integers.
-FILTER_BUCKETS = 1 << 22
+# Bounds the broadcast Bloom filter to this many words of 64 bits. With 30 million keys, it lets 3% of the others pass.
+FILTER_WORDS = 1 << 22
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -114,6 +114,34 @@ def optional_join(rows: DataFrame, many: DataFrame, keys: Sequence[str]) -> Data
 
 def prefilter(large: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop, without shuffling ``large``, most of its rows whose key is not in ``wanted``. It never drops a match."""
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(FILTER_BUCKETS)).cast("int")
-    buckets = wanted.select(bucket.alias("_bucket")).distinct()
-    return large.join(F.broadcast(buckets), bucket == F.col("_bucket"), "semi")
+    return _probe_filter(large, wanted, keys).where("_suspect").select(*large.columns)
+
+
+def with_keys(large: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is in ``wanted``. Hardly any other row is shuffled."""
+    distinct = wanted.select(*keys).distinct()
+    if not (is_small(large) or is_broadcastable(distinct)):
+        large = prefilter(large, wanted, keys)
+    return join_on(large, distinct, keys, "semi")
+
+
+def without_keys(large: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that `with_keys` leaves out. Those that certainly stay go around the join and are not shuffled."""
+    distinct = unwanted.select(*keys).distinct()
+    if is_small(large) or is_broadcastable(distinct):
+        return join_on(large, distinct, keys, "anti")
+    certain = _probe_filter(large, unwanted, keys).where("NOT _suspect").select(*large.columns)
+    return certain.unionByName(join_on(prefilter(large, unwanted, keys), distinct, keys, "anti"))
+
+
+def _probe_filter(large: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``_suspect``: whether the key passes a Bloom filter in which each wanted key sets four bits of a word."""
+    bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(_hash, {shift}) & 63))" for shift in (40, 46, 52, 58))
+
+    def located(rows: DataFrame) -> DataFrame:
+        hashed = rows.withColumn("_hash", F.xxhash64(*keys))
+        return hashed.selectExpr("*", f"_hash & {FILTER_WORDS - 1} AS _word", f"{bits} AS _bits")
+
+    words = located(wanted.select(*keys)).groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
+    probed = located(large).join(F.broadcast(words), "_word", "left")
+    return probed.withColumn("_suspect", F.expr("(_set & _bits) <=> _bits"))

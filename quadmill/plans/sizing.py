@@ -39,8 +39,9 @@ def input_bytes(frame: DataFrame) -> int:
     return sum(int(table.stats().sizeInBytes()) for table in tables.values())
 
 
-def is_small(frame: DataFrame) -> bool:
-    return input_bytes(frame) <= SMALL_INPUT_BYTES.of(frame.sparkSession)
+def is_small(frame: DataFrame, cost: int = 1) -> bool:
+    """Whether the input is too small to need guards, for work that is ``cost`` times as heavy per row as a join."""
+    return cost * input_bytes(frame) <= SMALL_INPUT_BYTES.of(frame.sparkSession)
 
 
 def is_broadcastable(frame: DataFrame) -> bool:

@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterative jobs repeat the same generated code; the default cache of 100 classes is too small for them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Row counts taken during a write arrive as listener events, which a full queue would drop.
+    "spark.scheduler.listenerbus.eventqueue.capacity": "100000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -17,6 +18,8 @@ from quadmill.schemas import STATEMENT
 from quadmill.sources.lines import parse_lines
 from quadmill.sources.turtle import parse_turtle_files
 
+log = logging.getLogger(__name__)
+
 REJECT = ["file_id", "file_path", "line_no", "reason", "raw_text"]
 SCOPE_DIGITS = 20
 
@@ -46,7 +49,13 @@ class Delivery:
     @classmethod
     def from_tables(cls, listing: DataFrame, lines: DataFrame, scope: Column | None = None) -> Delivery:
         """A delivery that is already unpacked into the tables ``rdf_files`` and ``rdf_lines``."""
-        return cls(describe_files(listing, scope), lines, listing.select("file_id", "file_bytes"))
+        files = listing.select(
+            "file_id",
+            "file_path",
+            file_format(F.col("file_path"), F.col("is_directory")).alias("format"),
+            (file_scope() if scope is None else scope).alias("scope"),
+        )
+        return cls(files, lines, listing.select("file_id", "file_bytes"))
 
     def matching(self, source: str) -> Delivery:
         """Keep, once each, the files that match a comma-separated string of globs; ``globs`` counts the matches."""
@@ -92,10 +101,14 @@ class Delivery:
 
         With ``strict``, bad syntax anywhere raises `BadSyntaxError` once the rejects are written.
         """
-        records, figures = stage_measured(self.records(), errors=F.count_if(F.col("reason") == "bad_syntax"))
+        records, figures = stage_measured(
+            self.records(), skipped=F.count("reason"), errors=F.count_if(F.col("reason") == "bad_syntax")
+        )
         write_table(self.rejects(records), quarantine)
         if strict and figures["errors"]:
             raise BadSyntaxError(f"{figures['errors']} lines or files have bad syntax; see {quarantine}")
+        if figures["skipped"]:
+            log.warning("Skipped %d lines or files; see %s", figures["skipped"], quarantine)
         return statements_of(records)
 
     def report(self) -> DataFrame:
@@ -140,13 +153,10 @@ class Delivery:
         return self.records() if staged_records is None else staged_records
 
 
-def describe_files(listing: DataFrame, scope: Column | None = None) -> DataFrame:
-    """Give each listed file its format and its scope, by default a hash of its id, path and modification time."""
-    if scope is None:
-        identity = pack_strings(F.col("file_id").cast("string"), "file_path", F.col("modified_at").cast("string"))
-        scope = F.substring(F.sha2(identity, 256), 1, SCOPE_DIGITS)
-    detected = file_format(F.col("file_path"), F.col("is_directory"))
-    return listing.select("file_id", "file_path", detected.alias("format"), scope.alias("scope"))
+def file_scope() -> Column:
+    """A hash of a file's id, path and modification time: the same in every load, until the file is replaced."""
+    identity = pack_strings(F.col("file_id").cast("string"), "file_path", F.col("modified_at").cast("string"))
+    return F.substring(F.sha2(identity, 256), 1, SCOPE_DIGITS)
 
 
 def statements_of(records: DataFrame) -> DataFrame:

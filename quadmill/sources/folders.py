@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Iterator
 
@@ -12,9 +13,11 @@ from quadmill.filesystem import FileEntry, FileSystem
 from quadmill.functions.paths import FORMAT_ENDINGS, LINE_FORMATS, glob_regex, split_list
 from quadmill.plans.joins import salted_join
 from quadmill.plans.staging import empty_table, small_table, stage
-from quadmill.sources.delivery import Delivery, describe_files
+from quadmill.sources.delivery import Delivery, file_scope
 
-_LISTING_SCHEMA = "file_path string, is_directory boolean, modified_at bigint, length bigint"
+log = logging.getLogger(__name__)
+
+_LISTING_SCHEMA = "file_path string, is_directory boolean, modified_at bigint, length bigint, format string"
 # Spark's file readers skip names that start with one of these.
 _HIDDEN_PREFIXES = ("_", ".")
 
@@ -23,21 +26,25 @@ class FolderDelivery(Delivery):
     """Files read in place. Plain N-Triples and N-Quads files are split across tasks, whatever their size."""
 
     @classmethod
-    def find(cls, spark: SparkSession, source: str) -> FolderDelivery:
+    def find(cls, spark: SparkSession, source: str, default_format: str | None = None) -> FolderDelivery:
         """The files that a comma-separated string of globs names. A glob without a match is no error.
 
-        A matching directory is listed but not entered; ``**`` matches at any depth. Hidden files, whose names start
-        with an underscore or a dot, count as being of unknown format.
+        A matching directory is listed but not entered; ``**`` matches at any depth. Files whose ending names no format
+        are read as ``default_format``, if there is one, but hidden files never are.
         """
         system = FileSystem(spark)
         entries = sorted({entry for glob in split_list(source) for entry in _expand(system, glob)})
-        listing = stage(small_table(spark, entries, _LISTING_SCHEMA).withColumn("file_id", _file_id("file_path")))
-        hidden = F.substring(F.substring_index("file_path", "/", -1), 1, 1).isin(*_HIDDEN_PREFIXES)
-        files = describe_files(listing).withColumn(
-            "format", F.when(hidden & (F.col("format") != "directory"), "unknown").otherwise(F.col("format"))
-        )
-        lines = _read_lines(spark, _paths(entries, *LINE_FORMATS))
-        return cls(files, lines, _read_contents(listing, _paths(entries, "turtle")))
+        if not entries:
+            log.warning("No file matches %s", source)
+        formats = {entry: _format_of(entry, default_format) for entry in entries}
+        rows = small_table(spark, [(*entry, name) for entry, name in formats.items()], _LISTING_SCHEMA)
+        listing = stage(rows.withColumn("file_id", _file_id("file_path")))
+
+        def paths(*wanted: str) -> list[str]:
+            return [_literal(entry.path) for entry, name in formats.items() if name in wanted]
+
+        files = listing.select("file_id", "file_path", "format", file_scope().alias("scope"))
+        return cls(files, _read_lines(spark, paths(*LINE_FORMATS)), _read_contents(listing, paths("turtle")))
 
     def _numbered(self, staged_records: DataFrame | None) -> DataFrame:
         """Turn each task's running count of lines into line numbers by adding up the lines of earlier splits."""
@@ -71,10 +78,13 @@ def _literal(path: str) -> str:
     return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", path)
 
 
-def _paths(entries: list[FileEntry], *formats: str) -> list[str]:
-    endings = tuple(ending for name in formats for ending in FORMAT_ENDINGS[name])
-    names = ((entry, entry.path.rpartition("/")[2].lower()) for entry in entries if not entry.is_directory)
-    return [_literal(entry.path) for entry, name in names if name.endswith(endings) and name[0] not in _HIDDEN_PREFIXES]
+def _format_of(entry: FileEntry, default: str | None) -> str:
+    name = entry.path.rpartition("/")[2].lower()
+    if entry.is_directory:
+        return "directory"
+    if name.startswith(_HIDDEN_PREFIXES):
+        return "unknown"
+    return next((known for known, endings in FORMAT_ENDINGS.items() if name.endswith(endings)), default or "unknown")
 
 
 def _file_id(path: Column | str) -> Column:

@@ -1,4 +1,4 @@
-"""A table whose rows are replaced by key, at a cost that follows the size of the change and not of the table."""
+"""A table whose rows are replaced by key. A change neither rewrites nor shuffles the rows that it leaves alone."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from quadmill.plans.concurrency import run_together
-from quadmill.plans.joins import join_on, union_all
+from quadmill.plans.joins import union_all, without_keys
 from quadmill.plans.staging import empty_table, write_table
 from quadmill.storage.layers import Batch, LayeredTables, Snapshot
 
@@ -70,8 +70,7 @@ class KeyedTable(LayeredTables):
         layer = self._new_layer(base)
         kept = self._layers_to_keep(base, self._max_layers)
         keys = keys.select(*self._key)
-        carried = join_on(self._rows_at(base, skip=len(kept)), keys.distinct(), self._key, "anti")
-        rows = carried.unionByName(rows)
+        rows = without_keys(self._rows_at(base, skip=len(kept)), keys, self._key).unionByName(rows)
         if kept:
             keys = keys.unionByName(self._replaced_keys(base.layers[len(kept) :])).distinct()
             write_keys = partial(write_table, keys, self._path(layer, "replaced"))
@@ -99,6 +98,6 @@ class KeyedTable(LayeredTables):
         for position, layer in enumerate(snapshot.layers[skip:], skip):
             rows = self._read([layer], "rows", self._schema)
             if later := snapshot.layers[position + 1 :]:
-                rows = join_on(rows, self._replaced_keys(later), self._key, "anti")
+                rows = without_keys(rows, self._replaced_keys(later), self._key)
             surviving.append(rows)
         return union_all(surviving)

@@ -5,8 +5,10 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -48,7 +50,9 @@ class Feed:
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         for name, value in settings.items() - session.conf.getAll.items():
-            session.conf.set(name, value)
+            # Settings of the whole application can show up in a session, but cannot be set on one.
+            with suppress(AnalysisException):
+                session.conf.set(name, value)
         reader = session.readStream.schema(self.schema).option("maxBytesPerTrigger", self.bytes_per_batch)
         return reader.option("recursiveFileLookup", True).parquet(self.inbox)
 

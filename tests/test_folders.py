@@ -147,6 +147,16 @@ def test_load_search_and_load_again(spark, upload, tmp_path, capsys):
     assert set(rows(warehouse.postings.rows(), "uri")) == {("a:b",)}
 
 
+def test_an_exported_store_loads_again_unchanged(spark, upload, tmp_path):
+    first, second, export = (f"{tmp_path}/{name}" for name in ("first", "second", "export"))
+    assert main(["bulk-load", "--source", f"{upload}/**", "--location", first]) == 0
+    assert main(["export-nquads", "--location", first, "--output", export]) == 0
+    as_one_dump = ["--default-format", "nquads", "--shared-labels"]
+    assert main(["bulk-load", "--source", f"{export}/*", "--location", second, *as_one_dump]) == 0
+    loaded = rows(QuadStore(spark, first).statements())
+    assert len(loaded) == 7 and rows(QuadStore(spark, second).statements()) == loaded
+
+
 def test_ready_made_jobs_are_listed_and_run(spark, small_dir, tmp_path, capsys):
     assert main(["jobs"]) == 0
     assert "cardinalities" in capsys.readouterr().out

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quadmill.filesystem import FileSystem
 from quadmill.plans.concurrency import run_together
 from quadmill.plans.expressions import one_of
-from quadmill.plans.joins import join_on, salted_join
+from quadmill.plans.joins import join_on, prefilter, salted_join, with_keys, without_keys
 from quadmill.plans.ranking import number_rows, rank_within
 from quadmill.plans.staging import scratch_scope, shared_folder, stage
 from quadmill.queries import places, reading, store, text_search
@@ -41,6 +41,17 @@ def test_salting_spreads_a_hot_key_over_all_tasks(skewed):
     assert len(shares) == 3 and max(shares) < 0.6 * sum(shares)
 
 
+def test_a_prefilter_keeps_every_match_and_little_else(spark):
+    kept = prefilter(spark.range(200_000), spark.range(0, 200_000, 2), ["id"])
+    assert kept.where("id % 2 = 0").count() == 100_000
+    assert kept.where("id % 2 = 1").count() < 10
+
+
+def test_filtering_by_keys_equals_a_semi_and_an_anti_join(skewed):
+    assert rows(with_keys(*skewed, ["key"])) == rows(join_on(*skewed, ["key"], "semi"))
+    assert rows(without_keys(*skewed, ["key"])) == rows(join_on(*skewed, ["key"], "anti"))
+
+
 def test_ranks_run_across_tasks_and_stop_at_each_groups_cap(cramped):
     caps = {"all": None, "zero": 0, "three": 3}
     data = [(group, cap, n * 37 % 101) for group, cap in caps.items() for n in range(101)]
