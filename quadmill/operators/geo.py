@@ -18,6 +18,7 @@ from quadmill.operators.postings import TextIndex
 from quadmill.operators.search import HIT, find_hits
 from quadmill.plans.joins import join_on, prefilter, salted_join
 from quadmill.plans.ranking import rank_within
+from quadmill.plans.sizing import is_small
 from quadmill.plans.staging import stage
 from quadmill.schemas import DOCUMENT_KEY
 
