@@ -68,10 +68,12 @@ def walk_histories(stored: DataFrame, changes: DataFrame, hot: DataFrame | None)
 
 def _walk(rows: DataFrame) -> DataFrame:
     """One sort brings documents and requests together; tasks then stream through them, one document at a time."""
+    # Spark would merge a few megabytes into one task, which is too much work for one Python worker.
+    tasks = [rows.sparkSession.sparkContext.defaultParallelism] if is_small(rows) else []
     ordered = (
         rows.withColumn("props", clean_entries("props"))
         .select(*_STRETCH, "seq", "op", "doc_version", "props.property", "props.literal", "text_values")
-        .repartition(*_STRETCH)
+        .repartition(*tasks, *_STRETCH)
         .sortWithinPartitions(*_STRETCH, "seq")
     )
     return stage(map_rows(ordered, partial(replay, max_bytes=DOCUMENT_BYTES.of(rows.sparkSession)), _WALK_SCHEMA))

@@ -131,17 +131,17 @@ def highlight_hits(
 
     A request for one property marks only its entries; one for the catch-all field marks all properties.
     """
-    hits = stage(find_hits(index, requests).select(*HIT))
     asked = requests.select(
         "request_id", F.col("property").alias("searched"), distinct_tokens("query_text").alias("wanted")
     )
+    hits = stage(salted_join(find_hits(index, requests).select(*HIT), asked, ["request_id"]))
     entries = (
         spread(prefilter(documents, hits, DOCUMENT_KEY))
         .select(*DOCUMENT_KEY, F.inline(count_entries(F.col("props"))))
         .withColumn("words", F.array_distinct(words("literal")))
     )
     return (
-        salted_join(entries, salted_join(hits, asked, ["request_id"]), DOCUMENT_KEY)
+        salted_join(entries, hits, DOCUMENT_KEY)
         .where("searched IS NULL OR searched = property")
         .withColumn("marked", evaluated_once(spellings(F.col("words"), F.col("wanted"))))
         .where("size(marked) > 0")

@@ -81,7 +81,10 @@ class SkewedTable:
 
     def join(self, other: DataFrame, how: str = "inner", staged: bool = False) -> DataFrame:
         """`join_on` with this table on the left. Unless ``staged``, ``other`` may be staged to learn its size."""
-        if self._is_small or is_broadcastable(other):
+        if is_broadcastable(other):
+            # Spark does not count the rows that an explode adds, and might otherwise broadcast the large side.
+            return join_on(self.rows, F.broadcast(other), self.keys, how)
+        if self._is_small:
             return join_on(self.rows, other, self.keys, how)
         if not staged:
             return self.join(stage(other), how, staged=True)
