@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quadmill.storage.layers import Batch, LayeredTables
 
-MAX_LAYERS = 32
-
 
 class AppendLog(LayeredTables):
-    def __init__(self, spark: SparkSession, location: str, schema: str):
+    """At ``max_layers``, the newer layers are merged into one."""
+
+    def __init__(self, spark: SparkSession, location: str, schema: str, max_layers: int = 32):
         super().__init__(spark, location)
         self._schema = schema
+        self._max_layers = max_layers
 
     def rows(self) -> DataFrame:
         return self._read(self.snapshot().layers, "rows", self._schema)
@@ -22,7 +23,7 @@ class AppendLog(LayeredTables):
         base = self.snapshot()
         if not base.includes(batch):
             layer = self._new_layer(base)
-            kept = self._layers_to_keep(base, MAX_LAYERS)
+            kept = self._layers_to_keep(base, self._max_layers)
             merged = self._read(base.layers[len(kept) :], "rows", self._schema)
             merged.unionByName(rows).write.parquet(self._path(layer, "rows"))
             self._publish(base, [*kept, layer], batch=batch)

@@ -111,3 +111,14 @@ def test_updated_postings_equal_a_rebuild(spark, tmp_path):
     assert rows(updated.rows().where("uri = 'd2' AND token = 'red' AND property IS NULL"), "positions") == [
         ([(0, 0), (0, 1)],)
     ]
+
+
+def test_merging_the_newer_layers_of_postings_keeps_the_totals_right(spark, tmp_path):
+    postings = PostingsTable(spark, str(tmp_path), max_layers=2)
+    postings.rebuild(corpus(spark, {"large": " ".join(str(7**n) for n in range(300)), "d1": "red widget"}))
+    oldest = postings.snapshot().layers[0]
+    for change in ({"d1": "one", "d2": "two words"}, {"d2": "now three words"}):
+        postings.update(corpus(spark, change), corpus(spark, change))
+    assert postings.snapshot().layers[:-1] == [oldest]
+    assert rows(postings.totals()) == [(None, 3, 304), ("a:na.me", 3, 304)]
+    assert postings.rows().count() == 2 * 304

@@ -12,6 +12,7 @@ from quadmill.jobs.load_series import finished_loads, run_loads
 from quadmill.operators.counters import count_statements
 from quadmill.operators.indexes import GRAPH_INDEXES, INDEXES, sort_key
 from quadmill.schemas import STATEMENT, STATEMENT_SCHEMA
+from quadmill.storage.append_log import AppendLog
 from quadmill.storage.counter_table import CounterTable
 from quadmill.storage.keyed_table import KeyedTable
 from quadmill.storage.layers import Batch
@@ -126,6 +127,13 @@ def test_counters_take_each_batch_once(spark, tmp_path):
     assert rows(counters.counters()) == expected_counters(DATA * 4)
 
 
+def test_a_log_keeps_each_batch_once_when_its_layers_are_merged(spark, tmp_path):
+    log = AppendLog(spark, str(tmp_path), "id bigint", max_layers=2)
+    for number in (0, 1, 2, 2, 3):
+        log.append(spark.range(number, number + 1), Batch("feed", number))
+    assert rows(log.rows()) == [(0,), (1,), (2,), (3,)] and len(log.snapshot().layers) <= 2
+
+
 def test_a_keyed_table_shows_the_newest_row_of_each_key_across_layers(spark, tmp_path):
     schema = "key string, value int"
     keyed = KeyedTable(spark, str(tmp_path), schema, ["key"], seed=table(spark, [("seed", 0)], schema), max_layers=3)
