@@ -7,7 +7,6 @@ or window can tell. Tasks therefore walk each sorted history once, at a cost per
 from __future__ import annotations
 
 import hashlib
-import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import groupby
@@ -67,20 +66,6 @@ class Document:
         entries = ((name, literal) for name, field in self.fields.items() for literal in field.elements())
         return sorted(text.elements()), sorted(entries)
 
-    def parts(self, max_bytes: int) -> Iterator[tuple]:
-        """The text values, entries and part number of each row of the document."""
-        values, entries = self.content()
-        count = (sum(map(len, values)) + sum(len(name) + len(literal) for name, literal in entries)) // max_bytes + 1
-        if count == 1:
-            yield values, entries, None
-            return
-        rows = defaultdict(lambda: ([], []))
-        for literal in values:
-            rows[zlib.crc32(literal.encode()) % count][0].append(literal)
-        for name, literal in entries:
-            rows[zlib.crc32(literal.encode()) % count][1].append((name, literal))
-        yield from ((*lists, part) for part, lists in rows.items())
-
     def _add(self, name: str, literal: str) -> None:
         """Add an entry and leave the text as it is."""
         if name not in self.fields:
@@ -120,7 +105,7 @@ def apply_request(
     return target, "updated" if altered else "unchanged"
 
 
-def replay(rows: Iterable[tuple], max_bytes: int) -> Iterator[tuple]:
+def replay(rows: Iterable[tuple]) -> Iterator[tuple]:
     """Walk histories, or numbered stretches of them, each sorted with the rows of its starting document first.
 
     Gives a row with the outcome of each request and the rows of the final document. A numbered stretch also gives its
@@ -141,8 +126,8 @@ def replay(rows: Iterable[tuple], max_bytes: int) -> Iterator[tuple]:
             restarted = restarted or outcome in ("created", "deleted")
             after = (document.version, document.size) if document else (None, None)
             yield *key, (seq, op, outcome, *after), None, None
-        for part in document.parts(max_bytes) if document else ():
-            yield *key, None, (document.version, *part), None
+        if document:
+            yield *key, None, (document.version, *document.content()), None
         if began:
             yield *key, None, None, (began, _state(document), restarted)
 

@@ -54,7 +54,6 @@ def insert_documents(documents: DataFrame, changes: DataFrame) -> Applied:
             "1L AS doc_version",
             "sort_array(props.literal) AS text_values",
             "sort_array(props) AS props",
-            "int(NULL) AS part",
             "creator",
         )
     )

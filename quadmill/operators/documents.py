@@ -1,13 +1,12 @@
 """Building, merging, replacing and reading search documents.
 
-A document is one row: its key, ``doc_version``, the catch-all list ``text_values`` and the entries ``props``. The one
-exception is a document too large for a row. It is stored as several rows, told apart by ``part``, among which its
-values are divided by a hash of the literal. ``part`` is null for all other documents.
+A document is one row, whatever its size: its key, ``doc_version``, the catch-all list ``text_values`` and the entries
+``props``. Repeated values are counted before any list is built.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,24 +15,15 @@ from quadmill.functions.fields import clean_entries, clean_values, count_entries
 from quadmill.operators.statements import distinct_triples, literal_entries, literals
 from quadmill.plans.expressions import hash_first
 from quadmill.plans.joins import prefilter, salted_join, union_all, with_keys
-from quadmill.plans.sizing import DOCUMENT_BYTES, is_small
-from quadmill.plans.staging import stage, stage_counted
-from quadmill.schemas import DOCUMENT_KEY, DOCUMENT_SCHEMA, VALUE
+from quadmill.plans.staging import stage
+from quadmill.schemas import DOCUMENT_KEY, VALUE
 
-INDEX_SCHEMA = f"{DOCUMENT_SCHEMA}, part int"
 HEAD = [*DOCUMENT_KEY, "doc_version"]
-# Bytes that a row spends on each value besides its text.
-_VALUE_OVERHEAD = 32
 
 
 def as_documents(table: DataFrame) -> DataFrame:
     """Bring a table with one row per document into the form that all operators expect: lists without nulls."""
-    return table.select(
-        *HEAD,
-        clean_values("text_values").alias("text_values"),
-        clean_entries("props").alias("props"),
-        F.lit(None).cast("int").alias("part"),
-    )
+    return table.select(*HEAD, clean_values("text_values").alias("text_values"), clean_entries("props").alias("props"))
 
 
 def subject_entries(statements: DataFrame, properties: Iterable[str] = ()) -> DataFrame:
@@ -108,25 +98,15 @@ def flatten(documents: DataFrame) -> DataFrame:
     return documents.select(*HEAD, F.inline_outer(_all_values()))
 
 
-def sum_over_parts(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """Turn figures per row into figures per document. Only the rows of split documents are shuffled."""
-    summed = rows.where("part IS NOT NULL").groupBy(*keys).agg(F.sum(column).alias(column))
-    return rows.where("part IS NULL").select(*keys, column).unionByName(summed)
-
-
 def count_values(documents: DataFrame, with_text: bool = True) -> DataFrame:
     """One row per document and distinct value, with its ``copies``; one row with 0 copies if it has no values."""
     values = _all_values() if with_text else F.col("props")
-    counted = documents.select(*HEAD, "part", F.inline_outer(count_entries(values)))
-    split = documents.where("part IS NOT NULL")
-    empty_although_split = split.groupBy(*HEAD).agg(F.sum(F.size(values)).alias("copies")).where("copies = 0")
-    rows = counted.where("copies IS NOT NULL OR part IS NULL").fillna(0, ["copies"])
-    return union_all([sum_over_parts(rows, [*HEAD, *VALUE], "copies"), empty_although_split])
+    return documents.select(*HEAD, F.inline_outer(count_entries(values))).fillna(0, ["copies"])
 
 
 def summarise(documents: DataFrame) -> DataFrame:
     """One row per document: its numbers of entries, properties and text values, and its least and greatest literal."""
-    whole = documents.where("part IS NULL").selectExpr(
+    return documents.selectExpr(
         *HEAD,
         "bigint(size(props)) AS entries",
         "bigint(size(array_distinct(props.property))) AS properties",
@@ -134,19 +114,6 @@ def summarise(documents: DataFrame) -> DataFrame:
         "array_min(props.literal) AS first_literal",
         "array_max(props.literal) AS last_literal",
     )
-    entry_literal = F.when(F.col("property").isNotNull(), F.col("literal"))
-    split = (
-        flatten(documents.where("part IS NOT NULL"))
-        .groupBy(*HEAD)
-        .agg(
-            F.count("property").alias("entries"),
-            F.countDistinct("property").alias("properties"),
-            (F.count("literal") - F.count("property")).alias("text_count"),
-            F.min(entry_literal).alias("first_literal"),
-            F.max(entry_literal).alias("last_literal"),
-        )
-    )
-    return whole.unionByName(split)
 
 
 def fetch_by_key(documents: DataFrame, lookups: DataFrame) -> DataFrame:
@@ -162,8 +129,7 @@ def fetch_by_subject(documents: DataFrame, lookups: DataFrame) -> DataFrame:
 
 def property_usage(documents: DataFrame) -> DataFrame:
     """Per property: its field name, documents, entries and distinct literals, and its most entries in a document."""
-    fields = documents.select(*DOCUMENT_KEY, "part", F.inline(group_entries(F.col("props"))))
-    widths = sum_over_parts(fields.withColumn("width", F.size("values")), [*DOCUMENT_KEY, "property"], "width")
+    widths = documents.select(F.inline(group_entries(F.col("props")))).withColumn("width", F.expr("bigint(size(values))"))
     usage = widths.groupBy("property").agg(
         F.count("*").alias("documents"), F.sum("width").alias("entries"), F.max("width").alias("widest")
     )
@@ -226,7 +192,7 @@ def _pack(values: DataFrame) -> DataFrame:
 
     A document gets version 1 if none of its values has a ``doc_version``, and else gains 1 if any has ``changed``.
     """
-    values = _assign_parts(values.withColumn("changed", F.col("changed") & F.col("literal").isNotNull()))
+    values = values.withColumn("changed", F.col("changed") & F.col("literal").isNotNull())
     is_text = F.col("property").isNull()
 
     def gathered(wanted: Column, item: Column) -> Column:
@@ -234,39 +200,11 @@ def _pack(values: DataFrame) -> DataFrame:
         return F.sort_array(F.flatten(F.collect_list(F.when(wanted & F.col("literal").isNotNull(), copies))))
 
     return (
-        values.groupBy(*hash_first(*DOCUMENT_KEY, "part"))
+        values.groupBy(*hash_first(*DOCUMENT_KEY))
         .agg(
             F.expr("coalesce(max(doc_version) + bigint(max(changed)), 1)").alias("doc_version"),
             gathered(is_text, F.col("literal")).alias("text_values"),
             gathered(~is_text, F.struct(*VALUE)).alias("props"),
         )
-        .select(*HEAD, "text_values", "props", "part")
-    )
-
-
-def _assign_parts(values: DataFrame) -> DataFrame:
-    """Measure the documents before any list is built, and divide the values of the oversized ones into parts."""
-    undivided = F.lit(None).cast("int")
-    if is_small(values):
-        return values.withColumn("part", undivided)
-    values = stage(values)
-    size = F.expr(f"copies * (octet_length(literal) + coalesce(octet_length(property), 0) + {_VALUE_OVERHEAD})")
-    measured = values.groupBy(*DOCUMENT_KEY).agg(
-        F.ceil(F.sum(size) / DOCUMENT_BYTES.of(values.sparkSession)).alias("parts"),
-        F.max("doc_version").alias("whole_version"),
-        F.max("changed").alias("whole_changed"),
-    )
-    oversized, count = stage_counted(measured.where("parts > 1"))
-    if not count:
-        return values.withColumn("part", undivided)
-    return (
-        salted_join(values, oversized, DOCUMENT_KEY, "left")
-        .where("parts IS NULL OR (copies > 0 AND literal IS NOT NULL)")
-        .withColumns(
-            {
-                "part": F.pmod(F.xxhash64("literal"), "parts").cast("int"),
-                "doc_version": F.coalesce("whole_version", "doc_version"),
-                "changed": F.coalesce("whole_changed", "changed"),
-            }
-        )
+        .select(*HEAD, "text_values", "props")
     )

@@ -11,7 +11,6 @@ Elsewhere the guesses come right within a few passes, because overwrites make a
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame, Window
@@ -21,7 +20,7 @@ from quadmill.functions.fields import clean_entries
 from quadmill.operators.change_rules import replay
 from quadmill.plans.joins import join_on, salted_join, union_all
 from quadmill.plans.python_tasks import map_rows
-from quadmill.plans.sizing import DOCUMENT_BYTES, REQUESTS_PER_TASK, is_small
+from quadmill.plans.sizing import REQUESTS_PER_TASK, is_small
 from quadmill.plans.staging import stage, stage_counted, stage_measured
 from quadmill.schemas import DOCUMENT_KEY, ENTRIES_TYPE
 
@@ -39,7 +38,7 @@ _STATE = "struct<version: bigint, content: binary>"
 _WALK_SCHEMA = (
     "uri string, context string, stretch int, "
     "request struct<seq: bigint, op: string, outcome: string, doc_version: bigint, entries: bigint>, "
-    f"document struct<doc_version: bigint, text_values: array<string>, props: {ENTRIES_TYPE}, part: int>, "
+    f"document struct<doc_version: bigint, text_values: array<string>, props: {ENTRIES_TYPE}>, "
     f"seam struct<began: {_STATE}, ended: {_STATE}, restarted: boolean>"
 )
 
@@ -76,7 +75,7 @@ def _walk(rows: DataFrame) -> DataFrame:
         .repartition(*tasks, *_STRETCH)
         .sortWithinPartitions(*_STRETCH, "seq")
     )
-    return stage(map_rows(ordered, partial(replay, max_bytes=DOCUMENT_BYTES.of(rows.sparkSession)), _WALK_SCHEMA))
+    return stage(map_rows(ordered, replay, _WALK_SCHEMA))
 
 
 def _choose_cuts(changes: DataFrame, hot: DataFrame) -> DataFrame:

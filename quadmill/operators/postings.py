@@ -13,16 +13,15 @@ from pyspark.sql import functions as F
 
 from quadmill.functions.fields import group_entries
 from quadmill.functions.text import inverse_frequency, saturation, words
-from quadmill.operators.documents import sum_over_parts
 from quadmill.plans.expressions import hash_first, one_of
-from quadmill.plans.joins import join_on, prefilter, salted_join, union_all
+from quadmill.plans.joins import prefilter, salted_join, union_all
 from quadmill.plans.sizing import few_rows, spread
 from quadmill.plans.staging import stage
 from quadmill.schemas import DOCUMENT_KEY, TERM
 
 POSTING_KEY = [*TERM, *DOCUMENT_KEY]
 POSTINGS_SCHEMA = (
-    "property string, token string, uri string, context string, part int, field_len bigint, tf bigint, "
+    "property string, token string, uri string, context string, field_len bigint, tf bigint, "
     "positions array<struct<value_no: int, position: int>>"
 )
 TOTALS_SCHEMA = "property string, documents bigint, tokens bigint"
@@ -40,7 +39,7 @@ class TextIndex(Protocol):
         """One row per term and document, with ``field_len`` and the BM25 ``weight``."""
 
     def occurrences(self, terms: DataFrame) -> DataFrame:
-        """One row per occurrence, with the ``part`` and ``value_no`` of its value and its ``position`` there."""
+        """One row per occurrence, with the ``value_no`` of its value and its ``position`` there."""
 
     def vocabulary(self, fields: DataFrame) -> DataFrame:
         """The distinct terms of the fields that the column ``property`` names."""
@@ -114,19 +113,14 @@ def build_postings(documents: DataFrame) -> DataFrame:
     positions = F.sort_array(F.collect_list(F.struct("value_no", "position")))
     return (
         _explode_tokens(values.drop("values"))
-        .groupBy(*hash_first(*POSTING_KEY, "part", "field_len"))
+        .groupBy(*hash_first(*POSTING_KEY, "field_len"))
         .agg(F.count("*").alias("tf"), positions.alias("positions"))
         .drop("_hash")
     )
 
 
-def whole_postings(postings: DataFrame) -> DataFrame:
-    """One row per term and document, with ``tf`` and ``field_len``."""
-    return sum_over_parts(postings, [*POSTING_KEY, "field_len"], "tf")
-
-
 def with_document_frequency(postings: DataFrame) -> DataFrame:
-    """Add ``df`` to `whole_postings`."""
+    """Add ``df`` to postings."""
     return salted_join(postings, postings.groupBy(*TERM).agg(F.count("*").alias("df")), TERM)
 
 
@@ -142,7 +136,7 @@ def field_totals(postings: DataFrame) -> DataFrame:
 
 
 def weigh(postings: DataFrame, totals: DataFrame) -> DataFrame:
-    """Add the BM25 ``weight`` to `whole_postings`, which must be complete for each term that they cover."""
+    """Add the BM25 ``weight`` to postings, which must be complete for each term that they cover."""
     frequencies = postings.groupBy(*TERM).agg(F.count("*").alias("df"))
     statistics = salted_join(frequencies, totals, ["property"]).select(
         *TERM,
@@ -166,7 +160,7 @@ def compare_postings(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def _fields(documents: DataFrame, wanted: Wanted) -> DataFrame:
-    """One row per wanted field of each document row, with its ``property`` and ``values``."""
+    """One row per wanted field of each document, with its ``property`` and ``values``."""
 
     def field(name: str | None) -> Column:
         values = F.col("text_values") if name is None else F.filter("props", lambda e: e["property"] == name)["literal"]
@@ -176,7 +170,7 @@ def _fields(documents: DataFrame, wanted: Wanted) -> DataFrame:
         fields = F.array(*map(field, sorted(wanted.properties, key=str)))
     else:
         fields = F.concat(F.array(field(None)), group_entries(F.col("props")))
-    rows = spread(documents).select(*DOCUMENT_KEY, "part", F.inline(fields))
+    rows = spread(documents).select(*DOCUMENT_KEY, F.inline(fields))
     return rows.where(wanted.has_property() & (F.size("values") > 0))
 
 
@@ -185,12 +179,7 @@ def _field_words(documents: DataFrame, wanted: Wanted) -> DataFrame:
 
 
 def _with_field_length(fields: DataFrame, length: Column) -> DataFrame:
-    """Add ``field_len``. Only the fields of split documents need a shuffle for it."""
-    measured = fields.withColumn("field_len", length.cast("long"))
-    split = measured.where("part IS NOT NULL")
-    key = [*DOCUMENT_KEY, "property"]
-    lengths = split.groupBy(*key).agg(F.sum("field_len").alias("field_len"))
-    return measured.where("part IS NULL").unionByName(join_on(split.drop("field_len"), lengths, key))
+    return fields.withColumn("field_len", length.cast("long"))
 
 
 def _explode_tokens(rows: DataFrame) -> DataFrame:

@@ -116,7 +116,7 @@ def search_phrase(index: TextIndex, requests: DataFrame) -> DataFrame:
         voters = F.least(F.countDistinct("offset"), F.countDistinct("position"))
     return (
         votes.withColumn("start", start)
-        .groupBy(*HIT, "part", "value_no", "start", "length")
+        .groupBy(*HIT, "value_no", "start", "length")
         .agg(voters.alias("voters"))
         .where("voters = length")
         .groupBy(*HIT)

@@ -23,8 +23,6 @@ SMALL_INPUT_BYTES = Limit("spark.quadmill.smallInputBytes", 8 << 20)
 ROWS_PER_TASK = Limit("spark.quadmill.rowsPerTask", 250_000)
 # A document with more write requests than this is hot, and its history is walked in several tasks.
 REQUESTS_PER_TASK = Limit("spark.quadmill.requestsPerTask", 20_000)
-# A search document with more text than this is stored as several rows.
-DOCUMENT_BYTES = Limit("spark.quadmill.documentBytes", 16 << 20)
 # Up to this many distinct values become a filter that reaches the file scan; more are joined.
 FILTER_VALUES = Limit("spark.quadmill.filterValues", 2000)
 

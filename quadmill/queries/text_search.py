@@ -21,7 +21,7 @@ def build_postings(spark: SparkSession, data_dir: str, output: str | None = None
     """Write the text index of all fields, with positions, and return its term and document frequencies."""
     table = PostingsTable(spark, output_folder(spark, output))
     table.rebuild(read_documents(spark, data_dir))
-    counted = postings.with_document_frequency(postings.whole_postings(table.rows()))
+    counted = postings.with_document_frequency(table.rows())
     return counted.select(*POSTING_KEY, "tf", "field_len", "df")
 
 

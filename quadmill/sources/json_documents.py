@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadmill.functions.fields import DEFAULT_CONTEXT, entry, field_property
@@ -52,27 +52,20 @@ def restore_documents(dump: DataFrame) -> Restored:
             "doc_version",
             F.coalesce(F.try_element_at("fields", F.lit("text")), F.array().cast("array<string>")).alias("text_values"),
             F.flatten(F.transform(F.map_entries(property_fields), entries_of)).alias("props"),
-            "part",
             "reason",
             F.when(F.col("reason").isNotNull(), F.col("json_text")).alias("json_text"),
         )
     )
-    usable = rows.where("reason IS NULL")
-    newest = (
-        usable.groupBy(*DOCUMENT_KEY, "part")
-        .agg(F.max(F.struct("doc_version", "dump_id")).alias("best"))
-        .withColumn("top_version", F.max("best.doc_version").over(Window.partitionBy(*DOCUMENT_KEY)))
-        .where("best.doc_version = top_version")
-        .select("best.dump_id")
-    )
+    newest = F.max_by(F.struct("doc_version", "text_values", "props"), F.struct("doc_version", "dump_id"))
+    usable = rows.where("reason IS NULL").groupBy(*DOCUMENT_KEY).agg(newest.alias("newest"))
     return Restored(
-        usable.join(newest, "dump_id", "semi").drop("dump_id", "reason", "json_text"),
+        usable.select(*DOCUMENT_KEY, "newest.*"),
         rows.where("reason IS NOT NULL").select("dump_id", "reason", "json_text"),
     )
 
 
 def _parse(rows: DataFrame) -> DataFrame:
-    """Add the key, ``doc_version``, ``part``, the ``fields`` as a map of lists, and a ``reason`` if unusable."""
+    """Add the key, ``doc_version``, the ``fields`` as a map of lists, and a ``reason`` if unusable."""
     # Spark's parser ignores whatever follows the first value. Reading the text as the head of a list that has to end
     # in the text's own hash proves that nothing follows.
     seal = F.md5("json_text")
@@ -89,7 +82,6 @@ def _parse(rows: DataFrame) -> DataFrame:
             "uri": typed("$[0]._source.uri", "STRING"),
             "context": F.nullif(typed("$[0]._source.context", "STRING"), F.lit(DEFAULT_CONTEXT)),
             "doc_version": typed("$[0]._version", "BIGINT"),
-            "part": typed("$[0]._part", "BIGINT").try_cast("int"),
             "fields": F.transform_values(source, lambda _, value: _strings(value)),
         }
     )

@@ -23,7 +23,7 @@ def write_nquads(statements: DataFrame, folder: str) -> DataFrame:
 
 
 def write_json_documents(documents: DataFrame, folder: str, documents_per_file: int = 1000) -> DataFrame:
-    """Write one JSON object per row to a new folder, and return a reader of its ``json_text``."""
+    """Write one JSON object per document to a new folder, and return a reader of its ``json_text``."""
     if documents_per_file < 1:
         raise ValueError("documents_per_file must be positive")
     lines = spread(documents).select(_document_json().alias("value"), F.lit(DOCUMENT_TYPE).alias("type"))
@@ -47,7 +47,6 @@ def _document_json() -> Column:
         document_id("uri", "context").alias("_id"),
         F.lit(DOCUMENT_TYPE).alias("_type"),
         F.col("doc_version").alias("_version"),
-        F.col("part").alias("_part"),
         F.map_from_entries(F.transform(group_entries(named_values), member)).alias("_source"),
     )
-    return F.to_json(envelope, {"ignoreNullFields": "true"})
+    return F.to_json(envelope)

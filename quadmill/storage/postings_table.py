@@ -14,7 +14,6 @@ from quadmill.operators.postings import (
     build_postings,
     field_totals,
     weigh,
-    whole_postings,
 )
 from quadmill.plans.joins import union_all
 from quadmill.plans.staging import write_table
@@ -58,13 +57,13 @@ class PostingsTable(KeyedTable):
         return self._read(self.snapshot().layers[-1:], "totals", TOTALS_SCHEMA)
 
     def frequencies(self, terms: DataFrame) -> DataFrame:
-        return whole_postings(self._postings_of(terms))
+        return self._postings_of(terms).drop("positions")
 
     def weights(self, terms: DataFrame) -> DataFrame:
         return weigh(self.frequencies(terms), self.totals())
 
     def occurrences(self, terms: DataFrame) -> DataFrame:
-        return self._postings_of(terms).select(*POSTING_KEY, "part", F.inline("positions"))
+        return self._postings_of(terms).select(*POSTING_KEY, F.inline("positions"))
 
     def vocabulary(self, fields: DataFrame) -> DataFrame:
         return self.rows().where(Wanted.from_fields(fields).has_property()).select(*TERM).distinct()

@@ -8,10 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from quadmill.operators.changes import Applied, refused
-from quadmill.operators.documents import INDEX_SCHEMA, merge_entries, replace_entries
+from quadmill.operators.documents import merge_entries, replace_entries
 from quadmill.plans.expressions import one_of
 from quadmill.plans.staging import scratch_scope, write_table
-from quadmill.schemas import DOCUMENT_KEY
+from quadmill.schemas import DOCUMENT_KEY, DOCUMENT_SCHEMA
 from quadmill.storage.keyed_table import KeyedTable
 from quadmill.storage.layers import Batch
 
@@ -20,7 +20,7 @@ class SearchIndex(KeyedTable):
     """Documents by subject and graph. The first write creates the index, from ``seed`` if there is one."""
 
     def __init__(self, spark: SparkSession, location: str, seed: DataFrame | None = None, max_layers: int = 8):
-        super().__init__(spark, location, INDEX_SCHEMA, DOCUMENT_KEY, seed, max_layers)
+        super().__init__(spark, location, DOCUMENT_SCHEMA, DOCUMENT_KEY, seed, max_layers)
 
     def documents(self) -> DataFrame:
         return self.rows()

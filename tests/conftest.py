@@ -36,7 +36,6 @@ def cramped(spark):
         sizing.SMALL_INPUT_BYTES: 0,
         sizing.ROWS_PER_TASK: 20,
         sizing.REQUESTS_PER_TASK: 20,
-        sizing.DOCUMENT_BYTES: 1000,
         sizing.FILTER_VALUES: 2,
     }
     for limit, value in limits.items():

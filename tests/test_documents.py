@@ -2,19 +2,13 @@ from __future__ import annotations
 
 import json
 
-import pytest
-
 from quadmill.operators import documents as operators
 from quadmill.operators.documents import count_values
-from quadmill.operators.postings import DocumentScan
-from quadmill.operators.search import score_hits, search_phrase
-from quadmill.plans.staging import stage
 from quadmill.schemas import TABLE_SCHEMAS
 from quadmill.sources.json_documents import restore_documents
 from quadmill.storage.exports import write_json_documents
-from quadmill.storage.postings_table import PostingsTable
 from quadmill.storage.search_index import SearchIndex
-from tests.support import assert_same_table, document, documents, link, literal, rows, statements, table
+from tests.support import document, documents, link, literal, rows, statements, table
 
 ENTRY_SCHEMA = "uri string, context string, property string, literal string"
 LARGE = [(f"p{n % 2}", f"red value {n}") for n in range(120)]
@@ -59,44 +53,28 @@ def test_clearing_leaves_an_empty_index_with_its_schema(spark, tmp_path):
     assert written.dtypes == index.documents().dtypes
 
 
-@pytest.fixture(scope="module")
-def split_and_whole(spark, cramped):
-    """The same two documents, with the large one in several rows and in one."""
-    entries = [("large", None, *entry) for entry in LARGE] + [("small", None, "p0", "red")]
-    split = stage(operators.replace_entries(documents(cramped, []), table(cramped, entries, ENTRY_SCHEMA)))
-    whole = documents(spark, [document("large", LARGE), document("small", [("p0", "red")])])
-    return spark.read.parquet(*split.inputFiles()), whole
-
-
-def test_an_oversized_document_is_split_but_reads_as_one(split_and_whole):
-    split, whole = split_and_whole
-    assert split.where("uri = 'large'").count() > 5
-    assert rows(split.where("uri = 'small'"), "part") == [(None,)]
-    for view in (count_values, operators.summarise, operators.property_usage):
-        assert rows(view(split)) == rows(view(whole))
-
+def test_a_document_of_twenty_megabytes_is_one_row_and_one_object(cramped, tmp_path):
+    entries = cramped.range(20_000).selectExpr(
+        "'large' AS uri", "string(NULL) AS context", "'p' AS property", "rpad(string(id), 1000, ' x') AS literal"
+    )
+    index = SearchIndex(cramped, f"{tmp_path}/index")
+    index.merge(entries)
+    assert rows(operators.summarise(index.documents()), "uri", "entries", "text_count") == [("large", 20_000, 20_000)]
+    (line,) = write_json_documents(index.documents(), f"{tmp_path}/json").collect()
+    assert len(json.loads(line.json_text)["_source"]["p_p"]) == 20_000
 
-def test_an_oversized_document_is_searched_as_one(spark, split_and_whole, tmp_path):
-    split, whole = split_and_whole
-    stored = PostingsTable(spark, str(tmp_path))
-    stored.rebuild(split)
-    asked = [(1, "terms", "red value", None), (2, "terms", "red", "p0")]
-    requests = table(spark, asked, TABLE_SCHEMAS["search_requests"])
-    for search in (score_hits, search_phrase):
-        expected = search(DocumentScan(whole), requests).toArrow()
-        for index in (DocumentScan(split), stored):
-            assert_same_table(search(index, requests).toArrow(), expected)
 
+def test_of_tied_backup_rows_the_later_one_wins_whole(spark):
+    def row(dump_id: int, version: int, value: str, **extra) -> tuple:
+        return dump_id, json.dumps({"_version": version, "_source": {"uri": "a", "p_n": value}, **extra})
 
-def test_a_split_document_that_shrinks_becomes_one_row_again(spark, split_and_whole):
-    replaced = operators.replace_entries(split_and_whole[0], table(spark, [("large", None, "p", "x")], ENTRY_SCHEMA))
-    assert rows(replaced, "uri", "doc_version", "text_values", "part") == [("large", 2, ["x"], None)]
+    dump = table(spark, [row(1, 2, "tied", _part=1), row(2, 2, "later"), row(3, 1, "old")], TABLE_SCHEMAS["doc_dump"])
+    assert rows(restore_documents(dump).documents, "doc_version", "props.literal") == [(2, ["later"])]
 
 
-def test_exported_documents_are_restored_unchanged(spark, split_and_whole, tmp_path):
+def test_exported_documents_are_restored_unchanged(spark, tmp_path):
     entries = [("http://e.org/a.b", 'line\n"two" \xe9\U0001f600'), ("n", "1")]
-    awkward = [document("q", entries * 2, "g", 7), document("e", [])]
-    original = split_and_whole[0].unionByName(documents(spark, awkward))
+    original = documents(spark, [document("large", LARGE), document("q", entries * 2, "g", 7), document("e", [])])
     lines = write_json_documents(original, f"{tmp_path}/json")
     restored = restore_documents(lines.selectExpr("xxhash64(json_text) AS dump_id", "json_text"))
     assert restored.unusable.isEmpty()
