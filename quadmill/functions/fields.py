@@ -47,6 +47,18 @@ def clean_entries(entries: Column | str) -> Column:
     return F.coalesce(whole, F.array().cast(ENTRIES_TYPE))
 
 
+def entries_except(entries: Column, others: Column) -> Column:
+    """The distinct entries that are not among ``others``. Spark compares structs pair by pair, but hashes strings."""
+
+    def packed(items: Column) -> Column:
+        return F.transform(items, lambda item: F.concat(F.hex(item["property"]), F.lit(" "), item["literal"]))
+
+    def unpacked(text: Column) -> Column:
+        return entry(F.unhex(F.substring_index(text, " ", 1)), F.substr(text, F.instr(text, " ") + 1))
+
+    return F.transform(F.array_except(packed(entries), packed(others)), unpacked)
+
+
 def group_entries(entries: Column) -> Column:
     """A list of entries as one ``property`` and its sorted ``values`` per property."""
     return _map_runs(

@@ -6,7 +6,6 @@ or window can tell. Tasks therefore walk each sorted history once, at a cost per
 
 from __future__ import annotations
 
-import hashlib
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import groupby
@@ -106,33 +105,21 @@ def apply_request(
 
 
 def replay(rows: Iterable[tuple]) -> Iterator[tuple]:
-    """Walk histories, or numbered stretches of them, each sorted with the rows of its starting document first.
+    """Walk stretches of histories, each sorted by ``seq`` with its starting document, if any, first.
 
-    Gives a row with the outcome of each request and the rows of the final document. A numbered stretch also gives its
-    *seam*: the version and content that it began and ended with, and whether the count of versions started afresh.
+    Gives a row with the outcome of each distinct request, and one with the final document.
     """
-    for key, history in groupby(rows, key=lambda row: row[:3]):
-        is_stretch = key[2] is not None
-        document, began, restarted = None, None, False
+    for (uri, context, _), history in groupby(rows, key=lambda row: row[:3]):
+        document, previous = None, None
         for _, _, _, seq, op, version, names, literals, text_values in history:
             entries = list(zip(names, literals))
             if seq is None:
-                document = document or Document(version)
+                document = Document(version)
                 document.load(entries, text_values)
-                continue
-            if is_stretch and began is None:
-                began = _state(document)
-            document, outcome = apply_request(document, op, version, entries)
-            restarted = restarted or outcome in ("created", "deleted")
-            after = (document.version, document.size) if document else (None, None)
-            yield *key, (seq, op, outcome, *after), None, None
+            elif seq != previous:
+                document, outcome = apply_request(document, op, version, entries)
+                after = (document.version, document.size) if document else (None, None)
+                yield uri, context, (seq, op, outcome, *after), None
+            previous = seq
         if document:
-            yield *key, None, (document.version, *document.content()), None
-        if began:
-            yield *key, None, None, (began, _state(document), restarted)
-
-
-def _state(document: Document | None) -> tuple:
-    if document is None:
-        return None, None
-    return document.version, hashlib.sha256(repr(document.content()).encode()).digest()
+            yield uri, context, None, (document.version, *document.content())

@@ -7,16 +7,19 @@ current. A refused request changes nothing and does not stop the others.
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadmill.functions.fields import clean_entries
+from quadmill.functions.fields import clean_entries, entries_except
 from quadmill.operators.documents import HEAD, merge_in_sequence, select_documents, summarise
-from quadmill.operators.histories import hot_documents, walk_histories
+from quadmill.operators.histories import walk_histories, walk_hot_histories
+from quadmill.plans.concurrency import run_together
 from quadmill.plans.joins import join_on, salted_join, union_all, without_keys
-from quadmill.plans.staging import stage, stage_counted
+from quadmill.plans.sizing import REQUESTS_PER_TASK
+from quadmill.plans.staging import stage, stage_counted, stage_measured
 from quadmill.schemas import DOCUMENT_KEY
 
 REFUSALS = ("conflict", "missing", "unknown_op")
@@ -96,20 +99,75 @@ def update_documents(documents: DataFrame, changes: DataFrame) -> Applied:
 def apply_changes(documents: DataFrame, changes: DataFrame) -> Applied:
     """Apply any mix of requests. ``doc_version`` and ``entries`` describe the document after each request.
 
-    Merges cannot be refused and get no outcome. Those that end the history of a hot document decide the fate of no
-    other request, so they are applied by aggregates, however many there are and however large the document grows.
+    Merges cannot be refused and get no outcome. A document's only request is settled by a join; only the documents with
+    several are walked in Python.
     """
-    stored = select_documents(documents, changes)
-    hot = hot_documents(changes)
-    if hot is None:
-        final, outcomes = walk_histories(stored, changes, hot)
-    else:
-        marked = salted_join(changes, hot, DOCUMENT_KEY, "left")
-        is_closing_merge = F.expr("requests IS NOT NULL AND coalesce(seq > last_other, true)")
-        earlier = marked.where(~is_closing_merge).select(*changes.columns)
-        final, outcomes = walk_histories(stored, earlier, hot)
-        final = _merge_onto(final, marked.where(is_closing_merge))
-    return Applied(final, changes.select(*DOCUMENT_KEY), outcomes.where("op != 'merge'").select(*_OUTCOME, "entries"))
+    spark = changes.sparkSession
+    walk = F.when(F.count("*") > REQUESTS_PER_TASK.of(spark), "hot").otherwise("plain")
+    histories = changes.groupBy(*DOCUMENT_KEY).agg(
+        F.count("*").alias("requests"),
+        F.expr("max(seq) FILTER (WHERE op != 'merge')").alias("last_other"),
+        F.when(F.min("seq") == F.max("seq"), "single").otherwise(walk).alias("route"),
+    )
+    histories, figures = stage_measured(histories, routes=F.collect_set("route"))
+
+    def settle(route: str) -> tuple[DataFrame, DataFrame]:
+        keys = histories.where(F.col("route") == route)
+        apply = {"single": _apply_single, "plain": walk_histories, "hot": partial(_apply_hot, hot=keys)}[route]
+        return apply(select_documents(documents, keys), salted_join(changes, keys, DOCUMENT_KEY, "semi"))
+
+    settled = run_together(spark, [partial(settle, route) for route in figures["routes"] or ["single"]])
+    final, outcomes = map(union_all, zip(*settled))
+    return Applied(final, histories.select(*DOCUMENT_KEY), outcomes.where("op != 'merge'").select(*_OUTCOME, "entries"))
+
+
+def _apply_single(stored: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The final documents and the outcomes, where no two distinct requests share a key."""
+    supplied = clean_entries("props").alias("supplied")
+    requests = changes.select(*DOCUMENT_KEY, "seq", "op", "expected_version", supplied).distinct()
+    met = join_on(requests, stored, DOCUMENT_KEY, "left").withColumns(
+        {name: F.coalesce(name, F.array()) for name in ("props", "text_values")}
+    )
+    op = F.col("op")
+    untouched = F.expr("filter(props, entry -> NOT array_contains(overwritten, entry.property))")
+    props = (
+        F.when(op == "merge", F.concat("props", entries_except(F.col("supplied"), F.col("props"))))
+        .when(op == "update", F.concat(untouched, "supplied"))
+        .otherwise(F.col("supplied"))
+    )
+    text = "IF(op = 'merge', concat(text_values, array_except(supplied.literal, text_values)), new_props.literal)"
+    outcome = """CASE
+        WHEN op NOT IN ('insert', 'replace', 'merge', 'update', 'delete') THEN 'unknown_op'
+        WHEN doc_version IS NULL THEN IF(op IN ('update', 'delete'), 'missing', 'created')
+        WHEN op = 'insert' OR (op IN ('update', 'delete') AND expected_version != doc_version) THEN 'conflict'
+        WHEN op = 'delete' THEN 'deleted'
+        WHEN new_props = sort_array(props) AND new_text = sort_array(text_values) THEN 'unchanged'
+        ELSE 'updated' END"""
+    altered = "outcome IN ('created', 'updated')"
+    settled = stage(
+        met.withColumn("overwritten", F.explode(F.array(F.array_distinct("supplied.property"))))
+        .withColumn("new_props", F.sort_array(props))
+        .withColumn("new_text", F.sort_array(F.expr(text)))
+        .withColumn("outcome", F.expr(outcome))
+        .selectExpr(
+            "seq",
+            *DOCUMENT_KEY,
+            "op",
+            "outcome",
+            f"IF({altered}, coalesce(doc_version, 0) + 1, IF(outcome = 'deleted', NULL, doc_version)) AS doc_version",
+            f"IF({altered}, new_text, text_values) AS text_values",
+            f"IF({altered}, new_props, props) AS props",
+        )
+    )
+    documents = settled.where("doc_version IS NOT NULL").select(*HEAD, "text_values", "props")
+    return documents, settled.selectExpr(*_OUTCOME, "nvl2(doc_version, bigint(size(props)), NULL) AS entries")
+
+
+def _apply_hot(stored: DataFrame, changes: DataFrame, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The merges that end a history decide the fate of no other request, so aggregates apply them instead of the walk."""
+    marked = salted_join(changes, hot, DOCUMENT_KEY)
+    final, outcomes = walk_hot_histories(stored, marked.where("seq <= last_other").select(*changes.columns), hot)
+    return _merge_onto(stage(final), marked.where("coalesce(seq > last_other, true)")), outcomes
 
 
 def _merge_onto(documents: DataFrame, merges: DataFrame) -> DataFrame:

@@ -66,7 +66,7 @@ def merge_in_sequence(documents: DataFrame, entries: DataFrame) -> DataFrame:
     version = F.coalesce(F.max("doc_version"), created_empty.cast("long")) + F.countDistinct(adding)
     versions = tally.groupBy(*DOCUMENT_KEY).agg(version.alias("doc_version"))
     values = salted_join(tally.drop("doc_version"), versions, DOCUMENT_KEY)
-    return _pack(values.withColumns({"copies": F.greatest("stored", F.lit(1)), "changed": F.lit(False)}))
+    return gather(values.withColumn("copies", F.greatest("stored", F.lit(1))))
 
 
 def replace_entries(documents: DataFrame, entries: DataFrame) -> DataFrame:
@@ -104,6 +104,11 @@ def count_values(documents: DataFrame, with_text: bool = True) -> DataFrame:
     return documents.select(*HEAD, F.inline_outer(count_entries(values))).fillna(0, ["copies"])
 
 
+def gather(values: DataFrame) -> DataFrame:
+    """The inverse of `count_values`."""
+    return _pack(values.withColumn("changed", F.lit(False)))
+
+
 def summarise(documents: DataFrame) -> DataFrame:
     """One row per document: its numbers of entries, properties and text values, and its least and greatest literal."""
     return documents.selectExpr(

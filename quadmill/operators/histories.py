@@ -1,139 +1,90 @@
-"""Walking each document's write requests in order, with the long history of a hot document spread over many tasks.
+"""Walking the write requests of each document in order, in a single pass.
 
-Such a history is cut into *stretches* that are walked side by side, each from a guess of the document it begins with.
-A stretch is settled once it, and every stretch before it, began with exactly what its predecessor ended with. The
-others are walked again from better guesses, so the result is always that of walking the whole history in order.
-
-Cuts are placed after unconditional deletes where there are any, and then the first guess, no document, is right.
-Elsewhere the guesses come right within a few passes, because overwrites make a document forget its past.
+Whether a versioned request applies depends on all requests before it, so the order itself cannot be divided. For a hot
+document, everything else is: its history is cut after unconditional deletes into *stretches* that run side by side, and
+the walk sees only digests of its literals, which are joined back afterwards.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import count
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadmill.functions.fields import clean_entries
+from quadmill.functions.terms import digest
 from quadmill.operators.change_rules import replay
+from quadmill.operators.documents import count_values, gather
 from quadmill.plans.joins import join_on, salted_join, union_all
 from quadmill.plans.python_tasks import map_rows
 from quadmill.plans.sizing import REQUESTS_PER_TASK, is_small
-from quadmill.plans.staging import stage, stage_counted, stage_measured
+from quadmill.plans.staging import stage
 from quadmill.schemas import DOCUMENT_KEY, ENTRIES_TYPE
 
 # A request that leaves no document, whatever came before it.
 IS_RESET = "(op = 'delete' AND expected_version IS NULL)"
 # Bounds the list of cuts that each request of a hot document is compared with.
 MAX_CUTS = 1024
-# A history that never forgets settles one stretch per pass. After this many passes, what is left of it is
-# streamed through a single task instead, which is no slower.
-MAX_GUESSES = 6
 
-_PYTHON_COST = 10
 _STRETCH = [*DOCUMENT_KEY, "stretch"]
-_STATE = "struct<version: bigint, content: binary>"
 _WALK_SCHEMA = (
-    "uri string, context string, stretch int, "
+    "uri string, context string, "
     "request struct<seq: bigint, op: string, outcome: string, doc_version: bigint, entries: bigint>, "
-    f"document struct<doc_version: bigint, text_values: array<string>, props: {ENTRIES_TYPE}>, "
-    f"seam struct<began: {_STATE}, ended: {_STATE}, restarted: boolean>"
+    f"document struct<doc_version: bigint, text_values: array<string>, props: {ENTRIES_TYPE}>"
 )
 
 
-def hot_documents(changes: DataFrame) -> DataFrame | None:
-    """The keys with too many ``requests`` for one task, and the last of these that is not a merge (``last_other``)."""
-    if is_small(changes, cost=_PYTHON_COST):
-        return None
-    histories = changes.groupBy(*DOCUMENT_KEY).agg(
-        F.count("*").alias("requests"), F.expr("max(seq) FILTER (WHERE op != 'merge')").alias("last_other")
-    )
-    hot, found = stage_counted(histories.where(F.col("requests") > REQUESTS_PER_TASK.of(changes.sparkSession)))
-    return hot if found else None
+def walk_histories(stored: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The final documents, and the outcome of each distinct request."""
+    return _walk(_as_steps(stored, changes).withColumn("stretch", F.lit(0)))
 
 
-def walk_histories(stored: DataFrame, changes: DataFrame, hot: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """The final documents, and the outcome of each distinct request. ``hot`` holds the `hot_documents`."""
-    requests = changes.selectExpr(*DOCUMENT_KEY, "seq", "op", "expected_version AS doc_version", "props").distinct()
-    if hot is None:
-        walked = _walk(union_all([stored, requests]).withColumn("stretch", F.lit(None).cast("int")))
-    else:
-        walked = union_all(_walk_in_stretches(stored, requests, _choose_cuts(changes, hot)))
-    documents = walked.where("document IS NOT NULL").select(*DOCUMENT_KEY, "document.*")
-    return documents, walked.where("request IS NOT NULL").select(*DOCUMENT_KEY, "request.*")
+def walk_hot_histories(stored: DataFrame, changes: DataFrame, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`walk_histories` for the documents in ``hot``, which also has their number of ``requests``."""
+    steps = salted_join(_as_steps(stored, changes), _choose_cuts(changes, hot), DOCUMENT_KEY, "left")
+    digested = {
+        "stretch": F.expr("coalesce(array_size(filter(cuts, cut -> cut < seq)), 0)"),
+        "props": F.transform("props", lambda item: item.withField("literal", _stand_in(item["literal"]))),
+        "text_values": F.transform("text_values", _stand_in),
+    }
+    documents, outcomes = _walk(steps.withColumns(digested).drop("cuts").distinct())
+
+    literals = F.explode(F.concat("props.literal", F.coalesce("text_values", F.array())))
+    payloads = steps.select(literals.alias("payload")).distinct().withColumn("literal", _stand_in(F.col("payload")))
+    values = join_on(count_values(documents), payloads, ["literal"], "left")
+    return gather(values.withColumn("literal", F.col("payload"))), outcomes
+
+
+def _stand_in(literal: Column) -> Column:
+    return F.base64(digest(literal))
 
 
-def _walk(rows: DataFrame) -> DataFrame:
+def _as_steps(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Documents and requests as one table, in which a document has no ``seq``."""
+    version, entries = F.col("expected_version").alias("doc_version"), clean_entries("props").alias("props")
+    return union_all([stored, changes.select(*DOCUMENT_KEY, "seq", "op", version, entries)])
+
+
+def _walk(steps: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One sort brings documents and requests together; tasks then stream through them, one document at a time."""
     # Spark would merge a few megabytes into one task, which is too much work for one Python worker.
-    tasks = [rows.sparkSession.sparkContext.defaultParallelism] if is_small(rows) else []
+    tasks = [steps.sparkSession.sparkContext.defaultParallelism] if is_small(steps) else []
     ordered = (
-        rows.withColumn("props", clean_entries("props"))
-        .select(*_STRETCH, "seq", "op", "doc_version", "props.property", "props.literal", "text_values")
+        steps.select(*_STRETCH, "seq", "op", "doc_version", "props.property", "props.literal", "text_values")
         .repartition(*tasks, *_STRETCH)
         .sortWithinPartitions(*_STRETCH, "seq")
     )
-    return stage(map_rows(ordered, replay, _WALK_SCHEMA))
+    walked = stage(map_rows(ordered, replay, _WALK_SCHEMA))
+    documents = walked.where("document IS NOT NULL").select(*DOCUMENT_KEY, "document.*")
+    return documents, walked.where("request IS NOT NULL").select(*DOCUMENT_KEY, "request.*")
 
 
 def _choose_cuts(changes: DataFrame, hot: DataFrame) -> DataFrame:
-    """Per hot document, the sorted ``cuts``: requests, picked by hash, after which a new stretch begins."""
+    """Per document, the ``cuts``: unconditional deletes, picked by hash, after which a new stretch begins."""
     wanted = F.least(F.floor(F.col("requests") / REQUESTS_PER_TASK.of(changes.sparkSession)), F.lit(MAX_CUTS))
-    candidates = changes.selectExpr(*DOCUMENT_KEY, "seq", f"{IS_RESET} AS resets")
     return stage(
-        salted_join(candidates, hot, DOCUMENT_KEY)
+        salted_join(changes.where(IS_RESET).select(*DOCUMENT_KEY, "seq"), hot, DOCUMENT_KEY)
         .groupBy(*DOCUMENT_KEY, F.pmod(F.hash("seq"), wanted))
-        .agg(F.max_by(F.struct("seq", "resets"), F.struct("resets", F.xxhash64("seq"))).alias("cut"))
+        .agg(F.max_by("seq", F.xxhash64("seq")).alias("cut"))
         .groupBy(*DOCUMENT_KEY)
-        .agg(F.sort_array(F.collect_list("cut")).alias("cuts"))
-    )
-
-
-def _walk_in_stretches(stored: DataFrame, requests: DataFrame, cuts: DataFrame) -> Iterator[DataFrame]:
-    """The settled rows of each pass. Documents without cuts have no stretch and are done after the first."""
-    numbered = stage(
-        salted_join(requests, cuts, DOCUMENT_KEY, "left")
-        .withColumn("stretch", F.expr("array_size(filter(cuts, cut -> cut.seq < seq))"))
-        .drop("cuts")
-    )
-    guessed = F.expr("concat(array(0), array_compact(transform(cuts, (cut, i) -> IF(cut.resets, NULL, i + 1))))")
-    starts = join_on(stored, cuts, DOCUMENT_KEY, "left").withColumn("stretch", F.explode_outer(guessed))
-    pending = numbered
-    for attempt in count(1):
-        walked = _walk(union_all([starts, pending]))
-        verdicts, figures = stage_measured(_check_seams(walked), unsettled=F.count_if(~F.col("settled")))
-        judged = join_on(walked, verdicts, _STRETCH, "left")
-        yield judged.where("stretch IS NULL OR (settled AND (request IS NOT NULL OR is_last))")
-        if not figures["unsettled"]:
-            return
-        give_up = attempt >= MAX_GUESSES
-        starts = (
-            judged.where("document IS NOT NULL AND NOT is_last AND stretch + 1 >= first_open")
-            .where(F.col("settled") | F.lit(not give_up))
-            .selectExpr(*DOCUMENT_KEY, "stretch + 1 AS stretch", "document.*", "shift")
-            .withColumn("doc_version", F.expr("doc_version + shift"))
-        )
-        pending = join_on(numbered, verdicts.where("NOT settled"), _STRETCH)
-        if give_up:
-            pending = pending.withColumn("stretch", F.col("first_open"))
-
-
-def _check_seams(walked: DataFrame) -> DataFrame:
-    """Per stretch: whether it is ``settled``, and the ``shift`` that corrects its last version for wrong guesses."""
-    whole = Window.partitionBy(*DOCUMENT_KEY)
-    in_order = whole.orderBy("stretch")
-    handed_over = F.coalesce(F.lag("seam.ended").over(in_order), "seam.began")
-    error = F.expr("IF(seam.restarted, 0, coalesce(handed_over.version - seam.began.version, 0))")
-    return (
-        walked.where("seam IS NOT NULL")
-        .withColumns({"handed_over": handed_over, "restarts": F.count_if("seam.restarted").over(in_order)})
-        .select(
-            *_STRETCH,
-            F.min(F.expr("IF(handed_over <=> seam.began, NULL, stretch)")).over(whole).alias("first_open"),
-            F.lead("stretch").over(in_order).isNull().alias("is_last"),
-            F.sum(error).over(Window.partitionBy(*DOCUMENT_KEY, "restarts").orderBy("stretch")).alias("shift"),
-        )
-        .withColumn("settled", F.expr("coalesce(stretch < first_open, true)"))
+        .agg(F.collect_list("cut").alias("cuts"))
     )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import random
-import threading
 from collections import Counter
 
 import pytest
@@ -67,40 +66,50 @@ def values_of(states: dict) -> list[tuple]:
     )
 
 
-def watch_walks(monkeypatch) -> list:
-    """A list that collects the output of each pass that this thread makes over histories."""
+def watch_walks(monkeypatch, session) -> list:
+    """A list that collects the rows which each walk in a session hands to Python."""
     passes, walk = [], histories._walk
 
-    def watched(frame):
-        walked = walk(frame)
-        if threading.current_thread() is threading.main_thread():
-            passes.append(walked)
-        return walked
+    def watched(steps):
+        if steps.sparkSession is session:
+            passes.append(steps.collect())
+        return walk(steps)
 
     monkeypatch.setattr(histories, "_walk", watched)
     return passes
 
 
+@pytest.fixture
+def cramped(cramped):
+    """A copy of the session with low limits, in which no other test's job runs."""
+    session = cramped.newSession()
+    for name, value in cramped.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
 def hot_history(kind: str) -> list[tuple]:
     """Requests that are nearly all for one document."""
     chance = random.Random(kind)
     requests = []
     for seq in range(190):
         any_op = chance.choice(OPS)
-        op = {"overwrites": "update", "accumulates": "merge"}.get(kind, any_op)
+        op = {"overwrites": "update", "chained": "update", "accumulates": "merge"}.get(kind, any_op)
         value = str(seq) if kind == "accumulates" else chance.choice("AB")
         if (kind, seq) == ("accumulates", 185):
             op = "insert"
         expected_version = chance.choice([None, None, 1, 2, 3, 4, 5])
         if kind == "resets" and seq % 4 == 3:
             op, expected_version = "delete", None
+        if kind == "chained":
+            value, expected_version = f"{seq} {'long ' * 50}", 2 + seq - seq // 20
         uri = "cold" if seq % 20 == 0 else "hot"
         requests.append((seq * 7, op, uri, None, expected_version, [(chance.choice("pq"), value)], None))
     return requests
 
 
-@pytest.mark.parametrize(("kind", "most_passes"), [("resets", 1), ("mixed", 3), ("overwrites", 5), ("accumulates", 7)])
-def test_a_hot_history_is_walked_in_stretches_with_the_same_result(cramped, monkeypatch, kind, most_passes):
+@pytest.mark.parametrize("kind", ["resets", "mixed", "overwrites", "accumulates", "chained"])
+def test_a_hot_history_is_walked_once_and_without_its_payloads(cramped, monkeypatch, kind):
     requests = hot_history(kind)
     states, outcomes = {"hot": (3, [("r", "kept")], ["odd"])}, []
     for seq, op, uri, _, expected_version, supplied, _ in requests:
@@ -108,14 +117,39 @@ def test_a_hot_history_is_walked_in_stretches_with_the_same_result(cramped, monk
         if op != "merge":
             outcomes.append((seq, outcome, *((states[uri][0], len(states[uri][1])) if states[uri] else (None, None))))
 
-    passes = watch_walks(monkeypatch)
+    passes = watch_walks(monkeypatch, cramped)
     stored = documents(cramped, [document("hot", [("r", "kept")], version=3, text=["odd"])])
     applied = changes.apply_changes(stored, table(cramped, requests[::-1] + requests[:9], TABLE_SCHEMAS["doc_changes"]))
 
     assert rows(applied.outcomes, "seq", "outcome", "doc_version", "entries") == outcomes
     assert rows(count_values(applied.documents)) == values_of(states)
-    assert passes[0].select("stretch").distinct().count() > 8
-    assert len(passes) <= most_passes
+    (walked,) = [steps for steps in passes if any(row.uri == "hot" for row in steps)]
+    assert {len(entry.literal) for row in walked for entry in row.props} == {24}
+    assert kind != "resets" or len({row.stretch for row in walked}) > 8
+    assert kind != "chained" or states["hot"][0] == 183
+
+
+def test_single_requests_follow_the_model_without_a_walk(cramped, monkeypatch):
+    chance = random.Random(2)
+
+    def some_entries() -> list[tuple]:
+        return [(chance.choice(["p", "q q"]), chance.choice(["A", " B"])) for _ in range(chance.randrange(3))]
+
+    states = {f"d{n}": (2, sorted(some_entries()), sorted(chance.choices(["A", " B"], k=n % 3))) for n in range(600)}
+    stored = documents(cramped, [document(uri, own, None, 2, text) for uri, (_, own, text) in states.items()])
+    requests, outcomes = [], []
+    for seq in range(800):
+        uri, op, expected_version, supplied = f"d{seq}", chance.choice(OPS), chance.choice([None, 1, 2]), some_entries()
+        requests.append((seq, op, uri, None, expected_version, supplied))
+        states[uri], outcome = step(states.get(uri), op, expected_version, supplied)
+        if op != "merge":
+            outcomes.append((seq, outcome, *((states[uri][0], len(states[uri][1])) if states[uri] else (None, None))))
+
+    passes = watch_walks(monkeypatch, cramped)
+    applied = changes.apply_changes(stored, table(cramped, requests * 2, TABLE_SCHEMAS["doc_changes"]))
+    assert rows(applied.outcomes, "seq", "outcome", "doc_version", "entries") == outcomes
+    assert rows(count_values(applied.documents)) == values_of(states)
+    assert not passes
 
 
 def test_hot_merges_are_applied_without_a_walk(cramped, monkeypatch):
@@ -129,11 +163,11 @@ def test_hot_merges_are_applied_without_a_walk(cramped, monkeypatch):
         requests.append((seq, "merge", uri, None, None, supplied))
         states[uri], _ = step(states.get(uri), "merge", None, supplied)
 
-    passes = watch_walks(monkeypatch)
+    passes = watch_walks(monkeypatch, cramped)
     stored = documents(cramped, [document("stored", [("p", "1"), ("p", "1")], version=3, text=["2"])])
     applied = changes.apply_changes(stored, table(cramped, requests * 2, TABLE_SCHEMAS["doc_changes"]))
     assert rows(count_values(applied.documents)) == values_of(states)
-    assert all(walked.where("request IS NOT NULL").isEmpty() for walked in passes)
+    assert all(row.seq is None for steps in passes for row in steps)
 
 
 def test_refused_requests_are_written_and_do_not_stop_the_others(spark, tmp_path):
