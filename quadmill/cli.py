@@ -15,9 +15,8 @@ from quadmill.functions.paths import FORMAT_ENDINGS
 from quadmill.jobs import loads
 from quadmill.jobs.options import FULLTEXT_MODES, FullTextOptions, LoadOptions
 from quadmill.operators.changes import apply_changes
-from quadmill.operators.query_string import search_query_string
+from quadmill.operators.query_string import search_documents
 from quadmill.operators.query_syntax import parse_query
-from quadmill.operators.search import best_first
 from quadmill.plans.staging import scratch_scope, small_table, write_table
 from quadmill.queries import documents, graph, loading, places, profiling, reading, store, streams, text_search
 from quadmill.schemas import TABLE_SCHEMAS
@@ -97,16 +96,14 @@ def _search(arguments: argparse.Namespace) -> None:
     """Print the best hits of a query string in what `load` has written."""
     parse_query(arguments.query)
     spark = _session()
-    request = small_table(
-        spark,
-        [(0, arguments.property, arguments.query, arguments.subject)],
-        "request_id bigint, property string, query_text string, subject string",
-    )
-    postings = _existing(loads.Warehouse.at(spark, arguments.location).postings)
+    asked = 0, arguments.query, arguments.property, arguments.subject, arguments.limit, arguments.highlight
+    request = small_table(spark, [asked], TABLE_SCHEMAS["query_requests"])
+    warehouse = loads.Warehouse.at(spark, arguments.location)
     with scratch_scope(spark):
-        hits = search_query_string(postings, request).hits
-        for hit in hits.orderBy(best_first(), "uri", "context").take(arguments.limit):
-            print(f"{hit.score:.4f}\t{hit.uri}\t{hit.context or ''}")
+        hits = search_documents(_existing(warehouse.postings), warehouse.index.documents(), request).hits
+        for hit in hits.orderBy("rank", "property", "literal").toLocalIterator():
+            marked = [hit.property, repr(hit.highlighted)] if hit.highlighted else []
+            print(f"{hit.score:.4f}", hit.uri, hit.context or "", *marked, sep="\t")
 
 
 def _apply_changes(arguments: argparse.Namespace) -> None:
@@ -183,7 +180,8 @@ def _parser() -> argparse.ArgumentParser:
         "--batch-size": {"type": int, "default": 1000, "help": "most documents per file"},
         "--property": {"help": "predicate to search; all literals by default"},
         "--subject": {"help": "search only the documents of this resource"},
-        "--limit": {"type": int, "default": 10},
+        "--limit": {"type": int, "default": 10, "help": "most hits to print; 0 for all"},
+        "--highlight": {"action": "store_true", "help": "print the matching values with the matches marked"},
         "query": {},
         "graphs": {"nargs": "+"},
         "job": {"choices": sorted(ready_made_jobs()), "metavar": "job"},
@@ -194,7 +192,7 @@ def _parser() -> argparse.ArgumentParser:
         "fulltext-load": (_fulltext_load, f"{loading_options} --mode --properties"),
         "load": (_load, f"{loading_options} --mode --properties"),
         "validate": (_validate, "--source --output"),
-        "search": (_search, "query --location --property --subject --limit"),
+        "search": (_search, "query --location --property --subject --limit --highlight"),
         "apply-changes": (_apply_changes, "--changes --location"),
         "clear-contexts": (_clear_contexts, "graphs --location"),
         "refresh": (_refresh, "--location"),

@@ -61,7 +61,7 @@ def entries_except(entries: Column, others: Column) -> Column:
 
 def group_entries(entries: Column) -> Column:
     """A list of entries as one ``property`` and its sorted ``values`` per property."""
-    return _map_runs(
+    return map_runs(
         entries,
         lambda item: item["property"],
         lambda first, run: F.struct(first["property"].alias("property"), run["literal"].alias("values")),
@@ -70,10 +70,10 @@ def group_entries(entries: Column) -> Column:
 
 def count_entries(entries: Column) -> Column:
     """A list of entries as one ``property``, ``literal`` and its ``copies`` per distinct entry."""
-    return _map_runs(entries, lambda item: item, lambda first, run: first.withField("copies", F.size(run).cast("long")))
+    return map_runs(entries, lambda item: item, lambda first, run: first.withField("copies", F.size(run).cast("long")))
 
 
-def _map_runs(items: Column, key: Callable[[Column], Column], summary: Callable[[Column, Column], Column]) -> Column:
+def map_runs(items: Column, key: Callable[[Column], Column], summary: Callable[[Column, Column], Column]) -> Column:
     """Group a list within its row, in O(n log n): sort it and sum up each run of items with an equal key."""
 
     def over_sorted(ordered: Column) -> Column:

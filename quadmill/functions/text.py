@@ -37,14 +37,12 @@ def saturation(tf: Column, field_len: Column, mean_len: Column) -> Column:
     return (K1 + 1) * tf / (tf + K1 * (1 - B + B * field_len / mean_len))
 
 
-def spellings(distinct_words: Column, wanted: Column) -> Column:
-    """Those of a text's words whose token is in the array ``wanted``."""
-    return F.filter(distinct_words, lambda word: F.array_contains(wanted, F.lower(word)))
+def highlight(text: Column | str, marked_tokens: Column, tags: tuple[str, str] = HIGHLIGHT_TAGS) -> Column:
+    """The whole text, with tags around every word whose token is in an array."""
+    pieces = F.regexp_extract_all(text, F.lit(f"[{WORD_CHARACTERS}]+|[^{WORD_CHARACTERS}]+"), 0)
 
+    def marked(piece: Column) -> Column:
+        tagged = F.concat(F.lit(tags[0]), piece, F.lit(tags[1]))
+        return F.when(F.array_contains(marked_tokens, F.lower(piece)), tagged).otherwise(piece)
 
-def highlight(text: Column | str, marked_words: Column, tags: tuple[str, str] = HIGHLIGHT_TAGS) -> Column:
-    """The whole text, with tags around every occurrence of the words in a non-empty array."""
-    opening, closing = (tag.replace("\\", "\\\\").replace("$", "\\$") for tag in tags)
-    alternatives = F.array_join(marked_words, "|")
-    pattern = F.concat(F.lit(f"(^|[^{WORD_CHARACTERS}])("), alternatives, F.lit(f")(?![{WORD_CHARACTERS}])"))
-    return F.regexp_replace(text, pattern, F.lit(f"$1{opening}$2{closing}"))
+    return F.array_join(F.transform(pieces, marked), "")

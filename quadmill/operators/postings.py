@@ -11,9 +11,9 @@ from typing import NamedTuple, Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadmill.functions.fields import group_entries
+from quadmill.functions.fields import group_entries, map_runs
 from quadmill.functions.text import inverse_frequency, saturation, words
-from quadmill.plans.expressions import hash_first, one_of
+from quadmill.plans.expressions import evaluated_once, one_of
 from quadmill.plans.joins import prefilter, salted_join, union_all
 from quadmill.plans.sizing import few_rows, spread
 from quadmill.plans.staging import stage
@@ -41,8 +41,8 @@ class TextIndex(Protocol):
     def occurrences(self, terms: DataFrame) -> DataFrame:
         """One row per occurrence, with the ``value_no`` of its value and its ``position`` there."""
 
-    def vocabulary(self, fields: DataFrame) -> DataFrame:
-        """The distinct terms of the fields that the column ``property`` names."""
+    def postings(self, fields: DataFrame) -> Postings:
+        """All postings of the fields that the column ``property`` names, for searches that do not know their terms."""
 
 
 class Wanted(NamedTuple):
@@ -88,7 +88,8 @@ class DocumentScan:
 
     def weights(self, terms: DataFrame) -> DataFrame:
         wanted = Wanted.from_terms(terms)
-        found = _explode_tokens(_with_field_length(_field_words(self.documents, wanted), F.size("words")))
+        length = F.size("words").cast("long")
+        found = _explode_tokens(_field_words(self.documents, wanted).withColumn("field_len", length))
         # Tokens that nobody asked for lose their name and their document. They collapse into a few rows before the
         # shuffle and still add up to the totals of their field.
         named = [F.when(wanted.has_token(), F.col(column)).alias(column) for column in ("token", *DOCUMENT_KEY)]
@@ -101,21 +102,56 @@ class DocumentScan:
         found = _explode_tokens(values.withColumn("words", words("value")).drop("values", "value"))
         return wanted.narrow(found, terms)
 
-    def vocabulary(self, fields: DataFrame) -> DataFrame:
-        return _explode_tokens(_field_words(self.documents, Wanted.from_fields(fields))).select(*TERM).distinct()
+    def postings(self, fields: DataFrame) -> Postings:
+        rows = stage(build_postings(self.documents, Wanted.from_fields(fields)))
+        return Postings(rows, field_totals(rows))
 
 
-def build_postings(documents: DataFrame) -> DataFrame:
-    """The postings of all fields, one per term and row of a document, so no list outgrows its document's row."""
-    fields = _fields(documents, Wanted()).withColumn("values", F.transform(F.sort_array("values"), lambda v: words(v)))
-    length = F.aggregate("values", F.lit(0), lambda total, value: total + F.size(value))
-    values = _with_field_length(fields, length).select("*", F.posexplode_outer("values").alias("value_no", "words"))
-    positions = F.sort_array(F.collect_list(F.struct("value_no", "position")))
+class Postings(NamedTuple):
+    """A `TextIndex` on written postings and the totals of their fields."""
+
+    rows: DataFrame
+    totals: DataFrame
+
+    def of(self, terms: DataFrame) -> DataFrame:
+        return Wanted.from_terms(terms).narrow(self.rows, terms)
+
+    def frequencies(self, terms: DataFrame) -> DataFrame:
+        return self.of(terms).drop("positions")
+
+    def weights(self, terms: DataFrame) -> DataFrame:
+        return weigh(self.frequencies(terms), self.totals)
+
+    def occurrences(self, terms: DataFrame) -> DataFrame:
+        return self.of(terms).select(*POSTING_KEY, F.inline("positions"))
+
+    def postings(self, fields: DataFrame) -> Postings:
+        return self._replace(rows=self.rows.where(Wanted.from_fields(fields).has_property()))
+
+    def vocabulary(self) -> DataFrame:
+        return stage(self.rows.select(*TERM).distinct())
+
+
+def build_postings(documents: DataFrame, wanted: Wanted | None = None) -> DataFrame:
+    """The postings of all fields, or of the wanted ones. A field lies in one row, so nothing has to be shuffled."""
+
+    def occurrences(value: Column, value_no: Column) -> Column:
+        def occurrence(word: Column, position: Column) -> Column:
+            place = F.struct(value_no.alias("value_no"), position.alias("position"))
+            return F.struct(F.lower(word).alias("token"), place.alias("place"))
+
+        return F.transform(words(value), occurrence)
+
+    def posting(first: Column, run: Column) -> Column:
+        return F.struct(first["token"].alias("token"), run["place"].alias("positions"))
+
+    postings = map_runs(F.col("found"), lambda occurrence: occurrence["token"], posting)
     return (
-        _explode_tokens(values.drop("values"))
-        .groupBy(*hash_first(*POSTING_KEY, "field_len"))
-        .agg(F.count("*").alias("tf"), positions.alias("positions"))
-        .drop("_hash")
+        _fields(documents, wanted or Wanted())
+        .withColumn("found", evaluated_once(F.flatten(F.transform(F.sort_array("values"), occurrences))))
+        .selectExpr("property", *DOCUMENT_KEY, "bigint(size(found)) AS field_len", "found")
+        .select("property", *DOCUMENT_KEY, "field_len", F.inline(postings))
+        .selectExpr(*POSTING_KEY, "field_len", "bigint(size(positions)) AS tf", "positions")
     )
 
 
@@ -178,10 +214,6 @@ def _field_words(documents: DataFrame, wanted: Wanted) -> DataFrame:
     return _fields(documents, wanted).withColumn("words", words(F.array_join("values", " "))).drop("values")
 
 
-def _with_field_length(fields: DataFrame, length: Column) -> DataFrame:
-    return fields.withColumn("field_len", length.cast("long"))
-
-
 def _explode_tokens(rows: DataFrame) -> DataFrame:
     """Replace the list ``words`` by a row per ``position`` and ``token``."""
     # For an inner explode, Spark would add a filter on the list's size and tokenise every text a second time for it.

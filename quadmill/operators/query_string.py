@@ -1,25 +1,46 @@
-"""Free-form query strings such as ``+timber -stone (roof* OR "steel beam"~2)^3 <iri>:[a TO c} harbor~1 /st.ne/``."""
+"""Free-form query strings such as ``+timber -stone (roof* OR "steel beam"~2)^3 context:null [a TO c} /st.ne/``.
+
+The *atoms* of all requests (words, phrases and patterns) are matched together, on postings that are read or built once.
+One aggregate then brings a document's matched atoms into one row, where brackets of any depth are worked out.
+"""
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadmill.operators.postings import TextIndex
+from quadmill.functions.fields import DEFAULT_CONTEXT, count_entries
+from quadmill.functions.text import HIGHLIGHT_TAGS, distinct_tokens, highlight, tokens
+from quadmill.operators.documents import HEAD, select_documents
+from quadmill.operators.phrase_fitting import fitting_values
+from quadmill.operators.postings import Postings, TextIndex
 from quadmill.operators.query_syntax import clause_rows
-from quadmill.operators.search import HIT, combine_clauses, query_terms, search_phrase
-from quadmill.operators.term_patterns import PATTERN_KINDS, expand_fuzzy, expand_patterns
+from quadmill.operators.search import HIT, best_first
+from quadmill.operators.term_patterns import select_tokens
+from quadmill.plans.concurrency import run_together
 from quadmill.plans.joins import join_on, salted_join, union_all
 from quadmill.plans.python_tasks import map_rows
+from quadmill.plans.ranking import rank_within
 from quadmill.plans.staging import stage, stage_measured
-from quadmill.schemas import DOCUMENT_KEY, TERM
+from quadmill.schemas import DOCUMENT_KEY, TERM, VALUE
+
+_PARSED_SCHEMA = """request_id bigint,
+    clauses array<struct<occur: string, source: string, property: string, excluded: boolean, kind: string,
+        text: string, high: string, leeway: int, boost: double, members: array<int>>>,
+    reason string"""
+_MATCH = ["selector", *DOCUMENT_KEY]
 
-_CLAUSE_SCHEMA = (
-    "request_id bigint, node int, parent int, depth int, occur string, property string, kind string, "
-    "query_text string, boost double, leeway int, excluded array<string>, musts int, reason string"
-)
+# Goes through the clauses in order, listing for each its boosted score, or null if it does not match.
+_QUERY_SCORE = """element_at(aggregate(clauses, CAST(array() AS array<double>), (scores, clause) -> array_append(
+    scores,
+    clause.boost * CASE
+        WHEN clause.kind != 'group' THEN try_element_at(matched, size(scores))
+        WHEN forall(clause.members, m -> clauses[m].occur != IF(scores[m] IS NULL, 'must', 'must_not'))
+        THEN aggregate(clause.members, double(NULL), (total, m) -> coalesce(total + scores[m], total, scores[m]))
+    END)), -1)"""
 
 
 class Answered(NamedTuple):
@@ -27,52 +48,137 @@ class Answered(NamedTuple):
     malformed: DataFrame
 
 
-def search_query_string(index: TextIndex, requests: DataFrame) -> Answered:
+class _Parsed(NamedTuple):
+    """``queries`` has the clauses of each request. ``atoms`` has those that are no group, numbered by ``selector``."""
+
+    queries: DataFrame
+    atoms: DataFrame
+    has_exact_fields: bool
+
+    @classmethod
+    def of(cls, requests: DataFrame) -> _Parsed:
+        queries = stage(map_rows(requests.select("request_id", "property", "query_text"), clause_rows, _PARSED_SCHEMA))
+        atoms, figures = stage_measured(
+            queries.select("request_id", F.posexplode("clauses").alias("node", "clause"))
+            .where("clause.kind != 'group'")
+            .select(F.monotonically_increasing_id().alias("selector"), "request_id", "node", "clause.*"),
+            exact=F.count_if(F.col("source") == "exact"),
+        )
+        return cls(queries, atoms, bool(figures["exact"]))
+
+    def answered_by(self, hits: DataFrame) -> Answered:
+        return Answered(hits, self.queries.where("reason IS NOT NULL").select("request_id", "reason"))
+
+
+def search_query_string(index: TextIndex, documents: DataFrame, requests: DataFrame) -> Answered:
     """The scored hits of each request's ``query_text``, and the requests that are malformed, with a ``reason``.
 
-    The terms, phrases and patterns of all requests are matched together. Bracketed groups are then combined from the
-    inside out, one aggregate per level, by the rules of a boolean search.
+    ``property`` is a request's default field, and a ``subject`` narrows its hits.
     """
-    parsed = map_rows(requests.select("request_id", "property", "query_text"), clause_rows, _CLAUSE_SCHEMA)
-    clauses, figures = stage_measured(parsed, depth=F.coalesce(F.max("depth"), F.lit(1)))
-    node_key = ["request_id", "node"]
-    leaves = stage(_score_leaves(index, clauses))
-    groups = leaves.limit(0)
-    for depth in range(figures["depth"], 0, -1):
-        roles = clauses.where(F.col("depth") == depth).select(*node_key, "parent", "occur", "boost", "musts")
-        matched = salted_join(leaves.unionByName(groups), roles, node_key).withColumn("score", F.expr("boost * score"))
-        groups = combine_clauses(matched, [*HIT, "parent"]).withColumnRenamed("parent", "node")
-    hits = salted_join(groups, requests.select("request_id", "subject"), ["request_id"])
-    return Answered(
-        hits.where("subject IS NULL OR subject = uri").select(*HIT, "score"),
-        clauses.where("reason IS NOT NULL").select("request_id", "reason"),
+    parsed = _Parsed.of(requests)
+    return parsed.answered_by(_score(index, documents, requests, parsed))
+
+
+def search_documents(
+    index: TextIndex, documents: DataFrame, requests: DataFrame, tags: tuple[str, str] = HIGHLIGHT_TAGS
+) -> Answered:
+    """The full search call: the hits of `search_query_string` with ``rank`` and ``doc_version``, up to ``max_docs``.
+
+    If a request asks to ``highlight``, a hit has a row for each distinct entry with a token that one of the query's atoms
+    selects, whole and ``highlighted``. Excluded atoms and those on exact fields mark nothing, and with a default field
+    only its own atoms and entries count. Any other hit has one row without an entry.
+    """
+    parsed = _Parsed.of(requests)
+    options = requests.selectExpr("request_id", "max_docs", "highlight", "property AS searched")
+    scored = salted_join(_score(index, documents, requests, parsed), options, ["request_id"])
+    ranked = stage(rank_within(scored, "request_id", best_first(), DOCUMENT_KEY, cap="max_docs"))
+    found = select_documents(documents, ranked)
+    marking = salted_join(parsed.atoms, options, ["request_id"]).where(
+        "highlight AND NOT excluded AND source != 'exact' AND (searched IS NULL OR searched = property)"
     )
+    marked = _highlight(ranked.where("highlight"), found, marking, tags)
+    hits = join_on(salted_join(ranked, found.select(*HEAD), DOCUMENT_KEY), marked, ["request_id", "rank"], "left")
+    return parsed.answered_by(hits.select("request_id", "rank", *HEAD, "score", *VALUE, "highlighted"))
 
 
-def _score_leaves(index: TextIndex, clauses: DataFrame) -> DataFrame:
-    """Per clause and matching document: the BM25 sum for terms and phrases, the best near token if fuzzy, else 1."""
-    # To the operators that match them, the clauses look like requests with a compound id.
-    leaves = clauses.where("kind != 'group'").withColumn("request_id", F.struct("request_id", "node", "kind"))
-    vocabulary = stage(index.vocabulary(leaves.where(F.col("kind").isin("fuzzy", *PATTERN_KINDS))))
-    excluded = leaves.select("request_id", F.explode("excluded").alias("token"))
-    terms = stage(
-        union_all(
-            [
-                query_terms(leaves.where("kind IN ('terms', 'phrase')")).select("request_id", *TERM),
-                join_on(expand_patterns(vocabulary, leaves), excluded, ["request_id", "token"], "anti"),
-                expand_fuzzy(vocabulary, leaves.where("kind = 'fuzzy'").withColumnRenamed("leeway", "max_edits")),
-            ]
-        )
+def _score(index: TextIndex, documents: DataFrame, requests: DataFrame, parsed: _Parsed) -> DataFrame:
+    atoms = parsed.atoms
+    searches = [partial(_match_analysed, index, atoms.where("source = 'analysed'"))]
+    if parsed.has_exact_fields:
+        searches.append(partial(_match_exact, documents, atoms.where("source = 'exact'")))
+    owners = salted_join(atoms, requests.select("request_id", "subject"), ["request_id"])
+    owners = stage(owners.select("selector", "request_id", "node", "subject"))
+    candidates = (
+        salted_join(union_all(run_together(atoms.sparkSession, searches)), owners, ["selector"])
+        .where("subject IS NULL OR subject = uri")
+        .groupBy(*HIT)
+        .agg(F.map_from_entries(F.collect_list(F.struct("node", "score"))).alias("matched"))
     )
-    phrases = search_phrase(index, leaves.where("kind = 'phrase'").withColumnRenamed("leeway", "slop"))
-    score = F.expr(
-        "CASE WHEN request_id.kind IN ('terms', 'phrase') THEN sum(weight)"
-        " WHEN request_id.kind = 'fuzzy' THEN max(weight / (1 + edits)) ELSE 1 END"
+    return (
+        salted_join(candidates, parsed.queries, ["request_id"])
+        .selectExpr(*HIT, f"explode(array({_QUERY_SCORE})) AS score")
+        .where("score IS NOT NULL")
     )
+
+
+def _as_selectors(atoms: DataFrame) -> DataFrame:
+    """Plain words and phrases select each of their own tokens."""
+    is_text = F.col("kind").isin("words", "phrase")
+    own = atoms.where(is_text).withColumn("text", F.explode(distinct_tokens("text"))).withColumn("kind", F.lit("token"))
+    return atoms.where(~is_text).unionByName(own)
+
+
+def _match_analysed(index: TextIndex, atoms: DataFrame) -> DataFrame:
+    """Per atom and matching document: the BM25 sum for plain words and phrases, and otherwise 1."""
+    postings = index.postings(atoms)
+    terms = select_tokens(postings.vocabulary(), _as_selectors(atoms))
+    terms = stage(salted_join(terms, atoms.select("selector", "kind"), ["selector"]))
+    phrases = _fitting_phrases(postings, atoms.where("kind = 'phrase'")).withColumn("fits", F.lit(True))
     return (
-        union_all([salted_join(index.weights(terms), terms, TERM), phrases])
-        .groupBy(*HIT)
-        .agg(score.alias("score"), F.count("occurrences").alias("in_order"))
-        .where("request_id.kind != 'phrase' OR in_order > 0")
-        .select("request_id.request_id", "request_id.node", *DOCUMENT_KEY, "score")
+        union_all([salted_join(postings.weights(terms), terms, TERM), phrases])
+        .groupBy(*_MATCH)
+        .agg(
+            F.expr("coalesce(sum(weight) FILTER (WHERE kind IN ('words', 'phrase')), 1)").alias("score"),
+            F.expr("count(fits) > 0 OR count_if(kind = 'phrase') = 0").alias("accepted"),
+        )
+        .where("accepted")
+    )
+
+
+def _fitting_phrases(postings: Postings, phrases: DataFrame) -> DataFrame:
+    """A row for each value in which a phrase fits. Only values with enough of its words reach Python."""
+    phrases = phrases.select("selector", "property", tokens("text").alias("phrase"), "leeway")
+    terms = phrases.select("selector", "property", F.explode(F.array_distinct("phrase")).alias("token"))
+    values = (
+        salted_join(postings.occurrences(terms), terms, TERM)
+        .groupBy(*_MATCH, "value_no")
+        .agg(F.collect_list(F.struct("token", "position")).alias("found"))
+    )
+    complete = salted_join(values, phrases, ["selector"]).where("size(array_except(phrase, found.token)) = 0")
+    rows = complete.select(*_MATCH, "phrase", "leeway", "found.token", "found.position")
+    return map_rows(rows, fitting_values, "selector bigint, uri string, context string")
+
+
+def _match_exact(documents: DataFrame, atoms: DataFrame) -> DataFrame:
+    """The key of a document is its own posting list, so only two columns are read."""
+    fields = f"stack(2, 'uri', uri, 'context', coalesce(context, '{DEFAULT_CONTEXT}')) AS (property, token)"
+    keys = documents.selectExpr(*DOCUMENT_KEY, fields)
+    terms = stage(select_tokens(stage(keys.select(*TERM).distinct()), atoms))
+    return salted_join(keys, terms, TERM).select(*_MATCH, F.lit(1.0).alias("score"))
+
+
+def _highlight(hits: DataFrame, documents: DataFrame, atoms: DataFrame, tags: tuple[str, str]) -> DataFrame:
+    """The marked entries of the hits. Each request's atoms select from the tokens of its own hits, as from a field."""
+    own_field = F.col("request_id").cast("string").alias("property")
+    place = ["request_id", "rank", "entry_no"]
+    entries = documents.select(*DOCUMENT_KEY, F.posexplode(count_entries(F.col("props"))).alias("entry_no", "entry"))
+    entries = stage(
+        salted_join(entries, hits, DOCUMENT_KEY)
+        .where("searched IS NULL OR searched = entry.property")
+        .select(*place, "entry.property", "entry.literal", distinct_tokens("entry.literal").alias("tokens"))
     )
+    present = entries.select(*place, own_field, F.explode("tokens").alias("token"))
+    selected = select_tokens(stage(present.select(*TERM).distinct()), _as_selectors(atoms).withColumn("property", own_field))
+    marked = salted_join(present, selected, TERM, "semi").groupBy(*place).agg(F.collect_list("token").alias("marked"))
+    highlighted = highlight("literal", F.col("marked"), tags).alias("highlighted")
+    return entries.join(marked, place).select("request_id", "rank", *VALUE, highlighted)

@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadmill.functions.fields import count_entries
-from quadmill.functions.text import HIGHLIGHT_TAGS, distinct_tokens, highlight, spellings, tokens, words
+from quadmill.functions.text import HIGHLIGHT_TAGS, distinct_tokens, highlight, tokens
 from quadmill.operators.postings import TextIndex
-from quadmill.plans.expressions import evaluated_once
 from quadmill.plans.joins import prefilter, salted_join
 from quadmill.plans.ranking import rank_within
 from quadmill.plans.sizing import spread
@@ -77,16 +76,11 @@ def search_boolean(index: TextIndex, requests: DataFrame) -> DataFrame:
         .selectExpr("request_id", "size(filter(clauses, c -> c.occur = 'must')) AS musts", "inline(clauses)")
         .withColumn("token", F.get(tokens("term"), 0))
     )
-    matched = salted_join(index.weights(clauses), clauses, TERM)
-    return combine_clauses(matched.withColumn("score", F.expr("coalesce(boost, 1) * weight")), HIT)
-
-
-def combine_clauses(matched: DataFrame, group: list[str]) -> DataFrame:
-    """Sum the ``score`` of matched clauses, keeping the groups that have all their ``musts`` and no ``must_not``."""
     return (
-        matched.groupBy(*group)
+        salted_join(index.weights(clauses), clauses, TERM)
+        .groupBy(*HIT)
         .agg(
-            F.sum("score").alias("score"),
+            F.expr("sum(coalesce(boost, 1) * weight)").alias("score"),
             F.expr("count_if(occur = 'must') = max(musts) AND count_if(occur = 'must_not') = 0").alias("accepted"),
         )
         .where("accepted")
@@ -98,26 +92,15 @@ def search_phrase(index: TextIndex, requests: DataFrame) -> DataFrame:
     """The documents in which the query's tokens follow one another within one value, with their ``occurrences``.
 
     Each occurrence of a word votes for the position where the phrase would have to start, and a position with a vote
-    from every word is a match: one join and one aggregate, however long the phrase. If the requests have a column
-    ``slop``, each word may stand up to that many places later than its own.
+    from every word is a match: one join and one aggregate, however long the phrase.
     """
-    sloppy = "slop" in requests.columns
     terms = requests.withColumn("phrase", tokens("query_text")).select(
-        "request_id",
-        "property",
-        F.size("phrase").alias("length"),
-        F.posexplode("phrase").alias("offset", "token"),
-        *(["slop"] if sloppy else []),
+        "request_id", "property", F.size("phrase").alias("length"), F.posexplode("phrase").alias("offset", "token")
     )
-    votes = salted_join(index.occurrences(terms), terms, TERM)
-    start, voters = F.col("position") - F.col("offset"), F.count("*")
-    if sloppy:
-        start = F.explode(F.sequence(F.greatest(start - F.col("slop"), -F.col("length")), start))
-        voters = F.least(F.countDistinct("offset"), F.countDistinct("position"))
     return (
-        votes.withColumn("start", start)
-        .groupBy(*HIT, "value_no", "start", "length")
-        .agg(voters.alias("voters"))
+        salted_join(index.occurrences(terms), terms, TERM)
+        .groupBy(*HIT, "value_no", F.col("position") - F.col("offset"), "length")
+        .agg(F.count("*").alias("voters"))
         .where("voters = length")
         .groupBy(*HIT)
         .agg(F.count("*").alias("occurrences"))
@@ -138,14 +121,12 @@ def highlight_hits(
     entries = (
         spread(prefilter(documents, hits, DOCUMENT_KEY))
         .select(*DOCUMENT_KEY, F.inline(count_entries(F.col("props"))))
-        .withColumn("words", F.array_distinct(words("literal")))
+        .withColumn("present", distinct_tokens("literal"))
     )
     return (
         salted_join(entries, hits, DOCUMENT_KEY)
-        .where("searched IS NULL OR searched = property")
-        .withColumn("marked", evaluated_once(spellings(F.col("words"), F.col("wanted"))))
-        .where("size(marked) > 0")
-        .select(*HIT, *VALUE, highlight("literal", F.col("marked"), tags).alias("highlighted"))
+        .where("(searched IS NULL OR searched = property) AND arrays_overlap(present, wanted)")
+        .select(*HIT, *VALUE, highlight("literal", F.col("wanted"), tags).alias("highlighted"))
     )
 
 

@@ -10,94 +10,112 @@ from pyspark.sql import functions as F
 
 from quadmill.functions.text import tokens
 from quadmill.operators.postings import TextIndex
+from quadmill.operators.regex_matching import tokens_by_regex
 from quadmill.operators.search import HIT
-from quadmill.plans.joins import salted_join
+from quadmill.plans.joins import salted_join, union_all
+from quadmill.plans.python_tasks import send_code_with_tasks
+from quadmill.plans.sizing import input_bytes
 from quadmill.plans.staging import stage
 from quadmill.schemas import TERM
 
-PATTERN_KINDS = ("prefix", "wildcard", "regex", "range")
 MAX_EDITS = 2
+# A word that allows more edits than this meets all tokens of its field, instead of those of each possible length.
+_LISTED_LENGTHS = 16
+# Regular expressions meet the vocabulary in groups of about this size on disk.
+_GROUP_BYTES = 16 << 20
 
 
 def search_pattern(index: TextIndex, requests: DataFrame) -> DataFrame:
-    """The documents with a token that `expand_patterns` picks, with their distinct ``tokens`` and ``occurrences``."""
-    requests = requests.where(F.col("kind").isin(*PATTERN_KINDS))
-    terms = stage(expand_patterns(index.vocabulary(requests), requests))
-    return (
-        salted_join(index.frequencies(terms), terms, TERM)
-        .groupBy(*HIT)
-        .agg(F.count("*").alias("tokens"), F.sum("tf").alias("occurrences"))
+    """The documents with a token that ``query_text`` picks, with their distinct ``tokens`` and ``occurrences``.
+
+    A ``prefix`` is taken literally. In a ``wildcard``, ``*`` is any run of characters and ``?`` one. A ``regex`` must
+    match the whole token. A ``range`` reads ``low TO high`` and includes both. Case matters only in a regex. Empty and
+    malformed texts, and any other ``kind``, pick nothing.
+    """
+    quoted = r"regexp_replace(lowered, r'[\p{Punct}&&[^*?]]', r'\\$0')"
+    selectors = (
+        requests.where("query_text != ''")
+        .selectExpr("*", "lower(query_text) AS lowered", "split(lower(query_text), ' to ') AS bounds")
+        .where("kind IN ('prefix', 'wildcard', 'regex') OR (kind = 'range' AND size(bounds) = 2)")
+        .selectExpr(
+            "request_id AS selector",
+            "property",
+            "IF(kind = 'wildcard', 'regex', kind) AS kind",
+            f"CASE kind WHEN 'wildcard' THEN replace(replace({quoted}, '?', '.'), '*', '.*')"
+            " WHEN 'regex' THEN query_text WHEN 'range' THEN bounds[0] ELSE lowered END AS text",
+            "get(bounds, 1) || char(0) AS high",
+        )
     )
+    matched = _matches(index, selectors, _by_order, _by_regex)
+    return matched.groupBy(*HIT).agg(F.count("*").alias("tokens"), F.sum("tf").alias("occurrences"))
 
 
 def search_fuzzy(index: TextIndex, requests: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """The documents with a token like the query's single word, with the closest such ``token`` and its ``edits``."""
-    terms = stage(expand_fuzzy(index.vocabulary(requests), requests.withColumn("max_edits", F.lit(max_edits))))
+    selectors = (
+        requests.withColumn("words", tokens("query_text"))
+        .where("array_size(words) = 1")
+        .selectExpr("request_id AS selector", "property", "'fuzzy' AS kind", "get(words, 0) AS text")
+        .withColumn("leeway", F.lit(max_edits))
+    )
     return (
-        salted_join(index.frequencies(terms), terms, TERM)
+        _matches(index, selectors, _by_likeness)
         .groupBy(*HIT)
         .agg(F.min(F.struct("edits", "token")).alias("closest"))
         .select(*HIT, "closest.token", "closest.edits")
     )
 
 
-def expand_patterns(vocabulary: DataFrame, requests: DataFrame) -> DataFrame:
-    """The terms that each request's ``query_text`` picks, by its ``kind``. Empty and malformed texts pick none.
+def select_tokens(vocabulary: DataFrame, selectors: DataFrame) -> DataFrame:
+    """The terms of a staged vocabulary that each ``selector`` picks within its ``property``, by ``kind`` and ``text``.
 
-    ``prefix`` is taken literally. In a ``wildcard``, ``*`` is any run of characters and ``?`` one. A ``regex`` must
-    match the whole token. A ``range`` reads ``low TO high`` and includes both. Case matters only in a regex.
-    A token meets only the requests that allow its first character.
+    The kinds are a single ``token``, a ``prefix``, a ``range`` up to but not including ``high``, a ``regex``, and a
+    ``fuzzy`` word with up to ``leeway`` edits.
     """
-    patterns = (
-        requests.where("query_text != ''")
-        .selectExpr("request_id", "property", "kind", "query_text", "lower(query_text) AS text")
-        .selectExpr("*", "split(text, ' to ') AS bounds", r"regexp_replace(text, r'[%_\\]', r'\\$0') AS quoted")
-        .selectExpr(
-            "*",
-            "CASE kind WHEN 'prefix' THEN quoted || '%' WHEN 'wildcard' THEN translate(quoted, '*?', '%_') END AS mask",
-            r"IF(kind = 'regex', r'\A(?:' || query_text || r')\z', NULL) AS regex",
-            "IF(kind = 'range' AND size(bounds) = 2, get(bounds, 0), NULL) AS low",
-            "get(bounds, 1) AS high",
-        )
-        .where(f"mask IS NOT NULL OR low <= high OR ({_compiles('regex')} AND {_compiles('query_text')})")
-        .selectExpr(
-            "request_id",
-            "property",
-            "mask",
-            "regex",
-            "low",
-            "high",
-            "CASE WHEN kind = 'prefix' OR (kind = 'wildcard' AND left(text, 1) NOT IN ('*', '?'))"
-            " OR left(low, 1) = nullif(left(high, 1), '') THEN left(text, 1) ELSE '' END AS initial",
-        )
-    )
-    probes = vocabulary.withColumn("initial", F.explode(F.array(F.left("token", F.lit(1)), F.lit(""))))
-    return (
-        salted_join(probes, patterns, ["property", "initial"])
-        .where("coalesce(token LIKE mask, token RLIKE regex, token BETWEEN low AND high)")
-        .select("request_id", *TERM)
-    )
+    named = selectors.where("kind = 'token'").selectExpr("selector", "property", "text AS token")
+    picked = [pick(vocabulary, selectors) for pick in (_by_order, _by_regex, _by_likeness)]
+    return union_all([salted_join(vocabulary, named, TERM), *picked]).select("selector", *TERM)
 
 
-def expand_fuzzy(vocabulary: DataFrame, requests: DataFrame) -> DataFrame:
-    """The terms within the Levenshtein distance ``max_edits`` of a one-word ``query_text``, with their ``edits``.
+def _matches(index: TextIndex, selectors: DataFrame, *picks) -> DataFrame:
+    postings = index.postings(selectors)
+    vocabulary = postings.vocabulary()
+    terms = stage(union_all(pick(vocabulary, selectors) for pick in picks).withColumnRenamed("selector", "request_id"))
+    return salted_join(postings.frequencies(terms), terms, TERM)
 
-    A token meets only the words whose length is close enough to its own.
-    """
-    asked = (
-        requests.withColumn("words", tokens("query_text"))
-        .where("array_size(words) = 1")
-        .selectExpr("request_id", "property", "max_edits", "get(words, 0) AS word")
-        .withColumn("length", F.explode(F.expr("sequence(length(word) - max_edits, length(word) + max_edits)")))
-    )
+
+def _by_order(vocabulary: DataFrame, selectors: DataFrame) -> DataFrame:
+    """Prefixes and ranges. A token meets only those that allow its first character."""
+    initial = "IF(kind = 'prefix' OR left(text, 1) = left(high, 1), left(text, 1), '') AS initial"
+    asked = selectors.where("kind IN ('prefix', 'range')").selectExpr("selector", "property", "kind", "text", "high", initial)
+    probes = vocabulary.selectExpr("*", "explode(array_distinct(array(left(token, 1), ''))) AS initial")
     return (
-        salted_join(vocabulary.withColumn("length", F.length("token")), asked, ["property", "length"])
-        .withColumn("edits", F.levenshtein("token", "word"))
-        .where("edits <= max_edits")
-        .select("request_id", *TERM, "edits")
+        salted_join(probes, asked, ["property", "initial"])
+        .where("IF(kind = 'prefix', startswith(token, text), token >= text AND coalesce(token < high, true))")
+        .select("selector", *TERM)
     )
 
 
-def _compiles(column: str) -> str:
-    """A test for a well-formed regular expression; matching with any other would fail the whole job."""
-    return f"try_reflect('java.util.regex.Pattern', 'compile', {column}) IS NOT NULL"
+def _by_regex(vocabulary: DataFrame, selectors: DataFrame) -> DataFrame:
+    """Each expression is compiled once for each group of its field's tokens."""
+    groups = input_bytes(vocabulary) // _GROUP_BYTES + 1
+    asked = selectors.where("kind = 'regex'").select("selector", "property", "text")
+    searched = salted_join(vocabulary, asked.select("property").distinct(), ["property"], "semi")
+    dealt = searched.selectExpr(*TERM, f"pmod(hash(token), {groups}) AS share")
+    repeated = asked.selectExpr("*", f"explode(sequence(0, {groups - 1})) AS share")
+    send_code_with_tasks()
+    met = dealt.groupBy("property", "share").cogroup(repeated.groupBy("property", "share"))
+    return met.applyInArrow(tokens_by_regex, "selector bigint, property string, token string")
+
+
+def _by_likeness(vocabulary: DataFrame, selectors: DataFrame) -> DataFrame:
+    """Words within a Levenshtein distance, with their ``edits``. A token meets only those of about its own length."""
+    lengths = f"IF(leeway > {_LISTED_LENGTHS}, array(NULL), sequence(length(text) - leeway, length(text) + leeway))"
+    asked = selectors.where("kind = 'fuzzy'").select("selector", "property", "text", "leeway")
+    probes = vocabulary.selectExpr("*", "explode(array(length(token), NULL)) AS length")
+    return (
+        salted_join(probes, asked.withColumn("length", F.explode(F.expr(lengths))), ["property", "length"])
+        .withColumn("edits", F.levenshtein("token", "text"))
+        .where("edits <= leeway")
+        .select("selector", *TERM, "edits")
+    )

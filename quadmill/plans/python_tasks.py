@@ -15,14 +15,14 @@ from pyspark.sql.types import StructType
 ROWS_PER_BATCH = 2000
 
 
-def map_rows(frame: DataFrame, helper: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str) -> DataFrame:
-    """Stream each partition through ``helper`` as tuples. Rows travel in Arrow batches, in both directions.
+def send_code_with_tasks() -> None:
+    """Have the functions that a task uses travel along with it, so that executors need no copy of this package."""
+    cloudpickle.register_pickle_by_value(sys.modules[__name__.partition(".")[0]])
+
 
-    The helper's module is sent along with the task, so executors need no copy of this package. That module must
-    import nothing else from it.
-    """
-    function = getattr(helper, "func", helper)
-    cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
+def map_rows(frame: DataFrame, helper: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str) -> DataFrame:
+    """Stream each partition through ``helper`` as tuples. Rows travel in Arrow batches, in both directions."""
+    send_code_with_tasks()
     result_type = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(result_type)
 

@@ -73,7 +73,18 @@ def search_fuzzy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_query_string(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The scored hits of the free-form queries. Malformed ones are written to a table with the reason."""
-    answered = query_string.search_query_string(_index(spark, data_dir), _requests(spark, data_dir, "query_string"))
+    documents = read_documents(spark, data_dir)
+    requests = _requests(spark, data_dir, "query_string")
+    answered = query_string.search_query_string(DocumentScan(documents), documents, requests)
+    write_table(answered.malformed, f"{output_folder(spark, output)}/malformed")
+    return answered.hits
+
+
+def search_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The ranked and capped hits of each query string, with versions and highlights. Malformed ones go to a table."""
+    documents = read_documents(spark, data_dir)
+    requests = read_table(spark, data_dir, "query_requests")
+    answered = query_string.search_documents(DocumentScan(documents), documents, requests)
     write_table(answered.malformed, f"{output_folder(spark, output)}/malformed")
     return answered.hits
 

@@ -48,4 +48,10 @@ TABLE_SCHEMAS = {
         "request_id bigint, property string, lon double, lat double, radius double, radius_unit string, "
         "graph_scope string, context string, max_docs int, query_text string"
     ),
+    "query_requests": (
+        "request_id bigint, query_text string, property string, subject string, max_docs int, highlight boolean"
+    ),
+    "shape_requests": (
+        "request_id bigint, property string, relation string, wkt string, graph_scope string, context string"
+    ),
 }

@@ -10,14 +10,13 @@ from quadmill.operators.postings import (
     POSTING_KEY,
     POSTINGS_SCHEMA,
     TOTALS_SCHEMA,
-    Wanted,
+    Postings,
     build_postings,
     field_totals,
-    weigh,
 )
 from quadmill.plans.joins import union_all
 from quadmill.plans.staging import write_table
-from quadmill.schemas import DOCUMENT_KEY, TERM
+from quadmill.schemas import DOCUMENT_KEY
 from quadmill.storage.keyed_table import KeyedTable
 from quadmill.storage.layers import Snapshot
 from quadmill.storage.search_index import SearchIndex
@@ -57,19 +56,19 @@ class PostingsTable(KeyedTable):
         return self._read(self.snapshot().layers[-1:], "totals", TOTALS_SCHEMA)
 
     def frequencies(self, terms: DataFrame) -> DataFrame:
-        return self._postings_of(terms).drop("positions")
+        return self._current().frequencies(terms)
 
     def weights(self, terms: DataFrame) -> DataFrame:
-        return weigh(self.frequencies(terms), self.totals())
+        return self._current().weights(terms)
 
     def occurrences(self, terms: DataFrame) -> DataFrame:
-        return self._postings_of(terms).select(*POSTING_KEY, F.inline("positions"))
+        return self._current().occurrences(terms)
 
-    def vocabulary(self, fields: DataFrame) -> DataFrame:
-        return self.rows().where(Wanted.from_fields(fields).has_property()).select(*TERM).distinct()
+    def postings(self, fields: DataFrame) -> Postings:
+        return self._current().postings(fields)
 
-    def _postings_of(self, terms: DataFrame) -> DataFrame:
-        return Wanted.from_terms(terms).narrow(self.rows(), terms)
+    def _current(self) -> Postings:
+        return Postings(self.rows(), self.totals())
 
     def _write_rows(self, layer: str, rows: DataFrame, *carried_totals: DataFrame) -> DataFrame:
         written = write_table(rows.orderBy(*POSTING_KEY), self._path(layer, "rows"))

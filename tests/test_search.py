@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quadmill.functions.text import tokens
-from quadmill.operators import search
+from quadmill.operators import names, postings, search, term_patterns
 from quadmill.operators.postings import DocumentScan
 from quadmill.operators.query_string import search_query_string
 from quadmill.operators.query_syntax import QuerySyntaxError, parse_query
@@ -16,6 +16,7 @@ NAMES = {"d1": "red widget", "d2": "red red bolt", "d3": "blue widget with red t
 # Worked out by hand from the BM25 formula, with four documents of mean length three.
 RED = {"d1": 0.412992, "d2": 0.490428, "d3": 0.280245}
 WIDGET = {"d1": 0.802591, "d3": 0.544616}
+BOLT = 1.203973
 BOTH = {uri: RED[uri] + WIDGET[uri] for uri in WIDGET}
 
 
@@ -69,28 +70,96 @@ def test_query_strings(spark, index):
         "/b.+/^4": {"d2": 4, "d3": 4},
         "[bolt TO gear}": {"d2": 1},
         "{widget TO *]": {"d3": 1},
-        "widgets~1": {uri: score / 2 for uri, score in WIDGET.items()},
+        "widgets~1": {"d1": 1, "d3": 1},
+        "wixxxt~3": {"d1": 1, "d3": 1},
+        "x~99999999999": dict.fromkeys(NAMES, 1),
+        '"red red bolt"~2': {"d2": RED["d2"] + BOLT},
+        '"red bolt bolt"~9': {},
+        r"w\*d*": {},
+        "(" * 200 + "red" + " -bolt)" * 200: {"d1": RED["d1"], "d3": RED["d3"]},
+        "uri:d4 context:nul?^2": {"d1": 2, "d2": 2, "d3": 2, "d4": 3},
         "wigdet~1": {},
-        "<a:na.me>:red": RED,
-        r"p_a\:na\^me:(widget && r?d)": {uri: score + 1 for uri, score in WIDGET.items()},
-        "<a:other>:red": {},
+        r"p_a\:na\^me:red": RED,
+        r"p_a\:na\^me:(widget AND r?d)": {uri: score + 1 for uri, score in WIDGET.items()},
+        "other:red": {},
         "-red": {},
         "red AND (": {},
     }
-    answered = search_query_string(index, requests_for(spark, scored))
+    answered = search_query_string(index, corpus(spark), requests_for(spark, scored))
     for text, scores in scores_by_text(answered.hits, scored).items():
         assert scores == pytest.approx(scored[text], abs=5e-6), text
     assert rows(answered.malformed, "request_id") == [(len(scored) - 1,)]
 
 
 @pytest.mark.parametrize(
-    "text", ['"open', "(a", "a)", "()", "AND a", "a OR", "a AND OR b", "[a TO", "f:", "(" * 40 + "a" + ")" * 40]
+    "text",
+    [
+        *['"open', "(a", "a)", "()", "AND a", "a OR", "a AND OR b", "[a TO", "f:", "", "a^", "a\\", "/(/", "/a)(b/"],
+        *["(a)(b)", "+ a", "+-a", "NOT", "NOT NOT a", '"a"~', "(a)~1", "a:b:c", "[ a TO b]", "a^1."],
+    ],
 )
 def test_malformed_query_strings(text):
     with pytest.raises(QuerySyntaxError):
         parse_query(text)
 
 
+def saved(spark, *requests: tuple):
+    return table(spark, [(number, *request) for number, request in enumerate(requests)], TABLE_SCHEMAS["search_requests"])
+
+
+def test_boolean_clauses(spark, index):
+    clauses = [
+        [("must", None, "red", 2.0), ("should", None, "Widget", None), ("must_not", "a:na.me", "trim", None)],
+        [("must", None, "red", None), ("must", None, "gear", None)],
+        [("must_not", None, "red", None)],
+    ]
+    found = search.search_boolean(index, saved(spark, *(("boolean", None, None, None, None, own) for own in clauses)))
+    scores = 2 * RED["d1"] + WIDGET["d1"], 2 * RED["d2"]
+    assert rows(found, "request_id", "uri") == [(0, "d1"), (0, "d2")]
+    assert [score for _, score in rows(found, "uri", "score")] == pytest.approx(scores, abs=5e-6)
+
+
+def test_patterns(spark, index):
+    asked = [("prefix", "WI"), ("wildcard", "*E?"), ("regex", "b(olt|lue)"), ("range", "Gear TO green")]
+    asked += [("regex", "(open"), ("regex", "RED"), ("wildcard", "r.d"), ("range", "a to b to c"), ("terms", "red")]
+    assert rows(term_patterns.search_pattern(index, saved(spark, *asked)).drop("context")) == [
+        *[(0, "d1", 1, 1), (0, "d3", 2, 2)],
+        *[(1, "d1", 2, 2), (1, "d2", 1, 2), (1, "d3", 2, 2), (1, "d4", 1, 1)],
+        *[(2, "d2", 1, 1), (2, "d3", 1, 1)],
+        (3, "d4", 2, 2),
+    ]
+
+
+def test_no_pattern_stalls_or_overflows_on_a_huge_token(spark):
+    index = DocumentScan(corpus(spark, {"d": "ab" * 50_000}))
+    asked = saved(spark, ("regex", "(a|b)+"), ("regex", "((a|b)*)*c"), ("wildcard", "*a" * 20 + "*c"), ("wildcard", "*b"))
+    assert rows(term_patterns.search_pattern(index, asked), "request_id") == [(0,), (3,)]
+
+
+def test_a_query_string_tokenises_the_documents_once(spark, monkeypatch):
+    stored, passes, fields = corpus(spark), [], postings._fields
+    monkeypatch.setattr(postings, "_fields", lambda source, wanted: passes.append(source) or fields(source, wanted))
+    answered = search_query_string(DocumentScan(stored), stored, requests_for(spark, ['red "red bolt" w* gaer~']))
+    assert answered.hits.count() == 4 and sum(source is stored for source in passes) == 1
+
+
+def test_the_closest_token_of_a_fuzzy_search(spark, index):
+    found = term_patterns.search_fuzzy(index, saved(spark, ("fuzzy", "Bold"), ("fuzzy", "greer"), ("fuzzy", "two words")))
+    assert rows(found.drop("context")) == [(0, "d2", "bolt", 1), (1, "d4", "green", 1)]
+
+
+def test_ranks_and_counts(spark, index):
+    asked = saved(spark, ("terms", "red", None, None, 2), ("terms", "red", None, "d3", 0), ("terms", "absent"))
+    assert rows(search.top_hits(index, asked), "request_id", "rank", "uri") == [(0, 1, "d2"), (0, 2, "d1"), (1, 1, "d3")]
+    assert rows(search.count_hits(index, asked)) == [(0, 3, 3), (1, 1, 1), (2, 0, 0)]
+
+
+def test_a_typed_name_finds_the_best_document_with_all_its_words(spark, index):
+    typed = table(spark, [(1, "WIDGET, red"), (2, "trim widget"), (3, "red gear")], "lookup_id bigint, name_text string")
+    matched = names.match_names(index, typed, "a:na.me").where("uri IS NOT NULL")
+    assert rows(matched, "lookup_id", "uri") == [(1, "d1"), (2, "d3")]
+
+
 def test_highlights_keep_everything_but_the_tags(spark):
     astral = "\N{MATHEMATICAL BOLD SMALL A}"
     texts = corpus(spark, {"a": f"Red,red\nRED <reddish> {astral}red red{astral} $1 \U0001f600red"})
