@@ -49,7 +49,7 @@ class BlockMaxIndex(NamedTuple):
         return cls(terms[starts][firsts], lists, list_max, blocks, block_max, weights, block_size, block_count)
 
     def search(self, queries: Ragged, threshold: float) -> list[tuple[int, int, float]]:
-        """Every query number, item number and score from the threshold on. A query is a row of distinct term numbers."""
+        """Every query number, item number and score from the threshold on. A query lists distinct term numbers."""
         # A query has a pivot only if the maxima of its lists add up to the threshold.
         bounds = Ragged(self.list_max[queries.values], queries.offsets).reduce(np.add)
         live = np.flatnonzero(bounds >= threshold - _ROUNDING)

@@ -144,8 +144,9 @@ def audit_conversations(formatted: DataFrame, template: ChatTemplate) -> DataFra
     """Read the output of `format_turns` back, and give digests per conversation to compare with its source.
 
     ``turns_sha256`` covers the role and text of each turn that the formatted text parses into, each followed by a line
-    end. ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the loss mask. ``valid`` says that no turn has
-    a problem. SHA-256 cannot be split, so one task reads a conversation in order, holding a batch of turns at a time.
+    end. ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the loss mask. ``valid`` says that no turn
+    has a problem. SHA-256 cannot be split, so one task reads a conversation in order, holding a batch of turns at a
+    time.
     """
     text = F.array_join(F.col("segments.text"), "")
     masked = F.filter("segments", lambda segment: segment["loss"])["text"]

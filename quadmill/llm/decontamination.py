@@ -50,9 +50,10 @@ def find_leaks(
     """A row for each document and each item (``item_id``, ``question``, ``answer``) that it gives away.
 
     All items that ``score`` at least ``min_score`` for a passage are retrieved. ``question_overlap`` and
-    ``answer_overlap`` are the shares of their three-word runs that the passage holds, and null for a part without words;
-    a shorter part is one run. An item has leaked if ``overlap``, the share over both parts, reaches ``min_overlap``. The
-    row describes the passage with the most overlap, the first on a tie, which starts at ``first_word``.
+    ``answer_overlap`` are the shares of their three-word runs that the passage holds, and null for a part without
+    words; a shorter part is one run. An item has leaked if ``overlap``, the share over both parts, reaches
+    ``min_overlap``. The row describes the passage with the most overlap, the first on a tie, which starts at
+    ``first_word``.
 
     Case and punctuation do not count. Null and empty texts, and items without words, match nothing. Repeated items are
     indexed once, repeated documents are reported each time, and other columns are ignored. No document is shuffled:
@@ -83,7 +84,9 @@ def _weigh_items(items: DataFrame) -> tuple[DataFrame, int]:
     for part in ("question", "answer"):
         words = map_texts(lambda texts: normalised_words(texts).to_arrow(), "array<bigint>")
         items = items.withColumn("text", F.col(part)).withColumn(part, words).drop("text")
-    items = items.withColumns({"row_id": F.monotonically_increasing_id(), "length": F.size("question") + F.size("answer")})
+    items = items.withColumns(
+        {"row_id": F.monotonically_increasing_id(), "length": F.size("question") + F.size("answer")}
+    )
     items, totals = stage_measured(items, words=F.sum("length"), filled=F.count_if(F.col("length") > 0))
     count, words = totals["filled"], totals["words"] or 0
 

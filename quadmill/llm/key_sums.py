@@ -91,5 +91,8 @@ def sum_values(
         .agg(F.count("*").alias("n_joined"), F.sum("value").alias("joined"))
     )
     return rows.join(rest, "row_id", "left").selectExpr(
-        "doc_id", "n_keys", "n_keys - n_rare + coalesce(n_joined, 0) AS n_valued", "total + coalesce(joined, 0) AS total"
+        "doc_id",
+        "n_keys",
+        "n_keys - n_rare + coalesce(n_joined, 0) AS n_valued",
+        "total + coalesce(joined, 0) AS total",
     )

@@ -72,7 +72,7 @@ class WordModel:
         return cls(counts, sizes["tokens"] or 0, sizes["rows"])
 
     def score(self, docs: DataFrame, max_frequent: int = MAX_FREQUENT) -> DataFrame:
-        """``n_tokens``, how many of them are known, and their log10 probability with half a count added to each word."""
+        """``n_tokens``, how many are known, and their log10 probability with half a count added to each word."""
         gains = self.counts.withColumn("value", F.log10(2 * F.col("count") + 1))
         frequent = (F.col("count") >= self.tokens / max_frequent) & (F.octet_length("key") <= _FREQUENT_WORD_BYTES)
         unknown = math.log10(0.5 / (self.tokens + 0.5 * (self.distinct + 1)))
@@ -157,7 +157,9 @@ def _descend(steps: Column) -> Column:
     """Escape from the longest known context until one has seen the byte, leaving out the bytes of those before it."""
 
     def state(probability: Column, found: Column, mass: Column, kinds: Column) -> Column:
-        return F.struct(probability.alias("probability"), found.alias("found"), mass.alias("mass"), kinds.alias("kinds"))
+        return F.struct(
+            probability.alias("probability"), found.alias("found"), mass.alias("mass"), kinds.alias("kinds")
+        )
 
     def visit(before: Column, step: Column) -> Column:
         total, kinds = step["total"] - before["mass"], step["kinds"] - before["kinds"]

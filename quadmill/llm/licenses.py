@@ -1,8 +1,8 @@
 """Find licence texts and notices anywhere in documents, by the Dice coefficient over word bigrams.
 
-A passage with ``a`` bigrams, ``c`` of them shared with a template of ``b``, scores ``2c / (a + b)``. To reach a threshold
-``t`` it needs ``b * t / (2 - t) <= c`` and ``a <= b * (2 - t) / t``. These size bounds rule out nearly every template for
-nearly every document before any passage is scored.
+A passage with ``a`` bigrams, ``c`` of them shared with a template of ``b``, scores ``2c / (a + b)``. To reach a
+threshold ``t`` it needs ``b * t / (2 - t) <= c`` and ``a <= b * (2 - t) / t``. These size bounds rule out nearly every
+template for nearly every document before any passage is scored.
 """
 
 from __future__ import annotations
@@ -29,7 +29,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None,
 
     A finding is a passage that reaches the threshold: its ``license``, ``dice``, ``first_word`` and ``n_words``. Of
     overlapping passages only the one that shares the most bigrams with its template, weighted by the coefficient, is
-    reported; ties go to the licence that sorts first. Case, punctuation, layout and the spelling "licence" do not count.
+    reported; ties go to the licence that sorts first. Case, punctuation, layout and the spelling "licence" do not
+    count.
 
     Nothing is shuffled and every row stays, repeated ones included. A null or empty text has no findings. Columns that
     have the name of an added one are replaced.

@@ -139,7 +139,8 @@ def _repeated_words(words: Column) -> Column:
 
     def covered(ordered: Column) -> Column:
         def has_twin(window: Column, rank: Column) -> Column:
-            return (F.get(ordered, rank - 1)["key"] == window["key"]) | (F.get(ordered, rank + 1)["key"] == window["key"])
+            before, after = (F.get(ordered, rank + step)["key"] == window["key"] for step in (-1, 1))
+            return before | after
 
         spans = F.transform(F.filter(ordered, has_twin)["place"], lambda place: F.array(place, place + 1, place + 2))
         return F.size(F.array_distinct(F.flatten(spans)))

@@ -59,7 +59,7 @@ def with_quality(docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def pack(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The pieces of sequences of 1024 tokens, with a checksum of their ids. The folder defaults to ``TOKENIZER_DIR``."""
+    """The pieces of sequences of 1024 tokens, with checksums. The folder defaults to ``TOKENIZER_DIR``."""
     definition = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE).read_text(encoding="utf-8")
     packer = Packer(BytePairEncoder(definition))
     checksum = F.crc32(packer.widen(F.col("packed_ids"))).alias("ids_crc32")

@@ -107,10 +107,10 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit on a sample of at most ``max_rows`` of the documents to which ``labels`` gives a ``label`` of 0 or 1.
 
-    The features are the n-grams whose G statistic against the label reaches ``min_significance`` (by default p = 0.001),
-    and at most ``max_features`` of them, which bounds the model. ``penalty`` is the weight of the L2 regulariser against
-    the summed loss. Equal texts count once. Without both classes, or without any telling n-gram, the model gives every
-    text the smoothed share of toxic labels.
+    The features are the n-grams whose G statistic against the label reaches ``min_significance`` (by default p =
+    0.001), and at most ``max_features`` of them, which bounds the model. ``penalty`` is the weight of the L2
+    regulariser against the summed loss. Equal texts count once. Without both classes, or without any telling n-gram,
+    the model gives every text the smoothed share of toxic labels.
     """
     with scratch_scope(docs.sparkSession):
         examples = labelled_sample(docs, labels, max_rows).distinct()

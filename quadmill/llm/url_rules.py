@@ -1,7 +1,7 @@
 """Allow and block rules for URLs, looked up by short hash prefixes.
 
-A URL is expanded into expressions, each a suffix of its host followed by a prefix of its path. They meet the rules in an
-equi-join on the first bytes of their SHA-256 digests, so the cost does not grow with the number of rules. The full
+A URL is expanded into expressions, each a suffix of its host followed by a prefix of its path. They meet the rules in
+an equi-join on the first bytes of their SHA-256 digests, so the cost does not grow with the number of rules. The full
 digest then weeds out chance collisions.
 """
 
@@ -40,7 +40,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", prefi
     listed = rules.select(_digest(F.col("host"), F.col("path")).alias("listed"), choice.alias("choice"))
 
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, part) for part in (1, 2))
-    suffixes = F.transform(_integers(labels), lambda count: F.call_function("substring_index", F.col("host"), F.lit("."), -count))
+    suffixes = F.transform(
+        _integers(labels), lambda count: F.call_function("substring_index", F.col("host"), F.lit("."), -count)
+    )
     prefixes = F.transform(_integers(lengths), lambda length: F.left("path", length))
     expressions = (
         pages.select("page_id", ascii_lower(host).alias("host"), path.alias("path"))

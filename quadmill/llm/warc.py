@@ -97,7 +97,9 @@ def _members(date: str, level: int, batches: Iterator[pa.RecordBatch]) -> Iterat
             yield pa.record_batch([pa.array([member[:-1] for member in ended], pa.binary())], ["member"])
 
 
-def _record(date: str, page_id: int | None, url: str | None, payload: bytes, content: bytes, original: int | None) -> bytes:
+def _record(
+    date: str, page_id: int | None, url: str | None, payload: bytes, content: bytes, original: int | None
+) -> bytes:
     fields = {
         "WARC-Type": "response" if original is None else "revisit",
         "WARC-Record-ID": f"<urn:page:{page_id}:{content[:8].hex()}>",

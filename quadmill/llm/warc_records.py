@@ -28,7 +28,7 @@ class Record(NamedTuple):
 
 
 class Span(NamedTuple):
-    """A run of bytes in an archive: either the place of a ``record``, or a gap with the ``problem`` found at its start."""
+    """A run of bytes in an archive: the place of a ``record``, or a gap with the ``problem`` at its start."""
 
     offset: int
     length: int

@@ -37,11 +37,14 @@ def test_block_max_wand_retrieves_exactly_what_scoring_everything_does(block_siz
 
 @pytest.mark.parametrize("shard_words", [2000, 1_000_000])
 def test_items_are_found_at_any_place_and_clean_texts_are_left_alone(spark, shard_words):
-    leaking = [f"{prose(n, 17 * n)} {question.upper()}?\n{answer}. {prose(-n, n % 3 * 90)}" for n, question, answer in ITEMS]
+    leaking = [
+        f"{prose(n, 17 * n)} {question.upper()}?\n{answer}. {prose(-n, n % 3 * 90)}" for n, question, answer in ITEMS
+    ]
     shuffled = [" ".join(sorted(question.split())) for _, question, _ in ITEMS]
     docs = corpus(spark, [*leaking, *shuffled, *map(prose, range(50)), *ODD_TEXTS], "item_id", "score")
     found = find_leaks(docs, items(spark, [*ITEMS, ITEMS[0], (50, None, "?")]), shard_words=shard_words)
-    assert rows(found, "doc_id", "item_id", "question_overlap", "answer_overlap") == [(n, n, 1.0, 1.0) for n in range(30)]
+    expected = [(n, n, 1.0, 1.0) for n in range(30)]
+    assert rows(found, "doc_id", "item_id", "question_overlap", "answer_overlap") == expected
     assert [score for score, in rows(found, "score")] == pytest.approx([1.0] * 30)
 
 

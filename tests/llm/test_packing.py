@@ -18,7 +18,9 @@ from quadmill.llm.packing import Packer, hilbert_keys
 from quadmill.llm.tokens import BytePairEncoder
 from tests.llm.support import ODD_TEXTS, corpus, prose
 
-PARTS = ["a", "The", " ", "  ", "\n", "\t", "'s", "'", "é", "ß", "\u00a0", "\u2028", "\x85", "中", "12", "!", "<|endoftext|>"]
+PARTS = [
+    "a", "The", " ", "  ", "\n", "\t", "'s", "'", "é", "ß", "\u00a0", "\u2028", "\x85", "中", "12", "!", "<|endoftext|>"
+]
 
 
 @pytest.fixture(scope="module")
@@ -60,7 +62,8 @@ def test_the_curve_visits_every_cell_once_in_unit_steps(dimensions, bits):
 
 def test_every_id_lies_in_one_piece_and_sequences_are_full(either_session, plain_ids):
     texts = [*ODD_TEXTS, *(prose(n, 40 * n) for n in range(20)), *[prose(3)] * 5]
-    pieces = queries.pack(corpus(either_session, texts, "position", "row_id")).orderBy("sequence_id", "offset").collect()
+    docs = corpus(either_session, texts, "position", "row_id")
+    pieces = queries.pack(docs).orderBy("sequence_id", "offset").collect()
     ids, position = defaultdict(list), 0
     for piece in pieces:
         own = np.frombuffer(piece.packed_ids, "<u2")
@@ -76,7 +79,9 @@ def test_every_id_lies_in_one_piece_and_sequences_are_full(either_session, plain
 
 
 def test_documents_on_one_topic_are_packed_together(spark, definition):
-    topics = ["river bank water fish boat reed", "stock bond price trade fund loan", "oven flour bread salt yeast crust"]
+    topics = [
+        "river bank water fish boat reed", "stock bond price trade fund loan", "oven flour bread salt yeast crust"
+    ]
     texts = [f"{topics[n % 3]} {topics[n % 3].upper()} {topics[n % 3].title()} {n}" for n in range(90)]
     pieces = Packer(BytePairEncoder(definition)).pieces(corpus(spark, texts)).orderBy("sequence_id", "offset").collect()
     assert len(list(itertools.groupby(piece.doc_id % 3 for piece in pieces))) <= 12
@@ -86,5 +91,7 @@ def test_sequences_are_padded_and_repeated_rows_packed_each_time(spark, definiti
     packer = Packer(BytePairEncoder(definition), length=4, end_id=50256, pad_id=70_000)
     found = packer.sequences(packer.pieces(corpus(spark, [(1, "a b"), (1, "a b")]))).orderBy("sequence_id").collect()
     a, b = plain_ids("a b")
-    assert list(map(tuple, found)) == [(0, [a, b, 50256, a], 4, [1, 1], [0, 3]), (1, [b, 50256, 70_000, 70_000], 2, [1], [0])]
+    assert list(map(tuple, found)) == [
+        (0, [a, b, 50256, a], 4, [1, 1], [0, 3]), (1, [b, 50256, 70_000, 70_000], 2, [1], [0])
+    ]
     assert packer.sequences(packer.pieces(corpus(spark, []))).count() == 0

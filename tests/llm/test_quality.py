@@ -27,7 +27,9 @@ def junk(seed: int) -> str:
 
 
 def test_counts_equal_a_plain_count(spark):
-    texts = [*ODD_TEXTS, "a b c x a b c", "a a a a", "a b", "x\n\nx\n \n \nx\r\nx", "<#> a|b", "A b c a b c", prose(1, 3000)]
+    texts = [
+        *ODD_TEXTS, "a b c x a b c", "a a a a", "a b", "x\n\nx\n \n \nx\r\nx", "<#> a|b", "A b c a b c", prose(1, 3000)
+    ]
     found = corpus(spark, texts).select(text_counts(F.col("text"))).collect()
     assert [tuple(row[0]) for row in found] == [plain_counts(text) for text in texts]
 

@@ -11,7 +11,9 @@ from tests.support import rows, table
 
 
 def judged(spark, urls, rules, **options):
-    pages = table(spark, [(n, url, "extra", "extra") for n, url in urls], "page_id bigint, url string, host string, rule string")
+    pages = table(
+        spark, [(n, url, "extra", "extra") for n, url in urls], "page_id bigint, url string, host string, rule string"
+    )
     return rows(judge_urls(pages, table(spark, rules, RULE_SCHEMA), **options))
 
 

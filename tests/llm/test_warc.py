@@ -6,7 +6,6 @@ import base64
 import gzip
 import hashlib
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -17,7 +16,9 @@ from tests.support import in_order, rows, table
 
 BLOCKS = [prose(n, 30).encode() for n in range(5)]
 RECORDS = [
-    format_record({"WARC-Type": "resource", "WARC-Record-ID": f"<urn:x:{n}>", "WARC-Date": "2024-01-01T00:00:00Z"}, block)
+    format_record(
+        {"WARC-Type": "resource", "WARC-Record-ID": f"<urn:x:{n}>", "WARC-Date": "2024-01-01T00:00:00Z"}, block
+    )
     for n, block in enumerate(BLOCKS)
 ]
 MEMBERS = [gzip_member(record, 6) for record in RECORDS]
@@ -86,7 +87,7 @@ def test_an_archive_gzipped_as_a_whole_is_read():
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.sampled_from([RECORDS, MEMBERS]), st.integers(0, 4), st.integers(0, 400), st.integers(0, 60), st.binary(max_size=9))
+@given(st.sampled_from([RECORDS, MEMBERS]), *(st.integers(0, most) for most in (4, 400, 60)), st.binary(max_size=9))
 def test_damage_to_one_record_loses_no_other_and_no_byte(units, victim, start, removed, inserted):
     harmed = units[victim][:start] + inserted + units[victim][start + removed :]
     data = b"".join([*units[:victim], harmed, *units[victim + 1 :]])
