@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
-Each stage is a function of a session, the documents that the stage before it kept, and the folder of the corpus. All but
-the last return documents; the last returns the pieces of the sequences with their token ids.
+Each stage is a function of a session, the documents that the stage before it kept, and the folder of the corpus. All
+but the last return documents; the last returns the pieces of the sequences with their token ids.
 """
 
 from __future__ import annotations
