@@ -13,13 +13,11 @@ from quadmill.functions.terms import BLANK_PREFIX, digest, hash_strings, is_blan
 from quadmill.operators.statements import distinct_statements
 from quadmill.operators.traversal import connected_components
 from quadmill.plans.joins import SkewedTable, salted_join, union_all
+from quadmill.plans.ranking import number_rows
 from quadmill.plans.staging import stage, stage_measured
 from quadmill.schemas import STATEMENT
 
 _SLOTS = ("s", "o_value", "g")
-# After this many tie-breaks, a highly symmetric structure is told apart by its old labels. It then stays correct and
-# whole, but is no longer recognised as a copy of another.
-MAX_TIE_BREAKS = 8
 
 
 def canonicalise(statements: DataFrame) -> DataFrame:
@@ -32,7 +30,7 @@ def canonicalise(statements: DataFrame) -> DataFrame:
         .join(connected_components(connections.where("source != target")), "node", "left")
         .selectExpr("node", "coalesce(component, node) AS component", "surroundings AS colour")
     )
-    colours = _tell_apart(nodes, joints)
+    colours = _tell_apart(_mark_trees(_number_twins(stage(nodes), statements), joints), joints)
 
     described = stage(colours.join(_surroundings(joints, colours), "node", "left"))
     structures = described.groupBy("component").agg(_fingerprint("colour", "surroundings").alias("structure"))
@@ -76,35 +74,66 @@ def _surroundings(statements: DataFrame, colours: DataFrame | None = None) -> Da
     return mentions.groupBy("node").agg(_fingerprint("slot", *STATEMENT).alias("surroundings"))
 
 
+def _numbered(nodes: DataFrame, *within: str) -> DataFrame:
+    """Each ``node`` with a ``number`` that is its own among the nodes that agree in the given columns."""
+    return number_rows(stage(nodes.select(*within, "node").orderBy(*within, "node")), "number", within).drop(*within)
+
+
+def _number_twins(nodes: DataFrame, statements: DataFrame) -> DataFrame:
+    """Give different colours to *twins*: nodes of one structure whose statements differ in nothing but that node.
+
+    Twins can be swapped freely, so any numbering of them gives the same structure, however many they are.
+    """
+    node = F.col("node")
+    masked = [F.when(~_blank_in(slot).eqNullSafe(node), F.col(slot)).alias(slot) for slot in _SLOTS]
+    mentions = statements.withColumn("node", F.explode(F.array_distinct(_blank_nodes())))
+    kin = mentions.withColumns(dict(zip(_SLOTS, masked))).groupBy("node").agg(_fingerprint(*STATEMENT).alias("kin"))
+    numbered = nodes.join(_numbered(nodes.join(kin, "node"), "component", "kin"), "node")
+    return numbered.select("node", "component", F.concat_ws(" ", "colour", "number").alias("colour"))
+
+
+def _mark_trees(nodes: DataFrame, joints: DataFrame) -> DataFrame:
+    """Add ``in_tree``: whether the node's structure has one link fewer than nodes, and so no cycle."""
+    links = joints.withColumn("node", F.explode(_blank_nodes())).withColumn("other", F.explode(_blank_nodes()))
+    degrees = links.where("node < other").distinct().groupBy("node").count()
+    nodes = stage(nodes.join(degrees, "node", "left").fillna(0, ["count"]))
+    trees = nodes.groupBy("component").agg((F.sum("count") == F.count("*") - 1).alias("in_tree"))
+    return salted_join(nodes.drop("count"), trees, ["component"])
+
+
 def _tell_apart(nodes: DataFrame, joints: DataFrame) -> DataFrame:
     """Refine colours by those of the neighbours until no two nodes of a structure share one.
 
-    Where a pass brings no new colour, the remaining ties are symmetries, and one node of the first tie is singled out.
-    Each structure stops on its own, so its colours do not depend on what else is in the data.
+    Where a pass brings no new colour, the remaining ties are symmetries, and the smallest tie is broken. In a tree its
+    nodes head equal branches, and are all numbered at once; elsewhere one of them is singled out. Each structure stops
+    on its own, so its colours do not depend on what else is in the data.
     """
-    nodes = nodes.selectExpr("*", "0L AS colours_before", "0 AS tie_breaks")
+    nodes = nodes.withColumn("colours_before", F.lit(0))
     settled = []
     while True:
         nodes = stage(nodes)
         ties = (
             nodes.groupBy("component", "colour")
-            .agg(F.count("*").alias("members"), F.min("node").alias("first"))
+            .agg(F.count("*").alias("members"))
             .groupBy("component")
-            .agg(F.count("*").alias("colours"), F.expr("min_by(first, IF(members > 1, colour, NULL))").alias("tied"))
+            .agg(F.count("*").alias("colours"), F.expr("min(IF(members > 1, (members, colour), NULL)).colour AS tied"))
+        )
+        to_break = F.expr("colours = colours_before AND colour = tied")
+        judged, figures = stage_measured(
+            salted_join(nodes, ties, ["component"]), open=F.count("tied"), stuck=F.count_if(to_break)
         )
-        judged, figures = stage_measured(salted_join(nodes, ties, ["component"]), open=F.count("tied"))
         settled.append(judged.where("tied IS NULL").select("node", "component", "colour"))
         if not figures["open"]:
             return union_all(settled)
         unsettled = judged.where("tied IS NOT NULL")
-        mark = (
-            f"CASE WHEN colours > colours_before THEN '' WHEN tie_breaks >= {MAX_TIE_BREAKS} THEN node"
-            " ELSE string(node = tied) END"
-        )
-        nodes = unsettled.join(_surroundings(joints, unsettled), "node").select(
+        refined, mark = unsettled.join(_surroundings(joints, unsettled), "node"), F.lit(None).cast("string")
+        if figures["stuck"]:
+            refined = refined.join(_numbered(judged.where(to_break), "component"), "node", "left")
+            mark = F.expr("IF(in_tree OR number = 1, string(number), NULL)")
+        nodes = refined.select(
             "node",
             "component",
-            F.hex(digest("colour", "surroundings", F.expr(mark))).alias("colour"),
+            "in_tree",
+            F.hex(digest("colour", "surroundings", mark)).alias("colour"),
             F.col("colours").alias("colours_before"),
-            F.expr("tie_breaks + int(colours = colours_before)").alias("tie_breaks"),
         )

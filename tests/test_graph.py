@@ -116,3 +116,14 @@ def test_equal_blank_node_structures_coincide_and_different_ones_do_not(spark):
     }
     alone = canonicalise(statements(spark, address("other", "High"))).collect()
     assert {row[:-1] for row in alone} <= {row[:-1] for row in canonical}
+
+
+def test_copies_of_highly_symmetric_structures_collapse(spark):
+    def copy(name: str) -> list[tuple]:
+        labels = random.Random(name).sample(range(1000), 50)
+        twins = [link(f"_:{name}{end}", "twin", f"_:{name}twin{n}") for n in labels for end in ("left", "right")]
+        branches = [link(f"_:{name}root", "branch", f"_:{name}branch{n}") for n in labels]
+        return twins + branches + [link(f"_:{name}branch{n}", "leaf", f"_:{name}leaf{999 - n}") for n in labels]
+
+    canonical = canonicalise(statements(spark, copy("a") + copy("b")))
+    assert rows(canonical.groupBy("p", "copies").count()) == [("branch", 2, 50), ("leaf", 2, 50), ("twin", 2, 100)]
