@@ -32,32 +32,37 @@ def on_boundary(edges: Column, x: Column, y: Column) -> Column:
 
 
 def covers(edges: Column, x: Column, y: Column) -> Column:
-    """Whether a point lies on a polygon's rings or inside them by the even-odd rule."""
+    """Whether a point lies on a polygon's rings or inside them by the even-odd rule.
+
+    Only the edges that reach the point's height matter.
+    """
     to_the_right = F.filter(edges, lambda edge: _straddles(edge, y) & ((_side(edge, x, y) > 0) == (edge["y2"] > y)))
     return (F.size(to_the_right) % 2 == 1) | on_boundary(edges, x, y)
 
 
-def witness_points(edges: Column, other: Column) -> Column:
-    """Points that stand for every piece into which ``other`` cuts ``edges``: the cuts and the middles between them."""
-
-    def along(edge: Column) -> Column:
-        def cut(by: Column) -> Column:
-            start, end = _side(by, edge["x1"], edge["y1"]), _side(by, edge["x2"], edge["y2"])
-            reaches = _side(edge, by["x1"], by["y1"]) * _side(edge, by["x2"], by["y2"]) <= TOLERANCE
-            return F.when(reaches, F.try_divide(start, start - end))
+def witness_points(edge: Column, other: Column, low: Column, high: Column, margin: float) -> Column:
+    """Points that stand for every piece into which ``other`` cuts an edge between two heights: the cuts and middles."""
 
-        def at(share: Column) -> Column:
-            x, y = (edge[f"{axis}1"] + share * (edge[f"{axis}2"] - edge[f"{axis}1"]) for axis in "xy")
-            return F.struct(x.alias("x"), y.alias("y"))
+    def cut(by: Column) -> Column:
+        start, end = _side(by, edge["x1"], edge["y1"]), _side(by, edge["x2"], edge["y2"])
+        reaches = _side(edge, by["x1"], by["y1"]) * _side(edge, by["x2"], by["y2"]) <= TOLERANCE
+        # An edge that is parallel, or only a point, cuts where its start lies.
+        dx, dy = edge["x2"] - edge["x1"], edge["y2"] - edge["y1"]
+        nearest = F.try_divide((by["x1"] - edge["x1"]) * dx + (by["y1"] - edge["y1"]) * dy, dx * dx + dy * dy)
+        return F.when(reaches, F.coalesce(F.try_divide(start, start - end), nearest))
 
-        def with_middles(shares: Column) -> Column:
-            middles = F.transform(F.slice(shares, 2, F.size(shares)), lambda end, i: (F.get(shares, i) + end) / 2)
-            return F.transform(F.concat(shares, middles), at)
+    def at(share: Column) -> Column:
+        x, y = (edge[f"{axis}1"] + share * (edge[f"{axis}2"] - edge[f"{axis}1"]) for axis in "xy")
+        return F.struct(x.alias("x"), y.alias("y"))
 
-        cuts = F.filter(F.transform(other, cut), lambda share: share.between(0, 1))
-        return F.flatten(F.transform(F.array(F.sort_array(F.array_union(cuts, F.lit([0.0, 1.0])))), with_middles))
+    def with_middles(shares: Column) -> Column:
+        middles = F.transform(F.slice(shares, 2, F.size(shares)), lambda end, i: (F.get(shares, i) + end) / 2)
+        return F.transform(F.concat(shares, middles), at)
 
-    return F.flatten(F.transform(edges, along))
+    limits = F.array(*(F.try_divide(y - edge["y1"], edge["y2"] - edge["y1"]) for y in (low, high)))
+    cuts = F.filter(F.concat(F.transform(other, cut), limits), lambda share: share.between(0, 1))
+    points = F.flatten(F.transform(F.array(F.sort_array(F.array_union(cuts, F.lit([0.0, 1.0])))), with_middles))
+    return F.filter(points, lambda point: point["y"].between(low - margin, high + margin))
 
 
 def inner_point(edges: Column) -> Column:

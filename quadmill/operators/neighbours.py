@@ -19,6 +19,8 @@ CROWDED_PLACES = 64
 _SMALLEST_CELL = 1e-11
 # Each probe meets many places, so a task takes far fewer of them than of ordinary rows.
 _PROBES_PER_TASK = 5000
+# A resource with up to this many points carries them all in each of its rows.
+CARRIED_PLACES = 8
 _PROBE = ["probe_id", "probe", "probe_owner"]
 
 
@@ -27,7 +29,7 @@ def count_neighbours(points: DataFrame, radius_m: float, crowded: int = CROWDED_
 
     Two resources are as far apart as their closest points. Each is represented by its *anchor*, the point in its most
     crowded cell. Anchors are counted by adding up cells, and only the neighbours that further points bring in are
-    listed.
+    measured one by one.
     """
     reach = 2 * math.sin(min(radius_m / (2 * sphere.EARTH_RADIUS_M), math.pi / 2))
     located = stage(_with_anchors(points, 2 * reach))
@@ -46,7 +48,7 @@ def count_neighbours(points: DataFrame, radius_m: float, crowded: int = CROWDED_
         "uri", "IF(place = anchor, anchors - 1, 0) AS neighbours", "gap"
     )
     return (
-        union_all([found, _further_neighbours(located, reach)])
+        union_all([found, _further_neighbours(located, reach), _sprawling_neighbours(located, reach)])
         .groupBy("uri")
         .agg(F.sum("neighbours").alias("neighbours"), sphere.chord_to_metres(F.min("gap")).alias("nearest_m"))
     )
@@ -62,9 +64,9 @@ def _with_anchors(points: DataFrame, size: float) -> DataFrame:
     anchors = (
         salted_join(located, located.groupBy("cell").count(), ["cell"])
         .groupBy("uri")
-        .agg(F.max(F.struct("count", "place"))["place"].alias("anchor"))
+        .agg(F.max(F.struct("count", "place"))["place"].alias("anchor"), F.count("*").alias("points"))
     )
-    return salted_join(located, anchors, ["uri"]).withColumn("site", F.xxhash64("place", "anchor"))
+    return salted_join(located, anchors, ["uri"])
 
 
 def _look_around(places: DataFrame, reach: float, crowded: int) -> Iterator[DataFrame]:
@@ -139,23 +141,55 @@ def _judge_cells(frontier: DataFrame, cells: DataFrame, reach: float) -> DataFra
 
 
 def _further_neighbours(located: DataFrame, reach: float) -> DataFrame:
-    """One row for each resource and neighbour whose anchors are out of reach of each other.
+    """Among resources with few points, the ``neighbours`` whose anchors are out of reach of each other.
 
-    Resources that share both a place and an anchor are measured once.
+    Resources with the same points are measured as one group. Two groups count each other only at the first pair of
+    their points that is within reach, so the sums follow the join directly and no pair is ever shuffled.
     """
-    further = spread(located.where("place != anchor")).selectExpr("uri AS other", "place AS probe", "anchor AS home")
-    probes = sphere.with_cells_around(further, F.col("probe"), F.lit(reach * (1 + 1e-9)), F.lit(2 * reach))
-    reached = (
-        SkewedTable(probes, ["cell"], _PROBES_PER_TASK)
-        .join(located.select("cell", "place", "anchor", "site").distinct())
-        .where(sphere.chord_between(F.col("place"), F.col("probe")) <= reach)
-        .where(sphere.chord_between(F.col("anchor"), F.col("home")) > reach)
-        .select("other", "cell", "site")
-        .distinct()
+    members = (
+        located.where(F.col("points") <= CARRIED_PLACES)
+        .groupBy("uri", "anchor")
+        .agg(F.sort_array(F.collect_list("place")).alias("places"))
+    )
+    groups = members.groupBy("anchor", "places").agg(F.count("*").alias("members"))
+    groups = stage(groups.withColumn("group", F.monotonically_increasing_id()))
+    points = _in_cells(groups.select("*", F.posexplode("places").alias("number", "place")), 2 * reach)
+
+    def met_earlier(probe: Column, probe_number: Column) -> Column:
+        def by(place: Column, number: Column) -> Column:
+            rank, own = probe_number * CARRIED_PLACES + number, F.col("probe_number") * CARRIED_PLACES + F.col("number")
+            return (rank < own) & (sphere.chord_between(place, probe) <= reach)
+
+        return F.array_max(F.transform("places", by))
+
+    counts = (
+        _meet_apart(points, points, reach)
+        .where(~F.array_max(F.transform("probe_places", met_earlier)))
+        .groupBy(F.col("probe_group").alias("group"))
+        .agg(F.sum("members").alias("neighbours"))
     )
+    return salted_join(members, groups.join(counts, "group"), ["anchor", "places"]).select("uri", "neighbours")
+
+
+def _sprawling_neighbours(located: DataFrame, reach: float) -> DataFrame:
+    """The same where either resource has many points. Only these pairs are listed."""
     return (
-        salted_join(located, reached, ["cell", "site"])
-        .selectExpr("stack(2, uri, other, other, uri) AS (uri, other)")
+        _meet_apart(located.where(F.col("points") > CARRIED_PLACES), located, reach)
+        .selectExpr("stack(2, uri, probe_uri, probe_uri, uri) AS (uri, other)")
         .distinct()
         .selectExpr("uri", "1L AS neighbours")
     )
+
+
+def _meet_apart(probes: DataFrame, points: DataFrame, reach: float) -> DataFrame:
+    """The pairs of points within reach whose anchors are not. Two anchors can be no such pair, and never meet."""
+    is_anchor = F.col("place") == F.col("anchor")
+    probes = spread(probes).withColumn("meets_anchor", F.explode(F.array_distinct(F.array(F.lit(False), ~is_anchor))))
+    probes = probes.toDF(*(f"probe_{name}" for name in probes.columns[:-1]), "is_anchor")
+    probes = sphere.with_cells_around(probes, F.col("probe_place"), F.lit(reach * (1 + 1e-9)), F.lit(2 * reach))
+    return (
+        SkewedTable(probes, ["cell", "is_anchor"], _PROBES_PER_TASK)
+        .join(points.withColumn("is_anchor", is_anchor))
+        .where(sphere.chord_between(F.col("place"), F.col("probe_place")) <= reach)
+        .where(sphere.chord_between(F.col("anchor"), F.col("probe_anchor")) > reach)
+    )

@@ -1,30 +1,56 @@
-"""Spatial joins of points, lines and polygons. Coordinates are planar and do not wrap at the date line."""
+"""Spatial joins of points, lines and polygons. Coordinates are planar and do not wrap at the date line.
+
+Shapes are paired by their boxes in a grid. Their edges then meet in a second equi-join: every shape is cut into
+horizontal *strips* of a few edges each, and a point or an edge is compared only with the strips that it touches.
+"""
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadmill.functions import planar
+from quadmill.functions.fields import map_runs
 from quadmill.functions.wkt import is_well_formed, shape_kind, shape_paths
+from quadmill.operators.documents import in_scope
 from quadmill.plans.expressions import evaluated_once
 from quadmill.plans.joins import join_on, salted_join, union_all
 from quadmill.plans.sizing import spread
 from quadmill.plans.staging import stage, stage_measured
+from quadmill.schemas import DOCUMENT_KEY
+
+RELATIONS = ("intersects", "disjoint", "within")
+EDGES_PER_STRIP = 8
 
 # The finest grid has cells of 4 to this power, in degrees: about 7 m. The coarsest in use has 256 degrees.
 _FINEST_LEVEL = -7
 _CELL = ["level", "column", "row"]
+# An edge is also filed in the strips that it misses by less than this, so that rounding cannot hide it.
+_STRIP_MARGIN = 1e-11
+
+
+class _Shapes(NamedTuple):
+    """``boxes`` has each ``shape`` and the ``level`` of the grid that fits it, ``strips`` the edges of each strip."""
+
+    boxes: DataFrame
+    strips: DataFrame
+    levels: list[int]
 
 
 def points_in_areas(points: DataFrame, areas: DataFrame) -> DataFrame:
     """Each ``area_uri`` and ``uri`` where a polygon (``uri``, ``literal``) covers a point (``lon``, ``lat``)."""
-    polygons, levels = _distinct_shapes(areas, "polygon")
+    polygons = _distinct_shapes(areas, "polygon")
     x, y = F.col("lon"), F.col("lat")
-    filed = points.withColumn("level", F.explode(_int_list(levels))).withColumns({"column": _step(x), "row": _step(y)})
-    in_box = F.expr("lon BETWEEN shape.x_min AND shape.x_max AND lat BETWEEN shape.y_min AND shape.y_max")
-    covered = salted_join(filed, _in_cells(polygons), _CELL).where(in_box & planar.covers(F.col("shape.edges"), x, y))
-    return _with_owners(covered.select("uri", "shape.shape_id"), areas, "area_uri").select("area_uri", "uri").distinct()
+    filed = points.withColumn("level", F.explode(_int_list(polygons.levels)))
+    boxed = (
+        salted_join(filed.withColumns({"column": _step(x), "row": _step(y)}), _in_cells(polygons.boxes), _CELL)
+        .where("lon BETWEEN shape.x_min AND shape.x_max AND lat BETWEEN shape.y_min AND shape.y_max")
+        .select("uri", x, y, "shape.shape_id", _strip_at(F.col("shape"), y).alias("strip"))
+    )
+    covered = salted_join(boxed, polygons.strips, ["shape_id", "strip"]).where(planar.covers(F.col("edges"), x, y))
+    return _with_owners(covered.select("uri", "shape_id"), areas, "area_uri").select("area_uri", "uri").distinct()
 
 
 def relate_shapes(shapes: DataFrame, areas: DataFrame) -> DataFrame:
@@ -34,48 +60,111 @@ def relate_shapes(shapes: DataFrame, areas: DataFrame) -> DataFrame:
     only share some point. Pairs that are not listed are disjoint. A resource that avoids all areas gets one row with
     ``disjoint`` and no area.
     """
-    candidates, shape_levels = _distinct_shapes(shapes, "point", "line", "polygon")
-    polygons, area_levels = _distinct_shapes(areas, "polygon")
-    pairs = _overlapping_boxes(spread(candidates), polygons, sorted({*shape_levels, *area_levels}))
-    related = pairs.withColumn("relation", F.explode(_relation())).selectExpr(
-        "shape.shape_id", "area.shape_id AS area_id", "relation"
-    )
-    owned = _with_owners(stage(related), shapes, "uri").withColumnRenamed("area_id", "shape_id")
+    candidates = _distinct_shapes(shapes, "point", "line", "polygon")
+    related = _touching(candidates, _distinct_shapes(areas, "polygon"))
+    owned = _with_owners(related, shapes, "uri").withColumnRenamed("area_id", "shape_id")
     touching = stage(
         _with_owners(owned, areas, "area_uri")
         .where("uri != area_uri")
         .groupBy("uri", "area_uri")
-        .agg(F.expr("IF(bool_or(relation = 'within'), 'within', 'intersects')").alias("relation"))
+        .agg(F.expr("IF(bool_or(within), 'within', 'intersects')").alias("relation"))
     )
-    located = _with_owners(candidates.select("shape.shape_id"), shapes, "uri").distinct()
+    located = _with_owners(candidates.boxes.select("shape.shape_id"), shapes, "uri").distinct()
     avoiding = join_on(located, touching.select("uri").distinct(), ["uri"], "anti")
     return union_all([touching, avoiding.withColumn("relation", F.lit("disjoint"))])
 
 
-def _shape_id() -> Column:
-    return F.unhex(F.sha2("literal", 256)).alias("shape_id")
+def check_requests(requests: DataFrame) -> DataFrame:
+    """Add to each search by shape the ``reason`` why it is invalid, or null."""
+    kind = shape_kind(F.col("wkt"))
+    has_shape = F.when(kind.isin("point", "polygon"), is_well_formed(kind, shape_paths(F.col("wkt"))))
+    reason = (
+        F.when(F.col("property").isNull(), "no_property")
+        .when(~has_shape.eqNullSafe(True), "bad_shape")
+        .when(~F.col("relation").isin(*RELATIONS).eqNullSafe(True), "unsupported_relation")
+    )
+    return requests.withColumn("reason", reason)
+
+
+def search_by_shape(documents: DataFrame, requests: DataFrame) -> DataFrame:
+    """The documents in a valid request's scope whose points and polygons of its ``property`` lie as it asks.
+
+    They ``intersect`` its ``wkt`` if any of them does, are ``disjoint`` if none does, and are ``within`` it if all are.
+    """
+    asked = stage(check_requests(requests).where("reason IS NULL").withColumnRenamed("wkt", "literal"))
+    entries = documents.select(*DOCUMENT_KEY, F.inline("props"))
+    entries = stage(salted_join(entries, asked.select("property").distinct(), ["property"], "semi"))
+    stored = _distinct_shapes(entries, "point", "polygon")
+    held = entries.select(*DOCUMENT_KEY, "property", _shape_id()).distinct()
+    held = stage(salted_join(held, stored.boxes.select("shape.shape_id"), ["shape_id"], "semi"))
+    fields = held.groupBy(*DOCUMENT_KEY, "property").agg(F.count("*").alias("shapes"))
+
+    options = asked.select(
+        "request_id", "property", "relation", "graph_scope", F.col("context").alias("wanted"), _shape_id("area_id")
+    )
+    touched = salted_join(_touching(stored, _distinct_shapes(asked, "point", "polygon")), options, ["area_id"])
+    met = (
+        salted_join(held, touched, ["shape_id", "property"])
+        .groupBy(*options.columns, *DOCUMENT_KEY)
+        .agg(F.count_if("within").alias("inside"))
+    )
+    meeting = join_on(met, fields, [*DOCUMENT_KEY, "property"]).where(
+        "relation = 'intersects' OR (relation = 'within' AND inside = shapes)"
+    )
+    everything = salted_join(fields, options.where("relation = 'disjoint'"), ["property"])
+    hits = union_all([meeting, join_on(everything, met, ["request_id", *DOCUMENT_KEY], "anti")])
+    return hits.where(in_scope(F.col("graph_scope"), F.col("wanted"))).select("request_id", *DOCUMENT_KEY, "shapes")
+
+
+def _shape_id(name: str = "shape_id") -> Column:
+    return F.unhex(F.sha2("literal", 256)).alias(name)
 
 
-def _distinct_shapes(entries: DataFrame, *kinds: str) -> tuple[DataFrame, list[int]]:
-    """Each well-formed ``shape`` once, with the ``level`` of the grid that fits its box, and the levels in use."""
-    parsed = (
+def _distinct_shapes(entries: DataFrame, *kinds: str) -> _Shapes:
+    """Each well-formed shape once. A strip is at least as high as the mean edge, so an edge lies in few strips."""
+    edges = F.col("edges")
+    box = {
+        f"{axis}_{name}": extreme(F.flatten("paths")[axis])
+        for axis in "xy"
+        for name, extreme in (("min", F.array_min), ("max", F.array_max))
+    }
+    climb = F.aggregate(edges, F.lit(0.0), lambda total, edge: total + F.abs(edge["y2"] - edge["y1"]))
+    height = F.greatest(climb, EDGES_PER_STRIP * (box["y_max"] - box["y_min"])) / F.size(edges) + 100 * _STRIP_MARGIN
+    inner = F.when(F.col("kind") == "polygon", planar.inner_point(edges))
+    described = [value.alias(name) for name, value in {**box, "strip_height": height, "inner": inner}.items()]
+    extent = "greatest(shape.x_max - shape.x_min, shape.y_max - shape.y_min)"
+    shapes, figures = stage_measured(
         spread(entries.select("literal").distinct())
         .withColumn("kind", shape_kind(F.col("literal")))
         .where(F.col("kind").isin(*kinds))
         .withColumn("paths", evaluated_once(shape_paths(F.col("literal"))))
         .where(is_well_formed(F.col("kind"), F.col("paths")))
+        .withColumn("edges", evaluated_once(planar.edges_of(F.col("paths"))))
+        .select(F.struct(_shape_id(), "kind", *described).alias("shape"), edges)
+        .withColumn("level", F.expr(f"int(greatest(ceil(log(4, {extent} / 2)), {_FINEST_LEVEL}))")),
+        levels=F.collect_set("level"),
+    )
+
+    def filed(edge: Column) -> Column:
+        strips = _strips_between(F.col("shape"), edge["y1"], edge["y2"])
+        return F.transform(strips, lambda strip: F.struct(strip.alias("strip"), edge.alias("edge")))
+
+    def gathered(first: Column, run: Column) -> Column:
+        return F.struct(first["strip"].alias("strip"), run["edge"].alias("edges"))
+
+    strips = map_runs(F.flatten(F.transform(edges, filed)), lambda item: item["strip"], gathered)
+    return _Shapes(shapes.drop("edges"), stage(shapes.select("shape.shape_id", F.inline(strips))), figures["levels"])
+
+
+def _strip_at(shape: Column, y: Column) -> Column:
+    """The strip of a shape that holds a height, or else the nearest one."""
+    return F.floor((F.least(F.greatest(y, shape["y_min"]), shape["y_max"]) - shape["y_min"]) / shape["strip_height"])
+
+
+def _strips_between(shape: Column, a: Column, b: Column) -> Column:
+    return F.sequence(
+        _strip_at(shape, F.least(a, b) - _STRIP_MARGIN), _strip_at(shape, F.greatest(a, b) + _STRIP_MARGIN)
     )
-    box = [
-        extreme(F.flatten("paths")[axis]).alias(f"{axis}_{name}")
-        for axis in "xy"
-        for name, extreme in (("min", F.array_min), ("max", F.array_max))
-    ]
-    edges = planar.edges_of(F.col("paths")).alias("edges")
-    shapes = parsed.select(F.struct(_shape_id(), "kind", edges, *box).alias("shape"))
-    extent = "greatest(shape.x_max - shape.x_min, shape.y_max - shape.y_min)"
-    level = F.expr(f"int(greatest(ceil(log(4, {extent} / 2)), {_FINEST_LEVEL}))")
-    staged, figures = stage_measured(shapes.withColumn("level", level), levels=F.collect_set("level"))
-    return staged, sorted(figures["levels"])
 
 
 def _with_owners(rows: DataFrame, entries: DataFrame, name: str) -> DataFrame:
@@ -85,7 +174,7 @@ def _with_owners(rows: DataFrame, entries: DataFrame, name: str) -> DataFrame:
 
 
 def _int_list(values: list[int]) -> Column:
-    return F.array(*map(F.lit, values)).cast("array<int>")
+    return F.array(*map(F.lit, sorted(set(values)))).cast("array<int>")
 
 
 def _step(coordinate: Column) -> Column:
@@ -120,24 +209,54 @@ def _overlapping_boxes(shapes: DataFrame, areas: DataFrame, levels: list[int]) -
     return pairs
 
 
-def _relation() -> Column:
-    """A list with the relation of ``shape`` to ``area``, or an empty one if they are disjoint."""
-    own, area = F.col("shape.edges"), F.col("area.edges")
-    is_polygon = F.col("shape.kind") == "polygon"
+def _touching(shapes: _Shapes, areas: _Shapes) -> DataFrame:
+    """Each ``shape_id`` and ``area_id`` that share a point, and whether the shape lies ``within`` the area.
 
-    def in_area(point: Column) -> Column:
-        return planar.covers(area, point["x"], point["y"])
+    It does if the area covers its outline and a point inside it, and no ring of the area runs through its inside.
+    """
+    pairs = stage(_overlapping_boxes(shapes.boxes, areas.boxes, shapes.levels + areas.levels).select("shape", "area"))
+    inner = F.expr("struct(shape.inner.x AS x1, shape.inner.y AS y1, shape.inner.x AS x2, shape.inner.y AS y2) AS edge")
+    inner_points = pairs.where("shape.inner.x IS NOT NULL").select("*", inner)
+    own = _edges_near(pairs, "shape", shapes, "area").unionByName(inner_points)
+    rings = _edges_near(pairs.where("shape.kind = 'polygon'"), "area", areas, "shape")
 
-    def outside_area(point: Column) -> Column:
-        return point["x"].isNotNull() & ~in_area(point)
+    def covered(point: Column) -> Column:
+        return planar.covers(F.col("edges"), point["x"], point["y"])
 
     def strictly_inside(point: Column) -> Column:
-        return planar.covers(own, point["x"], point["y"]) & ~planar.on_boundary(own, point["x"], point["y"])
+        return covered(point) & ~planar.on_boundary(F.col("edges"), point["x"], point["y"])
+
+    boxed = F.expr(" AND ".join(f"shape.{a}_min >= area.{a}_min AND shape.{a}_max <= area.{a}_max" for a in "xy"))
+    key = F.col("shape.shape_id"), F.col("area.shape_id").alias("area_id")
+    outline = _witnesses(own, "area", areas).select(
+        *key, F.exists("points", covered).alias("touches"), (boxed & F.forall("points", covered)).alias("within")
+    )
+    crossing = _witnesses(rings, "shape", shapes).where(F.exists("points", strictly_inside))
+    evidence = outline.unionByName(crossing.select(*key, F.lit(True).alias("touches"), F.lit(False).alias("within")))
+    verdicts = evidence.groupBy("shape_id", "area_id").agg(
+        F.max("touches").alias("touches"), F.min("within").alias("within")
+    )
+    return stage(verdicts.where("touches").drop("touches"))
+
 
-    def decide(covered: Column) -> Column:
-        encloses_a_ring = is_polygon & F.exists(planar.witness_points(area, own), strictly_inside)
-        fills_a_hole = is_polygon & F.exists(F.array(planar.inner_point(own)), outside_area)
-        within = F.array_min(covered) & ~encloses_a_ring & ~fills_a_hole
-        return F.when(within, "within").when(F.array_max(covered) | encloses_a_ring, "intersects")
+def _edges_near(pairs: DataFrame, side: str, source: _Shapes, other: str) -> DataFrame:
+    """The pairs with each ``edge`` of one side that reaches the box of the other."""
+    strips = _strips_between(F.col(side), F.col(f"{other}.y_min"), F.col(f"{other}.y_max"))
+    wanted = pairs.select("*", f"{side}.shape_id", F.explode(strips).alias("strip"))
+    reaches = " AND ".join(
+        f"greatest(edge.{a}1, edge.{a}2) >= {other}.{a}_min AND least(edge.{a}1, edge.{a}2) <= {other}.{a}_max"
+        for a in "xy"
+    )
+    found = salted_join(spread(wanted), source.strips, ["shape_id", "strip"])
+    return found.select(*pairs.columns, F.explode("edges").alias("edge")).where(reaches)
 
-    return F.array_compact(F.transform(F.array(F.transform(planar.witness_points(own, area), in_area)), decide))
+
+def _witnesses(edges: DataFrame, other: str, source: _Shapes) -> DataFrame:
+    """For each strip of the other side that an edge enters: its ``edges``, and the edge's witness ``points``."""
+    shape, edge = F.col(other), F.col("edge")
+    wanted = edges.select(
+        "*", f"{other}.shape_id", F.explode(_strips_between(shape, edge["y1"], edge["y2"])).alias("strip")
+    )
+    low = shape["y_min"] + F.col("strip") * shape["strip_height"]
+    points = planar.witness_points(edge, F.col("edges"), low, low + shape["strip_height"], _STRIP_MARGIN / 2)
+    return salted_join(wanted, source.strips, ["shape_id", "strip"]).withColumn("points", evaluated_once(points))

@@ -76,6 +76,14 @@ def search_shape_relation(spark: SparkSession, data_dir: str) -> DataFrame:
     return shapes.relate_shapes(candidates, _values(spark, data_dir, "boundary"))
 
 
+def search_by_shape(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The documents that intersect, avoid or lie within each request's shape. Invalid requests go to a table."""
+    requests = read_table(spark, data_dir, "shape_requests")
+    invalid = shapes.check_requests(requests).where("reason IS NOT NULL")
+    write_table(invalid, f"{output_folder(spark, output)}/invalid_requests")
+    return shapes.search_by_shape(read_documents(spark, data_dir), requests)
+
+
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "geo_requests")
 

@@ -58,6 +58,32 @@ def rows(frame, *columns: str) -> list[tuple]:
     return in_order(map(tuple, collected))
 
 
+def files_under(folder) -> set[Path]:
+    return {path for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def scanned_rows(frame) -> int:
+    """Run a DataFrame, and count the rows that its file scans hand on."""
+    return _plan_total(frame, "FileSourceScanExec", "numOutputRows")
+
+
+def shuffled_rows(frame) -> int:
+    """Run a DataFrame, and count the rows that it shuffles."""
+    return _plan_total(frame, "ShuffleExchangeExec", "shuffleRecordsWritten")
+
+
+def _plan_total(frame, operator: str, metric: str) -> int:
+    def total(node) -> int:
+        name = node.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec" or name.endswith("QueryStageExec"):
+            return total(node.executedPlan() if name == "AdaptiveSparkPlanExec" else node.plan())
+        own = node.metrics().apply(metric).value() if name == operator else 0
+        return own + sum(total(node.children().apply(child)) for child in range(node.children().size()))
+
+    frame.collect()
+    return total(frame._jdf.queryExecution().executedPlan())
+
+
 def in_order(tuples) -> list[tuple]:
     return sorted(tuples, key=lambda row: [(value is not None, value) for value in row])
 

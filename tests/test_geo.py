@@ -6,11 +6,11 @@ import random
 import pytest
 
 from quadmill.functions.sphere import EARTH_RADIUS_M
-from quadmill.operators import geo
+from quadmill.operators import geo, shapes
 from quadmill.operators.neighbours import count_neighbours
-from quadmill.operators.shapes import points_in_areas, relate_shapes
+from quadmill.operators.shapes import check_requests, points_in_areas, relate_shapes, search_by_shape
 from quadmill.schemas import TABLE_SCHEMAS
-from tests.support import rows, table
+from tests.support import document, documents, rows, shuffled_rows, table
 
 POINT_SCHEMA = "uri string, lon double, lat double, context string, property string"
 SHAPE_SCHEMA = "uri string, literal string"
@@ -56,6 +56,17 @@ def test_neighbours_in_crowded_places_match_measuring_every_pair(spark):
     assert {uri: gap for uri, _, gap in found if gap is not None} == pytest.approx(nearest, abs=1e-6)
 
 
+def test_twice_the_resources_with_two_crowded_points_shuffle_twice_the_rows(spark):
+    def shuffled(count: int) -> int:
+        # Each resource has points in two of three far apart spots, so all are neighbours but their anchors differ.
+        points = [(f"r{n}", (n + step) % 3 + n * 1e-7, 0.5) for n in range(count) for step in (0, 1)]
+        found = count_neighbours(table(spark, points, POINT_SCHEMA), 500)
+        assert set(rows(found, "neighbours")) == {(count - 1,)}
+        return shuffled_rows(found)
+
+    assert shuffled(600) <= 2.5 * shuffled(300)
+
+
 def test_a_point_on_a_slanted_edge_is_covered(spark):
     area = table(spark, [("area", "POLYGON((100.1 0.1, 100.7 0.3, 100.1 0.9, 100.1 0.1))")], SHAPE_SCHEMA)
     points = table(spark, [("low", 100.4, 0.2), ("high", 100.4, 0.6), ("outside", 100.4, 0.199999999)], POINT_SCHEMA)
@@ -87,6 +98,43 @@ def test_shape_relations(either_session):
         f"POLYGON({box(2.5, 2.5, 3.5, 3.5)})": "disjoint",
         areas[0][1]: "within",
     }
-    shapes = [(wkt, wkt) for wkt in [*cases, "POLYGON((0 0, 1 1, 0 0))", "POINT(1 95)"]]
-    related = relate_shapes(table(either_session, shapes, SHAPE_SCHEMA), table(either_session, areas, SHAPE_SCHEMA))
+    located = [(wkt, wkt) for wkt in [*cases, "POLYGON((0 0, 1 1, 0 0))", "POINT(1 95)"]]
+    related = relate_shapes(table(either_session, located, SHAPE_SCHEMA), table(either_session, areas, SHAPE_SCHEMA))
     assert rows(related, "uri", "relation") == sorted(cases.items())
+
+
+def circle(radius: float, corners: int, x: float = 0.0) -> str:
+    angles = [2 * math.pi * (corner % corners) / corners for corner in range(corners + 1)]
+    return f"POLYGON(({', '.join(f'{x + radius * math.cos(a)} {radius * math.sin(a)}' for a in angles)}))"
+
+
+def test_long_rings_meet_in_strips_of_a_few_edges(spark):
+    area = table(spark, [("area", circle(10, 4000))], SHAPE_SCHEMA)
+    others = [("inside", circle(9.999, 3000)), ("shifted", circle(9.999, 3000, 0.002)), ("around", circle(11, 3000))]
+    related = relate_shapes(table(spark, [*others, ("corner", "POINT(9 9)")], SHAPE_SCHEMA), area)
+    expected = {"inside": "within", "shifted": "intersects", "around": "intersects", "corner": "disjoint"}
+    assert dict(rows(related, "uri", "relation")) == expected
+    sizes = [len(edges) for edges, in rows(shapes._distinct_shapes(area, "polygon").strips, "edges")]
+    assert sum(size * size for size in sizes) < 0.01 * 4000**2
+
+
+def test_searches_by_shape(spark):
+    stored = [
+        document("in", [("p", "POINT(1 1)"), ("p", f"POLYGON({box(0, 0, 2, 2)})"), ("p", "broken")]),
+        document("half", [("p", "POINT(1 3)"), ("p", "POINT(9 9)")], "g"),
+        document("out", [("p", "POINT(9 9)"), ("q", "POINT(1 1)")]),
+        document("none", [("p", "POINT(1 99)")]),
+    ]
+    square = f"POLYGON({box(0, 0, 4, 4)})"
+    asked = [("p", relation, square) for relation in ("within", "intersects", "disjoint", "touches")]
+    asked += [("p", "intersects", square, "named"), (None, "within", square), ("p", "within", "POLYGON((0 0))")]
+    asked += [
+        ("p", "intersects", f"POINT({at})") for at in ("0.3 2", "0.3 0.4", "9 9", "3 3")
+    ] + [("p", "within", "POINT(9 9)")]
+    requests = table(spark, [(n, *request) for n, request in enumerate(asked)], TABLE_SCHEMAS["shape_requests"])
+    assert rows(search_by_shape(documents(spark, stored), requests), "request_id", "uri") == [
+        *[(0, "in"), (1, "half"), (1, "in"), (2, "out"), (4, "half")],
+        *[(7, "in"), (8, "in"), (9, "half"), (9, "out"), (11, "out")],
+    ]
+    invalid = rows(check_requests(requests).where("reason IS NOT NULL"), "request_id", "reason")
+    assert invalid == [(3, "unsupported_relation"), (5, "no_property"), (6, "bad_shape")]
