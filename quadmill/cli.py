@@ -8,10 +8,11 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quadmill.functions.paths import FORMAT_ENDINGS
+from quadmill.functions.paths import FORMAT_ENDINGS, split_list
 from quadmill.jobs import loads
 from quadmill.jobs.options import FULLTEXT_MODES, FullTextOptions, LoadOptions
 from quadmill.operators.changes import apply_changes
@@ -107,14 +108,16 @@ def _search(arguments: argparse.Namespace) -> None:
 
 
 def _apply_changes(arguments: argparse.Namespace) -> None:
-    """Apply a Parquet table of write requests to a search index, unless that table was applied before."""
+    """Apply a Parquet table of write requests to a search index, skipping the files that were applied before."""
     spark = _session()
     index = SearchIndex(spark, arguments.location)
-    batch = Batch(arguments.changes, 0)
-    if not index.snapshot().includes(batch):
-        requests = spark.read.schema(TABLE_SCHEMAS["doc_changes"]).parquet(arguments.changes)
+    requests = spark.read.schema(TABLE_SCHEMAS["doc_changes"]).parquet(arguments.changes)
+    applied = index.snapshot()
+    batches = {path: batch for path in requests.inputFiles() if not applied.includes(batch := Batch.of_files([path]))}
+    if batches:
+        requests = spark.read.schema(requests.schema).parquet(*map(unquote, batches))
         with scratch_scope(spark):
-            index.record(apply_changes(index.documents(), requests), batch)
+            index.record(apply_changes(index.documents(), requests), notes=dict(batches.values()))
 
 
 def _clear_contexts(arguments: argparse.Namespace) -> None:
@@ -148,7 +151,9 @@ def _export_nquads(arguments: argparse.Namespace) -> None:
 def _export_documents(arguments: argparse.Namespace) -> None:
     """Write a search index as JSON files."""
     index = _existing(SearchIndex(_session(), arguments.location))
-    write_json_documents(index.documents(), arguments.output, arguments.batch_size)
+    write_json_documents(
+        index.documents(), arguments.output, arguments.batch_size, split_list(arguments.wkt_properties)
+    )
 
 
 def _list_jobs(arguments: argparse.Namespace) -> None:
@@ -177,6 +182,7 @@ def _parser() -> argparse.ArgumentParser:
         "--default-format": {"choices": list(FORMAT_ENDINGS), "help": "format of files with an unknown ending"},
         "--mode": {"choices": FULLTEXT_MODES, "default": FULLTEXT_MODES[0]},
         "--properties": {"default": "", "help": "comma-separated predicates to index; all by default"},
+        "--wkt-properties": {"default": "", "help": "comma-separated predicates that also get point and shape fields"},
         "--batch-size": {"type": int, "default": 1000, "help": "most documents per file"},
         "--property": {"help": "predicate to search; all literals by default"},
         "--subject": {"help": "search only the documents of this resource"},
@@ -199,7 +205,7 @@ def _parser() -> argparse.ArgumentParser:
         "compact": (_compact, "--location"),
         "drop-graphs": (_drop_graphs, "graphs --location"),
         "export-nquads": (_export_nquads, "--location --output"),
-        "export-documents": (_export_documents, "--location --output --batch-size"),
+        "export-documents": (_export_documents, "--location --output --batch-size --wkt-properties"),
         "jobs": (_list_jobs, ""),
         "run": (_run, "job --data --output"),
     }

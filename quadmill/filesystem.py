@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+
+# How Hadoop describes the status of a file as text.
+_STATUS = re.compile(r"(?s)\{path=(.*?); isDirectory=(true|false)(?:; length=([0-9]+))?")
 
 
 class FileEntry(NamedTuple):
     path: str
     is_directory: bool
-    modified_ms: int
     length: int
 
 
@@ -20,9 +23,11 @@ class FileSystem:
     """The file systems that a session is configured for."""
 
     def __init__(self, spark: SparkSession):
+        self._spark = spark
         self._jvm = spark._jvm
         self._conf = spark._jsc.hadoopConfiguration()
         self._path = self._jvm.org.apache.hadoop.fs.Path
+        self._commons = self._jvm.org.apache.commons.lang3
 
     def _resolve(self, path: str):
         location = self._path(path)
@@ -42,13 +47,19 @@ class FileSystem:
         system, location = self._resolve(path)
         return system.getContentSummary(location).getLength()
 
-    def glob(self, pattern: str) -> Iterator[FileEntry]:
-        """The files and folders that match a Hadoop glob; nothing if there is no match."""
+    def glob(self, pattern: str) -> list[FileEntry]:
+        """The files and folders that match a Hadoop glob. However many they are, they leave the JVM in one call."""
         system, location = self._resolve(pattern)
-        for status in system.globStatus(location) or ():
-            yield FileEntry(
-                status.getPath().toString(), status.isDirectory(), status.getModificationTime(), status.getLen()
-            )
+        described = self._commons.ArrayUtils.toString(system.globStatus(location))
+        return [FileEntry(path, kind == "true", int(length or 0)) for path, kind, length in _STATUS.findall(described)]
+
+    def scan(self, reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
+        """``reader.load(paths)``, with all paths handed to the JVM in one call."""
+        listed = self._commons.StringUtils.splitByWholeSeparator("\0".join(paths), "\0")
+        return DataFrame(reader._jreader.load(listed), self._spark)
+
+    def copy(self, source: str, target: str) -> None:
+        self._jvm.org.apache.hadoop.fs.FileUtil.copy(*self._resolve(source), *self._resolve(target), False, self._conf)
 
     def read_text(self, path: str) -> str:
         system, location = self._resolve(path)
@@ -59,7 +70,10 @@ class FileSystem:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
-        """Create a file that readers see either whole or not at all. Fails if the file exists."""
+        """Create a file that readers see either whole or not at all. Fails if the file exists.
+
+        Against a writer at the very same moment, that holds only where a rename refuses to replace a file, as on HDFS.
+        """
         draft = f"{path}.{uuid.uuid4().hex}.draft"
         system, location = self._resolve(draft)
         stream = system.create(location, False)

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadmill.plans.staging import scratch_scope, small_table, stage_measured
+from quadmill.plans.staging import scratch_path, scratch_scope, small_table
 from quadmill.schemas import STATEMENT
 from quadmill.storage.quad_store import QuadStore, WriteHook
 
@@ -28,30 +28,25 @@ class FinishedLoad(NamedTuple):
     stored: int
 
 
-def run_loads(
-    store: QuadStore, loaded: DataFrame, loads_per_commit: int = 1, before_write: WriteHook | None = None
-) -> None:
-    """Store the statements of each ``load_no`` that is not finished yet, in ascending order.
+def run_loads(store: QuadStore, loaded: DataFrame, before_write: WriteHook | None = None) -> None:
+    """Store the statements of each ``load_no`` that is not finished yet, in ascending order and one commit each.
 
-    A load's figures are published in the same snapshot as its data, so the two cannot disagree after a stop. Catching
-    up on a backlog is much cheaper with several ``loads_per_commit``: they share one check against the store and one
-    sort per index, and give the same store and the same record.
+    A load's figures are published in the same snapshot as its data, so the two cannot disagree after a stop. The input
+    is read and checked against the store once for all loads.
     """
-    if loads_per_commit < 1:
-        raise ValueError("loads_per_commit must be positive")
     rows_read = dict(loaded.groupBy("load_no").count().collect())
     record = list(store.snapshot().notes.get(_RECORD, []))
     pending = sorted(set(rows_read) - {entry["load_no"] for entry in record})
     stored = store.size()
-    for start in range(0, len(pending), loads_per_commit):
-        numbers = pending[start : start + loads_per_commit]
-        with scratch_scope(store.spark):
-            new, figures = _new_statements(store, loaded, numbers)
-            for number, added, named in zip(numbers, figures["added"], figures["named"]):
-                stored += added
-                record.append(FinishedLoad(number, rows_read[number], added, named, stored)._asdict())
-            store.append(new, {_RECORD: record}, before_write)
-        log.info("Finished loads %s; the store holds %d statements", numbers, stored)
+    with scratch_scope(store.spark):
+        new = _new_statements(store, loaded.where(F.col("load_no").isin(pending)))
+        counts = {row[0]: row[1:] for row in new.groupBy("load_no").agg(F.count("*"), F.count("g")).collect()}
+        for number in pending:
+            added, named = counts.get(number, (0, 0))
+            stored += added
+            record.append(FinishedLoad(number, rows_read[number], added, named, stored)._asdict())
+            store.append(new.where(F.col("load_no") == number), {_RECORD: record}, before_write)
+            log.info("Finished load %d; the store holds %d statements", number, stored)
 
 
 def finished_loads(store: QuadStore) -> DataFrame:
@@ -60,12 +55,9 @@ def finished_loads(store: QuadStore) -> DataFrame:
     return small_table(store.spark, record, _RECORD_SCHEMA)
 
 
-def _new_statements(store: QuadStore, loaded: DataFrame, numbers: list[int]) -> tuple[DataFrame, dict]:
-    """The statements that these loads add, and per load how many it is the first to bring."""
-    rows = loaded.where(F.col("load_no").isin(numbers))
+def _new_statements(store: QuadStore, rows: DataFrame) -> DataFrame:
+    """The statements that the store lacks, staged in one folder for each load that is the first to bring them."""
     first_seen = rows.groupBy(*STATEMENT).agg(F.min("load_no").alias("load_no"))
-    return stage_measured(
-        store.absent(first_seen, rows),
-        added=F.array(*(F.expr(f"count_if(load_no = {number})") for number in numbers)),
-        named=F.array(*(F.expr(f"count_if(load_no = {number} AND g IS NOT NULL)") for number in numbers)),
-    )
+    path = scratch_path(store.spark, "loads")
+    store.absent(first_seen, rows).write.partitionBy("load_no").parquet(path)
+    return store.spark.read.schema(first_seen.schema).parquet(path)

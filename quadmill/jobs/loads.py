@@ -40,7 +40,7 @@ class Warehouse(NamedTuple):
 def bulk_load(spark: SparkSession, options: LoadOptions, unpacked: Delivery | None = None) -> QuadStore:
     """Add the files' statements to the store, creating it if need be. Rejects go to its folder ``quarantine``."""
     store = QuadStore(spark, options.location)
-    quarantine = store.side_table("quarantine")
+    quarantine = f"{store.location}/quarantine"
     with scratch_scope(spark):
         added = store.add(options.find_files(spark, unpacked).read(quarantine, options.strict))
     log.info("Added %d statements to %s", added, store.location)
@@ -56,7 +56,7 @@ def fulltext_load(
     document per subject, with all its graphs merged.
     """
     index = SearchIndex(spark, options.location, seed)
-    quarantine = index.side_table("quarantine")
+    quarantine = f"{index.location}/quarantine"
     with scratch_scope(spark):
         _index_literals(index, options.find_files(spark, unpacked).read(quarantine, options.strict), options)
     log.info("Indexed the literals in %s", index.location)
@@ -66,7 +66,7 @@ def fulltext_load(
 def load_warehouse(spark: SparkSession, options: FullTextOptions, unpacked: Delivery | None = None) -> Warehouse:
     """Run both loads on a single reading of the files, and keep the text index of the documents current."""
     warehouse = Warehouse.at(spark, options.location)
-    quarantine = warehouse.store.side_table("quarantine")
+    quarantine = f"{warehouse.store.location}/quarantine"
     with scratch_scope(spark):
         statements = options.find_files(spark, unpacked).read(quarantine, options.strict)
         store = partial(warehouse.store.add, statements)

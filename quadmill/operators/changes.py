@@ -164,7 +164,7 @@ def _apply_single(stored: DataFrame, changes: DataFrame) -> tuple[DataFrame, Dat
 
 
 def _apply_hot(stored: DataFrame, changes: DataFrame, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The merges that end a history decide the fate of no other request, so aggregates apply them instead of the walk."""
+    """The merges that end a history decide the fate of no other request, so aggregates apply them."""
     marked = salted_join(changes, hot, DOCUMENT_KEY)
     final, outcomes = walk_hot_histories(stored, marked.where("seq <= last_other").select(*changes.columns), hot)
     return _merge_onto(stage(final), marked.where("coalesce(seq > last_other, true)")), outcomes

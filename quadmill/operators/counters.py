@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadmill.plans.joins import prefilter, union_all
-from quadmill.schemas import COUNTER_KEY, PAIR
+from quadmill.schemas import COUNTER_KEY, OBJECT, PAIR
 
 STAT_KEYS = {"C": ["g"], "P": ["p"], "PO": PAIR}
 
@@ -16,17 +18,19 @@ def count_by(statements: DataFrame, stat: str) -> DataFrame:
     return statements.groupBy(*STAT_KEYS[stat]).agg(F.count("*").alias("n"))
 
 
-def count_statements(statements: DataFrame) -> DataFrame:
+def count_statements(statements: DataFrame, object_columns: Sequence[str] = OBJECT) -> DataFrame:
     """All three kinds of counter in one scan and one shuffle. Every row counts, repeated or not."""
     # A null graph is either the default graph or not part of the key, and only the grouping flag tells which.
-    stat = F.when(F.grouping("g") == 0, "C").when(F.grouping("o_value") == 0, "PO").otherwise("P")
-    grouped = statements.groupingSets(list(STAT_KEYS.values()), "g", *PAIR)
-    return grouped.agg(stat.alias("stat"), F.count("*").alias("n")).select(*COUNTER_KEY, "n")
+    stat = F.when(F.grouping("g") == 0, "C").when(F.grouping(object_columns[0]) == 0, "PO").otherwise("P")
+    pair = ["p", *object_columns]
+    grouped = statements.groupingSets([["g"], ["p"], pair], "g", *pair)
+    return grouped.agg(stat.alias("stat"), F.count("*").alias("n")).select("stat", "g", *pair, "n")
 
 
 def add_counters(*tables: DataFrame) -> DataFrame:
     """One row per counter, with the sum of all its rows in all the tables."""
-    return union_all(tables).groupBy(*COUNTER_KEY).agg(F.sum("n").alias("n"))
+    rows = union_all(tables)
+    return rows.groupBy(*rows.drop("n").columns).agg(F.sum("n").alias("n"))
 
 
 def subtract_counters(counters: DataFrame, removed: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from quadmill.functions.fields import clean_entries, clean_values, count_entries
 from quadmill.operators.statements import distinct_triples, literal_entries, literals
 from quadmill.plans.expressions import hash_first
 from quadmill.plans.joins import prefilter, salted_join, union_all, with_keys
+from quadmill.plans.key_ranges import within_key_ranges
 from quadmill.plans.staging import stage
 from quadmill.schemas import DOCUMENT_KEY, VALUE
 
@@ -47,11 +48,10 @@ def build_context_documents(statements: DataFrame, properties: Iterable[str] = (
 def merge_entries(documents: DataFrame, entries: DataFrame) -> DataFrame:
     """Add each entry that its document lacks and, separately, each literal that ``text_values`` lacks.
 
-    Returns the documents that the entries name, creating missing ones. Nothing is removed, so order does not matter
-    and merging twice changes nothing.
+    Returns the documents that this changes or creates. Nothing is removed, so order does not matter and merging twice
+    changes nothing.
     """
-    tally = _tally(documents, entries)
-    return _pack(tally.withColumns({"copies": F.greatest("stored", F.lit(1)), "changed": F.col("stored") == 0}))
+    return _changed_documents(_tally(documents, entries).withColumn("copies", F.greatest("stored", F.lit(1))))
 
 
 def merge_in_sequence(documents: DataFrame, entries: DataFrame) -> DataFrame:
@@ -69,18 +69,19 @@ def merge_in_sequence(documents: DataFrame, entries: DataFrame) -> DataFrame:
     return gather(values.withColumn("copies", F.greatest("stored", F.lit(1))))
 
 
-def replace_entries(documents: DataFrame, entries: DataFrame) -> DataFrame:
+def replace_entries(documents: DataFrame, entries: DataFrame, distinct: bool = False) -> DataFrame:
     """Make the entries the whole content of the documents they name, with one text value each.
 
-    Returns these documents. An entry with a null literal stands for an empty document.
+    Returns the documents that this changes or creates. An entry with a null literal stands for an empty document. With
+    ``distinct``, no field holds a value twice.
     """
-    tally = _tally(documents, entries)
-    return _pack(tally.withColumns({"copies": F.col("supplied"), "changed": F.col("stored") != F.col("supplied")}))
+    copies = F.least("supplied", F.lit(1)) if distinct else F.col("supplied")
+    return _changed_documents(_tally(documents, entries).withColumn("copies", copies))
 
 
 def select_documents(documents: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents whose key occurs in ``keys``."""
-    return with_keys(documents, keys, DOCUMENT_KEY)
+    return with_keys(within_key_ranges(documents, keys, "uri"), keys, DOCUMENT_KEY)
 
 
 def in_scope(scope: Column, wanted_context: Column) -> Column:
@@ -106,7 +107,7 @@ def count_values(documents: DataFrame, with_text: bool = True) -> DataFrame:
 
 def gather(values: DataFrame) -> DataFrame:
     """The inverse of `count_values`."""
-    return _pack(values.withColumn("changed", F.lit(False)))
+    return _pack(values.withColumn("changed", F.lit(False))).drop("changed")
 
 
 def summarise(documents: DataFrame) -> DataFrame:
@@ -134,7 +135,8 @@ def fetch_by_subject(documents: DataFrame, lookups: DataFrame) -> DataFrame:
 
 def property_usage(documents: DataFrame) -> DataFrame:
     """Per property: its field name, documents, entries and distinct literals, and its most entries in a document."""
-    widths = documents.select(F.inline(group_entries(F.col("props")))).withColumn("width", F.expr("bigint(size(values))"))
+    fields = documents.select(F.inline(group_entries(F.col("props"))))
+    widths = fields.selectExpr("property", "bigint(size(values)) AS width")
     usage = widths.groupBy("property").agg(
         F.count("*").alias("documents"), F.sum("width").alias("entries"), F.max("width").alias("widest")
     )
@@ -189,7 +191,11 @@ def _tally(documents: DataFrame, entries: DataFrame, *further: Column) -> DataFr
 
 
 def _new_documents(entries: DataFrame) -> DataFrame:
-    return _pack(entries.selectExpr("*", "1L AS copies", "bigint(NULL) AS doc_version", "true AS changed"))
+    return gather(entries.selectExpr("*", "1L AS copies", "1L AS doc_version"))
+
+
+def _changed_documents(tally: DataFrame) -> DataFrame:
+    return _pack(tally.withColumn("changed", F.col("copies") != F.col("stored"))).where("changed").drop("changed")
 
 
 def _pack(values: DataFrame) -> DataFrame:
@@ -210,6 +216,7 @@ def _pack(values: DataFrame) -> DataFrame:
             F.expr("coalesce(max(doc_version) + bigint(max(changed)), 1)").alias("doc_version"),
             gathered(is_text, F.col("literal")).alias("text_values"),
             gathered(~is_text, F.struct(*VALUE)).alias("props"),
+            F.expr("max(changed) OR max(doc_version) IS NULL").alias("changed"),
         )
-        .select(*HEAD, "text_values", "props")
+        .drop("_hash")
     )

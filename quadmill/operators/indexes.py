@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from quadmill.operators.statements import in_named_graphs
-from quadmill.schemas import STATEMENT
 
 TRIPLE_INDEXES = ("SPOC", "POSC", "OSPC")
 GRAPH_INDEXES = ("CSPO", "CPOS", "COSP")
@@ -23,10 +22,12 @@ def sort_key(index: str) -> list[str]:
 def in_index_order(statements: DataFrame, index: str) -> DataFrame:
     """Sort statements for an index; those that start with the graph leave out the default graph.
 
-    The ranges are cut on the whole key, so a subject or predicate with most of the rows spans many files.
+    The ranges are cut on the whole key, so a subject or predicate with most of the rows spans many files. In
+    encoded statements, the object is the single column ``o``.
     """
     rows = in_named_graphs(statements) if index in GRAPH_INDEXES else statements
-    return rows.select(*STATEMENT).orderBy(*sort_key(index))
+    slots = {**SLOT_COLUMNS, "O": ["o"]} if "o" in rows.columns else SLOT_COLUMNS
+    return rows.orderBy(*(column for slot in index for column in slots[slot]))
 
 
 def index_for(bound_slots: str) -> str:

@@ -84,9 +84,9 @@ def search_documents(
 ) -> Answered:
     """The full search call: the hits of `search_query_string` with ``rank`` and ``doc_version``, up to ``max_docs``.
 
-    If a request asks to ``highlight``, a hit has a row for each distinct entry with a token that one of the query's atoms
-    selects, whole and ``highlighted``. Excluded atoms and those on exact fields mark nothing, and with a default field
-    only its own atoms and entries count. Any other hit has one row without an entry.
+    If a request asks to ``highlight``, a hit has a row for each distinct entry with a token that one of the query's
+    atoms selects, whole and ``highlighted``. Excluded atoms and those on exact fields mark nothing, and with a default
+    field only its own atoms and entries count. Any other hit has one row without an entry.
     """
     parsed = _Parsed.of(requests)
     options = requests.selectExpr("request_id", "max_docs", "highlight", "property AS searched")
@@ -178,7 +178,9 @@ def _highlight(hits: DataFrame, documents: DataFrame, atoms: DataFrame, tags: tu
         .select(*place, "entry.property", "entry.literal", distinct_tokens("entry.literal").alias("tokens"))
     )
     present = entries.select(*place, own_field, F.explode("tokens").alias("token"))
-    selected = select_tokens(stage(present.select(*TERM).distinct()), _as_selectors(atoms).withColumn("property", own_field))
+    selected = select_tokens(
+        stage(present.select(*TERM).distinct()), _as_selectors(atoms).withColumn("property", own_field)
+    )
     marked = salted_join(present, selected, TERM, "semi").groupBy(*place).agg(F.collect_list("token").alias("marked"))
     highlighted = highlight("literal", F.col("marked"), tags).alias("highlighted")
     return entries.join(marked, place).select("request_id", "rank", *VALUE, highlighted)

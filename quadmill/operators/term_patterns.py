@@ -87,7 +87,9 @@ def _matches(index: TextIndex, selectors: DataFrame, *picks) -> DataFrame:
 def _by_order(vocabulary: DataFrame, selectors: DataFrame) -> DataFrame:
     """Prefixes and ranges. A token meets only those that allow its first character."""
     initial = "IF(kind = 'prefix' OR left(text, 1) = left(high, 1), left(text, 1), '') AS initial"
-    asked = selectors.where("kind IN ('prefix', 'range')").selectExpr("selector", "property", "kind", "text", "high", initial)
+    asked = selectors.where("kind IN ('prefix', 'range')").selectExpr(
+        "selector", "property", "kind", "text", "high", initial
+    )
     probes = vocabulary.selectExpr("*", "explode(array_distinct(array(left(token, 1), ''))) AS initial")
     return (
         salted_join(probes, asked, ["property", "initial"])

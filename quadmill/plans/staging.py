@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quadmill.filesystem import TemporaryFolder
+from quadmill.filesystem import FileSystem, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -85,6 +85,18 @@ def stage_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     return staged, figures["rows"]
 
 
+def append_absent(frame: DataFrame, path: str, key: Sequence[str]) -> None:
+    """Add the rows whose key a Parquet table lacks, creating it if need be. Without such rows, nothing is written."""
+    spark = frame.sparkSession
+    if not FileSystem(spark).exists(path):
+        frame.write.parquet(path)
+        return
+    present = spark.read.schema(frame.schema).parquet(path)
+    absent, count = stage_counted(frame.join(present, [frame[name].eqNullSafe(present[name]) for name in key], "anti"))
+    if count:
+        absent.write.mode("append").parquet(path)
+
+
 class LoopState:
     """A table that a loop carries from pass to pass. Of the states that it has staged, it keeps the last two."""
 

@@ -11,15 +11,16 @@ from quadmill.functions import fields
 from quadmill.operators import changes, documents
 from quadmill.operators.documents import HEAD, count_values
 from quadmill.operators.statements import literal_entries
-from quadmill.plans.staging import write_table
-from quadmill.queries.common import GRAPHS, output_folder, read_documents, read_quads
+from quadmill.plans.staging import append_absent
+from quadmill.queries.common import GRAPHS, output_folder, read_documents, read_quads, terms
 from quadmill.schemas import DOCUMENT_KEY, VALUE
-from quadmill.sources.json_documents import exported_values, restore_documents
+from quadmill.sources.json_documents import exported_positions, exported_values, restore_documents
 from quadmill.sources.tables import read_table
 from quadmill.storage.exports import write_json_documents
 from quadmill.storage.search_index import SearchIndex
 
 CLEARED_CONTEXTS = (GRAPHS + "profiles", GRAPHS + "filings/2019", None)
+WKT_PROPERTIES = tuple(terms("location", "entrance", "boundary"))
 
 
 def build_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -133,11 +134,19 @@ def export_documents(spark: SparkSession, data_dir: str, output: str | None = No
     return exported_values(lines)
 
 
+def export_geo_fields(
+    spark: SparkSession, data_dir: str, output: str | None = None, properties: Sequence[str] = WKT_PROPERTIES
+) -> DataFrame:
+    """Write the index as JSON files with point and shape fields, and return the positions that these fields hold."""
+    folder = f"{output_folder(spark, output)}/json"
+    return exported_positions(write_json_documents(read_documents(spark, data_dir), folder, wkt_properties=properties))
+
+
 def import_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write an index from the JSON backup, quarantine its unusable rows, and return the restored entries."""
     restored = restore_documents(read_table(spark, data_dir, "doc_dump"))
     index = SearchIndex(spark, output_folder(spark, output))
-    write_table(restored.unusable, index.side_table("quarantine"))
+    append_absent(restored.unusable, f"{index.location}/quarantine", restored.unusable.columns)
     index.overwrite(restored.documents)
     return count_values(index.documents(), with_text=False).where("copies > 0")
 

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadmill.functions.paths import EVERY_FILE
-from quadmill.jobs import loads
+from quadmill.functions.terms import BLANK_PREFIX
+from quadmill.jobs import loads, refresh
 from quadmill.jobs.load_series import finished_loads, run_loads
 from quadmill.jobs.options import FullTextOptions, LoadOptions
 from quadmill.operators.counters import compare_counters
@@ -18,6 +19,7 @@ from quadmill.operators.search import score_hits
 from quadmill.plans.joins import union_all
 from quadmill.queries.common import hide_labels, output_folder, read_delivery, read_documents, read_quads, terms
 from quadmill.sources.tables import read_table
+from quadmill.storage.encoded_store import EncodedStore
 from quadmill.storage.quad_store import QuadStore
 
 SELECTED_SOURCE = "/upload/register/*, /upload/models/*.ttl,/upload/register/*.nt"
@@ -50,24 +52,53 @@ def bulk_load_append(
 
 
 def bulk_load_resume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """A restart drill: run the weekly loads, stop amid the writes of the later half, start again, return the record."""
+    """A restart drill: run the weekly loads, stop amid the writes of the middle one, start again, return the record."""
     quads = read_quads(spark, data_dir)
     store = QuadStore(spark, output_folder(spark, output))
-    load_count = quads.select("load_no").distinct().count()
-    half = max(1, (load_count + 1) // 2)
+    middle = quads.select("load_no").distinct().count() // 2
     writes = count()
 
     def stop_after_two_tables(_: str) -> None:
-        if (load_count == 1 or store.snapshot().version) and next(writes) >= 2:
+        if store.snapshot().version >= middle and next(writes) >= 2:
             raise PlannedStop
 
     with suppress(PlannedStop):
-        run_loads(store, quads, half, stop_after_two_tables)
+        run_loads(store, quads, stop_after_two_tables)
     restarted = QuadStore(spark, store.location)
-    run_loads(restarted, quads, half)
+    run_loads(restarted, quads)
     return finished_loads(restarted)
 
 
+def bulk_load_encoded(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load the earlier loads and then the delivery into a store of term ids; return the dictionary after each."""
+    store = EncodedStore(spark, output_folder(spark, output))
+    store.load(read_quads(spark, data_dir))
+    before = store.term_uses().selectExpr("term_id AS id_before", "uses AS uses_before")
+    store.load(read_delivery(spark, data_dir).read(f"{store.location}/quarantine"))
+    compared = store.term_uses().join(before, F.col("term_id") == F.col("id_before"), "left")
+    return compared.selectExpr(
+        "kind",
+        f"IF(kind = 'bnode', '{BLANK_PREFIX}', term_value) AS term_value",
+        "datatype",
+        "lang",
+        "id_before",
+        "term_id AS id_after",
+        "coalesce(uses_before, 0) AS uses_before",
+        "uses AS uses_after",
+    )
+
+
+def refresh_resources(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Make store and index say exactly what the delivery says about its resources, and count the changes to each."""
+    store, index, _ = loads.Warehouse.at(spark, output_folder(spark, output))
+    if not store.exists():
+        store.add(read_quads(spark, data_dir))
+    if not index.exists():
+        index.overwrite(read_documents(spark, data_dir))
+    delivered = read_delivery(spark, data_dir).read(f"{store.location}/quarantine")
+    return hide_labels(refresh.refresh_resources(store, index, delivered))
+
+
 def fulltext_initial_load(
     spark: SparkSession, data_dir: str, output: str | None = None, source: str = EVERY_FILE
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 from quadmill.queries.common_sql import (
     STATEMENT,
     STATEMENTS,
+    STORED_VALUES,
     TRIPLE,
     V,
     counter_changes,
@@ -12,6 +13,7 @@ from quadmill.queries.common_sql import (
     literal_entries,
     merged_index,
     replaced_values,
+    same,
     scored_hits,
     with_text_values,
 )
@@ -31,6 +33,48 @@ _BOTH = f"(FROM {STATEMENTS} UNION FROM {_DISTINCT_SOURCES})"
 
 BULK_LOAD_APPEND = WITH_SOURCES + hidden(counter_changes(counters(STATEMENTS), counters(_BOTH)), "g", "o_value")
 
+_SLOTS = " UNION ALL ".join(
+    f"""SELECT {term}, count(*) FILTER (first) AS uses_before, count(*) AS uses_after FROM loaded GROUP BY ALL"""
+    for term in (
+        "o_kind AS kind, o_value AS term_value, o_datatype AS datatype, o_lang AS lang",
+        "'iri', p, NULL, NULL",
+        *(f"IF({slot} ^@ '_:', 'bnode', 'iri'), {slot}, NULL, NULL" for slot in "sg"),
+    )
+)
+
+# Any ids are right, so they are left null here.
+BULK_LOAD_ENCODED = f"""{WITH_SOURCES},
+    loaded AS (
+        SELECT {STATEMENT}, bool_or(first) AS first
+        FROM (SELECT *, true AS first FROM {STATEMENTS} UNION ALL SELECT *, false FROM {_DISTINCT_SOURCES})
+        GROUP BY ALL)
+    SELECT kind, IF(kind = 'bnode', '_:', t.term_value) AS term_value, datatype, lang, NULL AS id_before,
+        NULL AS id_after, sum(uses_before)::BIGINT AS uses_before, sum(uses_after)::BIGINT AS uses_after
+    FROM ({_SLOTS}) t WHERE t.term_value IS NOT NULL GROUP BY kind, t.term_value, datatype, lang"""
+
+REFRESH_RESOURCES = f"""{WITH_SOURCES},
+    sides AS (
+        SELECT {STATEMENT}, bool_or(new) AS delivered, bool_or(NOT new) AS stored
+        FROM (SELECT *, false AS new FROM {STATEMENTS} UNION ALL SELECT *, true FROM {_DISTINCT_SOURCES}) GROUP BY ALL),
+    resources AS (
+        SELECT s AS uri, g AS context, count(*) FILTER (NOT stored) AS added,
+            count(*) FILTER (NOT delivered) AS removed, count(*) FILTER (stored AND delivered) AS kept
+        FROM sides GROUP BY ALL HAVING bool_or(delivered)),
+    copies AS (
+        SELECT uri, context, property, literal, sum(sign) AS gain, max(sign) > 0 AS wanted
+        FROM (SELECT DISTINCT uri, context, property, literal, 1 AS sign
+            FROM {with_text_values(literal_entries("sources"))}
+            UNION ALL SELECT uri, context, property, literal, -1 FROM {STORED_VALUES}) GROUP BY ALL),
+    contents AS (
+        SELECT uri, context, bool_or(gain <> 0) AS changed, count(property) FILTER (wanted) AS entries
+        FROM copies GROUP BY ALL HAVING entries > 0)
+    """ + hidden(
+    f"""SELECT r.*, IF(entries > 0, coalesce(doc_version + changed::INT, 1), NULL) AS doc_version, entries
+        FROM resources r LEFT JOIN contents c ON {same("r", "c")} LEFT JOIN search_docs d ON {same("r", "d")}""",
+    "uri",
+    "context",
+)
+
 BULK_LOAD_RESUME = f"""
     SELECT load_no, rows_read, count(s) AS added, count(g) AS added_named,
         (sum(count(s)) OVER (ORDER BY load_no))::BIGINT AS stored

@@ -137,11 +137,13 @@ def cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
     return counters.count_statements(read_quads(spark, data_dir))
 
 
-def merge_cardinalities(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Add the folder's counts to the stored counters. Run again with the same ``output``, it adds nothing."""
-    stored = read_table(spark, data_dir, "stored_counts")
+def merge_cardinalities(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch: Batch | None = None
+) -> DataFrame:
+    """Add the folder's counts to the stored counters, once per ``batch``, which by default is named after its files."""
+    quads, stored = read_quads(spark, data_dir), read_table(spark, data_dir, "stored_counts")
     table = CounterTable(spark, output_folder(spark, output), seed=stored, max_layers=1)
-    table.add(counters.count_statements(read_quads(spark, data_dir)), Batch(data_dir, 0))
+    table.add(counters.count_statements(quads), batch or Batch.of_files(quads.inputFiles()))
     return table.counters()
 
 

@@ -13,7 +13,7 @@ from quadmill.functions.paths import FORMAT_ENDINGS, LINE_FORMATS, file_format,
 from quadmill.functions.terms import BLANK_PREFIX, is_blank, pack_strings
 from quadmill.plans.joins import salted_join, union_all
 from quadmill.plans.sizing import spread
-from quadmill.plans.staging import stage_measured, write_table
+from quadmill.plans.staging import append_absent, stage_measured
 from quadmill.schemas import STATEMENT
 from quadmill.sources.lines import parse_lines
 from quadmill.sources.turtle import parse_turtle_files
@@ -97,14 +97,14 @@ class Delivery:
         return salted_join(rejected, self.files.select("file_id", "file_path"), ["file_id"]).select(*REJECT)
 
     def read(self, quarantine: str, strict: bool = False) -> DataFrame:
-        """Parse once, write the rejects to the new table ``quarantine`` and return the `statements`.
+        """Parse once, add the rejects that the table ``quarantine`` lacks, and return the `statements`.
 
         With ``strict``, bad syntax anywhere raises `BadSyntaxError` once the rejects are written.
         """
         records, figures = stage_measured(
             self.records(), skipped=F.count("reason"), errors=F.count_if(F.col("reason") == "bad_syntax")
         )
-        write_table(self.rejects(records), quarantine)
+        append_absent(self.rejects(records), quarantine, REJECT)
         if strict and figures["errors"]:
             raise BadSyntaxError(f"{figures['errors']} lines or files have bad syntax; see {quarantine}")
         if figures["skipped"]:
@@ -154,8 +154,8 @@ class Delivery:
 
 
 def file_scope() -> Column:
-    """A hash of a file's id, path and modification time: the same in every load, until the file is replaced."""
-    identity = pack_strings(F.col("file_id").cast("string"), "file_path", F.col("modified_at").cast("string"))
+    """A hash of a file's id and path, so that reading a file again gives its blank nodes the same labels."""
+    identity = pack_strings(F.col("file_id").cast("string"), "file_path")
     return F.substring(F.sha2(identity, 256), 1, SCOPE_DIGITS)
 
 

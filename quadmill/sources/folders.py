@@ -4,22 +4,26 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Iterator
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quadmill.filesystem import FileEntry, FileSystem
 from quadmill.functions.paths import FORMAT_ENDINGS, LINE_FORMATS, glob_regex, split_list
+from quadmill.plans.concurrency import run_together
 from quadmill.plans.joins import salted_join
-from quadmill.plans.staging import empty_table, small_table, stage
+from quadmill.plans.staging import empty_table, scratch_path, small_table, stage
 from quadmill.sources.delivery import Delivery, file_scope
 
 log = logging.getLogger(__name__)
 
-_LISTING_SCHEMA = "file_path string, is_directory boolean, modified_at bigint, length bigint, format string"
+_LISTING_SCHEMA = "file_path string, is_directory boolean, length bigint, format string"
 # Spark's file readers skip names that start with one of these.
 _HIDDEN_PREFIXES = ("_", ".")
+# The path of the copy through which such a file is read. It holds the id of the file.
+_COPY_PATH = r"/unhidden-[0-9a-f]{16}/([0-9]+)-[^/]*\z"
 
 
 class FolderDelivery(Delivery):
@@ -30,18 +34,19 @@ class FolderDelivery(Delivery):
         """The files that a comma-separated string of globs names. A glob without a match is no error.
 
         A matching directory is listed but not entered; ``**`` matches at any depth. Files whose ending names no format
-        are read as ``default_format``, if there is one, but hidden files never are.
+        are read as ``default_format``, if there is one, except for markers such as ``_SUCCESS``.
         """
-        system = FileSystem(spark)
-        entries = sorted({entry for glob in split_list(source) for entry in _expand(system, glob)})
+        entries = sorted({entry for glob in split_list(source) for entry in _expand(spark, glob)})
         if not entries:
             log.warning("No file matches %s", source)
         formats = {entry: _format_of(entry, default_format) for entry in entries}
         rows = small_table(spark, [(*entry, name) for entry, name in formats.items()], _LISTING_SCHEMA)
         listing = stage(rows.withColumn("file_id", _file_id("file_path")))
 
+        copies = _copy_hidden_files(spark, [entry.path for entry, name in formats.items() if name in FORMAT_ENDINGS])
+
         def paths(*wanted: str) -> list[str]:
-            return [_literal(entry.path) for entry, name in formats.items() if name in wanted]
+            return [_literal(copies.get(entry.path, entry.path)) for entry, name in formats.items() if name in wanted]
 
         files = listing.select("file_id", "file_path", "format", file_scope().alias("scope"))
         return cls(files, _read_lines(spark, paths(*LINE_FORMATS)), _read_contents(listing, paths("turtle")))
@@ -59,18 +64,30 @@ class FolderDelivery(Delivery):
         return salted_join(records, shifts, split).withColumn("line_no", F.expr("line_no + shift"))
 
 
-def _expand(system: FileSystem, glob: str) -> Iterator[FileEntry]:
+def _expand(spark: SparkSession, glob: str) -> list[FileEntry]:
+    """The matches of a glob. The folders of each level below a ``**`` are listed side by side."""
+    system = FileSystem(spark)
     if "**" not in glob:
-        yield from system.glob(re.sub(r"[\\\[\]{}]", r"\\\g<0>", glob))
-        return
+        return system.glob(re.sub(r"[\\\[\]{}]", r"\\\g<0>", glob))
     wanted = re.compile(glob_regex(system.qualify(glob)))
-    pending = list(_expand(system, glob[: glob.index("**") + 1]))
-    while pending:
-        entry = pending.pop()
-        if entry.is_directory:
-            pending.extend(system.glob(f"{_literal(entry.path)}/*"))
-        elif wanted.match(entry.path):
-            yield entry
+    level, found = _expand(spark, glob[: glob.index("**") + 1]), []
+    while level:
+        found += [entry for entry in level if not entry.is_directory and wanted.match(entry.path)]
+        listings = [partial(system.glob, f"{_literal(entry.path)}/*") for entry in level if entry.is_directory]
+        level = list(chain.from_iterable(run_together(spark, listings)))
+    return found
+
+
+def _copy_hidden_files(spark: SparkSession, paths: list[str]) -> dict[str, str]:
+    """Copy the files that Spark would skip to the shared folder, under names that it reads."""
+    hidden = [(path,) for path in paths if path.rpartition("/")[2].startswith(_HIDDEN_PREFIXES)]
+    if not hidden:
+        return {}
+    folder, system = scratch_path(spark, "unhidden"), FileSystem(spark)
+    numbered = small_table(spark, hidden, "path string").select("path", _file_id("path")).collect()
+    copies = {path: f"{folder}/{file_id}-{path.rpartition('/')[2]}" for path, file_id in numbered}
+    run_together(spark, [partial(system.copy, *pair) for pair in copies.items()])
+    return copies
 
 
 def _literal(path: str) -> str:
@@ -82,25 +99,25 @@ def _format_of(entry: FileEntry, default: str | None) -> str:
     name = entry.path.rpartition("/")[2].lower()
     if entry.is_directory:
         return "directory"
-    if name.startswith(_HIDDEN_PREFIXES):
-        return "unknown"
-    return next((known for known, endings in FORMAT_ENDINGS.items() if name.endswith(endings)), default or "unknown")
+    fallback = default if default and not name.startswith(_HIDDEN_PREFIXES) else "unknown"
+    return next((known for known, endings in FORMAT_ENDINGS.items() if name.endswith(endings)), fallback)
 
 
 def _file_id(path: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.regexp_replace(path, "^file:/+", "/")), 1)
 
 
-def _scanned_file_id() -> Column:
+def _scanned_id() -> Column:
     """The id of the file that a row was read from. Spark reports its path as a URI, with percent escapes."""
-    return _file_id(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))).alias("file_id")
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return F.when(path.rlike(_COPY_PATH), F.regexp_extract(path, _COPY_PATH, 1).cast("long")).otherwise(_file_id(path))
 
 
 def _read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     if not paths:
         return empty_table(spark, "file_id bigint, split_start bigint, line_no bigint, line_text string")
-    return spark.read.text(paths, recursiveFileLookup=True).select(
-        _scanned_file_id(),
+    return FileSystem(spark).scan(spark.read.format("text").options(recursiveFileLookup=True), paths).select(
+        _scanned_id().alias("file_id"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("line_no"),
         F.col("value").alias("line_text"),
@@ -112,8 +129,8 @@ def _read_contents(listing: DataFrame, paths: list[str]) -> DataFrame:
     spark = listing.sparkSession
     if not paths:
         return empty_table(spark, "file_id bigint, file_bytes binary")
-    scan = spark.read.load(
-        paths, "binaryFile", recursiveFileLookup=True, ignoreCorruptFiles=True, ignoreMissingFiles=True
-    ).select(_scanned_file_id(), "content")
+    reader = spark.read.format("binaryFile")
+    reader = reader.options(recursiveFileLookup=True, ignoreCorruptFiles=True, ignoreMissingFiles=True)
+    scan = FileSystem(spark).scan(reader, paths).select(_scanned_id().alias("file_id"), "content")
     content = F.when(F.col("length") == 0, F.lit(b"")).otherwise(F.col("content"))
     return listing.join(scan, "file_id", "left").select("file_id", content.alias("file_bytes"))

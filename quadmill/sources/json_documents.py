@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadmill.functions.fields import DEFAULT_CONTEXT, entry, field_property
+from quadmill.functions.fields import DEFAULT_CONTEXT, POINT_PREFIX, SHAPE_PREFIX, entry, field_property
 from quadmill.plans.expressions import evaluated_once
 from quadmill.plans.sizing import spread
 from quadmill.plans.staging import stage
@@ -38,6 +38,36 @@ def exported_values(lines: DataFrame) -> DataFrame:
     )
 
 
+def exported_positions(lines: DataFrame) -> DataFrame:
+    """One row per position in the point and shape fields of an export, numbered from 1 by shape, ring and position."""
+    rings = """coalesce(
+        try_variant_get(shape, '$.coordinates', 'array<array<array<double>>>'),
+        array(array(array(variant_get(shape, '$.lon', 'double'), variant_get(shape, '$.lat', 'double')))))"""
+    return (
+        spread(lines)
+        .withColumn("json", evaluated_once(F.parse_json("json_text")))
+        .withColumn("uri", F.variant_get("json", "$._source.uri", "string"))
+        .selectExpr(
+            "uri",
+            # Only the id tells the default graph from a graph that has the default graph's name.
+            "IF(variant_get(json, '$._id', 'string') = uri, NULL, variant_get(json, '$._source.context', 'string'))"
+            " AS context",
+            "explode(variant_get(json, '$._source', 'map<string, variant>')) AS (field_name, shapes)",
+        )
+        .where(F.col("field_name").startswith(POINT_PREFIX) | F.col("field_name").startswith(SHAPE_PREFIX))
+        .selectExpr("*", "posexplode(try_cast(shapes AS array<variant>)) AS (shape_no, shape)")
+        .selectExpr("*", f"posexplode({rings}) AS (ring_no, ring)")
+        .selectExpr("*", "posexplode(ring) AS (position_no, position)")
+        .selectExpr(
+            *DOCUMENT_KEY,
+            "field_name",
+            *(f"{number} + 1 AS {number}" for number in ("shape_no", "ring_no", "position_no")),
+            "position[0] AS lon",
+            "position[1] AS lat",
+        )
+    )
+
+
 def restore_documents(dump: DataFrame) -> Restored:
     """The newest version of each document in a backup (``dump_id``, ``json_text``); the later row wins a tie."""
 

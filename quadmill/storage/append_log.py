@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quadmill.storage.layers import Batch, LayeredTables
 
 
 class AppendLog(LayeredTables):
-    """At ``max_layers``, the newer layers are merged into one."""
+    """At ``max_layers``, the newer layers are merged into one. Each is sorted by the columns ``order``, if any."""
 
-    def __init__(self, spark: SparkSession, location: str, schema: str, max_layers: int = 32):
+    def __init__(
+        self, spark: SparkSession, location: str, schema: str, max_layers: int = 32, order: Sequence[str] = ()
+    ):
         super().__init__(spark, location)
         self._schema = schema
         self._max_layers = max_layers
+        self._order = order
 
     def rows(self) -> DataFrame:
         return self._read(self.snapshot().layers, "rows", self._schema)
@@ -24,6 +29,6 @@ class AppendLog(LayeredTables):
         if not base.includes(batch):
             layer = self._new_layer(base)
             kept = self._layers_to_keep(base, self._max_layers)
-            merged = self._read(base.layers[len(kept) :], "rows", self._schema)
-            merged.unionByName(rows).write.parquet(self._path(layer, "rows"))
+            merged = self._read(base.layers[len(kept) :], "rows", self._schema).unionByName(rows)
+            (merged.orderBy(*self._order) if self._order else merged).write.parquet(self._path(layer, "rows"))
             self._publish(base, [*kept, layer], batch=batch)

@@ -2,10 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadmill.functions.fields import DEFAULT_CONTEXT, document_id, entry, field_name, group_entries
+from quadmill.functions.fields import (
+    DEFAULT_CONTEXT,
+    POINT_PREFIX,
+    SHAPE_PREFIX,
+    count_entries,
+    document_id,
+    entry,
+    field_name,
+    group_entries,
+)
+from quadmill.functions.wkt import is_well_formed, shape_kind, shape_paths
 from quadmill.operators.statements import format_statements
 from quadmill.plans.sizing import spread
 
@@ -22,31 +34,69 @@ def write_nquads(statements: DataFrame, folder: str) -> DataFrame:
     return statements.sparkSession.read.text(folder, lineSep="\n").toDF("line_text")
 
 
-def write_json_documents(documents: DataFrame, folder: str, documents_per_file: int = 1000) -> DataFrame:
-    """Write one JSON object per document to a new folder, and return a reader of its ``json_text``."""
+def write_json_documents(
+    documents: DataFrame, folder: str, documents_per_file: int = 1000, wkt_properties: Sequence[str] = ()
+) -> DataFrame:
+    """Write one JSON object per document to a new folder, and return a reader of its ``json_text``.
+
+    Each of the ``wkt_properties`` also gets a point field and a shape field, if it has valid points or polygons. These
+    list the distinct ones in the order of their text: points as ``lon`` and ``lat``, polygons as GeoJSON.
+    """
     if documents_per_file < 1:
         raise ValueError("documents_per_file must be positive")
-    lines = spread(documents).select(_document_json().alias("value"), F.lit(DOCUMENT_TYPE).alias("type"))
+    lines = spread(documents).select(_document_json(wkt_properties).alias("value"), F.lit(DOCUMENT_TYPE).alias("type"))
     # A partitioned write opens a file only when it has a row for it, so no file is empty.
     lines.write.partitionBy("type").option("maxRecordsPerFile", documents_per_file).text(folder)
     return documents.sparkSession.read.text(folder, lineSep="\n", recursiveFileLookup=True).toDF("json_text")
 
 
-def _document_json() -> Column:
+def _geo_members(wkt_properties: Sequence[str]) -> Column:
+    def named(item: Column) -> Column:
+        kind = shape_kind(item["literal"])
+        name = F.when(kind == "point", field_name(item["property"], POINT_PREFIX))
+        name = name.when(kind == "polygon", field_name(item["property"], SHAPE_PREFIX))
+        return entry(F.when(is_well_formed(kind, shape_paths(item["literal"])), name), item["literal"])
+
+    def point(wkt: Column) -> Column:
+        return shape_paths(wkt)[0][0].cast("struct<lon: double, lat: double>")
+
+    def polygon(wkt: Column) -> Column:
+        rings = F.transform(shape_paths(wkt), lambda ring: F.transform(ring, lambda at: F.array(at["x"], at["y"])))
+        return F.struct(F.lit("Polygon").alias("type"), rings.alias("coordinates"))
+
+    def member(field: Column) -> Column:
+        points, polygons = (F.to_variant_object(F.transform(field["values"], shape)) for shape in (point, polygon))
+        return _member(
+            field["property"], F.when(field["property"].startswith(POINT_PREFIX), points).otherwise(polygons)
+        )
+
+    listed = F.filter("props", lambda item: item["property"].isin(*wkt_properties))
+    valid = F.filter(F.transform(count_entries(listed), named), lambda item: item["property"].isNotNull())
+    return F.transform(group_entries(valid), member)
+
+
+def _member(name: Column, value: Column) -> Column:
+    return F.struct(name.alias("name"), value.alias("value"))
+
+
+def _document_json(wkt_properties: Sequence[str]) -> Column:
     def member(field: Column) -> Column:
         values = field["values"]
         string_or_list = F.when(F.size(values) == 1, values[0].cast("variant")).otherwise(values.cast("variant"))
-        return F.struct(field["property"], string_or_list)
+        return _member(field["property"], string_or_list)
 
     named_values = F.concat(
         F.array(entry(F.lit("uri"), F.col("uri")), entry(F.lit("context"), F.nvl("context", F.lit(DEFAULT_CONTEXT)))),
         F.transform("text_values", lambda literal: entry(F.lit("text"), literal)),
         F.transform("props", lambda item: entry(field_name(item["property"]), item["literal"])),
     )
+    members = F.transform(group_entries(named_values), member)
+    if wkt_properties:
+        members = F.concat(members, _geo_members(wkt_properties))
     envelope = F.struct(
         document_id("uri", "context").alias("_id"),
         F.lit(DOCUMENT_TYPE).alias("_type"),
         F.col("doc_version").alias("_version"),
-        F.map_from_entries(F.transform(group_entries(named_values), member)).alias("_source"),
+        F.map_from_entries(members).alias("_source"),
     )
     return F.to_json(envelope)

@@ -15,7 +15,8 @@ from quadmill.storage.layers import Batch, LayeredTables, Snapshot
 
 
 class KeyedTable(LayeredTables):
-    """Each layer has its ``rows`` and the keys that it has ``replaced`` in earlier layers.
+    """Each layer has its ``rows``, sorted by key so that a filter on the key skips files, and
+    the keys that it has ``replaced`` in earlier layers.
 
     The change that would exceed ``max_layers`` is merged with the newer layers, or with all if they are of like size.
     ``seed`` holds the rows to start from while nothing is written.
@@ -81,7 +82,7 @@ class KeyedTable(LayeredTables):
         self._publish(base, [*kept, layer], notes, batch)
 
     def _write_rows(self, layer: str, rows: DataFrame) -> DataFrame:
-        return write_table(rows, self._path(layer, "rows"))
+        return write_table(rows.orderBy(*self._key), self._path(layer, "rows"))
 
     def _write_change(self, base: Snapshot, layer: str, rows: DataFrame, keys: DataFrame) -> None:
         """Write a layer on top of ``base``. Subclasses that keep totals also take the replaced rows off them."""

@@ -2,11 +2,12 @@
 
 A job writes a new *layer*, a folder of Parquet tables, and then publishes a small numbered *snapshot* file that lists
 the layers in use. Readers follow the newest snapshot, so a job that fails or is stopped leaves no trace they can see.
-A location takes one writer at a time.
+A location takes one writer at a time. On an object store, whose renames are not atomic, the caller has to see to that.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 from bisect import bisect_left
@@ -26,6 +27,11 @@ class Batch(NamedTuple):
     feed: str
     number: int
 
+    @classmethod
+    def of_files(cls, files: Sequence[str]) -> Batch:
+        """The only batch of a set of files, given by their qualified paths as in ``DataFrame.inputFiles``."""
+        return cls(hashlib.sha256("\0".join(sorted(files)).encode()).hexdigest()[:32], 0)
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -63,7 +69,7 @@ class LayeredTables:
         return sorted(path for path in found if path.rpartition("/")[2] not in in_use)
 
     def side_table(self, kind: str) -> str:
-        """A new path under the location for a by-product of a job, such as its rejects."""
+        """A new path under the location for a by-product of a job, such as its refused requests."""
         return f"{self.location}/{kind}/{uuid.uuid4().hex}"
 
     def _snapshot_path(self, version: int) -> str:

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from quadmill.operators.counters import add_counters, count_statements, subtract_counters
 from quadmill.operators.indexes import INDEXES, in_index_order, index_for, sort_key
-from quadmill.operators.statements import distinct_statements, outside_graphs
+from quadmill.operators.statements import outside_graphs
 from quadmill.plans.concurrency import run_together
-from quadmill.plans.joins import join_on, prefilter, union_all
-from quadmill.plans.staging import write_measured, write_table
-from quadmill.schemas import COUNTER_SCHEMA, OBJECT, STATEMENT, STATEMENT_SCHEMA
+from quadmill.plans.joins import join_on, prefilter, union_all, with_keys, without_keys
+from quadmill.plans.key_ranges import within_key_ranges
+from quadmill.plans.staging import stage_counted, write_measured, write_table
+from quadmill.schemas import OBJECT
 from quadmill.storage.layers import LayeredTables, Snapshot
 
 COUNTERS = "counters"
@@ -26,8 +27,15 @@ WriteHook = Callable[[str], None]
 class QuadStore(LayeredTables):
     """Each load adds one layer with its new statements and their counts, and rewrites nothing."""
 
+    object_columns: Sequence[str] = OBJECT
+    column_type = "string"
+
+    @property
+    def columns(self) -> list[str]:
+        return ["s", "p", *self.object_columns, "g"]
+
     def index(self, name: str) -> DataFrame:
-        return self._read(self.snapshot().layers, name, STATEMENT_SCHEMA)
+        return self._table(self.snapshot().layers, name)
 
     def statements(self) -> DataFrame:
         return self.index("SPOC")
@@ -38,14 +46,14 @@ class QuadStore(LayeredTables):
     def counters(self) -> DataFrame:
         """One row per counter."""
         layers = self.snapshot().layers
-        rows = self._read(layers, COUNTERS, COUNTER_SCHEMA)
+        rows = self._table(layers, COUNTERS)
         return add_counters(rows) if len(layers) > 1 else rows
 
     def index_sizes(self) -> DataFrame:
         """The number of rows, ``n``, of each index, ``stat``."""
         layers = self.snapshot().layers
         return union_all(
-            self._read(layers, name, STATEMENT_SCHEMA).selectExpr(f"'{name}' AS stat", "count(*) AS n")
+            self._table(layers, name).selectExpr(f"'{name}' AS stat", "count(*) AS n")
             for name in INDEXES
         )
 
@@ -59,7 +67,7 @@ class QuadStore(LayeredTables):
         bound_slots = "".join(slot for slot, term in zip("SPOC", (s, p, o, g)) if term is not None)
         wanted = {column: term for column, term in {"s": s, "p": p, "g": g}.items() if term is not None}
         if o is not None:
-            wanted.update(zip(OBJECT, o, strict=True))
+            wanted.update(zip(self.object_columns, o, strict=True))
         rows = self.index(index_for(bound_slots))
         for column, value in wanted.items():
             rows = rows.where(F.col(column).eqNullSafe(value))
@@ -70,12 +78,17 @@ class QuadStore(LayeredTables):
 
         ``source`` is a table with the same statements that is cheaper to scan than ``rows``.
         """
-        stored = prefilter(self.statements(), rows if source is None else source, STATEMENT)
-        return join_on(rows, stored, STATEMENT, "anti")
+        source = rows if source is None else source
+        stored = prefilter(within_key_ranges(self.statements(), source, "s"), source, self.columns)
+        return join_on(rows, stored, self.columns, "anti")
 
     def add(self, statements: DataFrame) -> int:
         """Store, once each, the statements that are not stored yet, and return their number."""
-        return self.append(self.absent(distinct_statements(statements), statements))
+        new = statements.select(*self.columns).distinct()
+        if not self.exists():
+            return self.append(new)
+        new, count = stage_counted(self.absent(new, statements))
+        return self.append(new) if count else 0
 
     def append(
         self, new: DataFrame, notes: Mapping[str, Any] | None = None, before_write: WriteHook | None = None
@@ -87,12 +100,27 @@ class QuadStore(LayeredTables):
             self._publish(base, [*base.layers, *layers], notes)
         return count
 
+    def revise(self, new: DataFrame, retracted: DataFrame) -> None:
+        """In one step, store `absent` statements and remove stored ones. Layers that lose none stay as they are."""
+        base = self.snapshot()
+
+        def loses_statements(layer: str) -> bool:
+            near = within_key_ranges(self._table([layer], "SPOC"), retracted, "s")
+            return not with_keys(near, retracted, self.columns).isEmpty()
+
+        affected = list(filter(loses_statements, base.layers))
+        if not affected and new.isEmpty():
+            return
+        remaining = without_keys(self._table(affected, "SPOC"), retracted, self.columns)
+        written, _ = self._write_layer(base, remaining.unionByName(new.select(*self.columns)))
+        self._publish(base, [*(layer for layer in base.layers if layer not in affected), *written])
+
     def compact(self, max_layers: int = 1) -> None:
         """Merge layers if there are more than ``max_layers``; by default, make each index one sorted run again."""
         base = self.snapshot()
         if len(base.layers) > max_layers:
             kept = self._layers_to_keep(base, max_layers)
-            merged, _ = self._write_layer(base, self._read(base.layers[len(kept) :], "SPOC", STATEMENT_SCHEMA))
+            merged, _ = self._write_layer(base, self._table(base.layers[len(kept) :], "SPOC"))
             self._publish(base, [*kept, *merged])
 
     def drop_graphs(self, graphs: Sequence[str]) -> None:
@@ -102,6 +130,11 @@ class QuadStore(LayeredTables):
         if layers != list(base.layers):
             self._publish(base, layers)
 
+    def _table(self, layers: Sequence[str], name: str) -> DataFrame:
+        terms = ["g", "p", *self.object_columns] if name == COUNTERS else self.columns
+        schema = ", ".join(f"{column} {self.column_type}" for column in terms)
+        return self._read(layers, name, f"stat string, {schema}, n bigint" if name == COUNTERS else schema)
+
     def _write_layer(
         self, base: Snapshot, statements: DataFrame, before_write: WriteHook | None = None
     ) -> tuple[list[str], int]:
@@ -113,32 +146,34 @@ class QuadStore(LayeredTables):
         layer = self._new_layer(base)
         first, *others = INDEXES
         announce(first)
-        written, figures = write_measured(in_index_order(statements, first), self._path(layer, first))
+        ordered = in_index_order(statements.select(*self.columns), first)
+        written, figures = write_measured(ordered, self._path(layer, first))
         if not figures["rows"]:
             return [], 0
 
         def write(table: str) -> None:
             announce(table)
-            rows = count_statements(written) if table == COUNTERS else in_index_order(written, table)
+            counting = table == COUNTERS
+            rows = count_statements(written, self.object_columns) if counting else in_index_order(written, table)
             rows.write.parquet(self._path(layer, table))
 
         run_together(self.spark, [partial(write, table) for table in (*others, COUNTERS)])
         return [layer], figures["rows"]
 
     def _layer_without(self, base: Snapshot, layer: str, graphs: list[str]) -> str:
-        removed = self._read([layer], "CSPO", STATEMENT_SCHEMA).where(F.col("g").isin(graphs))
+        removed = self._table([layer], "CSPO").where(F.col("g").isin(graphs))
         if removed.isEmpty():
             return layer
         successor = self._new_layer(base)
 
         def filter_index(name: str) -> None:
             # Each file keeps its key range by going to a folder of its own, so no index has to be shuffled.
-            kept = outside_graphs(self._read([layer], name, STATEMENT_SCHEMA), graphs)
+            kept = outside_graphs(self._table([layer], name), graphs)
             by_file = kept.withColumn("file", F.xxhash64("_metadata.file_path"))
             ordered = by_file.sortWithinPartitions("file", *sort_key(name))
             ordered.write.partitionBy("file").parquet(self._path(successor, name))
 
-        counters = subtract_counters(self._read([layer], COUNTERS, COUNTER_SCHEMA), count_statements(removed))
+        counters = subtract_counters(self._table([layer], COUNTERS), count_statements(removed, self.object_columns))
         lower_counters = partial(write_table, counters, self._path(successor, COUNTERS))
         run_together(self.spark, [lower_counters, *(partial(filter_index, name) for name in INDEXES)])
         return successor

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quadmill.operators.changes import Applied, refused
 from quadmill.operators.documents import merge_entries, replace_entries
 from quadmill.plans.expressions import one_of
-from quadmill.plans.staging import scratch_scope, write_table
+from quadmill.plans.joins import union_all
+from quadmill.plans.staging import scratch_scope, stage_counted, write_table
 from quadmill.schemas import DOCUMENT_KEY, DOCUMENT_SCHEMA
 from quadmill.storage.keyed_table import KeyedTable
 from quadmill.storage.layers import Batch
@@ -28,20 +30,26 @@ class SearchIndex(KeyedTable):
     def merge(self, entries: DataFrame, batch: Batch | None = None) -> None:
         """Add the entries that their documents lack."""
         with scratch_scope(self.spark):
-            self.upsert(merge_entries(self.documents(), entries), entries, batch)
+            self.revise(merge_entries(self.documents(), entries), batch=batch)
 
     def replace(self, entries: DataFrame) -> None:
         """Make the entries the whole content of the documents they name."""
         with scratch_scope(self.spark):
-            self.upsert(replace_entries(self.documents(), entries), entries)
+            self.revise(replace_entries(self.documents(), entries))
 
-    def record(self, applied: Applied, batch: Batch | None = None) -> None:
+    def revise(self, changed: DataFrame, deleted: DataFrame | None = None, batch: Batch | None = None) -> None:
+        """Store the changed documents and drop the deleted ones. Without any, an existing index is not touched."""
+        rows, count = stage_counted(changed if deleted is None else union_all([changed, deleted.select(*DOCUMENT_KEY)]))
+        if count or not self.exists():
+            self.upsert(rows.where("doc_version IS NOT NULL"), rows, batch)
+
+    def record(self, applied: Applied, batch: Batch | None = None, notes: Mapping[str, Any] | None = None) -> None:
         """Store the result of write requests, and put the refused ones in a new table under ``refused``."""
         report = partial(write_table, refused(applied.outcomes), self.side_table("refused"))
-        self.upsert(applied.documents, applied.keys, batch, alongside=[report])
+        self.upsert(applied.documents, applied.keys, batch, notes, alongside=[report])
 
     def clear_contexts(self, contexts: Iterable[str | None]) -> None:
-        """Delete the documents of the listed graphs; None lists the default graph. Needs no shuffle."""
+        """Delete the documents of the listed graphs; None lists the default graph."""
         self.overwrite(self.documents().where(~one_of("context", contexts)))
 
     def clear(self) -> None:

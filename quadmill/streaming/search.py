@@ -10,11 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quadmill.functions.text import distinct_tokens
 from quadmill.operators.changes import apply_changes
+from quadmill.operators.documents import select_documents
 from quadmill.operators.histories import IS_RESET
 from quadmill.operators.search import HIT
 from quadmill.operators.statements import literal_entries
 from quadmill.plans.concurrency import run_together
-from quadmill.plans.joins import join_on, prefilter, salted_join
+from quadmill.plans.joins import join_on, salted_join
 from quadmill.plans.staging import stage
 from quadmill.schemas import DOCUMENT_KEY
 from quadmill.storage.append_log import AppendLog
@@ -33,20 +34,21 @@ def merge_literals(feed: Feed, index: SearchIndex) -> StreamingQuery:
 def follow_changes(feed: Feed, index: SearchIndex, original: DataFrame) -> StreamingQuery:
     """Apply write requests that may arrive late or twice, so that the index is always what their true order gives.
 
-    Every request is logged. A document whose new requests all come after its logged ones simply goes on from its
+    Every request is logged, in key order so that a batch reads only the part of the log that it concerns.
+    A document whose new requests all come after its logged ones simply goes on from its
     current state. Any other is worked out again from its log, starting at the ``original`` document or at the last
     unconditional delete before the new requests.
     """
-    log = AppendLog(feed.spark, f"{index.location}/requests", f"{feed.schema}, batch bigint")
+    log = AppendLog(feed.spark, f"{index.location}/requests", f"{feed.schema}, batch bigint", order=DOCUMENT_KEY)
 
     def apply(arrived: DataFrame, batch: Batch) -> None:
         if index.snapshot().includes(batch):
             return
-        earlier = prefilter(log.rows().where(F.col("batch") < batch.number).drop("batch"), arrived, DOCUMENT_KEY)
+        earlier = stage(select_documents(log.rows().where(F.col("batch") < batch.number).drop("batch"), arrived))
         logged = partial(log.append, arrived.withColumn("batch", F.lit(batch.number).cast("long")), batch)
         _, disordered = run_together(feed.spark, [logged, lambda: stage(_out_of_order(arrived, earlier))])
-        current = join_on(prefilter(index.documents(), arrived, DOCUMENT_KEY), disordered, DOCUMENT_KEY, "anti")
-        starts = current.unionByName(join_on(original, disordered, DOCUMENT_KEY, "semi"))
+        current = join_on(select_documents(index.documents(), arrived), disordered, DOCUMENT_KEY, "anti")
+        starts = stage(current.unionByName(select_documents(original, disordered)))
         repeated = salted_join(earlier, disordered, DOCUMENT_KEY).where("coalesce(seq >= last_reset, true)")
         index.record(apply_changes(starts, arrived.unionByName(repeated.drop("last_reset"))), batch)
 

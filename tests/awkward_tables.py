@@ -167,7 +167,9 @@ def _extra_rows() -> dict[str, list[tuple]]:
         "search_requests": [(number, *search, None) for number, search in enumerate(SEARCHES)]
         + [(100 + number, "boolean", None, None, None, None, clauses) for number, clauses in enumerate(CLAUSES)],
         "query_requests": [(1, "odd~ context:null uri:*", None, None, 3, True), (2, "", NAME, A, None, None)],
-        "shape_requests": [(1, LOCATION, "within", "POINT(180 0)", "graph", ""), (2, LOCATION, "within", None, None, None)],
+        "shape_requests": [
+            (1, LOCATION, "within", "POINT(180 0)", "graph", ""), (2, LOCATION, "within", None, None, None)
+        ],
         "geo_requests": [
             (1, LOCATION, -180.0, 0.0, 1.0, "metre", "graph", "", None, None),
             (2, LOCATION, 77.0, 90.0, 1e-3, "metre", "named", None, 1, None),

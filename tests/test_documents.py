@@ -2,10 +2,13 @@ from __future__ import annotations
 
 import json
 
+from pyspark.sql import functions as F
+
+from quadmill.operators import changes, dictionary
 from quadmill.operators import documents as operators
 from quadmill.operators.documents import count_values
 from quadmill.schemas import TABLE_SCHEMAS
-from quadmill.sources.json_documents import restore_documents
+from quadmill.sources.json_documents import exported_positions, restore_documents
 from quadmill.storage.exports import write_json_documents
 from quadmill.storage.search_index import SearchIndex
 from tests.support import document, documents, link, literal, rows, statements, table
@@ -81,6 +84,66 @@ def test_exported_documents_are_restored_unchanged(spark, tmp_path):
     assert rows(count_values(restored.documents)) == rows(count_values(original))
 
 
+def test_the_first_insert_and_the_first_fitting_delete_win(spark):
+    stored = documents(spark, [document("a", [("p", "1")], version=4)])
+    requests = [(3, "insert", "b", None, None, LARGE), (2, "insert", "b", None, None, LARGE[:2]), (1, "insert", "a")]
+    requests += [(4, "delete", "a", None, 3), (5, "delete", "a", None, 4), (6, "delete", "a"), (7, "delete", "a", "g")]
+    requests = table(spark, requests * 2, TABLE_SCHEMAS["doc_changes"])
+    inserted, deleted = changes.insert_documents(stored, requests), changes.delete_documents(stored, requests)
+    columns = "seq", "outcome", "doc_version"
+    assert rows(inserted.outcomes, *columns, "entries") == [
+        (1, "conflict", 4, 1), (2, "created", 1, 2), (3, "conflict", 1, 2)
+    ]
+    assert rows(inserted.documents, "uri", "text_values") == [("b", ["red value 0", "red value 1"])]
+    assert rows(deleted.outcomes, *columns) == [
+        (4, "conflict", 4), (5, "deleted", 4), (6, "missing", None), (7, "missing", None)
+    ]
+
+
+def test_lookups_and_scopes_tell_the_default_graph_from_named_ones(spark):
+    stored = documents(spark, [document("a", [("p", "1"), ("p", "1"), ("q", "2")]), document("a", [], "g", 5)])
+    lookups = table(
+        spark, [(1, "a"), (2, "a", "g"), (3, "a", ""), (4, "A")], "lookup_id bigint, uri string, context string"
+    )
+    assert rows(operators.fetch_by_key(stored, lookups), "lookup_id", "doc_version", "literal", "copies") == [
+        (1, 1, "1", 2),
+        (1, 1, "2", 1),
+        (2, 5, None, 0),
+    ]
+    by_subject = operators.fetch_by_subject(stored, lookups.where("lookup_id > 2").drop("context"))
+    assert rows(by_subject, "lookup_id", "context", "entries", "properties") == [(3, None, 3, 2), (3, "g", 0, 0)]
+    scopes = {("graph", None): [None], ("graph", "g"): ["g"], ("graph", "h"): []}
+    scopes |= {("named", "h"): ["g"], ("all", "g"): [None, "g"]}
+    for (scope, context), expected in scopes.items():
+        assert rows(stored.where(operators.in_scope(F.lit(scope), F.lit(context))), "context") == list(zip(expected))
+
+
+def test_equal_text_of_different_kinds_gives_different_terms(spark):
+    quads = statements(spark, [link("a", "a", "a", "_:a"), literal("_:a", "a", "a"), literal("a", "a", "a", lang="en")])
+    terms = rows(dictionary.build_dictionary(quads), "kind", "lang", "uses", "term_id")
+    assert [term[:3] for term in terms] == [
+        ("bnode", None, 2), ("iri", None, 6), ("literal", None, 1), ("literal", "en", 1)
+    ]
+    assert len({term[3] for term in terms}) == 4
+
+
+def test_valid_points_and_polygons_fill_the_geographic_fields(spark, tmp_path):
+    values = ["POINT(2 1e-1)", "point (1.5 -3)", "POINT(2 1e-1)", "POINT(0 91)", "POINT(1", "LINESTRING(0 0, 1 1)"]
+    values += ["POLYGON((0 0, 1 0, 0 1, 0 0))", "POLYGON((0 0, 1 0, 0 1, 1 1))"]
+    entries = [("a.b", value) for value in values] + [("other", "POINT(1 1)")]
+    stored = documents(spark, [document("d", entries), document("d", entries[:1], "null"), document("e", [])])
+    lines = write_json_documents(stored, f"{tmp_path}/json", wkt_properties=["a.b"])
+    source = {found["_id"]: found["_source"] for found in (json.loads(line) for line, in lines.collect())}["d"]
+    assert {name: field for name, field in source.items() if name.startswith("_geo")} == {
+        "_geopoint_a^b": [{"lon": 2, "lat": 0.1}, {"lon": 1.5, "lat": -3}],
+        "_geoshape_a^b": [{"type": "Polygon", "coordinates": [[[0, 0], [1, 0], [0, 1], [0, 0]]]}],
+    }
+    assert rows(exported_positions(lines).drop("uri", "field_name")) == [
+        *[(None, 1, 1, 1, 0, 0), (None, 1, 1, 1, 2, 0.1), (None, 1, 1, 2, 1, 0), (None, 1, 1, 3, 0, 1)],
+        *[(None, 1, 1, 4, 0, 0), (None, 2, 1, 1, 1.5, -3), ("null", 1, 1, 1, 2, 0.1)],
+    ]
+
+
 def test_json_files_are_bounded_and_never_empty(spark, tmp_path):
     many = [document(f"a:{n}", [("http://e.org/p", "x"), ("q", "y"), ("q", "y")], text=["x"]) for n in range(7)]
     write_json_documents(documents(spark, many), f"{tmp_path}/some", documents_per_file=2)

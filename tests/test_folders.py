@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import os
 
 import pytest
 
@@ -13,7 +14,8 @@ from quadmill.operators.documents import count_values
 from quadmill.schemas import TABLE_SCHEMAS
 from quadmill.sources.folders import FolderDelivery
 from quadmill.storage.quad_store import QuadStore
-from tests.support import rows, table
+from quadmill.storage.search_index import SearchIndex
+from tests.support import files_under, rows, table
 
 
 @pytest.fixture
@@ -26,7 +28,8 @@ def upload(tmp_path):
         "cut.ttl": b"<a:c> <a:note>",
         "empty.ttl": b"",
         "notes.md": b"hello",
-        "_hidden.nt": b"<a:h> <a:name> 'hidden' .",
+        "_hidden.nt": b'<a:h> <a:name> "hidden" .\nalso broken',
+        "_SUCCESS": b"",
         "year=2024/deep/d.nt": b"<a:d> <a:knows> <a:a> .\n",
     }
     for name, content in files.items():
@@ -43,11 +46,13 @@ def test_each_file_is_read_once_by_its_own_format(spark, upload, tmp_path):
         ("a:a", "red widget", None),
         ("a:b", "red red bolt", "a:g"),
         ("a:c", "green gear", None),
+        ("a:h", "hidden", None),
     ]
     assert len({s for s, value, _ in found if value == "one"}) == 2
     rejects = rows(spark.read.parquet(f"{tmp_path}/quarantine"), "file_path", "line_no", "reason", "raw_text")
     assert [(path.rpartition("/")[2], *rest) for path, *rest in rejects] == [
-        ("_hidden.nt", None, "unknown_format", None),
+        ("_SUCCESS", None, "unknown_format", None),
+        ("_hidden.nt", 2, "bad_syntax", "also broken"),
         ("a.nt", 4, "bad_syntax", "broken"),
         ("cut.ttl", None, "bad_syntax", None),
         ("notes.md", None, "unknown_format", None),
@@ -65,7 +70,37 @@ def test_labels_can_be_shared_between_files_and_a_base_can_be_given(spark, tmp_p
 
 def test_a_double_star_enters_folders(spark, upload):
     subjects = {s for (s,) in rows(FolderDelivery.find(spark, f"{upload}/**.nt").statements(), "s")}
-    assert {s for s in subjects if s.startswith("a:")} == {"a:a", "a:d"}
+    assert {s for s in subjects if s.startswith("a:")} == {"a:a", "a:d", "a:h"}
+
+
+def test_a_tree_of_thousands_of_files_is_listed_without_a_call_per_file(spark, tmp_path, monkeypatch):
+    for number in range(4000):
+        path = tmp_path / f"{number % 2}/{number % 8}/{number}.nt"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(f"<a:{number}> <a:p> <a:o> .")
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+
+    def counted(command, *arguments, **options):
+        answer = send(command, *arguments, **options)
+        if tmp_path.name in f"{command}{answer}":
+            calls.append(command)
+        return answer
+
+    monkeypatch.setattr(client, "send_command", counted)
+    delivery = FolderDelivery.find(spark, f"{tmp_path}/**")
+    assert 0 < len(calls) < 100
+    assert delivery.statements().select("s").distinct().count() == 4000
+
+
+def test_new_request_files_in_a_known_folder_are_applied_once(spark, tmp_path):
+    for number, spelling in ((1, ""), (None, "/"), (2, "/."), (None, "")):
+        if number:
+            requests = [(10 * number + step, "replace", "a", None, None, [("p", str(step))]) for step in (1, 2)]
+            table(spark, requests, TABLE_SCHEMAS["doc_changes"]).write.mode("append").parquet(f"{tmp_path}/my changes")
+        folder = f"{tmp_path}/my changes{spelling}"
+        assert main(["apply-changes", "--changes", folder, "--location", f"{tmp_path}/i"]) == 0
+    assert rows(SearchIndex(spark, f"{tmp_path}/i").documents(), "doc_version") == [(4,)]
 
 
 def test_a_line_that_is_not_utf8_is_rejected_rather_than_altered(spark, tmp_path):
@@ -110,7 +145,7 @@ def test_blank_properties_are_dropped_and_loads_are_incremental_and_lenient_by_d
 
 def test_a_strict_load_stores_nothing_when_syntax_is_bad(spark, upload, tmp_path, capsys):
     assert main(["bulk-load", "--source", f"{upload}/*", "--location", f"{tmp_path}/store", "--strict"]) == 1
-    assert "2 lines or files have bad syntax" in capsys.readouterr().err
+    assert "3 lines or files have bad syntax" in capsys.readouterr().err
     assert not QuadStore(spark, f"{tmp_path}/store").exists()
 
 
@@ -124,10 +159,12 @@ def test_load_search_and_load_again(spark, upload, tmp_path, capsys):
 
     assert main(["load", "--source", f"{upload}/a.nt", "--location", location]) == 0
     assert main(["load", "--source", f"{upload}/*", "--location", location]) == 0
-    loaded = content()
-    assert main(["load", "--source", f"{upload}/*", "--location", location]) == 0
-    assert content() == loaded
-    assert warehouse.store.size() == 6
+    loaded, written = content(), files_under(location)
+    for path in upload.iterdir():
+        os.utime(path, (0, 0))
+    assert main(["load", "--source", f"file://{upload}/.//*", "--location", location]) == 0
+    assert content() == loaded and files_under(location) == written
+    assert warehouse.store.size() == 7
 
     def search() -> list:
         assert main(["search", "red -gear", "--location", location]) == 0
@@ -154,7 +191,7 @@ def test_an_exported_store_loads_again_unchanged(spark, upload, tmp_path):
     as_one_dump = ["--default-format", "nquads", "--shared-labels"]
     assert main(["bulk-load", "--source", f"{export}/*", "--location", second, *as_one_dump]) == 0
     loaded = rows(QuadStore(spark, first).statements())
-    assert len(loaded) == 7 and rows(QuadStore(spark, second).statements()) == loaded
+    assert len(loaded) == 8 and rows(QuadStore(spark, second).statements()) == loaded
 
 
 def test_ready_made_jobs_are_listed_and_run(spark, small_dir, tmp_path, capsys):

@@ -9,18 +9,33 @@ import pytest
 from quadmill.queries import graph, loading, places, profiling, reading, store
 from quadmill.sources.delivery import BadSyntaxError
 from quadmill.storage.quad_store import QuadStore
-from tests.support import rows
+from tests.support import files_under, rows
+from tests.test_store import assert_holds
 
 
-@pytest.mark.parametrize("job", [loading.fulltext_initial_load, store.merge_cardinalities])
+@pytest.mark.parametrize(
+    "job", [loading.fulltext_initial_load, loading.fulltext_incremental_load, store.merge_cardinalities]
+)
 def test_a_second_run_into_the_same_folder_changes_nothing(spark, small_dir, tmp_path, job):
-    first = rows(job(spark, small_dir, str(tmp_path)))
-    assert first and rows(job(spark, small_dir, str(tmp_path))) == first
+    first, written = rows(job(spark, small_dir, str(tmp_path))), files_under(tmp_path)
+    assert first and rows(job(spark, f"{small_dir}/", str(tmp_path))) == first
+    assert files_under(tmp_path) == written
+
+
+def test_a_refresh_keeps_all_tables_in_step_and_has_nothing_to_do_the_second_time(spark, small_dir, tmp_path):
+    changes = loading.refresh_resources(spark, small_dir, str(tmp_path))
+    added, removed = changes.groupBy().sum("added", "removed").first()
+    refreshed, written = QuadStore(spark, f"{tmp_path}/store"), files_under(tmp_path)
+    assert removed and refreshed.size() == store.distinct_quads(spark, small_dir).count() + added - removed
+    assert_holds(refreshed, rows(refreshed.statements()))
+    assert loading.refresh_resources(spark, small_dir, str(tmp_path)).where("added + removed > 0").isEmpty()
+    assert files_under(tmp_path) == written
 
 
 def test_the_restart_drill_really_stops_between_two_writes(spark, small_dir, tmp_path):
-    stored = max(rows(loading.bulk_load_resume(spark, small_dir, str(tmp_path)), "stored"))[0]
-    written = QuadStore(spark, str(tmp_path))
+    record = rows(loading.bulk_load_resume(spark, small_dir, str(tmp_path)), "stored")
+    (stored,), written = record[-1], QuadStore(spark, str(tmp_path))
+    assert written.snapshot().version == len(record) > 2
     (abandoned,) = written.unused_layers()
     assert len(list(Path(abandoned.removeprefix("file:")).iterdir())) == 2
     assert rows(written.counters().groupBy("stat").sum("n")) == [("C", stored), ("P", stored), ("PO", stored)]

@@ -61,7 +61,9 @@ def test_ranks_caps_versions_and_highlights(either_session):
         (6, 'uri:"A:1"', None, None, None, True),
         (7, None, None, None, None, True),
     ]
-    answered = search_documents(DocumentScan(stored), stored, table(either_session, asked, TABLE_SCHEMAS["query_requests"]))
+    answered = search_documents(
+        DocumentScan(stored), stored, table(either_session, asked, TABLE_SCHEMAS["query_requests"])
+    )
     assert rows(answered.hits, "request_id", "rank", "uri", "context", "doc_version", "highlighted") == [
         (1, 1, "a:1", None, 7, "<B>Red</B> bolt"),
         (1, 1, "a:1", None, 7, "a <B>RED</B>, <B>reddish</B> nut"),
@@ -110,7 +112,9 @@ def atom_scores(atom: Clause, stored: list, fields: list[dict]) -> dict[int, flo
         return dict.fromkeys(found, 1.0)
     if atom.kind == "phrase":
         phrase = tokens_of(atom.text)
-        found = [n for n in found if any(fits_somehow(phrase, value, atom.leeway) for value in fields[n][atom.property])]
+        found = [
+            n for n in found if any(fits_somehow(phrase, value, atom.leeway) for value in fields[n][atom.property])
+        ]
     total = sum(own.total() for own in counts.values())
 
     def weight(own: Counter, token: str) -> float:
@@ -146,7 +150,9 @@ def plain_answer(request, stored: list, fields: list[dict]) -> list[tuple]:
 
     answer = []
     for rank, (row, score) in enumerate(hits[: request.max_docs] if (request.max_docs or 0) > 0 else hits, 1):
-        entries = {(*entry, re.sub(WORD, mark, entry[1])) for entry in row.props if request.property in (None, entry[0])}
+        entries = {
+            (*entry, re.sub(WORD, mark, entry[1])) for entry in row.props if request.property in (None, entry[0])
+        }
         for entry in [entry for entry in entries if entry[1] != entry[2]] or [(None, None, None)]:
             answer.append((request.request_id, rank, row.uri, row.context, row.doc_version, *entry, score))
     return answer

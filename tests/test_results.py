@@ -15,8 +15,8 @@ from quadmill.queries import documents_sql
 from tests.support import assert_same_table, duckdb_tables
 
 JOBS = ready_made_jobs()
-# Versions depend on how a stream is cut into batches, so they are left out of that comparison.
-OPEN_COLUMNS = {"stream_fulltext_merge": ["doc_version"]}
+# Versions depend on how a stream is cut into batches, and any ids are right, so these are not compared.
+OPEN_COLUMNS = {"stream_fulltext_merge": ["doc_version"], "bulk_load_encoded": ["id_before", "id_after"]}
 # Jobs that are only a part of another job, and so need no run in the other settings.
 PARTS = re.compile(r"filter_.*|count_by_.*|write_[spoc]{4}|write_graph_indexes|search_(property|subject)|convert_.*")
 

@@ -104,7 +104,9 @@ def test_malformed_query_strings(text):
 
 
 def saved(spark, *requests: tuple):
-    return table(spark, [(number, *request) for number, request in enumerate(requests)], TABLE_SCHEMAS["search_requests"])
+    return table(
+        spark, [(number, *request) for number, request in enumerate(requests)], TABLE_SCHEMAS["search_requests"]
+    )
 
 
 def test_boolean_clauses(spark, index):
@@ -132,7 +134,9 @@ def test_patterns(spark, index):
 
 def test_no_pattern_stalls_or_overflows_on_a_huge_token(spark):
     index = DocumentScan(corpus(spark, {"d": "ab" * 50_000}))
-    asked = saved(spark, ("regex", "(a|b)+"), ("regex", "((a|b)*)*c"), ("wildcard", "*a" * 20 + "*c"), ("wildcard", "*b"))
+    asked = saved(
+        spark, ("regex", "(a|b)+"), ("regex", "((a|b)*)*c"), ("wildcard", "*a" * 20 + "*c"), ("wildcard", "*b")
+    )
     assert rows(term_patterns.search_pattern(index, asked), "request_id") == [(0,), (3,)]
 
 
@@ -144,18 +148,23 @@ def test_a_query_string_tokenises_the_documents_once(spark, monkeypatch):
 
 
 def test_the_closest_token_of_a_fuzzy_search(spark, index):
-    found = term_patterns.search_fuzzy(index, saved(spark, ("fuzzy", "Bold"), ("fuzzy", "greer"), ("fuzzy", "two words")))
+    found = term_patterns.search_fuzzy(
+        index, saved(spark, ("fuzzy", "Bold"), ("fuzzy", "greer"), ("fuzzy", "two words"))
+    )
     assert rows(found.drop("context")) == [(0, "d2", "bolt", 1), (1, "d4", "green", 1)]
 
 
 def test_ranks_and_counts(spark, index):
     asked = saved(spark, ("terms", "red", None, None, 2), ("terms", "red", None, "d3", 0), ("terms", "absent"))
-    assert rows(search.top_hits(index, asked), "request_id", "rank", "uri") == [(0, 1, "d2"), (0, 2, "d1"), (1, 1, "d3")]
+    ranked = search.top_hits(index, asked)
+    assert rows(ranked, "request_id", "rank", "uri") == [(0, 1, "d2"), (0, 2, "d1"), (1, 1, "d3")]
     assert rows(search.count_hits(index, asked)) == [(0, 3, 3), (1, 1, 1), (2, 0, 0)]
 
 
 def test_a_typed_name_finds_the_best_document_with_all_its_words(spark, index):
-    typed = table(spark, [(1, "WIDGET, red"), (2, "trim widget"), (3, "red gear")], "lookup_id bigint, name_text string")
+    typed = table(
+        spark, [(1, "WIDGET, red"), (2, "trim widget"), (3, "red gear")], "lookup_id bigint, name_text string"
+    )
     matched = names.match_names(index, typed, "a:na.me").where("uri IS NOT NULL")
     assert rows(matched, "lookup_id", "uri") == [(1, "d1"), (2, "d3")]
 

@@ -10,14 +10,16 @@ import pytest
 
 from quadmill.jobs.load_series import finished_loads, run_loads
 from quadmill.operators.counters import count_statements
+from quadmill.operators.documents import select_documents
 from quadmill.operators.indexes import GRAPH_INDEXES, INDEXES, sort_key
 from quadmill.schemas import STATEMENT, STATEMENT_SCHEMA
 from quadmill.storage.append_log import AppendLog
 from quadmill.storage.counter_table import CounterTable
+from quadmill.storage.encoded_store import EncodedStore
 from quadmill.storage.keyed_table import KeyedTable
 from quadmill.storage.layers import Batch
 from quadmill.storage.quad_store import QuadStore
-from tests.support import in_order, link, literal, rows, statements, table
+from tests.support import files_under, in_order, link, literal, rows, scanned_rows, statements, table
 
 DATA = [
     *(link("a:hub", "a:lists", f"a:{n}", "a:g1") for n in range(40)),
@@ -116,6 +118,26 @@ def test_a_series_that_fails_inside_a_load_is_completed_by_a_restart(spark, tmp_
     assert rows(finished_loads(store)) == [(2, 50, 50, 46, 50), (5, 51, 31, 20, 81), (9, 3, 0, 0, 81)]
 
 
+def test_each_load_adds_only_its_new_terms_and_the_ids_decode(spark, tmp_path):
+    store = EncodedStore(spark, str(tmp_path))
+    assert store.load(statements(spark, DATA[:30] * 2)) == 30
+    first = rows(store.dictionary())
+    assert store.load(statements(spark, DATA[20:])) == len(DATA) - 30
+    terms, written = rows(store.dictionary()), files_under(tmp_path)
+    assert len(first) == 33 and set(first) < set(terms) and len({term[-1] for term in terms}) == len(terms) == 53
+    assert rows(store.decoded("OSPC")) == in_order(DATA)
+    assert rows(store.decoded("CPOS")) == in_order(quad for quad in DATA if quad[-1])
+    assert rows(store.counters(), "stat", "n") == sorted((row[0], row[-1]) for row in expected_counters(DATA))
+    assert store.load(statements(spark, DATA)) == 0 and files_under(tmp_path) == written
+
+
+def test_a_small_batch_reads_only_the_files_that_can_hold_its_keys(cramped, tmp_path):
+    keyed = KeyedTable(cramped, str(tmp_path), "uri string, context string", ["uri", "context"])
+    keyed.overwrite(cramped.range(3000).selectExpr("lpad(string(id * 7 % 3000), 4, '0') AS uri", "'g' AS context"))
+    found = select_documents(keyed.rows(), table(cramped, [("0003", "g"), ("0100", "g")], "uri string, context string"))
+    assert scanned_rows(found) < 1500 and rows(found) == [("0003", "g"), ("0100", "g")]
+
+
 def test_counters_take_each_batch_once(spark, tmp_path):
     counts = count_statements(statements(spark, DATA))
     counters = CounterTable(spark, str(tmp_path), seed=counts, max_layers=2)
