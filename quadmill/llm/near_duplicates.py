@@ -16,7 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadmill.llm.batches import Ragged, map_texts, mix, run_starts, shingles, spaced_words, struct_array
@@ -29,7 +29,7 @@ from quadmill.plans.staging import stage, stage_counted
 MIN_DEPTH = 4
 # Partners of each kind that a document is compared with before the exact pass over the rest.
 FIRST_PARTNERS = 2
-# A row that carries a shingle set, or meets a whole region, is far more work than a row of an ordinary join.
+# A row that meets all others with its shingle is far more work than a row of an ordinary join.
 _HEAVY_ROWS_PER_TASK = 5000
 _SET_KEY = ["n_shingles", "checksum", "parity"]
 
@@ -154,36 +154,39 @@ def _with_group(nodes: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _in_several_groups(rows: DataFrame, key: str) -> DataFrame:
-    mixed = rows.groupBy(key).agg((F.min("group") < F.max("group")).alias("mixed")).where("mixed")
-    return join_on(rows, mixed, [key], "semi")
+    """The rows whose key occurs in more than one group, with its ``frequency``."""
+    keys = rows.groupBy(key).agg((F.min("group") < F.max("group")).alias("mixed"), F.count("*").alias("frequency"))
+    return join_on(rows, keys.where("mixed").drop("mixed"), [key])
 
 
 def _open_pairs(regions: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """All pairs that share a region, lie in different groups, and are not proven to be dissimilar.
+    """All pairs from regions with several groups that lie in different groups and are not proven to be dissimilar.
 
-    Such a pair can have in common only shingles that occur in more than one group. Counting those is linear, and the
-    count clears both the crowds that merely share boilerplate and the copies that have drifted too far.
+    Such a pair can have in common only shingles that occur in more than one group. With those ordered from rare to
+    frequent, a pair whose first common shingle is s shares at most what is left of either set from s on (Xiao et al.,
+    2008). So documents meet only on their rarest shingles, which clears both the crowds that merely share boilerplate
+    and the copies that have drifted too far.
     """
-    members = stage(_in_several_groups(_with_group(regions.select("region", "node"), roots), "region"))
-    occurrences = sets.join(members.select("node", "group").distinct(), "node").select(
+    members = _in_several_groups(_with_group(regions.select("region", "node"), roots), "region")
+    occurrences = sets.join(stage(members.select("node", "group").distinct()), "node").select(
         "node", "group", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
     )
-    bounds = _in_several_groups(occurrences, "shingle").groupBy("node", "size").agg(F.count("*").alias("shared"))
-    contenders = stage(members.join(bounds.where(100 * F.col("shared") >= percent * F.col("size")), "node"))
+    left = F.rank().over(Window.partitionBy("node").orderBy(F.desc("frequency"), F.desc("shingle")))
+    ranked = _in_several_groups(occurrences, "shingle").withColumn("left", left).drop("frequency")
+    rarest = stage(ranked.where(100 * F.col("left").cast("bigint") >= percent * F.col("size").cast("bigint")))
 
     summaries = (
-        contenders.groupBy("region", "group")
+        rarest.groupBy("shingle", "group")
         .agg(F.count("*").alias("members"), F.min("size").alias("size"))
-        .groupBy("region")
+        .groupBy("shingle")
         .agg(F.max(F.struct("members", "group"))["group"].alias("largest"), F.min("size").alias("least_size"))
     )
-    contenders = join_on(contenders, summaries, ["region"]).where(
-        _suffices(F.col("shared"), F.col("size") + F.col("least_size"), percent)
-    )
+    within_reach = _suffices(F.col("left"), F.col("size") + F.col("least_size"), percent)
+    contenders = stage(join_on(rarest, summaries, ["shingle"]).where(within_reach))
     # One of any two groups is not the largest, whose members therefore never meet each other.
     outsiders = contenders.where("group != largest").selectExpr(
-        "region", "node AS other", "group AS other_group", "size AS other_size", "shared AS other_shared"
+        "shingle", "node AS other", "group AS other_group", "size AS other_size", "left AS other_left"
     )
-    possible = _suffices(F.least("shared", "other_shared"), F.col("size") + F.col("other_size"), percent)
-    met = SkewedTable(contenders, ["region"], _HEAVY_ROWS_PER_TASK).join(outsiders)
+    possible = _suffices(F.least("left", "other_left"), F.col("size") + F.col("other_size"), percent)
+    met = SkewedTable(contenders, ["shingle"], _HEAVY_ROWS_PER_TASK).join(outsiders)
     return met.where((F.col("group") != F.col("other_group")) & possible).select("node", "other")
