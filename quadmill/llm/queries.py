@@ -22,7 +22,7 @@ from quadmill.llm.tables import read_corpus_table
 from quadmill.llm.tokens import BytePairEncoder
 from quadmill.llm.toxicity import fit_toxicity
 from quadmill.llm.url_rules import RULE_SCHEMA, judge_urls
-from quadmill.llm.warc import page_id_of, read_archives, write_archives
+from quadmill.llm.warc import page_id_of, read_records, write_archives
 from quadmill.plans.sizing import spread
 from quadmill.plans.staging import scratch_path, small_table
 
@@ -146,15 +146,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the pages as WARC archives, each payload once, and list the records that reading them back finds."""
     folder = output or scratch_path(spark, "archives")
-    write_archives(read_corpus_table(spark, data_dir, "pages"), folder)
-    return (
-        read_archives(spark, folder, with_payloads=False)
-        .where("problem IS NULL")
-        .select(
-            page_id_of("record_id").alias("page_id"),
-            "payload_bytes",
-            "payload_digest",
-            "record_type",
-            page_id_of("refers_to").alias("refers_to"),
-        )
+    write_archives(read_corpus_table(spark, data_dir, "pages"), f"{folder}/warc")
+    return read_records(spark, f"{folder}/warc", f"{folder}/quarantine", with_payloads=False).select(
+        page_id_of("record_id").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        page_id_of("refers_to").alias("refers_to"),
     )

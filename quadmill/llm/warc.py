@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Iterator
 from datetime import datetime, timezone
@@ -18,7 +19,9 @@ from quadmill.filesystem import FileSystem
 from quadmill.llm.warc_records import BLANK_LINE, Span, format_record, gzip_member, named_fields, salvage, sha1_base32
 from quadmill.plans.concurrency import run_together
 from quadmill.plans.joins import join_on
-from quadmill.plans.staging import stage
+from quadmill.plans.staging import append_absent, stage, stage_measured
+
+log = logging.getLogger(__name__)
 
 # The standard's name for a revisit whose payload equals that of an earlier record.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -129,6 +132,17 @@ def read_archives(spark: SparkSession, path: str, with_payloads: bool = True) ->
     return files.mapInArrow(partial(_read_files, with_payloads), from_arrow_schema(_SPANS))
 
 
+def read_records(spark: SparkSession, path: str, quarantine: str, with_payloads: bool = True) -> DataFrame:
+    """The sound records of `read_archives`. They are read once, and the gaps go to the table ``quarantine``."""
+    is_gap = F.col("problem").isNotNull()
+    spans, figures = stage_measured(read_archives(spark, path, with_payloads), gaps=F.count_if(is_gap))
+    gaps = spans.where(is_gap).select("file", "offset", "length", "problem", "payload")
+    append_absent(gaps, quarantine, ["file", "offset", "length"])
+    if figures["gaps"]:
+        log.warning("Skipped %d damaged stretches of the archives; see %s", figures["gaps"], quarantine)
+    return spans.where(~is_gap).drop("problem")
+
+
 def _read_files(with_payloads: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
     for path, content in (file for batch in batches for file in zip(*batch.columns)):

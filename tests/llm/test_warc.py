@@ -9,7 +9,7 @@ import hashlib
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from quadmill.llm.warc import page_id_of, read_archives, write_archives
+from quadmill.llm.warc import page_id_of, read_archives, read_records, write_archives
 from quadmill.llm.warc_records import format_record, gzip_member, salvage
 from tests.llm.support import ODD_TEXTS, prose
 from tests.support import in_order, rows, table
@@ -82,6 +82,14 @@ def test_each_kind_of_damage_is_logged_with_its_bytes(spark, tmp_path):
         assert own == [sound[0], (name, data), sound[2], sound[3], ("truncated_member", MEMBERS[4][:40])]
 
 
+def test_gaps_are_quarantined_once(spark, tmp_path):
+    (tmp_path / "a.warc").write_bytes(RECORDS[0] + b"junk" + RECORDS[1])
+    for _ in range(2):
+        assert read_records(spark, f"{tmp_path}/*.warc", f"{tmp_path}/gaps").count() == 2
+    gaps = spark.read.parquet(f"{tmp_path}/gaps").drop("file")
+    assert rows(gaps) == [(len(RECORDS[0]), 4, "bad_header", b"junk")]
+
+
 def test_an_archive_gzipped_as_a_whole_is_read():
     assert [span.record.block for span in salvage(gzip.compress(b"".join(RECORDS)))] == BLOCKS
 
