@@ -2,10 +2,16 @@
 
 Each stage is a function of a session, the documents that the stage before it kept, and the folder of the corpus. All
 but the last return documents; the last returns the pieces of the sequences with their token ids.
+
+Null, empty and short texts go at the quality stage. Equal rows share their fate, of copies under different ids the
+smallest id stays, and extra columns pass through the filters unchanged whatever their names. No documents give no
+pieces.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quadmill.llm import queries
@@ -14,6 +20,7 @@ from quadmill.llm.decontamination import decontaminate
 from quadmill.llm.near_duplicates import drop_near_duplicates
 from quadmill.plans.sizing import spread
 from quadmill.plans.staging import scratch_path, scratch_scope, write_table
+from quadmill.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,11 +52,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared folder and read again by the next."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each result is written to the shared folder and read again by the next.
+
+    The last goes to the new folder ``output`` instead, if one is given.
+    """
     docs = queries.read_documents(spark, sf_dir)
-    for name, apply in STAGES:
-        output = scratch_path(spark, name)
+    paths = [scratch_path(spark, name) for name, _ in STAGES]
+    for (_, apply), path in zip(STAGES, [*paths[:-1], output or paths[-1]]):
         with scratch_scope(spark):
-            docs = write_table(apply(spark, docs, sf_dir), output)
+            docs = write_table(apply(spark, docs, sf_dir), path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and pack a corpus.")
+    parser.add_argument("data", help="folder of the Parquet tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the pieces of the sequences")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.data, arguments.output)
