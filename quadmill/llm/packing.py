@@ -22,7 +22,7 @@ from quadmill.plans.staging import stage
 
 DIMENSIONS = 4
 BITS_PER_DIMENSION = 15
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,8 @@ class Packer:
         """One row for each part of a document that lies in one sequence.
 
         It holds ``length`` ids, as the bytes ``packed_ids``, from place ``start`` of the document's ``doc_tokens``, and
-        lies at ``offset`` in ``sequence_id``. ``curve_key`` is the document's place on the curve; ties go by ``doc_id``.
+        lies at ``offset`` in ``sequence_id``. ``curve_key`` is the document's place on the curve; ties go by
+        ``doc_id``.
 
         A null or empty text is the end id alone, a long one spans as many sequences as it needs, and a repeated row is
         packed each time. Other columns are ignored. The sort moves only keys, and the ids are shuffled once.
@@ -144,7 +145,7 @@ def project(ids: Ragged) -> np.ndarray:
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
-    """The place of each row of coordinates on the Hilbert curve through a grid of side ``2 ** bits`` (Skilling, 2004)."""
+    """The place of each cell on the Hilbert curve through a grid of side ``2 ** bits`` (Skilling, 2004)."""
     axes = cells.T.astype(np.int64, order="C")
     for level in range(bits - 1, 0, -1):
         below = (1 << level) - 1

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,8 @@ class BytePairEncoder:
         self.vocabulary_size = 1 + max([*parts["model"]["vocab"].values(), *(t["id"] for t in parts["added_tokens"])])
 
     def _start(self) -> None:
+        # A task has one core. The library's own threads would only add a heap each.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(self._definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
@@ -55,15 +58,22 @@ class BytePairEncoder:
         if self._words.nbytes > MEMO_BYTES:
             self._forget()
         words, first_words = _cut_into_words(utf8(texts))
-        known = len(self._words)
-        numbered = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
-        self._words = numbered.dictionary
-        self._learn(self._words[known:])
-        places = np.asarray(numbered.indices)[known:]
+        numbered = pc.dictionary_encode(words)
+        places = self._places_of(numbered.dictionary)[np.asarray(numbered.indices)]
         starts, ends = self._ids.offsets[places], self._ids.offsets[places + 1]
         by_word = Ragged.of_sizes(self._ids.values[ranges(starts, ends - starts)], ends - starts)
         return Ragged(by_word.values, by_word.offsets[first_words])
 
+    def _places_of(self, words: pa.StringArray) -> np.ndarray:
+        """Where distinct words are remembered, after learning the new ones. The hash table is built on these few."""
+        remembered = np.asarray(pc.index_in(self._words, words).fill_null(-1))
+        places = np.full(len(words), -1)
+        places[remembered[remembered >= 0]] = np.flatnonzero(remembered >= 0)
+        new = places < 0
+        places[new] = len(self._words) + np.arange(new.sum())
+        self._learn(words.filter(new))
+        return places
+
     def _learn(self, words: pa.StringArray) -> None:
         """Encode new words, many in one call wherever the cut between two of them would be made again."""
         if not len(words):
@@ -71,17 +81,18 @@ class BytePairEncoder:
         text = utf8(words)
         apart = ~_may_cut(text.values)[text.offsets]
         apart[::_WORDS_PER_CALL] = True
-        encodings = self._tokenizer.encode_batch_fast(
-            _strings(text.values, text.offsets[apart]).to_pylist(), add_special_tokens=False
-        )
+        runs = _strings(text.values, text.offsets[apart]).to_pylist()
+        # An encoding takes about a hundred bytes per token, so only one is held at a time.
+        encodings = (self._tokenizer.encode_batch_fast([run], add_special_tokens=False)[0] for run in runs)
         ids = np.concatenate([np.array(encoding.ids, np.uint32) for encoding in encodings])
         ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), text.offsets[1:], side="right")
         values, offsets = self._ids
         self._ids = Ragged(np.concatenate([values, ids]), np.concatenate([offsets, len(values) + ends]))
+        self._words = pa.concat_arrays([self._words, words])
 
 
 def _may_cut(data: np.ndarray) -> np.ndarray:
-    """For each place up to the end: whether a space or line end follows a character that certainly is no white space."""
+    """For each place: whether a space or line end follows a character that certainly is no white space."""
     visible = (data > 0x20) & (data < 0x7F)
     # No two-byte character from U+00C0 on is white space.
     visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
