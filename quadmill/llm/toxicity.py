@@ -15,16 +15,14 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadmill.llm.batches import Ragged, map_texts, run_starts, slices, utf8
 from quadmill.llm.columns import labelled_sample, let, with_fields
+from quadmill.llm.logistic import fit_logistic
 from quadmill.plans.sizing import spread
-from quadmill.plans.staging import scratch_scope, stage, stage_measured
+from quadmill.plans.staging import scratch_scope, stage_measured
 
 NGRAM_LENGTHS = range(3, 8)
 BUCKET_BITS = 24
@@ -102,15 +100,19 @@ def fit_toxicity(
     labels: DataFrame,
     max_rows: int = 30_000,
     max_features: int = 50_000,
+    max_entries: int = 5_000_000,
     min_significance: float = 10.83,
     penalty: float = 1.0,
 ) -> ToxicityModel:
     """Fit on a sample of at most ``max_rows`` of the documents to which ``labels`` gives a ``label`` of 0 or 1.
 
-    The features are the n-grams whose G statistic against the label reaches ``min_significance`` (by default p =
-    0.001), and at most ``max_features`` of them, which bounds the model. ``penalty`` is the weight of the L2
-    regulariser against the summed loss. Equal texts count once. Without both classes, or without any telling n-gram,
-    the model gives every text the smoothed share of toxic labels.
+    The features are the n-grams whose G statistic against the label reaches ``min_significance`` (p = 0.001 by
+    default). The most significant are taken until there are ``max_features``, which bounds the model, or until they
+    occur ``max_entries`` times in the sample, which bounds the sparse matrix that is collected for the regression.
+    ``penalty`` weighs its L2 regulariser against the summed loss.
+
+    Equal texts count once. Without both classes, or without any telling n-gram, the model gives every text the smoothed
+    share of toxic labels.
     """
     with scratch_scope(docs.sparkSession):
         examples = labelled_sample(docs, labels, max_rows).distinct()
@@ -131,15 +133,23 @@ def fit_toxicity(
             .orderBy(F.desc("significance"), "bucket")
             .limit(max_features)
             .toArrow()
-            .sort_by("bucket")
         )
+        entries = np.cumsum(frequencies["clean"].to_numpy() + frequencies["toxic"].to_numpy())
+        frequencies = frequencies[: np.searchsorted(entries, max_entries, side="right")].sort_by("bucket")
         if not len(frequencies):
             return prior
         buckets, in_clean, in_toxic = (frequencies[name].to_numpy() for name in ("bucket", "clean", "toxic"))
         share = toxic / (toxic + clean)
         ratios = np.log((in_toxic + share) / toxic) - np.log((in_clean + 1 - share) / clean)
-        fitted = _fit_linear(spread(examples), _Features(buckets), ratios, penalty / (toxic + clean))
-        return ToxicityModel(buckets, fitted.coefficients.toArray() * ratios, fitted.intercept)
+
+        features = _Features(buckets)
+        present = map_texts(lambda texts: features.of(texts).to_arrow(), "array<bigint>").cast("array<int>")
+        # In a fixed order, so that rounding gives the same model whatever the partitioning.
+        matrix = spread(examples).select(F.xxhash64("text", "label").alias("order"), "label", present.alias("present"))
+        matrix = matrix.toArrow().sort_by("order")
+    is_toxic = matrix["label"].to_numpy() == 1
+    weights, intercept = fit_logistic(Ragged.of_lists(matrix["present"]), ratios, is_toxic, penalty)
+    return ToxicityModel(buckets, weights * ratios, intercept)
 
 
 def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,13 +174,3 @@ def _g_statistic(toxic: int, clean: int) -> Column:
         for observed, rate in ((F.col(name), present), (size - F.col(name), 1 - present))
     ]
     return 2 * sum(terms)
-
-
-def _fit_linear(examples: DataFrame, features: _Features, ratios: np.ndarray, penalty: float):
-    present = map_texts(lambda texts: features.of(texts).to_arrow(), "array<bigint>").cast("array<string>")
-    rows = stage(examples.select((F.col("label") == 1).cast("int").alias("label"), present.alias("present")))
-    names = [str(feature) for feature in range(len(ratios))]
-    rows = CountVectorizerModel.from_vocabulary(names, inputCol="present", outputCol="binary").transform(rows)
-    rows = ElementwiseProduct(scalingVec=Vectors.dense(ratios), inputCol="binary", outputCol="features").transform(rows)
-    tasks = examples.sparkSession.sparkContext.defaultParallelism
-    return LogisticRegression(regParam=penalty, standardization=False, maxIter=60).fit(rows.coalesce(tasks))

@@ -4,6 +4,8 @@ import numpy as np
 import pytest
 
 from quadmill.llm import queries
+from quadmill.llm.batches import Ragged
+from quadmill.llm.logistic import fit_logistic
 from quadmill.llm.tables import read_corpus_table
 from quadmill.llm.toxicity import fit_toxicity
 from tests.llm.support import ODD_TEXTS, by_id, corpus, prose
@@ -28,6 +30,15 @@ def model(spark):
     return fit_toxicity(corpus(spark, [*map(text_of, range(300)), None, ""], "label"), labels(spark, marks))
 
 
+def test_the_regression_ends_where_the_gradient_vanishes():
+    draw = np.random.default_rng(0)
+    present, values = draw.random((500, 20)) < 0.2, draw.normal(0, 2, 20)
+    marks = draw.random(500) < 1 / (1 + np.exp(1 - present @ values))
+    weights, intercept = fit_logistic(Ragged.of_sizes(np.nonzero(present)[1], present.sum(axis=1)), values, marks, 2.0)
+    errors = 1 / (1 + np.exp(-intercept - present @ (values * weights))) - marks
+    assert np.abs([errors.sum(), *(errors @ (present * values) + 2.0 * weights)]).max() < 0.1
+
+
 def test_unseen_documents_are_classified_and_the_end_of_a_long_text_counts(spark, model):
     long_text = prose(1, 50_000)
     texts = [*((n, text_of(n)) for n in range(1000, 1100)), (1, long_text), (5, long_text + "\nGROBNIK")]
