@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +17,18 @@ from quadmill.llm.batches import Ragged, ranges, utf8
 MEMO_BYTES = 24 << 20
 _WORDS_PER_CALL = 256
 
+_UNKNOWN, _SPACE, _VISIBLE, _PUNCTUATION, _ALPHANUMERIC = range(5)
+_KINDS = np.full(256, _UNKNOWN, np.uint8)
+_KINDS[list(b" \n")] = _SPACE
+_KINDS[list(string.punctuation.encode())] = _PUNCTUATION
+_KINDS[list((string.ascii_letters + string.digits).encode())] = _ALPHANUMERIC
+
 
 class BytePairEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``. Special tokens in a text are plain text.
 
-    A byte-level tokenizer never lets a token run from a visible character into white space. So a text can be cut there,
-    and the ids of the words can be looked up and put together again.
+    A byte-level tokenizer never lets a token run from a visible character into white space, or from a letter into
+    punctuation. So a text can be cut there, and the ids of the words can be looked up and put together again.
     """
 
     def __init__(self, definition: str):
@@ -29,8 +36,8 @@ class BytePairEncoder:
         parts = json.loads(definition)
         splitter = parts["pre_tokenizer"] or {}
         plain = splitter.get("use_regex", True) and not splitter.get("add_prefix_space") and not parts["normalizer"]
-        if splitter.get("type") != "ByteLevel" or not plain:
-            raise ValueError("only byte-level tokenizers without a normaliser or prefix space are supported")
+        if splitter.get("type") != "ByteLevel" or not plain or not all(t["special"] for t in parts["added_tokens"]):
+            raise ValueError("the tokenizer must be byte-level, without a normaliser, a prefix space or added words")
         self._definition = definition
         self._tokenizer: Tokenizer | None = None
         self.vocabulary_size = 1 + max([*parts["model"]["vocab"].values(), *(t["id"] for t in parts["added_tokens"])])
@@ -92,12 +99,18 @@ class BytePairEncoder:
 
 
 def _may_cut(data: np.ndarray) -> np.ndarray:
-    """For each place: whether a space or line end follows a character that certainly is no white space."""
-    visible = (data > 0x20) & (data < 0x7F)
-    # No two-byte character from U+00C0 on is white space.
-    visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    """For each place: whether white space follows a visible character, or punctuation a letter or digit.
+
+    Only what the last two bytes prove is used. A missed place costs time, but changes no id.
+    """
+    kinds = _KINDS.take(data)
+    # No two-byte character from U+00C0 on is white space, and up to U+00FF all are letters but for two signs.
+    second = np.flatnonzero((data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)) + 1
+    is_letter = (data[second - 1] == 0xC3) & (data[second] != 0x97) & (data[second] != 0xB7)
+    kinds[second] = np.where(is_letter, _ALPHANUMERIC, _VISIBLE)
+    before, after = kinds[:-1], kinds[1:]
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = visible[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
+    cut[1:-1] = ((before >= _VISIBLE) & (after == _SPACE)) | ((before == _ALPHANUMERIC) & (after == _PUNCTUATION))
     return cut
 
 

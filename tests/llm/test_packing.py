@@ -18,9 +18,8 @@ from quadmill.llm.packing import Packer, hilbert_keys
 from quadmill.llm.tokens import BytePairEncoder
 from tests.llm.support import ODD_TEXTS, corpus, prose
 
-PARTS = [
-    "a", "The", " ", "  ", "\n", "\t", "'s", "'", "é", "ß", "\u00a0", "\u2028", "\x85", "中", "12", "!", "<|endoftext|>"
-]
+PARTS = ["a", "The", "12", "é", "ß", "中", "'s", "'", "!", "×", "<|endoftext|>"]
+PARTS += [" ", "  ", "\n", "\t", " ", " ", "\x85"]
 
 
 @pytest.fixture(scope="module")
