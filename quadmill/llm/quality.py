@@ -32,16 +32,20 @@ class QualityModel:
         """The mean weight of a text's n-grams in nats; zero if it has none."""
         weights = F.split(F.lit(",".join(map(str, self.weights))), ",").cast("array<bigint>")
 
-        def mean(buckets: Column) -> Column:
-            total = F.aggregate(buckets, F.lit(0).cast("bigint"), lambda so_far, bucket: so_far + weights[bucket])
-            return total * WEIGHT_UNIT / F.greatest(F.size(buckets), F.lit(1))
+        def mean(tokens: Column) -> Column:
+            def weight(token: Column, place: Column) -> Column:
+                unigram, bigram = ngram_buckets(tokens, token, place, len(self.weights))
+                return weights[unigram] + F.coalesce(weights[bigram], F.lit(0))
 
-        return let(ngram_buckets(text, len(self.weights)), mean)
+            total = F.aggregate(F.transform(tokens, weight), F.lit(0).cast("bigint"), lambda left, right: left + right)
+            return total * WEIGHT_UNIT / F.greatest(2.0 * F.size(tokens) - 1, F.lit(1))
+
+        return let(matches(text, TOKEN), mean)
 
     def judge(
         self, docs: DataFrame, threshold: float = -0.15, min_words: int = 50, max_repeat_percent: int = 50
     ) -> DataFrame:
-        """Add the fields of `text_counts` and ``base_failed``, ``kept`` and ``log_ratio``.
+        """Add the columns of `with_counts` and ``base_failed``, ``kept`` and ``log_ratio``.
 
         ``base_failed`` marks documents that are too short or too repetitive. The others are kept if their
         ``log_ratio`` is at least the threshold. Zero would mean "at least as likely under the trusted model as under
@@ -50,7 +54,7 @@ class QualityModel:
         Nothing is shuffled and every row stays, repeated ones included. A null or empty text has no words and fails.
         Columns that have the name of an added one are replaced.
         """
-        counted = with_fields(docs, text_counts(F.col("text")))
+        counted = with_counts(docs)
         words = F.col("n_words")
         failed = (words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * words)
 
@@ -72,14 +76,11 @@ def fit_quality(
     """
     target = labelled_sample(docs, trusted.select("doc_id", F.lit(1).alias("label")), max_trusted)
     counts = (
-        docs.select("text", F.lit(0).alias("label"))
-        .unionByName(target)
-        .select("label", F.explode_outer(ngram_buckets(F.col("text"), buckets)).alias("bucket"))
+        explode_ngrams(docs.select("text", F.lit(0).alias("label")).unionByName(target), buckets)
         .groupBy("bucket")
         .agg(F.sum(1 - F.col("label")).alias("raw"), F.sum("label").alias("target"))
         .collect()
     )
-    counts = [row for row in counts if row.bucket is not None]
     raw_total, target_total = sum(row.raw for row in counts), sum(row.target for row in counts)
     weights = [0] * buckets
     for row in counts:
@@ -89,60 +90,61 @@ def fit_quality(
     return QualityModel(tuple(weights))
 
 
-def ngram_buckets(text: Column, buckets: int) -> Column:
-    """The bucket of each token and of each pair of adjacent tokens."""
+def ngram_buckets(tokens: Column, token: Column, place: Column, buckets: int) -> tuple[Column, Column]:
+    """The bucket of a token, and that of the pair that it ends; the first token ends none."""
+    hashes = F.hash(token), F.when(place > 0, F.hash(tokens[place - 1], token))
+    return tuple(F.pmod(value, F.lit(buckets)) for value in hashes)
 
-    def unigrams_and_bigrams(hashes: Column) -> Column:
-        bigrams = F.zip_with(*_shifted(hashes, 2), lambda first, second: F.hash(first, second))
-        return F.transform(F.concat(hashes, bigrams), lambda value: F.pmod(value, F.lit(buckets)))
 
-    return let(F.transform(matches(text, TOKEN), lambda token: F.hash(token)), unigrams_and_bigrams)
+def explode_ngrams(rows: DataFrame, buckets: int) -> DataFrame:
+    """Replace ``text`` by one row per n-gram, with its ``bucket``. Without lambdas, this stays in generated code."""
+    # For an inner explode, Spark would add a filter on the list's size and tokenise every text a second time for it.
+    tokens = rows.withColumn("tokens", matches(F.col("text"), TOKEN))
+    exploded = tokens.select("*", F.posexplode_outer("tokens").alias("place", "token")).where("token IS NOT NULL")
+    both = F.array(*ngram_buckets(F.col("tokens"), F.col("token"), F.col("place"), buckets))
+    return exploded.select(*rows.drop("text").columns, F.explode(both).alias("bucket")).where("bucket IS NOT NULL")
 
 
-def text_counts(text: Column) -> Column:
-    """A struct of counts. Words are the runs between ASCII white space, and a null text has none.
+def with_counts(docs: DataFrame) -> DataFrame:
+    """Add ``n_words`` and four more counts. Words are the runs between ASCII white space, and a null text has none.
 
     ``word_chars`` counts the code points in words and ``n_symbols`` the characters of `SYMBOL`. ``n_dup_lines`` counts
     the lines that hold a word and equal an earlier line, ``n_repeat_words`` the words that lie in a run of three which
     occurs more than once.
     """
-    text = F.coalesce(text, F.lit(""))
+    text, words, ordered = F.coalesce("text", F.lit("")), F.col("words"), F.col("ordered")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    starts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
+    runs = F.transform(starts, lambda word, place: F.xxhash64(word, words[place + 1], words[place + 2]))
+    counts = {
+        "n_words": F.size(words),
+        "word_chars": F.length(F.array_join(words, "")),
+        "n_symbols": F.octet_length(text) - F.octet_length(F.regexp_replace(text, f"{SYMBOL}+", "")),
+        "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
+        "n_repeat_words": _covered_words(F.col("runs"), F.col("unique")),
+    }
+    repeated = F.filter(ordered, lambda run, rank: run == F.get(ordered, rank + 1))
+    # As columns of their own, the sort and the set difference run as generated code on plain numbers.
+    counted = (
+        docs.select(F.struct("*").alias("document"), "text", matches(text, WORD).alias("words"))
+        .withColumn("runs", runs)
+        .withColumn("ordered", F.sort_array("runs"))
+        .withColumn("unique", F.array_except("runs", repeated))
+        .select("document", F.inline(F.array(F.struct(*(n.cast("bigint").alias(name) for name, n in counts.items())))))
+    )
+    return counted.select(*(F.col("document")[name].alias(name) for name in docs.drop(*counts).columns), *counts)
 
-    def counts(words: Column) -> Column:
-        fields = {
-            "n_words": F.size(words),
-            "word_chars": F.length(F.array_join(words, "")),
-            "n_symbols": F.octet_length(text) - F.octet_length(F.regexp_replace(text, f"{SYMBOL}+", "")),
-            "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
-            "n_repeat_words": _repeated_words(words),
-        }
-        return F.struct(*(value.cast("bigint").alias(name) for name, value in fields.items()))
-
-    return let(matches(text, WORD), counts)
-
-
-def _shifted(values: Column, width: int) -> list[Column]:
-    """The first, second and following elements of all windows over an array."""
-    windows = F.greatest(F.size(values) - width + 1, F.lit(0))
-    return [F.slice(values, first + 1, windows) for first in range(width)]
-
-
-def _repeated_words(words: Column) -> Column:
-    """Sorting puts equal windows side by side, so a long text costs n log n."""
-
-    def windows(hashes: Column) -> Column:
-        def window(first: Column, place: Column) -> Column:
-            return F.struct(F.xxhash64(first, hashes[place + 1], hashes[place + 2]).alias("key"), place.alias("place"))
 
-        return F.sort_array(F.transform(_shifted(hashes, 3)[0], window))
+def _covered_words(runs: Column, unique: Column) -> Column:
+    """The words that lie in a run of three which is not ``unique``. Both lists are in the order of the text."""
 
-    def covered(ordered: Column) -> Column:
-        def has_twin(window: Column, rank: Column) -> Column:
-            before, after = (F.get(ordered, rank + step)["key"] == window["key"] for step in (-1, 1))
-            return before | after
+    def state(passed: Column | int, ahead: Column | int, covered: Column | int) -> Column:
+        """The unique runs so far, the words of the next run that are already counted, and all counted words."""
+        return F.struct(F.lit(passed).alias("passed"), F.lit(ahead).alias("ahead"), F.lit(covered).alias("covered"))
 
-        spans = F.transform(F.filter(ordered, has_twin)["place"], lambda place: F.array(place, place + 1, place + 2))
-        return F.size(F.array_distinct(F.flatten(spans)))
+    def step(before: Column, run: Column) -> Column:
+        after_unique = state(before["passed"] + 1, F.greatest(before["ahead"] - 1, F.lit(0)), before["covered"])
+        after_repeated = state(before["passed"], 2, before["covered"] + 3 - before["ahead"])
+        return F.when(run == F.get(unique, before["passed"]), after_unique).otherwise(after_repeated)
 
-    return let(let(F.transform(words, lambda word: F.xxhash64(word)), windows), covered)
+    return F.when(F.size(unique) == F.size(runs), 0).otherwise(F.aggregate(runs, state(0, 0, 0), step)["covered"])

@@ -4,10 +4,9 @@ import math
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from quadmill.llm import queries
-from quadmill.llm.quality import fit_quality, ngram_buckets, text_counts
+from quadmill.llm.quality import explode_ngrams, fit_quality, with_counts
 from quadmill.llm.tables import read_corpus_table
 from tests.llm.support import ODD_TEXTS, by_id, corpus, prose, words
 
@@ -30,13 +29,13 @@ def test_counts_equal_a_plain_count(spark):
     texts = [
         *ODD_TEXTS, "a b c x a b c", "a a a a", "a b", "x\n\nx\n \n \nx\r\nx", "<#> a|b", "A b c a b c", prose(1, 3000)
     ]
-    found = corpus(spark, texts).select(text_counts(F.col("text"))).collect()
-    assert [tuple(row[0]) for row in found] == [plain_counts(text) for text in texts]
+    found = with_counts(corpus(spark, texts, "words", "document")).collect()
+    assert [row[4:] for row in found] == [plain_counts(text) for text in texts]
 
 
 def test_the_score_is_the_mean_log_ratio_of_the_two_multinomials(spark):
     docs = corpus(spark, [prose(1), prose(2), junk(3), "a, b"])
-    grams = {row[0]: row[1] for row in docs.select("doc_id", ngram_buckets(F.col("text"), 50)).collect()}
+    grams = dict(explode_ngrams(docs, 50).groupBy("doc_id").agg({"bucket": "collect_list"}).collect())
     assert len(grams[3]) == 3 + 2
     raw, target = Counter(sum(grams.values(), [])), Counter(grams[0] + grams[1])
 
