@@ -15,8 +15,8 @@ from quadmill.storage.layers import Batch, LayeredTables, Snapshot
 
 
 class KeyedTable(LayeredTables):
-    """Each layer has its ``rows``, sorted by key so that a filter on the key skips files, and
-    the keys that it has ``replaced`` in earlier layers.
+    """Each layer has its ``rows``, sorted by key so that a filter on the key skips files, and the keys that it has
+    ``replaced`` in earlier layers.
 
     The change that would exceed ``max_layers`` is merged with the newer layers, or with all if they are of like size.
     ``seed`` holds the rows to start from while nothing is written.

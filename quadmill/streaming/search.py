@@ -34,10 +34,9 @@ def merge_literals(feed: Feed, index: SearchIndex) -> StreamingQuery:
 def follow_changes(feed: Feed, index: SearchIndex, original: DataFrame) -> StreamingQuery:
     """Apply write requests that may arrive late or twice, so that the index is always what their true order gives.
 
-    Every request is logged, in key order so that a batch reads only the part of the log that it concerns.
-    A document whose new requests all come after its logged ones simply goes on from its
-    current state. Any other is worked out again from its log, starting at the ``original`` document or at the last
-    unconditional delete before the new requests.
+    Every request is logged, in key order so that a batch reads only the part of the log that it concerns. A document
+    whose new requests all come after its logged ones simply goes on from its current state. Any other is worked out
+    again from its log, starting at the ``original`` document or at the last unconditional delete before the new ones.
     """
     log = AppendLog(feed.spark, f"{index.location}/requests", f"{feed.schema}, batch bigint", order=DOCUMENT_KEY)
 
