@@ -8,6 +8,8 @@ resource has the trait and near 0 where it has not, so a high product for an abs
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -15,13 +17,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadmill.plans.joins import SkewedTable, salted_join, union_all
-from quadmill.plans.staging import stage, stage_measured
+from quadmill.plans.python_tasks import map_rows
+from quadmill.plans.staging import stage
 
 TRAIT = ["p", "o_value"]
 # A trait that fewer resources share says nothing about any other resource.
 MIN_SUPPORT = 2
 # A predicate with fewer links per subject than this, on average, is taken to allow only one.
 SINGLE_VALUED_BELOW = 1.5
+# A resource's bucket is its side of this many random planes, and its length in steps of this ratio. So buckets are few.
+HASH_BITS = 12
+LENGTH_RATIO = 1.25
 
 
 class LinkModel(NamedTuple):
@@ -57,7 +63,8 @@ def propose_links(model: LinkModel, statements: DataFrame, min_score: float = 0.
     present = stage(statements.where("o_kind = 'iri'").select("s", *TRAIT).distinct())
     is_single = F.count("*") < SINGLE_VALUED_BELOW * F.countDistinct("s")
     predicates = present.groupBy("p").agg(is_single.alias("single"))
-    known_and_scored = stage(union_all([present, products_above(model, min_score).where("s != o_value")]))
+    likely = candidate_links(model, min_score).where(F.col("score") >= min_score).where("s != o_value")
+    known_and_scored = stage(union_all([present, likely]))
     return (
         salted_join(known_and_scored, predicates, ["p"])
         .groupBy("s", "p", F.when(~F.col("single"), F.col("o_value")))
@@ -89,30 +96,41 @@ def _dot(a: Column | str, b: Column | str) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, product: total + product)
 
 
-def products_above(model: LinkModel, threshold: float) -> DataFrame:
-    """Every resource and link trait whose dot product reaches the threshold, found without trying all pairs.
+def candidate_links(model: LinkModel, min_score: float) -> DataFrame:
+    """Pairs of a resource and a link with their ``score``, among which are all that reach ``min_score``.
 
-    A product is at most the product of the two lengths. Traits are filed in bands by length, and a resource asks only
-    for the bands that are long enough for it. The squared lengths of all traits add up to the rank, so however many
-    traits there are, only a bounded number of them is long.
+    Resources whose vectors agree in direction and length share a hash bucket. A link is filed only in the buckets whose
+    bounding box could give it that score, and meets only their resources.
     """
-    length = F.sqrt(_dot("vector", "vector"))
-    filed, figures = stage_measured(
-        model.traits.where("o_value IS NOT NULL").select(*TRAIT, F.col("vector").alias("other"), _band(length)),
-        highest=F.coalesce(F.max("band"), F.lit(0)),
-    )
-    asking = (
-        model.resources.select("*", _band(F.try_divide(F.lit(threshold), length)))
-        .where(F.col("band") <= figures["highest"])
-        .withColumn("band", F.explode(F.sequence("band", F.lit(figures["highest"]))))
-    )
-    return (
-        SkewedTable(asking, ["band"])
-        .join(filed, staged=True)
-        .select("s", *TRAIT, _dot("vector", "other").alias("score"))
-        .where(F.col("score") >= threshold)
+    planes = np.random.default_rng(0).choice([-1, 1], (HASH_BITS, model.rank))
+    # The planes pass through the mean, because what all resources have in common would put them on the same side.
+    centre = model.resources.agg(_per_dimension("coalesce(avg(vector[{k}]), 0)", model.rank)).first().vector
+    sides = (
+        " + ".join(f"{sign} * vector[{k}]" for k, sign in enumerate(plane)) + f" > {plane @ centre:e}"
+        for plane in planes
     )
-
-
-def _band(length: Column) -> Column:
-    return F.floor(F.log2(length)).alias("band")
+    length = F.sqrt(_dot("vector", "vector"))
+    bucket = F.xxhash64(*map(F.expr, sides), F.floor(F.log(LENGTH_RATIO, length))).alias("bucket")
+    # The traits' dimensions are orthonormal, so no trait is longer than 1.
+    resources = model.resources.where(length >= min_score).select("s", "vector", bucket)
+    corners = (_per_dimension(f"{end}(vector[{{k}}])", model.rank).alias(end) for end in ("min", "max"))
+    boxes = resources.groupBy("bucket").agg(*corners).toArrow()
+    low, high = (np.array(boxes[end].to_pylist()).reshape(-1, model.rank) for end in ("min", "max"))
+
+    traits = model.traits.where("o_value IS NOT NULL").select(*TRAIT, "vector")
+    schema = "bucket bigint, p string, o_value string, other array<double>"
+    filed = stage(map_rows(traits, partial(_file_traits, boxes["bucket"].to_numpy(), low, high, min_score), schema))
+    score = " + ".join(f"vector[{k}] * other[{k}]" for k in range(model.rank))
+    return SkewedTable(resources, ["bucket"]).join(filed, staged=True).selectExpr("s", *TRAIT, f"{score} AS score")
+
+
+def _file_traits(
+    buckets: np.ndarray, low: np.ndarray, high: np.ndarray, min_score: float, traits: Iterable[tuple]
+) -> Iterator[tuple]:
+    threshold = min_score - 1e-9
+    longest = np.linalg.norm(np.maximum(-low, high), axis=1).max(initial=0)
+    for trait in traits:
+        vector = np.array(trait[-1])
+        if longest * np.linalg.norm(vector) >= threshold:
+            bounds = high @ np.maximum(vector, 0) + low @ np.minimum(vector, 0)
+            yield from ((bucket, *trait) for bucket in buckets[bounds >= threshold].tolist())

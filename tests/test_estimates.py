@@ -110,10 +110,31 @@ def test_held_out_links_are_proposed_and_no_high_product_is_missed(spark):
         for resource in model.resources.collect()
         for trait in traits
     }
-    found = {row[:3]: row.score for row in link_prediction.products_above(model, 0.005).collect()}
+    candidates = link_prediction.candidate_links(model, 0.005).where("score >= 0.005")
+    found = {row[:3]: row.score for row in candidates.collect()}
     assert found == pytest.approx({key: score for key, score in products.items() if score >= 0.005})
 
 
+def test_candidate_links_grow_with_the_graph_and_not_with_its_square(spark):
+    def candidates(size: int) -> int:
+        quads = statements(
+            spark, [link(f"o{n}", p, f"{p}{n // share}") for n in range(size) for p, share in zip("pq", (4, 40))]
+        )
+        return link_prediction.candidate_links(link_prediction.learn_vectors(quads, rank=4), 0.1).count()
+
+    assert candidates(2000) <= 2.5 * candidates(1000)
+
+
+def test_candidate_links_hold_nearly_all_high_products_of_the_register(spark, medium_dir):
+    quads = read_quads(spark, medium_dir)
+    model = link_prediction.learn_vectors(quads)
+    resources, traits = model.resources.collect(), model.traits.where("o_value IS NOT NULL").collect()
+    products = np.array([row.vector for row in resources]) @ np.array([row.vector for row in traits]).T
+    high = {(resources[i].s, traits[j].p, traits[j].o_value) for i, j in zip(*np.nonzero(products >= 0.1))}
+    candidates = rows(link_prediction.candidate_links(model, 0.1), "s", "p", "o_value")
+    assert len(high & set(candidates)) >= 0.9 * len(high) and len(candidates) <= 0.05 * products.size
+
+
 def test_held_out_types_of_the_register_are_proposed_far_better_than_by_popularity(spark, medium_dir):
     quads = read_quads(spark, medium_dir)
     hidden = (F.col("p") == graph.TYPE) & (F.pmod(F.xxhash64("s"), F.lit(10)) == 0)
