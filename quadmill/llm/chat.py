@@ -15,14 +15,17 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quadmill.plans.joins import join_on, salted_join
+from quadmill.plans.joins import join_on, prefilter, salted_join, union_all, without_keys
 from quadmill.plans.python_tasks import map_rows
+from quadmill.plans.sizing import is_broadcastable
+from quadmill.plans.staging import stage
 
 START = "<start>"
 ESCAPE = "\\"
 # The machine runs over blocks of this many turn numbers side by side, so that no task walks a whole huge conversation.
 TURNS_PER_BLOCK = 4096
 
+_MOVE_KEY = ["conv_id", "turn", "role"]
 _TRANSITIONS = {
     START: ("system", "user"),
     "system": ("user",),
@@ -95,16 +98,22 @@ def format_turns(turns: DataFrame, template: ChatTemplate, turns_per_block: int
 
     A null role or text is empty. Rows are in order of ``turn`` with nulls first, then of role, then of segments. Rows
     that tie in turn and role share one verdict. A null ``conv_id`` is one conversation like any other.
+
+    The machine reads only roles, and hardly any text is shuffled except that of turns with a problem.
     """
     turns = turns.select("conv_id", "turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
-    moved = salted_join(turns, _moves(turns, template, turns_per_block), ["conv_id", "turn", "role"])
-    segments = template.segments(F.col("role"), F.col("text"), F.col("allowed"))
-    problem = F.when(~F.col("allowed"), "out_of_order").when(F.col("unfinished"), "unfinished")
-    return moved.select("conv_id", "turn", "role", segments.alias("segments"), problem.alias("problem"))
+    faults = stage(_moves(turns, template, turns_per_block).where("problem IS NOT NULL"))
+    if is_broadcastable(faults):
+        moved = join_on(turns, F.broadcast(faults), _MOVE_KEY, "left")
+    else:
+        faulty = salted_join(prefilter(turns, faults, _MOVE_KEY), faults, _MOVE_KEY)
+        moved = union_all([faulty, without_keys(turns, faults, _MOVE_KEY)])
+    segments = template.segments(F.col("role"), F.col("text"), ~F.col("problem").eqNullSafe("out_of_order"))
+    return moved.select(*_MOVE_KEY, segments.alias("segments"), "problem")
 
 
 def _moves(turns: DataFrame, template: ChatTemplate, turns_per_block: int) -> DataFrame:
-    """The machine's verdict on each distinct turn and role. It reads no text."""
+    """The ``problem`` that the machine finds with each distinct turn and role, if any."""
     steps = (
         turns.groupBy("conv_id", "turn", "role")
         .agg(F.count("*").alias("times"))
@@ -131,13 +140,10 @@ def _moves(turns: DataFrame, template: ChatTemplate, turns_per_block: int) -> Da
     within = Window.partitionBy("conv_id", "block").orderBy("turn", "role")
     state = F.coalesce(F.lag("role").over(within), "entry")
     is_last = F.col("last_block") & F.lead("role").over(within).isNull()
-    return join_on(steps, blocks, ["conv_id", "block"]).select(
-        "conv_id",
-        "turn",
-        "role",
-        (may_follow(state) & ((F.col("times") == 1) | may_follow(F.col("role")))).alias("allowed"),
-        (is_last & ~F.col("role").isin(*template.final_states)).alias("unfinished"),
-    )
+    allowed = may_follow(state) & ((F.col("times") == 1) | may_follow(F.col("role")))
+    unfinished = is_last & ~F.col("role").isin(*template.final_states)
+    problem = F.when(~allowed, "out_of_order").when(unfinished, "unfinished")
+    return join_on(steps, blocks, ["conv_id", "block"]).select(*_MOVE_KEY, problem.alias("problem"))
 
 
 def audit_conversations(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
