@@ -133,6 +133,11 @@ def normalised_words(texts: pa.StringArray) -> Ragged:
     return _hash_runs(utf8(plain), _IS_NOT_ASCII_MARK)
 
 
+def word_hashes(words: pa.StringArray) -> np.ndarray:
+    """One hash for each of the words, none of which may be empty."""
+    return _hash_runs(utf8(words), np.ones(256, bool)).values
+
+
 def _hash_runs(text: Ragged, is_member: np.ndarray) -> Ragged:
     inside = is_member.take(text.values)
     joined = np.zeros(len(inside) + 1, bool)

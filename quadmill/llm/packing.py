@@ -57,9 +57,9 @@ class Packer:
             )
         )
         size, width = self.length, self.id_type.itemsize
-        # Cutting inside the array keeps a long document from being copied once for each of its pieces.
+        # Every use of a binary column copies it, so the ids are bound to a variable and cut inside the array.
         cut = F.expr(f"""
-            transform(
+            transform(array(packed_ids), ids -> transform(
                 transform(sequence(position DIV {size}, (position + doc_tokens - 1) DIV {size}), id -> struct(
                     id,
                     greatest(id * {size} - position, 0) AS start,
@@ -69,8 +69,8 @@ class Packer:
                     span.stop - span.start AS length,
                     span.id AS sequence_id,
                     (position + span.start) % {size} AS offset,
-                    substring(packed_ids, int(span.start * {width} + 1), int((span.stop - span.start) * {width}))
-                        AS packed_ids))""")
+                    substring(ids, int(span.start * {width} + 1), int((span.stop - span.start) * {width}))
+                        AS packed_ids)))[0]""")
         return (
             encoded.join(_positions(encoded).hint("shuffle_hash"), "row_id")
             .select("doc_id", "doc_tokens", "curve_key", F.inline_outer(cut))
@@ -140,7 +140,7 @@ def project(ids: Ragged) -> np.ndarray:
     """A unit vector per document: the sum of a pseudo-random direction for each of its distinct tokens."""
     tokens = ids.distinct()
     directions = mix(tokens.values.astype(np.uint64)).view(np.int16).reshape(-1, DIMENSIONS)
-    sums = Ragged(directions.astype(np.int64), tokens.offsets).reduce(np.add)
+    sums = np.column_stack([Ragged(axis.astype(np.int64), tokens.offsets).reduce(np.add) for axis in directions.T])
     return sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)
 
 

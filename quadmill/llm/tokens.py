@@ -5,16 +5,18 @@ from __future__ import annotations
 import json
 import os
 import string
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from quadmill.llm.batches import Ragged, ranges, utf8
+from quadmill.llm.batches import Ragged, ranges, utf8, word_hashes
 
 # A task forgets the words that it has encoded once they take more than this.
 MEMO_BYTES = 24 << 20
+_MEMO_SLOTS = 1 << 22
 _WORDS_PER_CALL = 256
 
 _UNKNOWN, _SPACE, _VISIBLE, _PUNCTUATION, _ALPHANUMERIC = range(5)
@@ -53,38 +55,21 @@ class BytePairEncoder:
         # The vocabulary spells each byte as one character.
         self._token_bytes = np.zeros(self.vocabulary_size, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self._forget()
-
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._ids = Ragged(np.zeros(0, np.uint32), np.zeros(1, np.int64))
+        self._memo = _Memo()
 
     def encode(self, texts: pa.StringArray) -> Ragged:
         if self._tokenizer is None:
             self._start()
-        if self._words.nbytes > MEMO_BYTES:
-            self._forget()
+        if self._memo.nbytes > MEMO_BYTES:
+            self._memo = _Memo()
         words, first_words = _cut_into_words(utf8(texts))
         numbered = pc.dictionary_encode(words)
-        places = self._places_of(numbered.dictionary)[np.asarray(numbered.indices)]
-        starts, ends = self._ids.offsets[places], self._ids.offsets[places + 1]
-        by_word = Ragged.of_sizes(self._ids.values[ranges(starts, ends - starts)], ends - starts)
+        distinct = self._memo.ids_of(numbered.dictionary, self._encode_words)
+        by_word = _take(distinct, np.asarray(numbered.indices))
         return Ragged(by_word.values, by_word.offsets[first_words])
 
-    def _places_of(self, words: pa.StringArray) -> np.ndarray:
-        """Where distinct words are remembered, after learning the new ones. The hash table is built on these few."""
-        remembered = np.asarray(pc.index_in(self._words, words).fill_null(-1))
-        places = np.full(len(words), -1)
-        places[remembered[remembered >= 0]] = np.flatnonzero(remembered >= 0)
-        new = places < 0
-        places[new] = len(self._words) + np.arange(new.sum())
-        self._learn(words.filter(new))
-        return places
-
-    def _learn(self, words: pa.StringArray) -> None:
-        """Encode new words, many in one call wherever the cut between two of them would be made again."""
-        if not len(words):
-            return
+    def _encode_words(self, words: pa.StringArray) -> Ragged:
+        """Encode words, many in one call wherever the cut between two of them would be made again."""
         text = utf8(words)
         apart = ~_may_cut(text.values)[text.offsets]
         apart[::_WORDS_PER_CALL] = True
@@ -92,10 +77,60 @@ class BytePairEncoder:
         # An encoding takes about a hundred bytes per token, so only one is held at a time.
         encodings = (self._tokenizer.encode_batch_fast([run], add_special_tokens=False)[0] for run in runs)
         ids = np.concatenate([np.array(encoding.ids, np.uint32) for encoding in encodings])
-        ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), text.offsets[1:], side="right")
-        values, offsets = self._ids
-        self._ids = Ragged(np.concatenate([values, ids]), np.concatenate([offsets, len(values) + ends]))
-        self._words = pa.concat_arrays([self._words, words])
+        return Ragged(ids, np.searchsorted(np.cumsum(self._token_bytes[ids]), text.offsets, side="right"))
+
+
+class _Memo:
+    """Words and their ids. The work for a batch of words does not depend on how many others are remembered.
+
+    A word's hash picks a slot, which points to the last word that was put there. The two are then compared in full,
+    so a collision only means that a word is encoded again. Unused slots point to the empty word.
+    """
+
+    def __init__(self) -> None:
+        self._slots = np.zeros(_MEMO_SLOTS, np.int32)
+        self._words = Ragged(np.zeros(0, np.uint8), np.zeros(2, np.int32))
+        self._ids = Ragged(np.zeros(0, np.uint32), np.zeros(2, np.int32))
+        self._count = 1
+
+    @property
+    def nbytes(self) -> int:
+        return int(self._words.offsets[self._count]) + self._words.offsets.itemsize * self._count
+
+    def ids_of(self, words: pa.StringArray, encode: Callable[[pa.StringArray], Ragged]) -> Ragged:
+        """The ids of distinct words. Only those that are not remembered are passed to ``encode``."""
+        slots = word_hashes(words).view(np.int64) & (len(self._slots) - 1)
+        places = self._slots[slots]
+        known = _strings(self._words.values, self._words.offsets[: self._count + 1])
+        new = np.flatnonzero(np.asarray(pc.not_equal(known.take(places), words)))
+        if len(new):
+            unknown = words.take(new)
+            self._words = _append(self._words, self._count, utf8(unknown))
+            self._ids = _append(self._ids, self._count, encode(unknown))
+            self._slots[slots[new]] = places[new] = self._count + np.arange(len(new))
+            self._count += len(new)
+        return _take(self._ids, places)
+
+
+def _take(rows: Ragged, places: np.ndarray) -> Ragged:
+    starts = rows.offsets.take(places)
+    sizes = rows.offsets[1:].take(places) - starts
+    return Ragged.of_sizes(rows.values.take(ranges(starts, sizes)), sizes)
+
+
+def _append(rows: Ragged, used: int, more: Ragged) -> Ragged:
+    """Put rows after the first ``used`` ones. The arrays keep room to spare, so that they are seldom copied."""
+
+    def put(array: np.ndarray, start: int, items: np.ndarray) -> np.ndarray:
+        end = start + len(items)
+        if end > len(array):
+            array, filled = np.empty(2 * end, array.dtype), array[:start]
+            array[:start] = filled
+        array[start:end] = items
+        return array
+
+    size = int(rows.offsets[used])
+    return Ragged(put(rows.values, size, more.values), put(rows.offsets, used + 1, size + more.offsets[1:]))
 
 
 def _may_cut(data: np.ndarray) -> np.ndarray:
@@ -123,4 +158,5 @@ def _cut_into_words(text: Ragged) -> tuple[pa.StringArray, np.ndarray]:
 
 
 def _strings(data: np.ndarray, cuts: np.ndarray) -> pa.StringArray:
-    return pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data))
+    offsets = cuts.astype(np.int32, copy=False)
+    return pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(offsets), pa.py_buffer(data))

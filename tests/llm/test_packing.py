@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import itertools
 import os
+import tracemalloc
 import zlib
 from collections import defaultdict
 from pathlib import Path
@@ -51,6 +52,24 @@ def test_forgetting_words_changes_no_id(encoder, plain_ids, monkeypatch):
         assert encoder.encode(pa.array([text])).values.tolist() == plain_ids(text)
 
 
+def test_words_that_share_a_slot_keep_their_own_ids(definition, plain_ids, monkeypatch):
+    monkeypatch.setattr(tokens, "_MEMO_SLOTS", 4)
+    encoder = BytePairEncoder(definition)
+    for text in (prose(1, 500), prose(2, 500), prose(1, 500)):
+        assert encoder.encode(pa.array([text])).values.tolist() == plain_ids(text)
+
+
+def test_a_short_text_is_encoded_without_a_pass_over_all_remembered_words(definition):
+    encoder = BytePairEncoder(definition)
+    encoder.encode(pa.array([" ".join(map(str, range(100_000)))]))
+    tracemalloc.start()
+    try:
+        encoder.encode(pa.array(["a few new words"]))
+        assert tracemalloc.get_traced_memory()[1] < 100_000
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize("dimensions, bits", [(2, 4), (3, 3), (4, 2)])
 def test_the_curve_visits_every_cell_once_in_unit_steps(dimensions, bits):
     cells = np.array(list(itertools.product(range(1 << bits), repeat=dimensions)))
