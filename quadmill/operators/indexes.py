@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from quadmill.operators.statements import in_named_graphs
+from quadmill.plans.partitioning import by_range
 
 TRIPLE_INDEXES = ("SPOC", "POSC", "OSPC")
 GRAPH_INDEXES = ("CSPO", "CPOS", "COSP")
@@ -19,15 +20,17 @@ def sort_key(index: str) -> list[str]:
     return [column for slot in index for column in SLOT_COLUMNS[slot]]
 
 
-def in_index_order(statements: DataFrame, index: str) -> DataFrame:
+def in_index_order(statements: DataFrame, index: str, count: int | None = None) -> DataFrame:
     """Sort statements for an index; those that start with the graph leave out the default graph.
 
     The ranges are cut on the whole key, so a subject or predicate with most of the rows spans many files. In
-    encoded statements, the object is the single column ``o``.
+    encoded statements, the object is the single column ``o``. ``count`` is roughly their number; without it they are
+    counted.
     """
     rows = in_named_graphs(statements) if index in GRAPH_INDEXES else statements
     slots = {**SLOT_COLUMNS, "O": ["o"]} if "o" in rows.columns else SLOT_COLUMNS
-    return rows.orderBy(*(column for slot in index for column in slots[slot]))
+    key = [column for slot in index for column in slots[slot]]
+    return by_range(rows, key, rows.count() if count is None else count).sortWithinPartitions(*key)
 
 
 def index_for(bound_slots: str) -> str:

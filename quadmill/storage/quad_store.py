@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadmill.operators.counters import add_counters, count_statements, subtract_counters
-from quadmill.operators.indexes import INDEXES, in_index_order, index_for, sort_key
+from quadmill.operators.indexes import GRAPH_INDEXES, INDEXES, in_index_order, index_for, sort_key
 from quadmill.operators.statements import outside_graphs
 from quadmill.plans.concurrency import run_together
 from quadmill.plans.joins import join_on, prefilter, union_all, with_keys, without_keys
@@ -147,14 +147,16 @@ class QuadStore(LayeredTables):
         first, *others = INDEXES
         announce(first)
         ordered = in_index_order(statements.select(*self.columns), first)
-        written, figures = write_measured(ordered, self._path(layer, first))
+        written, figures = write_measured(ordered, self._path(layer, first), named=F.count("g"))
         if not figures["rows"]:
             return [], 0
 
         def write(table: str) -> None:
             announce(table)
-            counting = table == COUNTERS
-            rows = count_statements(written, self.object_columns) if counting else in_index_order(written, table)
+            if table == COUNTERS:
+                rows = count_statements(written, self.object_columns)
+            else:
+                rows = in_index_order(written, table, figures["named" if table in GRAPH_INDEXES else "rows"])
             rows.write.parquet(self._path(layer, table))
 
         run_together(self.spark, [partial(write, table) for table in (*others, COUNTERS)])
