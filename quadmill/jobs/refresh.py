@@ -12,7 +12,7 @@ from quadmill.operators.statements import compare, literal_entries
 from quadmill.plans.concurrency import run_together
 from quadmill.plans.joins import join_on, with_keys
 from quadmill.plans.key_ranges import within_key_ranges
-from quadmill.plans.staging import stage
+from quadmill.plans.staging import DENSE_CODEC, stage
 from quadmill.schemas import DOCUMENT_KEY
 from quadmill.storage.quad_store import QuadStore
 from quadmill.storage.search_index import SearchIndex
@@ -26,7 +26,7 @@ def refresh_resources(store: QuadStore, index: SearchIndex, delivered: DataFrame
     entries. Store and index each change at once and only if they differ, so a stopped run can simply be repeated.
     """
     stored = with_keys(within_key_ranges(store.statements(), delivered, "s"), delivered, ["s", "g"])
-    compared = stage(compare(delivered, stored))
+    compared = stage(compare(delivered, stage(stored, DENSE_CODEC), staged=True), DENSE_CODEC)
     side = F.col("side")
     resources = stage(
         compared.groupBy(F.col("s").alias("uri"), F.col("g").alias("context")).agg(

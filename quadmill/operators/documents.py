@@ -16,6 +16,8 @@ from quadmill.operators.statements import distinct_triples, literal_entries, lit
 from quadmill.plans.expressions import hash_first
 from quadmill.plans.joins import prefilter, salted_join, union_all, with_keys
 from quadmill.plans.key_ranges import within_key_ranges
+from quadmill.plans.partitioning import by_key
+from quadmill.plans.sizing import is_small
 from quadmill.plans.staging import stage
 from quadmill.schemas import DOCUMENT_KEY, VALUE
 
@@ -76,7 +78,7 @@ def replace_entries(documents: DataFrame, entries: DataFrame, distinct: bool = F
     ``distinct``, no field holds a value twice.
     """
     copies = F.least("supplied", F.lit(1)) if distinct else F.col("supplied")
-    return _changed_documents(_tally(documents, entries).withColumn("copies", copies))
+    return _changed_documents(_tally_by_document(documents, entries).withColumn("copies", copies))
 
 
 def select_documents(documents: DataFrame, keys: DataFrame) -> DataFrame:
@@ -178,15 +180,25 @@ def _tally(documents: DataFrame, entries: DataFrame, *further: Column) -> DataFr
     """Per value of the documents that the entries name: how often it is ``stored`` and how often ``supplied``."""
     stored = flatten(select_documents(documents, entries))
     supplied = entries.withColumn("property", F.explode(F.array("property", F.lit(None).cast("string"))))
-    return (
-        union_all([stored, supplied])
-        .groupBy(*DOCUMENT_KEY, *VALUE)
-        .agg(
-            F.max("doc_version").alias("doc_version"),
-            F.count("doc_version").alias("stored"),
-            F.count_if(F.col("doc_version").isNull()).alias("supplied"),
-            *further,
-        )
+    return _count_sides(union_all([stored, supplied]), *further)
+
+
+def _tally_by_document(documents: DataFrame, entries: DataFrame) -> DataFrame:
+    """`_tally` for entries that all end up in their document's row. Counting and packing share one shuffle."""
+    sides = union_all([select_documents(documents, entries), entries.select(*DOCUMENT_KEY, *VALUE)])
+    # An entry counts in its own field and in the catch-all one, and so does the entry that it replaces.
+    sides = sides.repartition(*DOCUMENT_KEY) if is_small(sides) else by_key(sides, DOCUMENT_KEY, 4 * entries.count())
+    supplied = F.array(F.struct(*VALUE), entry(None, F.col("literal")))
+    values = F.when(F.col("doc_version").isNull(), supplied).otherwise(_all_values())
+    return _count_sides(sides.select(*HEAD, F.inline_outer(values)))
+
+
+def _count_sides(values: DataFrame, *further: Column) -> DataFrame:
+    return values.groupBy(*DOCUMENT_KEY, *VALUE).agg(
+        F.max("doc_version").alias("doc_version"),
+        F.count("doc_version").alias("stored"),
+        F.count_if(F.col("doc_version").isNull()).alias("supplied"),
+        *further,
     )
 
 

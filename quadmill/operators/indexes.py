@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from quadmill.operators.statements import in_named_graphs
@@ -16,21 +18,27 @@ SLOT_COLUMNS = {"S": ["s"], "P": ["p"], "O": ["o_value", "o_kind", "o_datatype",
 _ORDER_FOR_BOUND_SLOTS = {"P": "POS", "PO": "POS", "O": "OSP", "SO": "OSP"}
 
 
-def sort_key(index: str) -> list[str]:
-    return [column for slot in index for column in SLOT_COLUMNS[slot]]
+def sort_key(index: str, encoded: bool = False) -> list[str]:
+    slots = {**SLOT_COLUMNS, "O": ["o"]} if encoded else SLOT_COLUMNS
+    return [column for slot in index for column in slots[slot]]
 
 
-def in_index_order(statements: DataFrame, index: str, count: int | None = None) -> DataFrame:
+def in_index_order(
+    statements: DataFrame,
+    index: str,
+    count: int | None = None,
+    collapse: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Sort statements for an index; those that start with the graph leave out the default graph.
 
     The ranges are cut on the whole key, so a subject or predicate with most of the rows spans many files. In
     encoded statements, the object is the single column ``o``. ``count`` is roughly their number; without it they are
-    counted.
+    counted. ``collapse`` may drop repeats by grouping on all columns, which shares the shuffle of the sort.
     """
     rows = in_named_graphs(statements) if index in GRAPH_INDEXES else statements
-    slots = {**SLOT_COLUMNS, "O": ["o"]} if "o" in rows.columns else SLOT_COLUMNS
-    key = [column for slot in index for column in slots[slot]]
-    return by_range(rows, key, rows.count() if count is None else count).sortWithinPartitions(*key)
+    key = sort_key(index, "o" in rows.columns)
+    ranged = by_range(rows, key, rows.count() if count is None else count)
+    return (collapse(ranged) if collapse else ranged).sortWithinPartitions(*key)
 
 
 def index_for(bound_slots: str) -> str:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quadmill.functions.terms import format_iri, format_object, format_resource, is_blank
 from quadmill.plans.joins import union_all
+from quadmill.plans.partitioning import by_range
 from quadmill.schemas import OBJECT, STATEMENT, TRIPLE
 
 
@@ -66,11 +67,16 @@ def format_statements(statements: DataFrame) -> DataFrame:
     )
 
 
-def compare(delivered: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct statements of both tables with the ``side`` they are on: ``files``, ``store`` or ``both``."""
+def compare(delivered: DataFrame, stored: DataFrame, staged: bool = False) -> DataFrame:
+    """The distinct statements of both tables with the ``side`` they are on: ``files``, ``store`` or ``both``.
+
+    Tables that are ``staged`` are cheap to sample, so they are compared in key ranges, which keep subjects together.
+    """
     flagged = union_all(
         [delivered.selectExpr(*STATEMENT, "1 AS sides"), stored.selectExpr(*STATEMENT, "2 AS sides")]
     )
+    if staged:
+        flagged = by_range(flagged, STATEMENT, flagged.count())
     return flagged.groupBy(*STATEMENT).agg(F.expr("elt(bit_or(sides), 'files', 'store', 'both')").alias("side"))
 
 

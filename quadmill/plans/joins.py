@@ -137,14 +137,40 @@ def without_keys(large: DataFrame, unwanted: DataFrame, keys: Sequence[str]) ->
     return certain.unionByName(join_on(prefilter(large, unwanted, keys), distinct, keys, "anti"))
 
 
+class Sieve:
+    """Splits any table, without a shuffle, into the rows that may have one of the wanted keys and all others.
+
+    The verdict depends on the key alone, so it is the same in every table. A few percent of the other keys are suspects
+    too, and more once the filter has reached its largest size.
+    """
+
+    def __init__(self, wanted: DataFrame, keys: Sequence[str]):
+        self._keys = list(keys)
+        self._size = min(FILTER_WORDS, max(1 << 12, 1 << (wanted.count() // 8).bit_length()))
+        self._words = stage(_filter_words(wanted, keys, self._size))
+
+    def suspects(self, rows: DataFrame) -> DataFrame:
+        return _probe_words(rows, self._words, self._keys, self._size).where("_suspect").select(*rows.columns)
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        return _probe_words(rows, self._words, self._keys, self._size).where("NOT _suspect").select(*rows.columns)
+
+
 def _probe_filter(large: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``_suspect``: whether the key passes a Bloom filter in which each wanted key sets four bits of a word."""
-    bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(_hash, {shift}) & 63))" for shift in (40, 46, 52, 58))
+    return _probe_words(large, _filter_words(wanted, keys, FILTER_WORDS), keys, FILTER_WORDS)
+
+
+def _filter_words(wanted: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    return _located(wanted.select(*keys), keys, size).groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
 
-    def located(rows: DataFrame) -> DataFrame:
-        hashed = rows.withColumn("_hash", F.xxhash64(*keys))
-        return hashed.selectExpr("*", f"_hash & {FILTER_WORDS - 1} AS _word", f"{bits} AS _bits")
 
-    words = located(wanted.select(*keys)).groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
-    probed = located(large).join(F.broadcast(words), "_word", "left")
+def _probe_words(large: DataFrame, words: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    probed = _located(large, keys, size).join(F.broadcast(words), "_word", "left")
     return probed.withColumn("_suspect", F.expr("(_set & _bits) <=> _bits"))
+
+
+def _located(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(_hash, {shift}) & 63))" for shift in (40, 46, 52, 58))
+    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
+    return hashed.selectExpr("*", f"_hash & {size - 1} AS _word", f"{bits} AS _bits")

@@ -15,6 +15,8 @@ from quadmill.plans.sizing import ROWS_PER_SORT
 
 # To keep the cores busy, a small table is cut into tasks that are up to this many times smaller.
 _FINEST_CUT = 10
+# Sorted statements take a few bytes each in a file and some hundred in memory.
+_SPLIT_BYTES = 8 << 20
 
 
 def task_count(spark: SparkSession, count: int) -> int:
@@ -28,3 +30,19 @@ def by_range(rows: DataFrame, key: Sequence[str], count: int) -> DataFrame:
     # Spark drops constants from grouping keys and would then shuffle again, out of order. A generator hides them.
     opaque = rows.select(F.inline(F.array(F.struct(*rows.columns))))
     return opaque.repartitionByRange(task_count(rows.sparkSession, count), *key)
+
+
+def by_key(rows: DataFrame, key: Sequence[str], count: int) -> DataFrame:
+    """Like `by_range` in no order, which saves the sampling pass. All rows of a key go to one task uncombined."""
+    return rows.repartition(task_count(rows.sparkSession, count), *key)
+
+
+def with_small_splits(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, whose scans give a task no more rows than it can sort or group in memory."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for setting, value in spark.conf.getAll.items():
+        if inherited.get(setting) != value:
+            session.conf.set(setting, value)
+    session.conf.set("spark.sql.files.maxPartitionBytes", str(_SPLIT_BYTES))
+    return session

@@ -22,6 +22,8 @@ from pyspark.sql.types import StructType
 from quadmill.filesystem import FileSystem, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# For large tables of statements or documents. It takes more CPU time than Spark's default and about a third less room.
+DENSE_CODEC = "zstd"
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -59,29 +61,31 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def write_table(frame: DataFrame, path: str) -> DataFrame:
+def write_table(frame: DataFrame, path: str, codec: str | None = None) -> DataFrame:
     """Write a new Parquet table and return a DataFrame that reads it. Fails if the path exists."""
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=codec)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def write_measured(frame: DataFrame, path: str, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+def write_measured(
+    frame: DataFrame, path: str, codec: str | None = None, **metrics: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Like `write_table`, and take the row count (``rows``) and other aggregates during the write."""
     observation = Observation()
     aggregates = [metric.alias(name) for name, metric in {"rows": F.count("*"), **metrics}.items()]
-    return write_table(frame.observe(observation, *aggregates), path), observation.get
+    return write_table(frame.observe(observation, *aggregates), path, codec), observation.get
 
 
-def stage(frame: DataFrame) -> DataFrame:
-    return write_table(frame, scratch_path(frame.sparkSession, "stage"))
+def stage(frame: DataFrame, codec: str | None = None) -> DataFrame:
+    return write_table(frame, scratch_path(frame.sparkSession, "stage"), codec)
 
 
-def stage_measured(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    return write_measured(frame, scratch_path(frame.sparkSession, "stage"), **metrics)
+def stage_measured(frame: DataFrame, codec: str | None = None, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    return write_measured(frame, scratch_path(frame.sparkSession, "stage"), codec, **metrics)
 
 
-def stage_counted(frame: DataFrame) -> tuple[DataFrame, int]:
-    staged, figures = stage_measured(frame)
+def stage_counted(frame: DataFrame, codec: str | None = None) -> tuple[DataFrame, int]:
+    staged, figures = stage_measured(frame, codec)
     return staged, figures["rows"]
 
 

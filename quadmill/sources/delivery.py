@@ -13,7 +13,7 @@ from quadmill.functions.paths import FORMAT_ENDINGS, LINE_FORMATS, file_format,
 from quadmill.functions.terms import BLANK_PREFIX, is_blank, pack_strings
 from quadmill.plans.joins import salted_join, union_all
 from quadmill.plans.sizing import spread
-from quadmill.plans.staging import append_absent, stage_measured
+from quadmill.plans.staging import DENSE_CODEC, append_absent, stage_measured
 from quadmill.schemas import STATEMENT
 from quadmill.sources.lines import parse_lines
 from quadmill.sources.turtle import parse_turtle_files
@@ -102,7 +102,7 @@ class Delivery:
         With ``strict``, bad syntax anywhere raises `BadSyntaxError` once the rejects are written.
         """
         records, figures = stage_measured(
-            self.records(), skipped=F.count("reason"), errors=F.count_if(F.col("reason") == "bad_syntax")
+            self.records(), DENSE_CODEC, skipped=F.count("reason"), errors=F.count_if(F.col("reason") == "bad_syntax")
         )
         append_absent(self.rejects(records), quarantine, REJECT)
         if strict and figures["errors"]:

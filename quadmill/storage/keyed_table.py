@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quadmill.plans.concurrency import run_together
 from quadmill.plans.joins import union_all, without_keys
-from quadmill.plans.staging import empty_table, write_table
+from quadmill.plans.staging import DENSE_CODEC, empty_table, write_table
 from quadmill.storage.layers import Batch, LayeredTables, Snapshot
 
 
@@ -82,7 +82,7 @@ class KeyedTable(LayeredTables):
         self._publish(base, [*kept, layer], notes, batch)
 
     def _write_rows(self, layer: str, rows: DataFrame) -> DataFrame:
-        return write_table(rows.orderBy(*self._key), self._path(layer, "rows"))
+        return write_table(rows.orderBy(*self._key), self._path(layer, "rows"), DENSE_CODEC)
 
     def _write_change(self, base: Snapshot, layer: str, rows: DataFrame, keys: DataFrame) -> None:
         """Write a layer on top of ``base``. Subclasses that keep totals also take the replaced rows off them."""

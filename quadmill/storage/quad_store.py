@@ -13,9 +13,11 @@ from quadmill.operators.counters import add_counters, count_statements, subtract
 from quadmill.operators.indexes import GRAPH_INDEXES, INDEXES, in_index_order, index_for, sort_key
 from quadmill.operators.statements import outside_graphs
 from quadmill.plans.concurrency import run_together
-from quadmill.plans.joins import join_on, prefilter, union_all, with_keys, without_keys
+from quadmill.plans.joins import Sieve, join_on, prefilter, union_all
 from quadmill.plans.key_ranges import within_key_ranges
-from quadmill.plans.staging import stage_counted, write_measured, write_table
+from quadmill.plans.partitioning import with_small_splits
+from quadmill.plans.sizing import is_small
+from quadmill.plans.staging import DENSE_CODEC, stage, stage_counted, write_measured, write_table
 from quadmill.schemas import OBJECT
 from quadmill.storage.layers import LayeredTables, Snapshot
 
@@ -84,16 +86,16 @@ class QuadStore(LayeredTables):
 
     def add(self, statements: DataFrame) -> int:
         """Store, once each, the statements that are not stored yet, and return their number."""
-        new = statements.select(*self.columns).distinct()
+        statements = statements.select(*self.columns)
         if not self.exists():
-            return self.append(new)
-        new, count = stage_counted(self.absent(new, statements))
+            return self.append(statements)
+        new, count = stage_counted(self.absent(statements.distinct(), statements))
         return self.append(new) if count else 0
 
     def append(
         self, new: DataFrame, notes: Mapping[str, Any] | None = None, before_write: WriteHook | None = None
     ) -> int:
-        """Store statements that are known to be distinct and `absent`. ``notes`` are published along with them."""
+        """Store, once each, statements that are known to be `absent`. ``notes`` are published along with them."""
         base = self.snapshot()
         layers, count = self._write_layer(base, new, before_write)
         if layers or notes or not base.version:
@@ -101,19 +103,29 @@ class QuadStore(LayeredTables):
         return count
 
     def revise(self, new: DataFrame, retracted: DataFrame) -> None:
-        """In one step, store `absent` statements and remove stored ones. Layers that lose none stay as they are."""
-        base = self.snapshot()
-
-        def loses_statements(layer: str) -> bool:
-            near = within_key_ranges(self._table([layer], "SPOC"), retracted, "s")
-            return not with_keys(near, retracted, self.columns).isEmpty()
+        """In one step, store `absent` statements and remove stored ones. Layers that lose none stay as they are.
 
-        affected = list(filter(loses_statements, base.layers))
-        if not affected and new.isEmpty():
+        The others are not sorted again. They are copied without the suspects of a `Sieve`, and the suspects that are
+        not retracted join the new statements in a further layer.
+        """
+        base = self.snapshot()
+        retracted = retracted.select(*self.columns)
+        sieve = Sieve(retracted, self.columns)
+        layers, added = [], [new.select(*self.columns)]
+        for layer in base.layers:
+            stored = self._table([layer], "SPOC")
+            near = sieve.suspects(within_key_ranges(stored, retracted, "s"))
+            if join_on(near, retracted, self.columns, "semi").isEmpty():
+                layers.append(layer)
+                continue
+            suspects, count = stage_counted(sieve.suspects(stored))
+            added.append(stage(join_on(suspects, retracted, self.columns, "anti")))
+            if count < stored.count():
+                layers.append(self._filtered_layer(base, layer, sieve.others, suspects))
+        if layers == list(base.layers) and new.isEmpty():
             return
-        remaining = without_keys(self._table(affected, "SPOC"), retracted, self.columns)
-        written, _ = self._write_layer(base, remaining.unionByName(new.select(*self.columns)))
-        self._publish(base, [*(layer for layer in base.layers if layer not in affected), *written])
+        written, _ = self._write_layer(base, union_all(added))
+        self._publish(base, [*layers, *written])
 
     def compact(self, max_layers: int = 1) -> None:
         """Merge layers if there are more than ``max_layers``; by default, make each index one sorted run again."""
@@ -126,7 +138,7 @@ class QuadStore(LayeredTables):
     def drop_graphs(self, graphs: Sequence[str]) -> None:
         """Remove named graphs. Layers that hold none of them stay as they are."""
         base = self.snapshot()
-        layers = [self._layer_without(base, layer, list(graphs)) for layer in base.layers]
+        layers = [self._layer_without_graphs(base, layer, list(graphs)) for layer in base.layers]
         if layers != list(base.layers):
             self._publish(base, layers)
 
@@ -135,6 +147,13 @@ class QuadStore(LayeredTables):
         schema = ", ".join(f"{column} {self.column_type}" for column in terms)
         return self._read(layers, name, f"stat string, {schema}, n bigint" if name == COUNTERS else schema)
 
+    def _in_small_splits(self, layers: Sequence[str], name: str) -> DataFrame:
+        """A table for a step that sorts or groups what each task reads."""
+        rows = self._table(layers, name)
+        if is_small(rows):
+            return rows
+        return LayeredTables(with_small_splits(self.spark), self.location)._read(layers, name, rows.schema.toDDL())
+
     def _write_layer(
         self, base: Snapshot, statements: DataFrame, before_write: WriteHook | None = None
     ) -> tuple[list[str], int]:
@@ -146,10 +165,11 @@ class QuadStore(LayeredTables):
         layer = self._new_layer(base)
         first, *others = INDEXES
         announce(first)
-        ordered = in_index_order(statements.select(*self.columns), first)
-        written, figures = write_measured(ordered, self._path(layer, first), named=F.count("g"))
+        ordered = in_index_order(statements.select(*self.columns), first, collapse=lambda rows: rows.distinct())
+        _, figures = write_measured(ordered, self._path(layer, first), DENSE_CODEC, named=F.count("g"))
         if not figures["rows"]:
             return [], 0
+        written = self._in_small_splits([layer], first)
 
         def write(table: str) -> None:
             announce(table)
@@ -157,25 +177,31 @@ class QuadStore(LayeredTables):
                 rows = count_statements(written, self.object_columns)
             else:
                 rows = in_index_order(written, table, figures["named" if table in GRAPH_INDEXES else "rows"])
-            rows.write.parquet(self._path(layer, table))
+            rows.write.parquet(self._path(layer, table), compression=DENSE_CODEC)
 
         run_together(self.spark, [partial(write, table) for table in (*others, COUNTERS)])
         return [layer], figures["rows"]
 
-    def _layer_without(self, base: Snapshot, layer: str, graphs: list[str]) -> str:
-        removed = self._table([layer], "CSPO").where(F.col("g").isin(graphs))
+    def _layer_without_graphs(self, base: Snapshot, layer: str, graphs: list[str]) -> str:
+        removed = self._in_small_splits([layer], "CSPO").where(F.col("g").isin(graphs))
         if removed.isEmpty():
             return layer
+        return self._filtered_layer(base, layer, partial(outside_graphs, graphs=graphs), removed)
+
+    def _filtered_layer(
+        self, base: Snapshot, layer: str, keep: Callable[[DataFrame], DataFrame], removed: DataFrame
+    ) -> str:
+        """A copy of a layer with the statements that ``keep`` lets through. ``removed`` holds all the others."""
         successor = self._new_layer(base)
 
         def filter_index(name: str) -> None:
             # Each file keeps its key range by going to a folder of its own, so no index has to be shuffled.
-            kept = outside_graphs(self._table([layer], name), graphs)
-            by_file = kept.withColumn("file", F.xxhash64("_metadata.file_path"))
-            ordered = by_file.sortWithinPartitions("file", *sort_key(name))
-            ordered.write.partitionBy("file").parquet(self._path(successor, name))
+            by_file = self._in_small_splits([layer], name).withColumn("file", F.xxhash64("_metadata.file_path"))
+            ordered = keep(by_file).sortWithinPartitions("file", *sort_key(name, "o" in self.columns))
+            ordered.write.partitionBy("file").parquet(self._path(successor, name), compression=DENSE_CODEC)
 
-        counters = subtract_counters(self._table([layer], COUNTERS), count_statements(removed, self.object_columns))
-        lower_counters = partial(write_table, counters, self._path(successor, COUNTERS))
+        counters = self._in_small_splits([layer], COUNTERS)
+        lowered = subtract_counters(counters, count_statements(removed, self.object_columns))
+        lower_counters = partial(write_table, lowered, self._path(successor, COUNTERS), DENSE_CODEC)
         run_together(self.spark, [lower_counters, *(partial(filter_index, name) for name in INDEXES)])
         return successor

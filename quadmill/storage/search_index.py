@@ -12,7 +12,7 @@ from quadmill.operators.changes import Applied, refused
 from quadmill.operators.documents import merge_entries, replace_entries
 from quadmill.plans.expressions import one_of
 from quadmill.plans.joins import union_all
-from quadmill.plans.staging import scratch_scope, stage_counted, write_table
+from quadmill.plans.staging import DENSE_CODEC, scratch_scope, stage_counted, write_table
 from quadmill.schemas import DOCUMENT_KEY, DOCUMENT_SCHEMA
 from quadmill.storage.keyed_table import KeyedTable
 from quadmill.storage.layers import Batch
@@ -39,7 +39,8 @@ class SearchIndex(KeyedTable):
 
     def revise(self, changed: DataFrame, deleted: DataFrame | None = None, batch: Batch | None = None) -> None:
         """Store the changed documents and drop the deleted ones. Without any, an existing index is not touched."""
-        rows, count = stage_counted(changed if deleted is None else union_all([changed, deleted.select(*DOCUMENT_KEY)]))
+        touched = changed if deleted is None else union_all([changed, deleted.select(*DOCUMENT_KEY)])
+        rows, count = stage_counted(touched, DENSE_CODEC)
         if count or not self.exists():
             self.upsert(rows.where("doc_version IS NOT NULL"), rows, batch)
 

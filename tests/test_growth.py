@@ -6,11 +6,14 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from quadmill.jobs.load_series import run_loads
+from quadmill.operators.documents import replace_entries
+from quadmill.plans import joins
 from quadmill.schemas import STATEMENT_SCHEMA
 from quadmill.storage.quad_store import QuadStore
-from tests.support import literal, table
+from tests.support import document, documents, literal, rows, shuffled_rows, statements, table
 from tests.test_store import assert_holds
 
 ROWS_PER_SORT = 50
@@ -42,3 +45,38 @@ def test_a_small_load_is_not_sampled_for_every_shuffle_partition(spark, tmp_path
     run_loads(store, loaded(wide, DATA))
     assert file_rows(tmp_path / "layers" / store.snapshot().layers[0] / "posc") == [len(DATA)]
     assert_holds(store, DATA)
+
+
+def test_a_retraction_does_not_sort_the_remaining_statements_again(narrow, tmp_path):
+    store = QuadStore(narrow, str(tmp_path))
+    store.add(statements(narrow, DATA[:-1]))
+    store.revise(statements(narrow, DATA[-1:]), statements(narrow, DATA[:5]))
+    assert [sum(file_rows(tmp_path / "layers" / layer / "ospc")) for layer in store.snapshot().layers] == [294, 1]
+    assert_holds(store, DATA[5:])
+
+
+def test_statements_that_a_crowded_filter_suspects_survive_a_retraction(narrow, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 1)
+    store = QuadStore(narrow, str(tmp_path))
+    store.add(statements(narrow, DATA))
+    store.revise(statements(narrow, []), statements(narrow, DATA[:30]))
+    assert len(store.snapshot().layers) == 2
+    assert_holds(store, DATA[30:])
+
+
+def test_repeated_statements_with_a_constant_column_are_stored_once_in_order(narrow, tmp_path):
+    narrow.conf.set("spark.sql.shuffle.partitions", "3")
+    narrow.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    statements(narrow, DATA * 2).write.parquet(f"{tmp_path}/input")
+    store = QuadStore(narrow, f"{tmp_path}/store")
+    store.add(narrow.read.parquet(f"{tmp_path}/input").withColumn("g", F.lit("a:g")))
+    assert_holds(store, [(*quad[:-1], "a:g") for quad in DATA])
+
+
+def test_replacing_documents_shuffles_each_entry_once(spark):
+    values = [("a:p", f"word{n:03d}") for n in range(100)]
+    schema = "uri string, context string, property string, literal string"
+    entries = table(spark, [("a:s", None, *value) for value in values], schema)
+    replaced = replace_entries(documents(spark, [document("a:s", values[:50])]), entries)
+    assert shuffled_rows(replaced) < 110
+    assert rows(replaced.select("doc_version", F.size("props"), F.size("text_values"))) == [(2, 100, 100)]
