@@ -12,6 +12,8 @@ from quadmill.plans.sizing import input_bytes, is_small
 
 # The batch's keys are covered by at most this many ranges, which bounds both the filter and what is collected.
 MAX_RANGES = 64
+# With more keys than this, the ranges leave out few of the gaps between them, and are not worth testing on every row.
+MAX_SEPARATE_KEYS = 8 * MAX_RANGES
 
 
 def within_key_ranges(table: DataFrame, batch: DataFrame, column: str) -> DataFrame:
@@ -21,6 +23,9 @@ def within_key_ranges(table: DataFrame, batch: DataFrame, column: str) -> DataFr
     """
     if is_small(table) or input_bytes(batch) > input_bytes(table):
         return table
+    first, last, keys = batch.agg(F.min(column), F.max(column), F.approx_count_distinct(column)).first()
+    if keys > MAX_SEPARATE_KEYS:
+        return table.where(F.col(column).between(first, last))
     ordered = batch.select(column).distinct().repartitionByRange(MAX_RANGES, column)
     ranges = ordered.groupBy(F.spark_partition_id()).agg(F.min(column), F.max(column)).collect()
     return table.where(reduce(or_, (F.col(column).between(low, high) for _, low, high in ranges), F.lit(False)))

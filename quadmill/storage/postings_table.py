@@ -15,7 +15,8 @@ from quadmill.operators.postings import (
     field_totals,
 )
 from quadmill.plans.joins import union_all
-from quadmill.plans.staging import write_table
+from quadmill.plans.partitioning import by_range
+from quadmill.plans.staging import scratch_scope, stage_counted, write_table
 from quadmill.schemas import DOCUMENT_KEY
 from quadmill.storage.keyed_table import KeyedTable
 from quadmill.storage.layers import Snapshot
@@ -71,7 +72,11 @@ class PostingsTable(KeyedTable):
         return Postings(self.rows(), self.totals())
 
     def _write_rows(self, layer: str, rows: DataFrame, *carried_totals: DataFrame) -> DataFrame:
-        written = write_table(rows.orderBy(*POSTING_KEY), self._path(layer, "rows"))
+        with scratch_scope(self.spark):
+            # A sort reads its input twice, and would tokenise every text again.
+            staged, count = stage_counted(rows)
+            ordered = by_range(staged, POSTING_KEY, count).sortWithinPartitions(*POSTING_KEY)
+            written = write_table(ordered, self._path(layer, "rows"))
         totals = union_all([field_totals(written), *carried_totals]).groupBy("property")
         summed = totals.agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
         write_table(summed.where("documents > 0"), self._path(layer, "totals"))

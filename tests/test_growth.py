@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 
 from quadmill.jobs.load_series import run_loads
 from quadmill.operators.documents import replace_entries
+from quadmill.operators.postings import build_postings
 from quadmill.plans import joins
+from quadmill.plans.key_ranges import within_key_ranges
 from quadmill.schemas import STATEMENT_SCHEMA
+from quadmill.storage.postings_table import PostingsTable
 from quadmill.storage.quad_store import QuadStore
 from tests.support import document, documents, literal, rows, shuffled_rows, statements, table
 from tests.test_store import assert_holds
@@ -80,3 +83,19 @@ def test_replacing_documents_shuffles_each_entry_once(spark):
     replaced = replace_entries(documents(spark, [document("a:s", values[:50])]), entries)
     assert shuffled_rows(replaced) < 110
     assert rows(replaced.select("doc_version", F.size("props"), F.size("text_values"))) == [(2, 100, 100)]
+
+
+def test_a_batch_of_many_keys_becomes_a_single_range(narrow):
+    near = within_key_ranges(narrow.range(10_000), narrow.range(100, 5000, 2), "id")
+    assert near._jdf.queryExecution().optimizedPlan().toString().count(">=") == 1
+    assert sorted(row.id for row in near.collect()) == list(range(100, 4999))
+
+
+def test_postings_are_computed_once_for_their_sort(narrow, tmp_path):
+    calls = narrow.sparkContext.accumulator(0)
+    counted = F.udf(lambda token: calls.add(1) or token, "string")
+    postings = build_postings(documents(narrow, [document(f"a:{n}", [("a:p", f"word{n}")]) for n in range(100)]))
+    narrow.conf.set("spark.sql.shuffle.partitions", "2")
+    index = PostingsTable(narrow, str(tmp_path))
+    index.overwrite(postings.withColumn("token", counted("token")))
+    assert calls.value == index.rows().count() == 200
