@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -187,10 +187,10 @@ def _write_indexes(spark: SparkSession, data_dir: str, output: str | None, index
     """Write the first index and feed the others from it; positions are then read off the written files."""
     folder = output_folder(spark, output)
 
-    def write(rows: DataFrame, index: str) -> DataFrame:
-        return write_table(in_index_order(rows, index), f"{folder}/{index.lower()}")
+    def write(rows: DataFrame, index: str, collapse: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        return write_table(in_index_order(rows, index, collapse=collapse), f"{folder}/{index.lower()}")
 
-    first = write(statements.distinct_statements(read_quads(spark, data_dir)), indexes[0])
+    first = write(read_quads(spark, data_dir).select(*STATEMENT), indexes[0], statements.distinct_statements)
     tables = [first, *run_together(spark, [partial(write, first, index) for index in indexes[1:]])]
     names = [f"{index.lower()}_pos" for index in indexes]
     positions = union_all(map(number_rows, tables, names))

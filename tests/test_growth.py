@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from quadmill.jobs.load_series import run_loads
 from quadmill.operators.documents import replace_entries
+from quadmill.operators.indexes import sort_key
 from quadmill.operators.postings import build_postings
 from quadmill.plans import joins
 from quadmill.plans.key_ranges import within_key_ranges
+from quadmill.queries import store as store_jobs
 from quadmill.schemas import STATEMENT_SCHEMA
 from quadmill.storage.postings_table import PostingsTable
 from quadmill.storage.quad_store import QuadStore
@@ -99,3 +101,16 @@ def test_postings_are_computed_once_for_their_sort(narrow, tmp_path):
     index = PostingsTable(narrow, str(tmp_path))
     index.overwrite(postings.withColumn("token", counted("token")))
     assert calls.value == index.rows().count() == 200
+
+
+def assert_numbered(found, index: str) -> None:
+    ordered = sorted(found, key=lambda row: [row[column] or "" for column in sort_key(index.upper())])
+    assert [row[f"{index}_pos"] for row in ordered] == list(range(1, len(DATA) + 1))
+
+
+@pytest.mark.parametrize("index", ["ospc"])
+def test_an_index_is_sorted_in_tasks_of_bounded_size(narrow, tmp_path, index):
+    loaded(narrow, DATA * 2).write.parquet(f"{tmp_path}/quads.parquet")
+    found = getattr(store_jobs, f"write_{index}")(narrow, str(tmp_path), f"{tmp_path}/out")
+    assert max(file_rows(tmp_path / "out" / index)) <= 2 * ROWS_PER_SORT
+    assert_numbered(found.collect(), index)
