@@ -12,6 +12,7 @@ from quadmill.operators import counters, dictionary, patterns, statements
 from quadmill.operators.indexes import GRAPH_INDEXES, TRIPLE_INDEXES, in_index_order
 from quadmill.plans.concurrency import run_together
 from quadmill.plans.joins import union_all
+from quadmill.plans.partitioning import by_key
 from quadmill.plans.ranking import number_rows
 from quadmill.plans.staging import stage, write_table
 from quadmill.queries.common import GRAPHS, output_folder, read_quads, terms
@@ -196,7 +197,8 @@ def _write_indexes(spark: SparkSession, data_dir: str, output: str | None, index
     positions = union_all(map(number_rows, tables, names))
     if len(indexes) == 1:
         return positions
-    return positions.groupBy(*STATEMENT).agg(*(F.max(name).alias(name) for name in names))
+    together = by_key(positions, STATEMENT, len(indexes) * first.count())
+    return together.groupBy(*STATEMENT).agg(*(F.max(name).alias(name) for name in names))
 
 
 def _write_encoded(spark: SparkSession, data_dir: str, output: str | None) -> list[DataFrame]:

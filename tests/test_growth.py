@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -114,3 +115,17 @@ def test_an_index_is_sorted_in_tasks_of_bounded_size(narrow, tmp_path, index):
     found = getattr(store_jobs, f"write_{index}")(narrow, str(tmp_path), f"{tmp_path}/out")
     assert max(file_rows(tmp_path / "out" / index)) <= 2 * ROWS_PER_SORT
     assert_numbered(found.collect(), index)
+
+
+def largest_task(frame) -> int:
+    return max(Counter(row[0] for row in frame.select(F.spark_partition_id(), "*").collect()).values())
+
+
+@pytest.mark.parametrize("job", [store_jobs.write_graph_indexes])
+def test_positions_in_three_indexes_meet_in_tasks_of_bounded_size(narrow, tmp_path, job):
+    loaded(narrow, DATA * 2).write.parquet(f"{tmp_path}/quads.parquet")
+    positions = job(narrow, str(tmp_path))
+    assert largest_task(positions) <= ROWS_PER_SORT
+    found = positions.collect()
+    for column in positions.columns[-3:]:
+        assert_numbered(found, column.removesuffix("_pos"))
