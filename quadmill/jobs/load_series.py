@@ -57,7 +57,7 @@ def finished_loads(store: QuadStore) -> DataFrame:
 
 def _new_statements(store: QuadStore, rows: DataFrame) -> DataFrame:
     """The statements that the store lacks, staged in one folder for each load that is the first to bring them."""
-    first_seen = rows.groupBy(*STATEMENT).agg(F.min("load_no").alias("load_no"))
+    first_seen = store.absent(rows.select(*STATEMENT, "load_no"), F.min("load_no").alias("load_no"))
     path = scratch_path(store.spark, "loads")
-    store.absent(first_seen, rows).write.partitionBy("load_no").parquet(path)
+    first_seen.write.partitionBy("load_no").parquet(path)
     return store.spark.read.schema(first_seen.schema).parquet(path)

@@ -89,16 +89,16 @@ def stage_counted(frame: DataFrame, codec: str | None = None) -> tuple[DataFrame
     return staged, figures["rows"]
 
 
-def append_absent(frame: DataFrame, path: str, key: Sequence[str]) -> None:
+def append_absent(frame: DataFrame, path: str, key: Sequence[str], codec: str | None = None) -> None:
     """Add the rows whose key a Parquet table lacks, creating it if need be. Without such rows, nothing is written."""
     spark = frame.sparkSession
     if not FileSystem(spark).exists(path):
-        frame.write.parquet(path)
+        frame.write.parquet(path, compression=codec)
         return
     present = spark.read.schema(frame.schema).parquet(path)
     absent, count = stage_counted(frame.join(present, [frame[name].eqNullSafe(present[name]) for name in key], "anti"))
     if count:
-        absent.write.mode("append").parquet(path)
+        absent.write.mode("append").parquet(path, compression=codec)
 
 
 class LoopState:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadmill.operators.dictionary import TERM_COLUMNS, build_dictionary, decode_statements, encode_statements
-from quadmill.plans.staging import append_absent, empty_table
+from quadmill.plans.joins import union_all
+from quadmill.plans.staging import DENSE_CODEC, append_absent, empty_table
 from quadmill.schemas import strings
 from quadmill.storage.quad_store import QuadStore
 
@@ -24,7 +25,7 @@ class EncodedStore(QuadStore):
 
         The new terms are written first. So every stored id can be decoded, wherever a load is stopped.
         """
-        append_absent(build_dictionary(statements).drop("uses"), self._dictionary_path(), ["term_id"])
+        append_absent(build_dictionary(statements).drop("uses"), self._dictionary_path(), ["term_id"], DENSE_CODEC)
         return self.add(encode_statements(statements).toDF(*self.columns))
 
     def dictionary(self) -> DataFrame:
@@ -34,7 +35,10 @@ class EncodedStore(QuadStore):
 
     def term_uses(self) -> DataFrame:
         """The dictionary with the number of stored statement slots that hold each term (``uses``)."""
-        slots = self.statements().select(F.explode(F.array_compact(F.array(*self.columns))).alias("term_id"))
+        # Each slot is read from an index that starts with it, where the uses of a term add up before the shuffle.
+        leading = zip(self.columns, ("SPOC", "POSC", "OSPC", "CSPO"))
+        layers = self.snapshot().layers
+        slots = union_all(self._in_small_splits(layers, index).select(slot).toDF("term_id") for slot, index in leading)
         uses = slots.groupBy("term_id").agg(F.count("*").alias("uses"))
         return self.dictionary().join(uses, "term_id", "left").fillna(0, ["uses"])
 

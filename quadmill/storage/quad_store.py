@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadmill.operators.counters import add_counters, count_statements, subtract_counters
@@ -15,13 +15,15 @@ from quadmill.operators.statements import outside_graphs
 from quadmill.plans.concurrency import run_together
 from quadmill.plans.joins import Sieve, join_on, prefilter, union_all
 from quadmill.plans.key_ranges import within_key_ranges
-from quadmill.plans.partitioning import with_small_splits
+from quadmill.plans.partitioning import by_range, with_small_splits
 from quadmill.plans.sizing import is_small
 from quadmill.plans.staging import DENSE_CODEC, stage, stage_counted, write_measured, write_table
 from quadmill.schemas import OBJECT
 from quadmill.storage.layers import LayeredTables, Snapshot
 
 COUNTERS = "counters"
+# The tables that are made from each index.
+_FEEDS = {"SPOC": ("POSC", "OSPC", "CSPO"), "POSC": ("CPOS", COUNTERS), "OSPC": ("COSP",)}
 # Called with the name of each table before it is written. Raising stops the load and leaves the store as it was.
 WriteHook = Callable[[str], None]
 
@@ -75,21 +77,22 @@ class QuadStore(LayeredTables):
             rows = rows.where(F.col(column).eqNullSafe(value))
         return rows
 
-    def absent(self, rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
-        """The rows whose statement is not stored. Stored statements that cannot match are not even shuffled.
+    def absent(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
+        """Once each, the statements of ``rows`` that are not stored, with ``aggregates`` of their copies.
 
-        ``source`` is a table with the same statements that is cheaper to scan than ``rows``.
+        Stored statements that cannot match are not even shuffled. ``rows`` should be cheap to scan.
         """
-        source = rows if source is None else source
-        stored = prefilter(within_key_ranges(self.statements(), source, "s"), source, self.columns)
-        return join_on(rows, stored, self.columns, "anti")
+        stored = prefilter(within_key_ranges(self.statements(), rows, "s"), rows, self.columns)
+        sides = by_range(union_all([rows, stored.withColumn("_stored", F.lit(True))]), self.columns, rows.count())
+        grouped = sides.groupBy(*self.columns).agg(F.count("_stored").alias("_stored"), *aggregates)
+        return grouped.where("_stored = 0").drop("_stored")
 
     def add(self, statements: DataFrame) -> int:
         """Store, once each, the statements that are not stored yet, and return their number."""
         statements = statements.select(*self.columns)
         if not self.exists():
             return self.append(statements)
-        new, count = stage_counted(self.absent(statements.distinct(), statements))
+        new, count = stage_counted(self.absent(statements))
         return self.append(new) if count else 0
 
     def append(
@@ -159,27 +162,32 @@ class QuadStore(LayeredTables):
     ) -> tuple[list[str], int]:
         """The new layer, or none if there are no statements, and its size.
 
-        SPOC is written first and feeds the other tables, so that the statements are computed only once.
+        SPOC is written first, so that the statements are computed only once. Every other table is made from the index
+        that is nearest to its own order, whose rows compress or add up best in the shuffle.
         """
         announce = before_write or (lambda table: None)
         layer = self._new_layer(base)
-        first, *others = INDEXES
-        announce(first)
-        ordered = in_index_order(statements.select(*self.columns), first, collapse=lambda rows: rows.distinct())
-        _, figures = write_measured(ordered, self._path(layer, first), DENSE_CODEC, named=F.count("g"))
+        announce("SPOC")
+        ordered = in_index_order(statements.select(*self.columns), "SPOC", collapse=lambda rows: rows.distinct())
+        _, figures = write_measured(ordered, self._path(layer, "SPOC"), DENSE_CODEC, named=F.count("g"))
         if not figures["rows"]:
             return [], 0
-        written = self._in_small_splits([layer], first)
 
-        def write(table: str) -> None:
+        def write(table: str, source: DataFrame) -> None:
             announce(table)
             if table == COUNTERS:
-                rows = count_statements(written, self.object_columns)
+                rows = count_statements(source, self.object_columns)
             else:
-                rows = in_index_order(written, table, figures["named" if table in GRAPH_INDEXES else "rows"])
+                rows = in_index_order(source, table, figures["named" if table in GRAPH_INDEXES else "rows"])
             rows.write.parquet(self._path(layer, table), compression=DENSE_CODEC)
+            if table in _FEEDS:
+                feed(table)
 
-        run_together(self.spark, [partial(write, table) for table in (*others, COUNTERS)])
+        def feed(index: str) -> None:
+            source = self._in_small_splits([layer], index)
+            run_together(self.spark, [partial(write, table, source) for table in _FEEDS[index]])
+
+        feed("SPOC")
         return [layer], figures["rows"]
 
     def _layer_without_graphs(self, base: Snapshot, layer: str, graphs: list[str]) -> str:

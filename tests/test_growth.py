@@ -129,3 +129,14 @@ def test_positions_in_three_indexes_meet_in_tasks_of_bounded_size(narrow, tmp_pa
     found = positions.collect()
     for column in positions.columns[-3:]:
         assert_numbered(found, column.removesuffix("_pos"))
+
+
+def test_new_statements_are_found_in_one_shuffle(narrow, tmp_path):
+    narrow.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    narrow.conf.set("spark.sql.shuffle.partitions", "2")
+    store = QuadStore(narrow, str(tmp_path))
+    store.add(statements(narrow, DATA[:20]))
+    new = store.absent(statements(narrow, DATA))
+    # Each delivered statement is shuffled once itself, and once as a word of the Bloom filter.
+    assert shuffled_rows(new) <= 2 * len(DATA) + 20
+    assert sorted(map(tuple, new.collect())) == sorted(DATA[20:])
