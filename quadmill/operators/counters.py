@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadmill.plans.joins import prefilter, union_all
+from quadmill.plans.partitioning import by_key
+from quadmill.plans.sizing import is_small
 from quadmill.schemas import COUNTER_KEY, OBJECT, PAIR
 
 STAT_KEYS = {"C": ["g"], "P": ["p"], "PO": PAIR}
@@ -46,6 +48,8 @@ def compare_counters(before: DataFrame, after: DataFrame) -> DataFrame:
             after.selectExpr(*COUNTER_KEY, "0L AS n_before", "n AS n_after"),
         ]
     )
+    if not is_small(sides):
+        sides = by_key(sides, COUNTER_KEY, sides.count())
     totals = sides.groupBy(*COUNTER_KEY).agg(F.sum("n_before").alias("n_before"), F.sum("n_after").alias("n_after"))
     return totals.where("n_before != n_after")
 

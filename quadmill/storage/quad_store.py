@@ -15,7 +15,7 @@ from quadmill.operators.statements import outside_graphs
 from quadmill.plans.concurrency import run_together
 from quadmill.plans.joins import Sieve, join_on, prefilter, union_all
 from quadmill.plans.key_ranges import within_key_ranges
-from quadmill.plans.partitioning import by_range, with_small_splits
+from quadmill.plans.partitioning import by_key, by_range, with_small_splits
 from quadmill.plans.sizing import is_small
 from quadmill.plans.staging import DENSE_CODEC, stage, stage_counted, write_measured, write_table
 from quadmill.schemas import OBJECT
@@ -51,7 +51,9 @@ class QuadStore(LayeredTables):
         """One row per counter."""
         layers = self.snapshot().layers
         rows = self._table(layers, COUNTERS)
-        return add_counters(rows) if len(layers) > 1 else rows
+        if len(layers) < 2:
+            return rows
+        return add_counters(rows if is_small(rows) else by_key(rows, rows.drop("n").columns, rows.count()))
 
     def index_sizes(self) -> DataFrame:
         """The number of rows, ``n``, of each index, ``stat``."""

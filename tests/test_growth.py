@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quadmill.jobs.load_series import run_loads
+from quadmill.operators.counters import compare_counters
 from quadmill.operators.documents import replace_entries
 from quadmill.operators.indexes import sort_key
 from quadmill.operators.postings import build_postings
@@ -140,3 +141,13 @@ def test_new_statements_are_found_in_one_shuffle(narrow, tmp_path):
     # Each delivered statement is shuffled once itself, and once as a word of the Bloom filter.
     assert shuffled_rows(new) <= 2 * len(DATA) + 20
     assert sorted(map(tuple, new.collect())) == sorted(DATA[20:])
+
+
+def test_counters_are_added_and_compared_in_tasks_of_bounded_size(narrow, tmp_path):
+    store = QuadStore(narrow, str(tmp_path))
+    store.add(statements(narrow, DATA[:100]))
+    before = store.counters()
+    store.add(statements(narrow, DATA))
+    risen = compare_counters(before, store.counters())
+    assert max(largest_task(store.counters()), largest_task(risen)) <= 2 * ROWS_PER_SORT
+    assert rows(risen.groupBy("stat").agg(F.expr("sum(n_after - n_before)"))) == [("C", 200), ("P", 200), ("PO", 200)]
