@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quadmill.plans.joins import prefilter, union_all
 from quadmill.plans.partitioning import by_key
 from quadmill.plans.sizing import is_small
+from quadmill.plans.staging import stage
 from quadmill.schemas import COUNTER_KEY, OBJECT, PAIR
 
 STAT_KEYS = {"C": ["g"], "P": ["p"], "PO": PAIR}
@@ -56,5 +57,6 @@ def compare_counters(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def lowered_counters(remaining: DataFrame, removed: DataFrame) -> DataFrame:
     """`compare_counters` for a removal, from the counters that remain and the counts of what was removed."""
-    affected = prefilter(remaining, removed, COUNTER_KEY)
+    removed = stage(removed)
+    affected = stage(prefilter(remaining, removed, COUNTER_KEY))
     return compare_counters(union_all([affected, removed]), affected)

@@ -151,3 +151,13 @@ def test_counters_are_added_and_compared_in_tasks_of_bounded_size(narrow, tmp_pa
     risen = compare_counters(before, store.counters())
     assert max(largest_task(store.counters()), largest_task(risen)) <= 2 * ROWS_PER_SORT
     assert rows(risen.groupBy("stat").agg(F.expr("sum(n_after - n_before)"))) == [("C", 200), ("P", 200), ("PO", 200)]
+
+
+def test_graphs_are_dropped_in_tasks_of_bounded_size(narrow, tmp_path):
+    loaded(narrow, DATA).write.parquet(f"{tmp_path}/quads.parquet")
+    fallen = store_jobs.drop_graphs(narrow, str(tmp_path), f"{tmp_path}/store", ["a:g0"])
+    store = QuadStore(narrow, f"{tmp_path}/store")
+    index = tmp_path / "store" / "layers" / store.snapshot().layers[0] / "cosp"
+    assert max(largest_task(fallen), *file_rows(index)) <= 2 * ROWS_PER_SORT
+    assert rows(fallen.where("stat = 'C'"), "g", "n_before", "n_after") == [("a:g0", 150, 0)]
+    assert_holds(store, DATA[1::2])
