@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadmill.plans.joins import SkewedTable, salted_join, union_all
+from quadmill.plans.partitioning import by_range
 from quadmill.plans.python_tasks import map_rows
-from quadmill.plans.staging import stage
+from quadmill.plans.staging import stage, stage_counted
 
 TRAIT = ["p", "o_value"]
 # A trait that fewer resources share says nothing about any other resource.
@@ -38,19 +39,29 @@ class LinkModel(NamedTuple):
     rank: int
 
 
+def matrix_cells(statements: DataFrame) -> DataFrame:
+    """Each resource with each of its traits that others share, staged in the order of the resources.
+
+    A sum over a resource's cells is then all but complete before its shuffle, and a hub still spans many tasks.
+    """
+    link_and_use = "explode(array_distinct(array(IF(o_kind = 'iri', o_value, NULL), NULL))) AS o_value"
+    held, count = stage_counted(statements.selectExpr("s", "p", link_and_use).distinct())
+    shared = held.groupBy(*TRAIT).count().where(F.col("count") >= MIN_SUPPORT).select(*TRAIT)
+    key = ["s", *TRAIT]
+    return stage(by_range(salted_join(held, shared, TRAIT, "semi"), key, count).sortWithinPartitions(*key))
+
+
 def learn_vectors(statements: DataFrame, rank: int = 24, passes: int = 2) -> LinkModel:
     """Find the leading singular vectors by subspace iteration: two joins and sums per pass, from a hashed start."""
-    link_and_use = "explode(array(IF(o_kind = 'iri', o_value, NULL), NULL)) AS o_value"
-    held = stage(statements.selectExpr("s", "p", link_and_use).distinct())
-    shared = held.groupBy(*TRAIT).count().where(F.col("count") >= MIN_SUPPORT).select(*TRAIT)
-    cells = stage(salted_join(held, shared, TRAIT, "semi"))
+    # Sorted cells take so little room in their files that Spark might otherwise broadcast millions of them.
+    cells = matrix_cells(statements).hint("merge")
     by_trait, by_resource = SkewedTable(cells, TRAIT), SkewedTable(cells, ["s"])
     total = _per_dimension("sum(vector[{k}])", rank)
 
     noise = _per_dimension("xxhash64(p, o_value, {k}) / 9.2e18", rank)
-    resources = cells.select("s", noise).groupBy("s").agg(total)
+    resources = stage(cells.select("s", noise).groupBy("s").agg(total))
     for _ in range(passes):
-        traits = _orthonormal(by_resource.join(resources).groupBy(*TRAIT).agg(total), rank)
+        traits = _orthonormal(by_resource.join(resources, staged=True).groupBy(*TRAIT).agg(total), rank)
         resources = by_trait.join(traits, staged=True).groupBy("s").agg(total)
     return LinkModel(resources, traits, rank)
 

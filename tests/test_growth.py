@@ -13,6 +13,7 @@ from quadmill.jobs.load_series import run_loads
 from quadmill.operators.counters import compare_counters
 from quadmill.operators.documents import replace_entries
 from quadmill.operators.indexes import sort_key
+from quadmill.operators.link_prediction import matrix_cells
 from quadmill.operators.postings import build_postings
 from quadmill.plans import joins
 from quadmill.plans.key_ranges import within_key_ranges
@@ -161,3 +162,10 @@ def test_graphs_are_dropped_in_tasks_of_bounded_size(narrow, tmp_path):
     assert max(largest_task(fallen), *file_rows(index)) <= 2 * ROWS_PER_SORT
     assert rows(fallen.where("stat = 'C'"), "g", "n_before", "n_after") == [("a:g0", 150, 0)]
     assert_holds(store, DATA[1::2])
+
+
+def test_a_sum_per_resource_shuffles_about_one_row_for_each(narrow):
+    narrow.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    cells = matrix_cells(statements(narrow, DATA))
+    assert sorted(map(tuple, cells.collect())) == sorted({(s, p, None) for s, p, *_ in DATA})
+    assert shuffled_rows(cells.groupBy("s").count()) < len({s for s, *_ in DATA}) + len(cells.inputFiles())
