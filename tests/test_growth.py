@@ -111,7 +111,7 @@ def assert_numbered(found, index: str) -> None:
     assert [row[f"{index}_pos"] for row in ordered] == list(range(1, len(DATA) + 1))
 
 
-@pytest.mark.parametrize("index", ["ospc", "cspo", "posc", "cosp", "cpos"])
+@pytest.mark.parametrize("index", ["ospc", "cspo", "posc", "cosp", "cpos", "spoc"])
 def test_an_index_is_sorted_in_tasks_of_bounded_size(narrow, tmp_path, index):
     loaded(narrow, DATA * 2).write.parquet(f"{tmp_path}/quads.parquet")
     found = getattr(store_jobs, f"write_{index}")(narrow, str(tmp_path), f"{tmp_path}/out")
