@@ -123,7 +123,7 @@ def largest_task(frame) -> int:
     return max(Counter(row[0] for row in frame.select(F.spark_partition_id(), "*").collect()).values())
 
 
-@pytest.mark.parametrize("job", [store_jobs.write_graph_indexes])
+@pytest.mark.parametrize("job", [store_jobs.write_graph_indexes, store_jobs.write_triple_indexes])
 def test_positions_in_three_indexes_meet_in_tasks_of_bounded_size(narrow, tmp_path, job):
     loaded(narrow, DATA * 2).write.parquet(f"{tmp_path}/quads.parquet")
     positions = job(narrow, str(tmp_path))
