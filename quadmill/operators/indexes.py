@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from quadmill.operators.statements import in_named_graphs
-from quadmill.plans.partitioning import by_range
+from quadmill.plans.partitioning import by_range, without_hot_copies
 
 TRIPLE_INDEXES = ("SPOC", "POSC", "OSPC")
 GRAPH_INDEXES = ("CSPO", "CPOS", "COSP")
@@ -16,6 +16,8 @@ INDEXES = (*TRIPLE_INDEXES, *GRAPH_INDEXES)
 SLOT_COLUMNS = {"S": ["s"], "P": ["p"], "O": ["o_value", "o_kind", "o_datatype", "o_lang"], "C": ["g"]}
 # The order of subject, predicate and object that puts each set of bound slots first.
 _ORDER_FOR_BOUND_SLOTS = {"P": "POS", "PO": "POS", "O": "OSP", "SO": "OSP"}
+# Drops the repeats among statements, given the key by which they are sorted.
+Collapse = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
 def sort_key(index: str, encoded: bool = False) -> list[str]:
@@ -27,18 +29,21 @@ def in_index_order(
     statements: DataFrame,
     index: str,
     count: int | None = None,
-    collapse: Callable[[DataFrame], DataFrame] | None = None,
+    collapse: Collapse | None = None,
 ) -> DataFrame:
     """Sort statements for an index; those that start with the graph leave out the default graph.
 
     The ranges are cut on the whole key, so a subject or predicate with most of the rows spans many files. In
     encoded statements, the object is the single column ``o``. ``count`` is roughly their number; without it they are
-    counted. ``collapse`` may drop repeats by grouping on all columns, which shares the shuffle of the sort.
+    counted. ``collapse`` may drop repeats within the ranges, which shares the shuffle of the sort; statements with
+    very many copies then lose them beforehand.
     """
     rows = in_named_graphs(statements) if index in GRAPH_INDEXES else statements
     key = sort_key(index, "o" in rows.columns)
+    if collapse:
+        rows, count = without_hot_copies(rows)
     ranged = by_range(rows, key, rows.count() if count is None else count)
-    return (collapse(ranged) if collapse else ranged).sortWithinPartitions(*key)
+    return (collapse(ranged, key) if collapse else ranged).sortWithinPartitions(*key)
 
 
 def index_for(bound_slots: str) -> str:

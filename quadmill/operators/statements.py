@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadmill.functions.terms import format_iri, format_object, format_resource, is_blank
 from quadmill.plans.joins import union_all
-from quadmill.plans.partitioning import by_range
+from quadmill.plans.partitioning import by_range, distinct_in_order
 from quadmill.schemas import OBJECT, STATEMENT, TRIPLE
 
 
-def distinct_statements(statements: DataFrame) -> DataFrame:
-    return statements.select(*STATEMENT).distinct()
+def distinct_statements(statements: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+    """Each statement once. If they are to be sorted by all columns next, pass that ``order`` to share the sort."""
+    rows = statements.select(*STATEMENT)
+    return distinct_in_order(rows, order) if order else rows.distinct()
 
 
 def distinct_triples(statements: DataFrame) -> DataFrame:

@@ -8,15 +8,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quadmill.plans.sizing import ROWS_PER_SORT
+from quadmill.plans.sizing import ROWS_PER_SORT, is_small
 
 # To keep the cores busy, a small table is cut into tasks that are up to this many times smaller.
 _FINEST_CUT = 10
 # Sorted statements take a few bytes each in a file and some hundred in memory.
 _SPLIT_BYTES = 8 << 20
+# A row is hot if its copies alone would fill more than this share of a task.
+_HOT_SHARE = 0.2
+# Copies that the sample holds of a row that is just frequent enough to be hot.
+_SAMPLED_COPIES = 50
 
 
 def task_count(spark: SparkSession, count: int) -> int:
@@ -37,6 +41,36 @@ def by_key(rows: DataFrame, key: Sequence[str], count: int) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession, count), *key)
 
 
+def distinct_in_order(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each row once, found by sorting on ``key``, which names all columns.
+
+    For rows that are to be sorted that way in any case. A task then holds them once, where grouping would keep them in
+    two hash tables beside the sort. But it holds every copy, so pass them through `without_hot_copies` first.
+    """
+    copy = F.row_number().over(Window.partitionBy(*key).orderBy(*key))
+    return rows.withColumn("_copy", copy).where("_copy = 1").drop("_copy")
+
+
+def without_hot_copies(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The rows, with those that repeat often enough to overload a task only once, and the number of all rows.
+
+    No cut by key can part the copies of a row. Hot rows are found in a sample that is taken during the count, and are
+    collapsed in the tasks that read them.
+    """
+    if is_small(rows):
+        return rows, rows.count()
+    hot_copies = _HOT_SHARE * ROWS_PER_SORT.of(rows.sparkSession)
+    fraction = min(1.0, _SAMPLED_COPIES / hot_copies)
+    digest = F.xxhash64(*rows.columns)
+    sampled = rows.select(F.when(F.rand(0) < fraction, digest).alias("digest")).groupBy("digest").count()
+    frequent = F.when(F.col("count") > max(1, fraction * hot_copies), F.col("digest"))
+    count, hot = sampled.agg(F.sum("count"), F.collect_list(frequent)).first()
+    if not hot:
+        return rows, count or 0
+    is_hot = digest.isin(hot)
+    return rows.where(~is_hot).union(rows.where(is_hot).distinct()), count
+
+
 def with_small_splits(spark: SparkSession) -> SparkSession:
     """A session with the same settings, whose scans give a task no more rows than it can sort or group in memory."""
     session = spark.newSession()

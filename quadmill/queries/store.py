@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadmill.operators import counters, dictionary, patterns, statements
-from quadmill.operators.indexes import GRAPH_INDEXES, TRIPLE_INDEXES, in_index_order
+from quadmill.operators.indexes import GRAPH_INDEXES, TRIPLE_INDEXES, Collapse, in_index_order
 from quadmill.plans.concurrency import run_together
 from quadmill.plans.joins import union_all
 from quadmill.plans.partitioning import by_key
@@ -188,7 +188,7 @@ def _write_indexes(spark: SparkSession, data_dir: str, output: str | None, index
     """Write the first index and feed the others from it; positions are then read off the written files."""
     folder = output_folder(spark, output)
 
-    def write(rows: DataFrame, index: str, collapse: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def write(rows: DataFrame, index: str, collapse: Collapse | None = None) -> DataFrame:
         return write_table(in_index_order(rows, index, collapse=collapse), f"{folder}/{index.lower()}")
 
     first = write(read_quads(spark, data_dir).select(*STATEMENT), indexes[0], statements.distinct_statements)

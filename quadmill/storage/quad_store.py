@@ -15,7 +15,7 @@ from quadmill.operators.statements import outside_graphs
 from quadmill.plans.concurrency import run_together
 from quadmill.plans.joins import Sieve, join_on, prefilter, union_all
 from quadmill.plans.key_ranges import within_key_ranges
-from quadmill.plans.partitioning import by_key, by_range, with_small_splits
+from quadmill.plans.partitioning import by_key, by_range, distinct_in_order, with_small_splits
 from quadmill.plans.sizing import is_small
 from quadmill.plans.staging import DENSE_CODEC, stage, stage_counted, write_measured, write_table
 from quadmill.schemas import OBJECT
@@ -170,7 +170,7 @@ class QuadStore(LayeredTables):
         announce = before_write or (lambda table: None)
         layer = self._new_layer(base)
         announce("SPOC")
-        ordered = in_index_order(statements.select(*self.columns), "SPOC", collapse=lambda rows: rows.distinct())
+        ordered = in_index_order(statements.select(*self.columns), "SPOC", collapse=distinct_in_order)
         _, figures = write_measured(ordered, self._path(layer, "SPOC"), DENSE_CODEC, named=F.count("g"))
         if not figures["rows"]:
             return [], 0

@@ -72,9 +72,17 @@ def shuffled_rows(frame) -> int:
     return _plan_total(frame, "ShuffleExchangeExec", "shuffleRecordsWritten")
 
 
-def _plan_total(frame, operator: str, metric: str) -> int:
+def held_bytes(frame) -> int:
+    """Run a DataFrame, and add up the memory that sorts and hash tables take in the tasks after its last shuffle."""
+    operators = ("SortExec", "HashAggregateExec")
+    return sum(_plan_total(frame.select("*"), name, "peakMemory", until="ShuffleQueryStageExec") for name in operators)
+
+
+def _plan_total(frame, operator: str, metric: str, until: str | None = None) -> int:
     def total(node) -> int:
         name = node.getClass().getSimpleName()
+        if name == until:
+            return 0
         if name == "AdaptiveSparkPlanExec" or name.endswith("QueryStageExec"):
             return total(node.executedPlan() if name == "AdaptiveSparkPlanExec" else node.plan())
         own = node.metrics().apply(metric).value() if name == operator else 0
