@@ -9,7 +9,7 @@ from quadmill.plans.staging import write_table
 from quadmill.queries import store as store_jobs
 from quadmill.schemas import STATEMENT
 from quadmill.storage.quad_store import QuadStore
-from tests.support import held_bytes, in_order, rows, shuffled_rows, statements
+from tests.support import held_bytes, in_order, literal, rows, shuffled_rows, statements
 from tests.test_growth import DATA, loaded
 from tests.test_store import assert_holds
 
@@ -63,3 +63,10 @@ def test_a_store_keeps_hot_statements_once(session, tmp_path):
     store = QuadStore(session, str(tmp_path))
     assert store.add(statements(session, DATA + DATA[:2] * 100)) == len(DATA)
     assert_holds(store, DATA)
+
+
+def test_long_literals_under_one_predicate_are_held_once(run):
+    data = DATA + [literal(f"a:{n}", "a:text", f"word{n} " * 2000) for n in range(100)] * 2
+    result, [written] = run(store_jobs.write_posc, data)
+    assert_positions(result, data, "POSC")
+    assert_held_once(written, data, "POSC")
