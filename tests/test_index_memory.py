@@ -9,7 +9,7 @@ from quadmill.plans.staging import write_table
 from quadmill.queries import store as store_jobs
 from quadmill.schemas import STATEMENT
 from quadmill.storage.quad_store import QuadStore
-from tests.support import held_bytes, in_order, literal, rows, shuffled_rows, statements
+from tests.support import held_bytes, in_order, link, literal, rows, shuffled_rows, statements
 from tests.test_growth import DATA, loaded
 from tests.test_store import assert_holds
 
@@ -70,3 +70,12 @@ def test_long_literals_under_one_predicate_are_held_once(run):
     result, [written] = run(store_jobs.write_posc, data)
     assert_positions(result, data, "POSC")
     assert_held_once(written, data, "POSC")
+
+
+def test_objects_that_share_a_value_stay_apart_and_are_held_once(run):
+    tags = [{}, {"lang": ""}, {"lang": "en"}, {"datatype": "en"}]
+    alike = [link("a:s", "a:p", "a:o", "a:g"), *(literal("a:s", "a:p", "a:o", "a:g", **tag) for tag in tags)]
+    data = DATA + alike * 30
+    result, [written] = run(store_jobs.write_cosp, data)
+    assert_positions(result, data, "COSP")
+    assert_held_once(written, data, "COSP")
