@@ -79,3 +79,10 @@ def test_objects_that_share_a_value_stay_apart_and_are_held_once(run):
     result, [written] = run(store_jobs.write_cosp, data)
     assert_positions(result, data, "COSP")
     assert_held_once(written, data, "COSP")
+
+
+def test_a_graph_of_long_literals_is_held_once_without_the_default_graph(run):
+    data = DATA + [literal(f"a:{n}", "a:text", f"word{n} " * 2000, g) for n in range(100) for g in ("a:g", "a:g", None)]
+    result, [written] = run(store_jobs.write_cpos, data)
+    assert_positions(result, data, "CPOS")
+    assert_held_once(written, data, "CPOS")
