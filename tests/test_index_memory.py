@@ -86,3 +86,10 @@ def test_a_graph_of_long_literals_is_held_once_without_the_default_graph(run):
     result, [written] = run(store_jobs.write_cpos, data)
     assert_positions(result, data, "CPOS")
     assert_held_once(written, data, "CPOS")
+
+
+def test_the_statements_of_a_hot_subject_are_held_once(run):
+    data = DATA + [link("a:hub", "a:lists", f"a:{n}") for n in range(300)] * 2
+    result, [written] = run(store_jobs.write_spoc, data)
+    assert_positions(result, data, "SPOC")
+    assert_held_once(written, data, "SPOC")
