@@ -12,8 +12,9 @@ from quadmill.operators import counters, dictionary, patterns, statements
 from quadmill.operators.indexes import GRAPH_INDEXES, TRIPLE_INDEXES, Collapse, in_index_order
 from quadmill.plans.concurrency import run_together
 from quadmill.plans.joins import union_all
-from quadmill.plans.partitioning import by_key
+from quadmill.plans.partitioning import by_key, with_small_splits
 from quadmill.plans.ranking import number_rows
+from quadmill.plans.sizing import is_small
 from quadmill.plans.staging import stage, write_table
 from quadmill.queries.common import GRAPHS, output_folder, read_quads, terms
 from quadmill.schemas import COUNTER_KEY, STATEMENT
@@ -185,8 +186,14 @@ def estimate_pattern_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _write_indexes(spark: SparkSession, data_dir: str, output: str | None, indexes: Sequence[str]) -> DataFrame:
-    """Write the first index and feed the others from it; positions are then read off the written files."""
+    """Write the first index and feed the others from it; positions are then read off the written files.
+
+    A shuffle into many tasks buffers all that a task reads, so a large table is handled in a session with small splits.
+    The result then belongs to that session.
+    """
     folder = output_folder(spark, output)
+    if not is_small(read_quads(spark, data_dir)):
+        spark = with_small_splits(spark)
 
     def write(rows: DataFrame, index: str, collapse: Collapse | None = None) -> DataFrame:
         return write_table(in_index_order(rows, index, collapse=collapse), f"{folder}/{index.lower()}")

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from quadmill.operators.indexes import GRAPH_INDEXES, in_index_order, sort_key
+from quadmill.operators.indexes import GRAPH_INDEXES, TRIPLE_INDEXES, in_index_order, sort_key
+from quadmill.plans import partitioning
 from quadmill.plans.staging import write_table
 from quadmill.queries import store as store_jobs
 from quadmill.schemas import STATEMENT
 from quadmill.storage.quad_store import QuadStore
 from tests.support import held_bytes, in_order, link, literal, rows, shuffled_rows, statements
-from tests.test_growth import DATA, loaded
+from tests.test_growth import DATA, largest_task, loaded
 from tests.test_store import assert_holds
 
 
@@ -27,12 +28,18 @@ def session(spark):
 def run(session, tmp_path, monkeypatch):
     """Run a job on statements; return its result and the DataFrames that it wrote."""
     written = []
-    monkeypatch.setattr(store_jobs, "write_table", lambda frame, to: written.append(frame) or write_table(frame, to))
+
+    def record(frame, path):
+        # Jobs of other tests may be running ahead in other threads.
+        if path.startswith(str(tmp_path)):
+            written.append(frame)
+        return write_table(frame, path)
 
     def run_job(job, data):
         loaded(session, data).write.parquet(f"{tmp_path}/quads.parquet")
-        return job(session, str(tmp_path)), written
+        return job(session, str(tmp_path), f"{tmp_path}/out"), written
 
+    monkeypatch.setattr(store_jobs, "write_table", record)
     return run_job
 
 
@@ -93,3 +100,25 @@ def test_the_statements_of_a_hot_subject_are_held_once(run):
     result, [written] = run(store_jobs.write_spoc, data)
     assert_positions(result, data, "SPOC")
     assert_held_once(written, data, "SPOC")
+
+
+def test_each_of_three_indexes_holds_its_rows_once(run):
+    data = DATA * 2 + [literal("a:s", "a:p", "word")] * 100
+    result, written = run(store_jobs.write_triple_indexes, data)
+    for frame, index in zip(written, TRIPLE_INDEXES, strict=True):
+        assert_positions(result, data, index)
+        assert_held_once(frame, data, index)
+
+
+def test_an_index_feeds_the_others_in_small_splits(run, tmp_path, monkeypatch):
+    sources = []
+
+    def record(source, index, collapse):
+        if any(str(tmp_path) in path for path in source.inputFiles()):
+            sources.append(source)
+        return in_index_order(source, index, collapse=collapse)
+
+    monkeypatch.setattr(partitioning, "_SPLIT_BYTES", 1 << 20)
+    monkeypatch.setattr(store_jobs, "in_index_order", record)
+    run(store_jobs.write_triple_indexes, [link(f"a:{n}", "a:p", "a:o") for n in range(1000)])
+    assert max(map(largest_task, sources[1:])) <= 200
