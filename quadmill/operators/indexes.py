@@ -7,7 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from quadmill.operators.statements import in_named_graphs
-from quadmill.plans.partitioning import by_range, without_hot_copies
+from quadmill.plans.partitioning import RANGE, by_range, by_sized_range, without_hot_copies
+from quadmill.plans.sizing import is_small
 
 TRIPLE_INDEXES = ("SPOC", "POSC", "OSPC")
 GRAPH_INDEXES = ("CSPO", "CPOS", "COSP")
@@ -33,17 +34,18 @@ def in_index_order(
 ) -> DataFrame:
     """Sort statements for an index; those that start with the graph leave out the default graph.
 
-    The ranges are cut on the whole key, so a subject or predicate with most of the rows spans many files. In
-    encoded statements, the object is the single column ``o``. ``count`` is roughly their number; without it they are
-    counted. ``collapse`` may drop repeats within the ranges, which shares the shuffle of the sort; statements with
-    very many copies then lose them beforehand.
+    The ranges are cut on the whole key, so a subject or predicate with most of the rows spans many files, and
+    so does a stretch of long literals. In encoded statements, the object is the single column ``o``. ``count`` is
+    roughly their number; without it they are counted. ``collapse`` may drop repeats within the ranges, which shares
+    the shuffle of the sort; statements with very many copies then lose them beforehand.
     """
     rows = in_named_graphs(statements) if index in GRAPH_INDEXES else statements
     key = sort_key(index, "o" in rows.columns)
     if collapse:
         rows, count = without_hot_copies(rows)
-    ranged = by_range(rows, key, rows.count() if count is None else count)
-    return (collapse(ranged, key) if collapse else ranged).sortWithinPartitions(*key)
+    cut, order = (by_range, key) if is_small(rows) else (by_sized_range, [*key, RANGE])
+    ranged = cut(rows, key, rows.count() if count is None else count)
+    return (collapse(ranged, order) if collapse else ranged).drop(RANGE).sortWithinPartitions(*key)
 
 
 def index_for(bound_slots: str) -> str:

@@ -15,8 +15,9 @@ from quadmill.schemas import OBJECT, STATEMENT, TRIPLE
 
 def distinct_statements(statements: DataFrame, order: Sequence[str] = ()) -> DataFrame:
     """Each statement once. If they are to be sorted by all columns next, pass that ``order`` to share the sort."""
-    rows = statements.select(*STATEMENT)
-    return distinct_in_order(rows, order) if order else rows.distinct()
+    if order:
+        return distinct_in_order(statements, order).select(*STATEMENT)
+    return statements.select(*STATEMENT).distinct()
 
 
 def distinct_triples(statements: DataFrame) -> DataFrame:

@@ -8,11 +8,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quadmill.plans.sizing import ROWS_PER_SORT, is_small
+from quadmill.plans.sizing import BYTES_PER_SORT, ROWS_PER_SORT, is_small
+from quadmill.plans.staging import stage_measured
 
+# The column in which `by_sized_range` numbers its ranges.
+RANGE = "_range"
 # To keep the cores busy, a small table is cut into tasks that are up to this many times smaller.
 _FINEST_CUT = 10
 # Sorted statements take a few bytes each in a file and some hundred in memory.
@@ -21,6 +24,8 @@ _SPLIT_BYTES = 8 << 20
 _HOT_SHARE = 0.2
 # Copies that the sample holds of a row that is just frequent enough to be hot.
 _SAMPLED_COPIES = 50
+# Rows that the sample holds of each range, whose size is then off by about a tenth.
+_SAMPLED_PER_RANGE = 100
 
 
 def task_count(spark: SparkSession, count: int) -> int:
@@ -36,6 +41,21 @@ def by_range(rows: DataFrame, key: Sequence[str], count: int) -> DataFrame:
     return opaque.repartitionByRange(task_count(rows.sparkSession, count), *key)
 
 
+def by_sized_range(rows: DataFrame, key: Sequence[str], count: int) -> DataFrame:
+    """Like `by_range` for text or binary columns of any length: where rows are long, a range gets fewer of them.
+
+    Adds the column `RANGE`. Grouping by the key and that column needs no further shuffle.
+    """
+    ends, cuts = _range_ends(rows, key, count)
+    ranged = rows.withColumns({"_key": F.struct(*key), RANGE: F.lit(0)})
+    # A binary search for the number of ranges that end before the row.
+    for bit in reversed(range(cuts.bit_length())):
+        further = F.col(RANGE) + (1 << bit)
+        is_past = F.get(ends.scalar(), further - 1) < F.col("_key")
+        ranged = ranged.withColumn(RANGE, F.when(is_past, further).otherwise(F.col(RANGE)))
+    return ranged.drop("_key").repartitionById(cuts + 1, RANGE)
+
+
 def by_key(rows: DataFrame, key: Sequence[str], count: int) -> DataFrame:
     """Like `by_range` in no order, which saves the sampling pass. All rows of a key go to one task uncombined."""
     return rows.repartition(task_count(rows.sparkSession, count), *key)
@@ -80,3 +100,29 @@ def with_small_splits(spark: SparkSession) -> SparkSession:
             session.conf.set(setting, value)
     session.conf.set("spark.sql.files.maxPartitionBytes", str(_SPLIT_BYTES))
     return session
+
+
+def _weight(rows: DataFrame, rows_per_task: int) -> Column:
+    """The bytes of a row's values, but at least so many that ``rows_per_task`` rows fill a task."""
+    size = sum(F.coalesce(F.octet_length(column), F.lit(0)).cast("bigint") for column in rows.columns)
+    return F.greatest(size, F.lit(ceil(BYTES_PER_SORT.of(rows.sparkSession) / rows_per_task)))
+
+
+def _range_ends(rows: DataFrame, key: Sequence[str], count: int) -> tuple[DataFrame, int]:
+    """The keys at which a task is full, as one ascending array, and their number.
+
+    A row is sampled with a chance that follows its weight, so that a few very long ones are not overlooked. The keys
+    are staged, because every task has to see the same.
+    """
+    spark = rows.sparkSession
+    full = BYTES_PER_SORT.of(spark)
+    spacing = ceil(full / _SAMPLED_PER_RANGE)
+    weight = _weight(rows, max(1, ceil(count / task_count(spark, count))))
+    sample = rows.where(F.rand(0) * spacing < weight).select(
+        F.struct(*key).alias("key"), F.greatest(weight, F.lit(spacing)).alias("weight")
+    )
+    so_far = F.sum("weight").over(Window.orderBy("key").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    last = sample.withColumn("so_far", so_far).where(F.col("so_far") % full < F.col("weight"))
+    ends = last.agg(F.sort_array(F.collect_list("key")).alias("ends"))
+    staged, figures = stage_measured(ends, cuts=F.max(F.size("ends")))
+    return staged, figures["cuts"]

@@ -23,6 +23,8 @@ SMALL_INPUT_BYTES = Limit("spark.quadmill.smallInputBytes", 8 << 20)
 ROWS_PER_TASK = Limit("spark.quadmill.rowsPerTask", 250_000)
 # A task that sorts or groups its share of a whole table is given about this many rows.
 ROWS_PER_SORT = Limit("spark.quadmill.rowsPerSort", 500_000)
+# A task that sorts its share of an index is given fewer rows if their values would take more than this.
+BYTES_PER_SORT = Limit("spark.quadmill.bytesPerSort", 64 << 20)
 # A document with more write requests than this is hot, and its history is walked on digests.
 REQUESTS_PER_TASK = Limit("spark.quadmill.requestsPerTask", 20_000)
 # Up to this many distinct values become a filter that reaches the file scan; more are joined.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from quadmill.operators.indexes import GRAPH_INDEXES, TRIPLE_INDEXES, in_index_order, sort_key
 from quadmill.plans import partitioning
@@ -14,6 +15,10 @@ from tests.support import held_bytes, in_order, link, literal, rows, shuffled_ro
 from tests.test_growth import DATA, largest_task, loaded
 from tests.test_store import assert_holds
 
+BYTES_PER_SORT = 100_000
+# Made-up filler, of which ten copies fill a task.
+LONG_TEXT = "word " * 2000
+
 
 @pytest.fixture
 def session(spark):
@@ -122,3 +127,21 @@ def test_an_index_feeds_the_others_in_small_splits(run, tmp_path, monkeypatch):
     monkeypatch.setattr(store_jobs, "in_index_order", record)
     run(store_jobs.write_triple_indexes, [link(f"a:{n}", "a:p", "a:o") for n in range(1000)])
     assert max(map(largest_task, sources[1:])) <= 200
+
+
+@pytest.fixture
+def run_in_little_memory(session, run):
+    session.conf.set("spark.quadmill.bytesPerSort", str(BYTES_PER_SORT))
+    return run
+
+
+def assert_bounded_bytes(frame) -> None:
+    sizes = frame.select(F.spark_partition_id().alias("task"), F.octet_length(F.concat_ws("", *STATEMENT)).alias("n"))
+    assert max(size for _, size in sizes.groupBy("task").sum("n").collect()) <= 1.5 * BYTES_PER_SORT
+
+
+def test_long_literals_under_one_predicate_span_tasks_of_bounded_bytes(run_in_little_memory):
+    data = DATA + [literal(f"a:{n}", "a:text", f"{n} {LONG_TEXT}") for n in range(100)]
+    result, [written] = run_in_little_memory(store_jobs.write_posc, data)
+    assert_positions(result, data, "POSC")
+    assert_bounded_bytes(written)
