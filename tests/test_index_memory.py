@@ -145,3 +145,11 @@ def test_long_literals_under_one_predicate_span_tasks_of_bounded_bytes(run_in_li
     result, [written] = run_in_little_memory(store_jobs.write_posc, data)
     assert_positions(result, data, "POSC")
     assert_bounded_bytes(written)
+
+
+def test_a_long_object_of_many_subjects_spans_tasks_of_bounded_bytes(run_in_little_memory):
+    tags = [{}, {"lang": ""}, {"lang": "ｅn"}, {"lang": "\U0001d41en"}, {"datatype": "en"}]
+    data = DATA + [literal(f"a:{n}", "a:text", LONG_TEXT, "a:g", **tag) for n in range(20) for tag in tags]
+    result, [written] = run_in_little_memory(store_jobs.write_cosp, data)
+    assert_positions(result, data, "COSP")
+    assert_bounded_bytes(written)
