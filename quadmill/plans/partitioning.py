@@ -75,16 +75,17 @@ def without_hot_copies(rows: DataFrame) -> tuple[DataFrame, int]:
     """The rows, with those that repeat often enough to overload a task only once, and the number of all rows.
 
     No cut by key can part the copies of a row. Hot rows are found in a sample that is taken during the count, and are
-    collapsed in the tasks that read them.
+    collapsed in the tasks that read them. The longer a row, the fewer copies make it hot.
     """
     if is_small(rows):
         return rows, rows.count()
-    hot_copies = _HOT_SHARE * ROWS_PER_SORT.of(rows.sparkSession)
-    fraction = min(1.0, _SAMPLED_COPIES / hot_copies)
+    hot_weight = _HOT_SHARE * BYTES_PER_SORT.of(rows.sparkSession)
+    is_sampled, weight = _sampling(rows, ROWS_PER_SORT.of(rows.sparkSession), ceil(hot_weight / _SAMPLED_COPIES))
     digest = F.xxhash64(*rows.columns)
-    sampled = rows.select(F.when(F.rand(0) < fraction, digest).alias("digest")).groupBy("digest").count()
-    frequent = F.when(F.col("count") > max(1, fraction * hot_copies), F.col("digest"))
-    count, hot = sampled.agg(F.sum("count"), F.collect_list(frequent)).first()
+    sampled = rows.select(F.when(is_sampled, digest).alias("digest"), weight.alias("weight"))
+    copies = sampled.groupBy("digest").agg(F.count("*").alias("count"), F.sum("weight").alias("weight"))
+    frequent = F.when((F.col("count") > 1) & (F.col("weight") > hot_weight), F.col("digest"))
+    count, hot = copies.agg(F.sum("count"), F.collect_list(frequent)).first()
     if not hot:
         return rows, count or 0
     is_hot = digest.isin(hot)
@@ -102,25 +103,27 @@ def with_small_splits(spark: SparkSession) -> SparkSession:
     return session
 
 
-def _weight(rows: DataFrame, rows_per_task: int) -> Column:
-    """The bytes of a row's values, but at least so many that ``rows_per_task`` rows fill a task."""
+def _sampling(rows: DataFrame, rows_per_task: int, spacing: int) -> tuple[Column, Column]:
+    """Whether a row is in a sample of one row per ``spacing`` bytes, and the bytes that it then stands for.
+
+    A row weighs the bytes of its values, but at least so many that ``rows_per_task`` rows fill a task. Its chance
+    follows its weight, so that a few very long rows are not overlooked.
+    """
     size = sum(F.coalesce(F.octet_length(column), F.lit(0)).cast("bigint") for column in rows.columns)
-    return F.greatest(size, F.lit(ceil(BYTES_PER_SORT.of(rows.sparkSession) / rows_per_task)))
+    weight = F.greatest(size, F.lit(ceil(BYTES_PER_SORT.of(rows.sparkSession) / rows_per_task)))
+    return F.rand(0) * spacing < weight, F.greatest(weight, F.lit(spacing))
 
 
 def _range_ends(rows: DataFrame, key: Sequence[str], count: int) -> tuple[DataFrame, int]:
     """The keys at which a task is full, as one ascending array, and their number.
 
-    A row is sampled with a chance that follows its weight, so that a few very long ones are not overlooked. The keys
-    are staged, because every task has to see the same.
+    They are estimated from a sample, and staged because every task has to see the same.
     """
     spark = rows.sparkSession
     full = BYTES_PER_SORT.of(spark)
-    spacing = ceil(full / _SAMPLED_PER_RANGE)
-    weight = _weight(rows, max(1, ceil(count / task_count(spark, count))))
-    sample = rows.where(F.rand(0) * spacing < weight).select(
-        F.struct(*key).alias("key"), F.greatest(weight, F.lit(spacing)).alias("weight")
-    )
+    rows_per_task = max(1, ceil(count / task_count(spark, count)))
+    is_sampled, weight = _sampling(rows, rows_per_task, ceil(full / _SAMPLED_PER_RANGE))
+    sample = rows.where(is_sampled).select(F.struct(*key).alias("key"), weight.alias("weight"))
     so_far = F.sum("weight").over(Window.orderBy("key").rowsBetween(Window.unboundedPreceding, Window.currentRow))
     last = sample.withColumn("so_far", so_far).where(F.col("so_far") % full < F.col("weight"))
     ends = last.agg(F.sort_array(F.collect_list("key")).alias("ends"))

@@ -153,3 +153,11 @@ def test_a_long_object_of_many_subjects_spans_tasks_of_bounded_bytes(run_in_litt
     result, [written] = run_in_little_memory(store_jobs.write_cosp, data)
     assert_positions(result, data, "COSP")
     assert_bounded_bytes(written)
+
+
+def test_a_few_copies_of_a_long_statement_do_not_gather_in_one_task(run_in_little_memory):
+    data = DATA + [literal("a:s", "a:text", LONG_TEXT * 3, g) for g in ("a:g", None)] * 15
+    result, [written] = run_in_little_memory(store_jobs.write_cpos, data)
+    assert_positions(result, data, "CPOS")
+    assert_bounded_bytes(written)
+    assert shuffled_rows(written) <= len(DATA) + 10
