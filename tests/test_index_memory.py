@@ -161,3 +161,16 @@ def test_a_few_copies_of_a_long_statement_do_not_gather_in_one_task(run_in_littl
     assert_positions(result, data, "CPOS")
     assert_bounded_bytes(written)
     assert shuffled_rows(written) <= len(DATA) + 10
+
+
+def test_the_long_literals_of_a_subject_span_tasks_of_bounded_bytes(run_in_little_memory):
+    data = DATA + [literal("a:hub", "a:text", f"{LONG_TEXT}{n}", g) for n in range(50) for g in ("a:g", None)]
+    result, [written] = run_in_little_memory(store_jobs.write_spoc, data)
+    assert_positions(result, data, "SPOC")
+    assert_bounded_bytes(written)
+
+
+def test_statements_larger_than_a_task_are_indexed_whole(run_in_little_memory):
+    data = DATA + [literal(s, "a:text", LONG_TEXT * 25) for s in ("a:", "a:5", "a:z")] * 2
+    result, _ = run_in_little_memory(store_jobs.write_spoc, data)
+    assert_positions(result, data, "SPOC")
