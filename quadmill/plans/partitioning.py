@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quadmill.plans.sizing import BYTES_PER_SORT, ROWS_PER_SORT, is_small
@@ -26,6 +26,8 @@ _HOT_SHARE = 0.2
 _SAMPLED_COPIES = 50
 # Rows that the sample holds of each range, whose size is then off by about a tenth.
 _SAMPLED_PER_RANGE = 100
+# A large sample is cut at random keys. Such parts are uneven, so on average this many of them fill a task.
+_PARTS_PER_TASK = 3
 
 
 def task_count(spark: SparkSession, count: int) -> int:
@@ -47,13 +49,7 @@ def by_sized_range(rows: DataFrame, key: Sequence[str], count: int) -> DataFrame
     Adds the column `RANGE`. Grouping by the key and that column needs no further shuffle.
     """
     ends, cuts = _range_ends(rows, key, count)
-    ranged = rows.withColumns({"_key": F.struct(*key), RANGE: F.lit(0)})
-    # A binary search for the number of ranges that end before the row.
-    for bit in reversed(range(cuts.bit_length())):
-        further = F.col(RANGE) + (1 << bit)
-        is_past = F.get(ends.scalar(), further - 1) < F.col("_key")
-        ranged = ranged.withColumn(RANGE, F.when(is_past, further).otherwise(F.col(RANGE)))
-    return ranged.drop("_key").repartitionById(cuts + 1, RANGE)
+    return _with_range(rows, key, ends, cuts).repartitionById(cuts + 1, RANGE)
 
 
 def by_key(rows: DataFrame, key: Sequence[str], count: int) -> DataFrame:
@@ -103,29 +99,62 @@ def with_small_splits(spark: SparkSession) -> SparkSession:
     return session
 
 
+def _size(columns: Sequence[str]) -> Column:
+    return sum(F.coalesce(F.octet_length(column), F.lit(0)).cast("bigint") for column in columns)
+
+
 def _sampling(rows: DataFrame, rows_per_task: int, spacing: int) -> tuple[Column, Column]:
     """Whether a row is in a sample of one row per ``spacing`` bytes, and the bytes that it then stands for.
 
     A row weighs the bytes of its values, but at least so many that ``rows_per_task`` rows fill a task. Its chance
     follows its weight, so that a few very long rows are not overlooked.
     """
-    size = sum(F.coalesce(F.octet_length(column), F.lit(0)).cast("bigint") for column in rows.columns)
-    weight = F.greatest(size, F.lit(ceil(BYTES_PER_SORT.of(rows.sparkSession) / rows_per_task)))
+    weight = F.greatest(_size(rows.columns), F.lit(ceil(BYTES_PER_SORT.of(rows.sparkSession) / rows_per_task)))
     return F.rand(0) * spacing < weight, F.greatest(weight, F.lit(spacing))
 
 
 def _range_ends(rows: DataFrame, key: Sequence[str], count: int) -> tuple[DataFrame, int]:
-    """The keys at which a task is full, as one ascending array, and their number.
-
-    They are estimated from a sample, and staged because every task has to see the same.
-    """
+    """The keys at which a task is full, estimated from a sample, in the form of `_staged_ends`."""
     spark = rows.sparkSession
     full = BYTES_PER_SORT.of(spark)
     rows_per_task = max(1, ceil(count / task_count(spark, count)))
     is_sampled, weight = _sampling(rows, rows_per_task, ceil(full / _SAMPLED_PER_RANGE))
-    sample = rows.where(is_sampled).select(F.struct(*key).alias("key"), weight.alias("weight"))
-    so_far = F.sum("weight").over(Window.orderBy("key").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    last = sample.withColumn("so_far", so_far).where(F.col("so_far") % full < F.col("weight"))
-    ends = last.agg(F.sort_array(F.collect_list("key")).alias("ends"))
+    sampled = rows.where(is_sampled).select(*key, weight.alias("_weight"))
+    sample, figures = stage_measured(sampled, size=F.sum(_size(key)))
+    if (figures["size"] or 0) <= full:
+        summed = sample.withColumn("_so_far", _running_weight(Window.orderBy(*key)))
+    else:
+        summed = _summed_in_parts(sample, key, full)
+    return _staged_ends(summed.where(F.col("_so_far") % full < F.col("_weight")), key)
+
+
+def _summed_in_parts(sample: DataFrame, key: Sequence[str], full: int) -> DataFrame:
+    """Add ``_so_far``, the weight up to each row in key order, to a sample that is too large to sort in one task."""
+    # Each task adds its number to the seed, so a small one would repeat the draws that chose the sample.
+    ends, cuts = _staged_ends(sample.where(F.rand(1 << 32) * full < _PARTS_PER_TASK * _size(key)), key)
+    parts = _with_range(sample, key, ends, cuts)
+    totals = parts.groupBy(RANGE).agg(F.sum("_weight").alias("_weight"))
+    earlier = totals.select(RANGE, (_running_weight(Window.orderBy(RANGE)) - F.col("_weight")).alias("_earlier"))
+    dealt = parts.join(F.broadcast(earlier), RANGE, "left").repartitionById(cuts + 1, RANGE)
+    return dealt.withColumn("_so_far", F.col("_earlier") + _running_weight(Window.partitionBy(RANGE).orderBy(*key)))
+
+
+def _running_weight(order: WindowSpec) -> Column:
+    return F.sum("_weight").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+
+def _staged_ends(last: DataFrame, key: Sequence[str]) -> tuple[DataFrame, int]:
+    """The keys of some rows as one ascending array, and their number. Staged because every task has to see the same."""
+    ends = last.agg(F.sort_array(F.collect_list(F.struct(*key))).alias("ends"))
     staged, figures = stage_measured(ends, cuts=F.max(F.size("ends")))
     return staged, figures["cuts"]
+
+
+def _with_range(rows: DataFrame, key: Sequence[str], ends: DataFrame, cuts: int) -> DataFrame:
+    """Add `RANGE`, the number of ranges that end before the row, which is found by binary search."""
+    ranged = rows.withColumns({"_key": F.struct(*key), RANGE: F.lit(0)})
+    for bit in reversed(range(cuts.bit_length())):
+        further = F.col(RANGE) + (1 << bit)
+        is_past = F.get(ends.scalar(), further - 1) < F.col("_key")
+        ranged = ranged.withColumn(RANGE, F.when(is_past, further).otherwise(F.col(RANGE)))
+    return ranged.drop("_key")

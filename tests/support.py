@@ -78,6 +78,23 @@ def held_bytes(frame) -> int:
     return sum(_plan_total(frame.select("*"), name, "peakMemory", until="ShuffleQueryStageExec") for name in operators)
 
 
+def sorted_bytes(frame) -> list[int]:
+    """Run a DataFrame, and list the bytes that each of its sorting tasks gets from a shuffle."""
+
+    def sizes(node, feeds_sort: bool) -> list[int]:
+        name = node.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
+            return sizes(node.executedPlan(), False)
+        if name.endswith("QueryStageExec"):
+            is_sorted = feeds_sort and name == "ShuffleQueryStageExec"
+            return [*(node.mapStats().get().bytesByPartitionId() if is_sorted else []), *sizes(node.plan(), False)]
+        children = map(node.children().apply, range(node.children().size()))
+        return [size for child in children for size in sizes(child, feeds_sort or name == "SortExec")]
+
+    frame.collect()
+    return sizes(frame._jdf.queryExecution().executedPlan(), False)
+
+
 def _plan_total(frame, operator: str, metric: str, until: str | None = None) -> int:
     def total(node) -> int:
         name = node.getClass().getSimpleName()

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from threading import current_thread, main_thread
+
 import pytest
 from pyspark.sql import functions as F
 
 from quadmill.operators.indexes import GRAPH_INDEXES, TRIPLE_INDEXES, in_index_order, sort_key
 from quadmill.plans import partitioning
-from quadmill.plans.staging import write_table
+from quadmill.plans.staging import stage_measured, write_table
 from quadmill.queries import store as store_jobs
 from quadmill.schemas import STATEMENT
 from quadmill.storage.quad_store import QuadStore
-from tests.support import held_bytes, in_order, link, literal, rows, shuffled_rows, statements
+from tests.support import held_bytes, in_order, link, literal, rows, shuffled_rows, sorted_bytes, statements
 from tests.test_growth import DATA, largest_task, loaded
 from tests.test_store import assert_holds
 
@@ -174,3 +176,27 @@ def test_statements_larger_than_a_task_are_indexed_whole(run_in_little_memory):
     data = DATA + [literal(s, "a:text", LONG_TEXT * 25) for s in ("a:", "a:5", "a:z")] * 2
     result, _ = run_in_little_memory(store_jobs.write_spoc, data)
     assert_positions(result, data, "SPOC")
+
+
+@pytest.fixture
+def staged(monkeypatch):
+    """The DataFrames that are staged to find out where an index is cut."""
+    frames = []
+
+    def record(frame, **metrics):
+        # Jobs of other tests may be running ahead in other threads.
+        if current_thread() is main_thread():
+            frames.append(frame)
+        return stage_measured(frame, **metrics)
+
+    monkeypatch.setattr(partitioning, "stage_measured", record)
+    return frames
+
+
+def test_the_sample_of_a_long_object_is_not_sorted_in_one_task(run_in_little_memory, staged):
+    data = DATA + [literal(f"a:{n}", "a:text", LONG_TEXT, "a:g", lang) for n in range(150) for lang in (None, "en")]
+    result, [written] = run_in_little_memory(store_jobs.write_cosp, data)
+    assert_positions(result, data, "COSP")
+    assert_bounded_bytes(written)
+    tasks = [size for frame in staged for size in sorted_bytes(frame)]
+    assert max(tasks) <= sum(tasks) / 5
