@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quadmill.plans.sizing import BYTES_PER_SORT, ROWS_PER_SORT, is_small
-from quadmill.plans.staging import stage_measured
+from quadmill.plans.staging import stage, stage_measured
 
 # The column in which `by_sized_range` numbers its ranges.
 RANGE = "_range"
@@ -28,6 +28,8 @@ _SAMPLED_COPIES = 50
 _SAMPLED_PER_RANGE = 100
 # A large sample is cut at random keys. Such parts are uneven, so on average this many of them fill a task.
 _PARTS_PER_TASK = 3
+# So many characters of a value nearly always tell on which side of a cut a row lies.
+_HEAD_LENGTH = 1024
 
 
 def task_count(spark: SparkSession, count: int) -> int:
@@ -124,10 +126,27 @@ def _range_ends(rows: DataFrame, key: Sequence[str], count: int) -> tuple[DataFr
     if (figures["size"] or 0) <= full:
         summed = sample.withColumn("_so_far", _running_weight(Window.orderBy(*key)))
     else:
-        summed = _summed_in_parts(sample, key, full)
+        summed = _summed_in_parts(stage(_with_short_keys(sample, key, full)), key, full)
     return _staged_ends(summed.where(F.col("_so_far") % full < F.col("_weight")), key)
 
 
+def _with_short_keys(sample: DataFrame, key: Sequence[str], full: int) -> DataFrame:
+    """End each sampled key after the start of its first long value, since every task holds the keys of all cuts.
+
+    A key stays whole if so many rows start the same way that a cut may have to fall between them.
+    """
+    heads, is_whole = {}, F.lit(True)
+    for column in key:
+        start = F.substring(column, 1, _HEAD_LENGTH)
+        heads[column] = F.when(is_whole, start)
+        is_whole &= ~F.length(start).eqNullSafe(_HEAD_LENGTH)
+    marked = sample.withColumn("_head", F.xxhash64(*heads.values()))
+    is_crowded = (F.count("*") > 1) & (F.sum("_weight") > _HOT_SHARE * full)
+    crowded = marked.groupBy("_head").agg(is_crowded.alias("_crowded")).where("_crowded")
+    values = [F.when(F.col("_crowded"), F.col(column)).otherwise(head).alias(column) for column, head in heads.items()]
+    return marked.join(F.broadcast(crowded), "_head", "left").select(*values, "_weight")
+
+
 def _summed_in_parts(sample: DataFrame, key: Sequence[str], full: int) -> DataFrame:
     """Add ``_so_far``, the weight up to each row in key order, to a sample that is too large to sort in one task."""
     # Each task adds its number to the seed, so a small one would repeat the draws that chose the sample.

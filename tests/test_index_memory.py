@@ -200,3 +200,19 @@ def test_the_sample_of_a_long_object_is_not_sorted_in_one_task(run_in_little_mem
     assert_bounded_bytes(written)
     tasks = [size for frame in staged for size in sorted_bytes(frame)]
     assert max(tasks) <= sum(tasks) / 5
+
+
+def test_the_cuts_that_every_task_holds_leave_out_most_of_a_long_literal(run_in_little_memory, staged):
+    data = DATA + [literal(s, "a:text", f"{n} {LONG_TEXT}") for n in range(50) for s in ("a:hub", f"a:{n}")]
+    result, [written] = run_in_little_memory(store_jobs.write_spoc, data)
+    assert_positions(result, data, "SPOC")
+    assert_bounded_bytes(written)
+    assert max(len(end.o_value) for end in staged[-1].first().ends) <= len(LONG_TEXT) / 5
+
+
+def test_shortened_cuts_keep_values_with_a_common_start_in_order_and_once(run_in_little_memory):
+    # Made-up values that part just before, at and after the length to which a cut is shortened.
+    values = ["é" * n + end for n in (1022, 1023, 1024, 1025) for end in ("", "ｅ", "\U0001d41e", LONG_TEXT)]
+    data = [literal(s, "a:text", value, g) for value in values for s in ("a:hub", value) for g in ("a:g", None)] * 2
+    result, _ = run_in_little_memory(store_jobs.write_spoc, data)
+    assert_positions(result, data, "SPOC")
