@@ -12,7 +12,7 @@ from quadmill.operators.statements import compare, literal_entries
 from quadmill.plans.concurrency import run_together
 from quadmill.plans.joins import join_on, with_keys
 from quadmill.plans.key_ranges import within_key_ranges
-from quadmill.plans.staging import DENSE_CODEC, stage
+from quadmill.plans.staging import DENSE_CODEC, stage, stage_counted, stage_measured
 from quadmill.schemas import DOCUMENT_KEY
 from quadmill.storage.quad_store import QuadStore
 from quadmill.storage.search_index import SearchIndex
@@ -25,22 +25,30 @@ def refresh_resources(store: QuadStore, index: SearchIndex, delivered: DataFrame
     ``uri`` and ``context`` the statements ``added``, ``removed`` and ``kept``, and the document's version and number of
     entries. Store and index each change at once and only if they differ, so a stopped run can simply be repeated.
     """
-    stored = with_keys(within_key_ranges(store.statements(), delivered, "s"), delivered, ["s", "g"])
-    compared = stage(compare(delivered, stage(stored, DENSE_CODEC), staged=True), DENSE_CODEC)
+    described, delivery = stage_measured(delivered.groupBy("s", "g").count(), statements=F.sum("count"))
+    near = within_key_ranges(store.statements(), delivered, "s")
+    stored, count = stage_counted(with_keys(near, described, ["s", "g"]), DENSE_CODEC)
     side = F.col("side")
+    is_entry = (side != "store") & (F.col("o_kind") == "literal")
+    compared, figures = stage_measured(
+        compare(delivered, stored, staged=True, count=count + (delivery["statements"] or 0)),
+        DENSE_CODEC,
+        entries=F.count_if(is_entry),
+    )
     resources = stage(
         compared.groupBy(F.col("s").alias("uri"), F.col("g").alias("context")).agg(
             F.count_if(side == "files").alias("added"),
             F.count_if(side == "store").alias("removed"),
             F.count_if(side == "both").alias("kept"),
-            F.bool_or((side != "store") & (F.col("o_kind") == "literal")).alias("has_literals"),
+            F.bool_or(is_entry).alias("has_literals"),
         )
     )
     before = index.documents()
-    replaced = replace_entries(before, literal_entries(compared.where(side != "store")), distinct=True)
+    entries, filled = literal_entries(compared.where(side != "store")), resources.where("has_literals")
+    replaced = replace_entries(before, entries, distinct=True, keys=filled, count=figures["entries"])
     deleted = select_documents(before, resources.where("NOT has_literals"))
     revise = partial(store.revise, compared.where(side == "files"), compared.where(side == "store"))
     run_together(store.spark, [revise, partial(index.revise, replaced, deleted)])
 
-    after = summarise(select_documents(index.documents(), resources)).select(*DOCUMENT_KEY, "doc_version", "entries")
-    return join_on(resources.drop("has_literals"), after, DOCUMENT_KEY, "left")
+    after = summarise(index.documents()).select(*DOCUMENT_KEY, "doc_version", "entries")
+    return join_on(resources.drop("has_literals"), select_documents(after, resources), DOCUMENT_KEY, "left")

@@ -71,14 +71,22 @@ def merge_in_sequence(documents: DataFrame, entries: DataFrame) -> DataFrame:
     return gather(values.withColumn("copies", F.greatest("stored", F.lit(1))))
 
 
-def replace_entries(documents: DataFrame, entries: DataFrame, distinct: bool = False) -> DataFrame:
+def replace_entries(
+    documents: DataFrame,
+    entries: DataFrame,
+    distinct: bool = False,
+    keys: DataFrame | None = None,
+    count: int | None = None,
+) -> DataFrame:
     """Make the entries the whole content of the documents they name, with one text value each.
 
     Returns the documents that this changes or creates. An entry with a null literal stands for an empty document. With
-    ``distinct``, no field holds a value twice.
+    ``distinct``, no field holds a value twice. The entries are read only once if they come with the ``keys`` of exactly
+    the documents that they name and with their rough ``count``.
     """
     copies = F.least("supplied", F.lit(1)) if distinct else F.col("supplied")
-    return _changed_documents(_tally_by_document(documents, entries).withColumn("copies", copies))
+    named = select_documents(documents, entries if keys is None else keys)
+    return _changed_documents(_tally_by_document(named, entries, count).withColumn("copies", copies))
 
 
 def select_documents(documents: DataFrame, keys: DataFrame) -> DataFrame:
@@ -183,11 +191,14 @@ def _tally(documents: DataFrame, entries: DataFrame, *further: Column) -> DataFr
     return _count_sides(union_all([stored, supplied]), *further)
 
 
-def _tally_by_document(documents: DataFrame, entries: DataFrame) -> DataFrame:
+def _tally_by_document(named: DataFrame, entries: DataFrame, count: int | None) -> DataFrame:
     """`_tally` for entries that all end up in their document's row. Counting and packing share one shuffle."""
-    sides = union_all([select_documents(documents, entries), entries.select(*DOCUMENT_KEY, *VALUE)])
-    # An entry counts in its own field and in the catch-all one, and so does the entry that it replaces.
-    sides = sides.repartition(*DOCUMENT_KEY) if is_small(sides) else by_key(sides, DOCUMENT_KEY, 4 * entries.count())
+    sides = union_all([named, entries.select(*DOCUMENT_KEY, *VALUE)])
+    if is_small(sides):
+        sides = sides.repartition(*DOCUMENT_KEY)
+    else:
+        # An entry counts in its own field and in the catch-all one, and so does the entry that it replaces.
+        sides = by_key(sides, DOCUMENT_KEY, 4 * (entries.count() if count is None else count))
     supplied = F.array(F.struct(*VALUE), entry(None, F.col("literal")))
     values = F.when(F.col("doc_version").isNull(), supplied).otherwise(_all_values())
     return _count_sides(sides.select(*HEAD, F.inline_outer(values)))

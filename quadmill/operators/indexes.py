@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quadmill.operators.statements import in_named_graphs
-from quadmill.plans.partitioning import RANGE, by_range, by_sized_range, without_hot_copies
+from quadmill.plans.partitioning import RANGE, Sample, by_range, by_sized_range, draw_sample, without_hot_copies
 from quadmill.plans.sizing import is_small
 
 TRIPLE_INDEXES = ("SPOC", "POSC", "OSPC")
@@ -26,25 +27,40 @@ def sort_key(index: str, encoded: bool = False) -> list[str]:
     return [column for slot in index for column in slots[slot]]
 
 
+def index_samples(statements: DataFrame) -> dict[str, Sample]:
+    """The sample of each index for `in_index_order`, all from one scan. A small table needs none."""
+    if is_small(statements):
+        return {}
+    sample, figures = draw_sample(statements, named=F.count("g"))
+    named = Sample(in_named_graphs(sample.rows), sample.size, figures["named"])
+    return {index: named if index in GRAPH_INDEXES else sample for index in INDEXES}
+
+
 def in_index_order(
     statements: DataFrame,
     index: str,
     count: int | None = None,
     collapse: Collapse | None = None,
+    sample: Sample | None = None,
 ) -> DataFrame:
     """Sort statements for an index; those that start with the graph leave out the default graph.
 
     The ranges are cut on the whole key, so a subject or predicate with most of the rows spans many files, and
     so does a stretch of long literals. In encoded statements, the object is the single column ``o``. ``count`` is
     roughly their number; without it they are counted. ``collapse`` may drop repeats within the ranges, which shares
-    the shuffle of the sort; statements with very many copies then lose them beforehand.
+    the shuffle of the sort; statements with very many copies then lose them beforehand. A large table is sampled,
+    unless it comes with a ``sample`` from `index_samples`, which may date from before its repeats were dropped.
     """
     rows = in_named_graphs(statements) if index in GRAPH_INDEXES else statements
     key = sort_key(index, "o" in rows.columns)
+    if sample is None and not is_small(rows):
+        sample, _ = draw_sample(rows)
     if collapse:
-        rows, count = without_hot_copies(rows)
-    cut, order = (by_range, key) if is_small(rows) else (by_sized_range, [*key, RANGE])
-    ranged = cut(rows, key, rows.count() if count is None else count)
+        rows = without_hot_copies(rows, sample)
+    if sample is None:
+        ranged, order = by_range(rows, key, rows.count() if count is None else count), key
+    else:
+        ranged, order = by_sized_range(rows, key, sample), [*key, RANGE]
     return (collapse(ranged, order) if collapse else ranged).drop(RANGE).sortWithinPartitions(*key)
 
 

@@ -70,16 +70,17 @@ def format_statements(statements: DataFrame) -> DataFrame:
     )
 
 
-def compare(delivered: DataFrame, stored: DataFrame, staged: bool = False) -> DataFrame:
+def compare(delivered: DataFrame, stored: DataFrame, staged: bool = False, count: int | None = None) -> DataFrame:
     """The distinct statements of both tables with the ``side`` they are on: ``files``, ``store`` or ``both``.
 
     Tables that are ``staged`` are cheap to sample, so they are compared in key ranges, which keep subjects together.
+    ``count`` is then roughly the number of rows in both; without it they are counted.
     """
     flagged = union_all(
         [delivered.selectExpr(*STATEMENT, "1 AS sides"), stored.selectExpr(*STATEMENT, "2 AS sides")]
     )
     if staged:
-        flagged = by_range(flagged, STATEMENT, flagged.count())
+        flagged = by_range(flagged, STATEMENT, flagged.count() if count is None else count)
     return flagged.groupBy(*STATEMENT).agg(F.expr("elt(bit_or(sides), 'files', 'store', 'both')").alias("side"))
 
 

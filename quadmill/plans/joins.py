@@ -141,12 +141,12 @@ class Sieve:
     """Splits any table, without a shuffle, into the rows that may have one of the wanted keys and all others.
 
     The verdict depends on the key alone, so it is the same in every table. A few percent of the other keys are suspects
-    too, and more once the filter has reached its largest size.
+    too, and more once the filter has reached its largest size. ``count`` is the number of wanted rows.
     """
 
-    def __init__(self, wanted: DataFrame, keys: Sequence[str]):
+    def __init__(self, wanted: DataFrame, keys: Sequence[str], count: int):
         self._keys = list(keys)
-        self._size = min(FILTER_WORDS, max(1 << 12, 1 << (wanted.count() // 8).bit_length()))
+        self._size = min(FILTER_WORDS, max(1 << 12, 1 << (count // 8).bit_length()))
         self._words = stage(_filter_words(wanted, keys, self._size))
 
     def suspects(self, rows: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from math import ceil
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quadmill.plans.sizing import BYTES_PER_SORT, ROWS_PER_SORT, is_small
@@ -22,9 +23,7 @@ _FINEST_CUT = 10
 _SPLIT_BYTES = 8 << 20
 # A row is hot if its copies alone would fill more than this share of a task.
 _HOT_SHARE = 0.2
-# Copies that the sample holds of a row that is just frequent enough to be hot.
-_SAMPLED_COPIES = 50
-# Rows that the sample holds of each range, whose size is then off by about a tenth.
+# Rows that the sample holds at least of a full range, whose size is then off by about a tenth.
 _SAMPLED_PER_RANGE = 100
 # A large sample is cut at random keys. Such parts are uneven, so on average this many of them fill a task.
 _PARTS_PER_TASK = 3
@@ -32,6 +31,14 @@ _PARTS_PER_TASK = 3
 _HEAD_LENGTH = 1024
 
 
+class Sample(NamedTuple):
+    """Staged ``rows``, with at most ``size`` bytes of values, that stand for a table of ``total`` rows."""
+
+    rows: DataFrame
+    size: int
+    total: int
+
+
 def task_count(spark: SparkSession, count: int) -> int:
     """The number of tasks for ``count`` rows."""
     full_tasks = count / ROWS_PER_SORT.of(spark)
@@ -45,12 +52,28 @@ def by_range(rows: DataFrame, key: Sequence[str], count: int) -> DataFrame:
     return opaque.repartitionByRange(task_count(rows.sparkSession, count), *key)
 
 
-def by_sized_range(rows: DataFrame, key: Sequence[str], count: int) -> DataFrame:
+def draw_sample(rows: DataFrame, **metrics: Column) -> tuple[Sample, dict[str, Any]]:
+    """Count and sample a table in one scan, which also takes the aggregates ``metrics`` of all its rows.
+
+    A row's chance follows its weight, so that a few very long rows are not overlooked. The sample holds whole rows,
+    each with the number that it ``_stands_for``, and so serves any order in which the table is sorted.
+    """
+    spark = rows.sparkSession
+    spacing = BYTES_PER_SORT.of(spark) / _SAMPLED_PER_RANGE
+    chance = F.least(_weight(spark, rows.columns, _HOT_SHARE * ROWS_PER_SORT.of(spark)) / spacing, F.lit(1.0))
+    whole = Observation()
+    counted = rows.observe(whole, *(metric.alias(name) for name, metric in {"rows": F.count("*"), **metrics}.items()))
+    sampled = counted.where(F.rand(0) < chance).withColumn("_stands_for", 1 / chance)
+    staged, figures = stage_measured(sampled, size=F.sum(_size(rows.columns)))
+    return Sample(staged, figures["size"] or 0, whole.get["rows"]), whole.get
+
+
+def by_sized_range(rows: DataFrame, key: Sequence[str], sample: Sample) -> DataFrame:
     """Like `by_range` for text or binary columns of any length: where rows are long, a range gets fewer of them.
 
     Adds the column `RANGE`. Grouping by the key and that column needs no further shuffle.
     """
-    ends, cuts = _range_ends(rows, key, count)
+    ends, cuts = _range_ends(rows, key, sample)
     return _with_range(rows, key, ends, cuts).repartitionById(cuts + 1, RANGE)
 
 
@@ -69,25 +92,24 @@ def distinct_in_order(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.withColumn("_copy", copy).where("_copy = 1").drop("_copy")
 
 
-def without_hot_copies(rows: DataFrame) -> tuple[DataFrame, int]:
-    """The rows, with those that repeat often enough to overload a task only once, and the number of all rows.
+def without_hot_copies(rows: DataFrame, sample: Sample | None) -> DataFrame:
+    """The rows, with those that repeat often enough to overload a task only once.
 
-    No cut by key can part the copies of a row. Hot rows are found in a sample that is taken during the count, and are
-    collapsed in the tasks that read them. The longer a row, the fewer copies make it hot.
+    No cut by key can part the copies of a row. Hot rows are found in the sample, which a small table can do without,
+    and are collapsed in the tasks that read them. The longer a row, the fewer copies make it hot.
     """
-    if is_small(rows):
-        return rows, rows.count()
-    hot_weight = _HOT_SHARE * BYTES_PER_SORT.of(rows.sparkSession)
-    is_sampled, weight = _sampling(rows, ROWS_PER_SORT.of(rows.sparkSession), ceil(hot_weight / _SAMPLED_COPIES))
+    if sample is None:
+        return rows
+    spark = rows.sparkSession
     digest = F.xxhash64(*rows.columns)
-    sampled = rows.select(F.when(is_sampled, digest).alias("digest"), weight.alias("weight"))
-    copies = sampled.groupBy("digest").agg(F.count("*").alias("count"), F.sum("weight").alias("weight"))
-    frequent = F.when((F.col("count") > 1) & (F.col("weight") > hot_weight), F.col("digest"))
-    count, hot = copies.agg(F.sum("count"), F.collect_list(frequent)).first()
+    weight = F.col("_stands_for") * _weight(spark, rows.columns, ROWS_PER_SORT.of(spark))
+    is_frequent = (F.count("*") > 1) & (F.sum(weight) > _HOT_SHARE * BYTES_PER_SORT.of(spark))
+    copies = sample.rows.groupBy(digest.alias("digest")).agg(is_frequent.alias("frequent"))
+    hot = [row.digest for row in copies.where("frequent").collect()]
     if not hot:
-        return rows, count or 0
+        return rows
     is_hot = digest.isin(hot)
-    return rows.where(~is_hot).union(rows.where(is_hot).distinct()), count
+    return rows.where(~is_hot).union(rows.where(is_hot).distinct())
 
 
 def with_small_splits(spark: SparkSession) -> SparkSession:
@@ -105,28 +127,22 @@ def _size(columns: Sequence[str]) -> Column:
     return sum(F.coalesce(F.octet_length(column), F.lit(0)).cast("bigint") for column in columns)
 
 
-def _sampling(rows: DataFrame, rows_per_task: int, spacing: int) -> tuple[Column, Column]:
-    """Whether a row is in a sample of one row per ``spacing`` bytes, and the bytes that it then stands for.
-
-    A row weighs the bytes of its values, but at least so many that ``rows_per_task`` rows fill a task. Its chance
-    follows its weight, so that a few very long rows are not overlooked.
-    """
-    weight = F.greatest(_size(rows.columns), F.lit(ceil(BYTES_PER_SORT.of(rows.sparkSession) / rows_per_task)))
-    return F.rand(0) * spacing < weight, F.greatest(weight, F.lit(spacing))
+def _weight(spark: SparkSession, columns: Sequence[str], rows_per_task: float) -> Column:
+    """A row weighs the bytes of its values, but at least so many that ``rows_per_task`` rows fill a task."""
+    return F.greatest(_size(columns), F.lit(ceil(BYTES_PER_SORT.of(spark) / rows_per_task)))
 
 
-def _range_ends(rows: DataFrame, key: Sequence[str], count: int) -> tuple[DataFrame, int]:
-    """The keys at which a task is full, estimated from a sample, in the form of `_staged_ends`."""
+def _range_ends(rows: DataFrame, key: Sequence[str], sample: Sample) -> tuple[DataFrame, int]:
+    """The keys at which a task is full, estimated from the sample, in the form of `_staged_ends`."""
     spark = rows.sparkSession
     full = BYTES_PER_SORT.of(spark)
-    rows_per_task = max(1, ceil(count / task_count(spark, count)))
-    is_sampled, weight = _sampling(rows, rows_per_task, ceil(full / _SAMPLED_PER_RANGE))
-    sampled = rows.where(is_sampled).select(*key, weight.alias("_weight"))
-    sample, figures = stage_measured(sampled, size=F.sum(_size(key)))
-    if (figures["size"] or 0) <= full:
-        summed = sample.withColumn("_so_far", _running_weight(Window.orderBy(*key)))
+    rows_per_task = max(1, ceil(sample.total / task_count(spark, sample.total)))
+    weight = F.ceil(F.col("_stands_for") * _weight(spark, rows.columns, rows_per_task))
+    weighed = sample.rows.select(*key, weight.alias("_weight"))
+    if sample.size <= full:
+        summed = weighed.coalesce(1).withColumn("_so_far", _running_weight(Window.orderBy(*key)))
     else:
-        summed = _summed_in_parts(stage(_with_short_keys(sample, key, full)), key, full)
+        summed = _summed_in_parts(stage(_with_short_keys(weighed, key, full)), key, full)
     return _staged_ends(summed.where(F.col("_so_far") % full < F.col("_weight")), key)
 
 

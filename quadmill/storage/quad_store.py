@@ -10,14 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadmill.operators.counters import add_counters, count_statements, subtract_counters
-from quadmill.operators.indexes import GRAPH_INDEXES, INDEXES, in_index_order, index_for, sort_key
+from quadmill.operators.indexes import GRAPH_INDEXES, INDEXES, in_index_order, index_for, index_samples, sort_key
 from quadmill.operators.statements import outside_graphs
 from quadmill.plans.concurrency import run_together
 from quadmill.plans.joins import Sieve, join_on, prefilter, union_all
 from quadmill.plans.key_ranges import within_key_ranges
 from quadmill.plans.partitioning import by_key, by_range, distinct_in_order, with_small_splits
 from quadmill.plans.sizing import is_small
-from quadmill.plans.staging import DENSE_CODEC, stage, stage_counted, write_measured, write_table
+from quadmill.plans.staging import DENSE_CODEC, stage_counted, stage_measured, write_measured, write_table
 from quadmill.schemas import OBJECT
 from quadmill.storage.layers import LayeredTables, Snapshot
 
@@ -114,18 +114,23 @@ class QuadStore(LayeredTables):
         not retracted join the new statements in a further layer.
         """
         base = self.snapshot()
-        retracted = retracted.select(*self.columns)
-        sieve = Sieve(retracted, self.columns)
+        retracted, figures = stage_measured(retracted.select(*self.columns), DENSE_CODEC, keyed=F.count("s"))
+        sieve = Sieve(retracted, self.columns, figures["rows"])
         layers, added = [], [new.select(*self.columns)]
         for layer in base.layers:
             stored = self._table([layer], "SPOC")
-            near = sieve.suspects(within_key_ranges(stored, retracted, "s"))
-            if join_on(near, retracted, self.columns, "semi").isEmpty():
+            # A null subject lies in no key range.
+            near = within_key_ranges(stored, retracted, "s") if figures["keyed"] == figures["rows"] else stored
+            if sieve.suspects(near).isEmpty():
                 layers.append(layer)
                 continue
-            suspects, count = stage_counted(sieve.suspects(stored))
-            added.append(stage(join_on(suspects, retracted, self.columns, "anti")))
-            if count < stored.count():
+            suspects, suspected = stage_counted(sieve.suspects(stored))
+            survivors, spared = stage_counted(join_on(suspects, retracted, self.columns, "anti"))
+            if spared == suspected:
+                layers.append(layer)
+                continue
+            added.append(survivors)
+            if not sieve.others(stored).isEmpty():
                 layers.append(self._filtered_layer(base, layer, sieve.others, suspects))
         if layers == list(base.layers) and new.isEmpty():
             return
@@ -157,7 +162,10 @@ class QuadStore(LayeredTables):
         rows = self._table(layers, name)
         if is_small(rows):
             return rows
-        return LayeredTables(with_small_splits(self.spark), self.location)._read(layers, name, rows.schema.toDDL())
+        session = with_small_splits(self.spark)
+        # A file holds a task's worth of rows, so no split takes two files, however well they are compressed.
+        session.conf.set("spark.sql.files.openCostInBytes", session.conf.get("spark.sql.files.maxPartitionBytes"))
+        return LayeredTables(session, self.location)._read(layers, name, rows.schema.toDDL())
 
     def _write_layer(
         self, base: Snapshot, statements: DataFrame, before_write: WriteHook | None = None
@@ -165,12 +173,15 @@ class QuadStore(LayeredTables):
         """The new layer, or none if there are no statements, and its size.
 
         SPOC is written first, so that the statements are computed only once. Every other table is made from the index
-        that is nearest to its own order, whose rows compress or add up best in the shuffle.
+        that is nearest to its own order, whose rows compress or add up best in the shuffle. One sample of the
+        statements tells where to cut all six indexes.
         """
         announce = before_write or (lambda table: None)
         layer = self._new_layer(base)
         announce("SPOC")
-        ordered = in_index_order(statements.select(*self.columns), "SPOC", collapse=distinct_in_order)
+        statements = statements.select(*self.columns)
+        samples = index_samples(statements)
+        ordered = in_index_order(statements, "SPOC", collapse=distinct_in_order, sample=samples.get("SPOC"))
         _, figures = write_measured(ordered, self._path(layer, "SPOC"), DENSE_CODEC, named=F.count("g"))
         if not figures["rows"]:
             return [], 0
@@ -180,7 +191,8 @@ class QuadStore(LayeredTables):
             if table == COUNTERS:
                 rows = count_statements(source, self.object_columns)
             else:
-                rows = in_index_order(source, table, figures["named" if table in GRAPH_INDEXES else "rows"])
+                count = figures["named" if table in GRAPH_INDEXES else "rows"]
+                rows = in_index_order(source, table, count, sample=samples.get(table))
             rows.write.parquet(self._path(layer, table), compression=DENSE_CODEC)
             if table in _FEEDS:
                 feed(table)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections import Counter
 from pathlib import Path
 
@@ -67,6 +68,20 @@ def scanned_rows(frame) -> int:
     return _plan_total(frame, "FileSourceScanExec", "numOutputRows")
 
 
+def rows_read(spark, action) -> int:
+    """Call a function, and count the rows that all its Spark jobs read from files."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(status.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
 def shuffled_rows(frame) -> int:
     """Run a DataFrame, and count the rows that it shuffles."""
     return _plan_total(frame, "ShuffleExchangeExec", "shuffleRecordsWritten")
