bulk_load_encoded: count term uses for both loads in one pass

Symptom: The uses of each term were counted from four indexes after the first load, and from scratch again after the second.
Evidence: On the ten-times tables that last step read 20.0 M of the query's 58.6 M rows in 10 file scans, and joined the dictionary twice.
Fix: Take the uses of predicates, objects and graphs from the stored counters and only those of subjects from an index. Each layer and the dictionary are read once and give the figures for both times.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2636 -> 2392 s, shuffle 7.47 -> 7.09 GB, spill 0.00 -> 0.00 GB, read 9.57 -> 6.29 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 336 -> 268 MB; at 6 GB of input CPU 11519 -> 10532 s, shuffle 44.24 -> 42.16 GB, spill 0.00 -> 0.00 GB, read 57.00 -> 37.46 GB, longest task 38 -> 42 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 2368 -> 2292 s, shuffle 7.56 -> 7.20 GB, spill 0.00 -> 0.00 GB, read 9.91 -> 6.54 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 336 -> 268 MB.

@@ -73,17 +73,16 @@ def bulk_load_encoded(spark: SparkSession, data_dir: str, output: str | None = N
     """Load the earlier loads and then the delivery into a store of term ids; return the dictionary after each."""
     store = EncodedStore(spark, output_folder(spark, output))
     store.load(read_quads(spark, data_dir))
-    before = store.term_uses().selectExpr("term_id AS id_before", "uses AS uses_before")
+    before = store.contents()
     store.load(read_delivery(spark, data_dir).read(f"{store.location}/quarantine"))
-    compared = store.term_uses().join(before, F.col("term_id") == F.col("id_before"), "left")
-    return compared.selectExpr(
+    return store.term_uses(before).selectExpr(
         "kind",
         f"IF(kind = 'bnode', '{BLANK_PREFIX}', term_value) AS term_value",
         "datatype",
         "lang",
-        "id_before",
+        "IF(known_before, term_id, NULL) AS id_before",
         "term_id AS id_after",
-        "coalesce(uses_before, 0) AS uses_before",
+        "uses_before",
         "uses AS uses_after",
     )
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,11 +12,18 @@ from quadmill.operators.dictionary import TERM_COLUMNS, build_dictionary, decode
 from quadmill.plans.joins import union_all
 from quadmill.plans.staging import DENSE_CODEC, append_absent, empty_table
 from quadmill.schemas import strings
-from quadmill.storage.quad_store import QuadStore
+from quadmill.storage.quad_store import COUNTERS, QuadStore
 
 DICTIONARY_SCHEMA = f"{strings(TERM_COLUMNS)}, term_id binary"
 
 
+class Contents(NamedTuple):
+    """The names of a store's layers and dictionary files at one time. Loads only add to both."""
+
+    layers: Sequence[str]
+    dictionary_files: Sequence[str]
+
+
 class EncodedStore(QuadStore):
     """``s``, ``p``, ``o`` and ``g`` are ids. They are hashes, so no load has to look a term up to encode it."""
 
@@ -33,18 +43,38 @@ class EncodedStore(QuadStore):
             return empty_table(self.spark, DICTIONARY_SCHEMA)
         return self.spark.read.schema(DICTIONARY_SCHEMA).parquet(self._dictionary_path())
 
-    def term_uses(self) -> DataFrame:
-        """The dictionary with the number of stored statement slots that hold each term (``uses``)."""
-        # Each slot is read from an index that starts with it, where the uses of a term add up before the shuffle.
-        leading = zip(self.columns, ("SPOC", "POSC", "OSPC", "CSPO"))
-        layers = self.snapshot().layers
-        slots = union_all(self._in_small_splits(layers, index).select(slot).toDF("term_id") for slot, index in leading)
-        uses = slots.groupBy("term_id").agg(F.count("*").alias("uses"))
-        return self.dictionary().join(uses, "term_id", "left").fillna(0, ["uses"])
+    def contents(self) -> Contents:
+        return Contents(self.snapshot().layers, [path.rpartition("/")[2] for path in self.dictionary().inputFiles()])
+
+    def term_uses(self, before: Contents | None = None) -> DataFrame:
+        """The dictionary with the number of stored statement slots that hold each term (``uses``).
+
+        Given the `contents` at an earlier time, it also says whether each term was ``known_before`` and gives its
+        ``uses_before``. What both times share is read once.
+        """
+        now, then = self.snapshot().layers, before.layers if before else []
+        shared = self._slot_counts([layer for layer in now if layer in then])
+        added = self._slot_counts([layer for layer in now if layer not in then])
+        replaced = self._slot_counts([layer for layer in then if layer not in now])
+        slots = union_all(
+            [shared.withColumn("n_before", F.col("n")), added, replaced.withColumnRenamed("n", "n_before")]
+        )
+        uses = slots.groupBy("term_id").agg(F.sum("n").alias("uses"), F.sum("n_before").alias("uses_before"))
+        files = before.dictionary_files if before else []
+        known = F.col("_metadata.file_name").isin(*files) if files else F.lit(False)
+        terms = self.dictionary().withColumn("known_before", known)
+        counted = terms.join(uses, "term_id", "left").fillna(0, ["uses", "uses_before"])
+        return counted if before else counted.drop("known_before", "uses_before")
 
     def decoded(self, index: str = "SPOC") -> DataFrame:
         """The plain statements of an index."""
         return decode_statements(self.index(index).toDF(*(f"{slot}_id" for slot in self.columns)), self.dictionary())
 
+    def _slot_counts(self, layers: Sequence[str]) -> DataFrame:
+        """Rows whose ``n`` add up to the uses of each ``term_id``. The counters hold them for all but subjects."""
+        subjects = self._in_small_splits(layers, "SPOC").selectExpr("s AS term_id", "1L AS n")
+        counted = "CASE stat WHEN 'C' THEN g WHEN 'P' THEN p ELSE o END AS term_id"
+        return subjects.union(self._in_small_splits(layers, COUNTERS).selectExpr(counted, "n"))
+
     def _dictionary_path(self) -> str:
         return f"{self.location}/dictionary"

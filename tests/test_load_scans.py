@@ -8,8 +8,9 @@ from quadmill.jobs.loads import Warehouse
 from quadmill.jobs.refresh import refresh_resources
 from quadmill.plans import joins
 from quadmill.plans.staging import stage
+from quadmill.storage.encoded_store import EncodedStore
 from quadmill.storage.quad_store import QuadStore
-from tests.support import document, documents, in_order, link, literal, rows, rows_read, statements
+from tests.support import document, documents, in_order, link, literal, rows, rows_read, scanned_rows, statements
 from tests.test_growth import file_rows, largest_task
 from tests.test_store import assert_holds
 
@@ -78,3 +79,21 @@ def test_a_refresh_takes_nulls_repeats_and_an_empty_delivery(session, tmp_path):
     before = store.snapshot(), index.snapshot()
     assert refresh_resources(store, index, statements(session, [])).isEmpty()
     assert (store.snapshot(), index.snapshot()) == before
+
+
+def test_the_uses_of_terms_at_two_times_come_from_one_reading(spark, tmp_path):
+    first = [link("a:s", "a:p", "a:s", "a:s"), literal("a:s", None, ""), literal(None, "a:p", None)] * 2
+    store = EncodedStore(spark, str(tmp_path))
+    assert store.term_uses(store.contents()).isEmpty()
+    store.load(statements(spark, first))
+    before = store.contents()
+    store.load(statements(spark, [*first, literal("_:b", "a:p", "", "a:g")]))
+    columns = "term_value", "known_before", "uses_before", "uses"
+    expected = [("", True, 1, 2), ("_:b", False, 0, 1), ("a:g", False, 0, 1), ("a:p", True, 2, 3), ("a:s", True, 4, 4)]
+    assert rows(store.term_uses(before), *columns) == expected
+    counters = sum(sum(file_rows(folder)) for folder in tmp_path.glob("layers/*/counters"))
+    assert scanned_rows(store.term_uses(before)) <= store.size() + counters + len(expected)
+
+    store.compact()
+    assert rows(store.term_uses(before), *columns) == expected
+    assert rows(store.term_uses(), "term_value", "uses") == [(term, uses) for term, *_, uses in expected]
