bulk_load_append: compare only the counters that the load raised

Symptom: To report which counters rose, the query added up every counter in the store twice and then shuffled them all again.
Evidence: On the ten-times tables that step read 6.8 M rows and shuffled 128 MB, with 117 MB in its largest task, to return 327,830 rows.
Fix: Read the increments that the load wrote, keep only the earlier counters that they can touch, and add the two in one grouping.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2123 -> 1923 s, shuffle 6.40 -> 5.19 GB, spill 0.00 -> 0.00 GB, read 5.41 -> 3.55 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 8614 -> 8481 s, shuffle 38.72 -> 30.81 GB, spill 5.76 -> 4.70 GB, read 32.12 -> 21.05 GB, longest task 45 -> 44 s, peak JVM execution memory of a task 1174 -> 906 MB; with hot keys, at 1 GB of input CPU 2238 -> 2197 s, shuffle 6.91 -> 5.55 GB, spill 0.00 -> 0.00 GB, read 5.88 -> 3.86 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 336 -> 403 MB.

@@ -41,16 +41,22 @@ def subtract_counters(counters: DataFrame, removed: DataFrame) -> DataFrame:
     return add_counters(counters, removed.withColumn("n", -F.col("n"))).where("n != 0")
 
 
-def compare_counters(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The counters whose totals differ, with ``n_before`` and ``n_after``. A missing counter is zero."""
+def compare_counters(before: DataFrame, after: DataFrame, increments: bool = False) -> DataFrame:
+    """The counters whose totals differ, with ``n_before`` and ``n_after``. A missing counter is zero.
+
+    With ``increments``, ``after`` holds only what was added to ``before``, and hardly any other counter is shuffled.
+    """
+    only_raised = increments and not is_small(before)
+    if only_raised:
+        before = prefilter(before, after, COUNTER_KEY)
     sides = union_all(
         [
-            before.selectExpr(*COUNTER_KEY, "n AS n_before", "0L AS n_after"),
+            before.selectExpr(*COUNTER_KEY, "n AS n_before", "n AS n_after" if increments else "0L AS n_after"),
             after.selectExpr(*COUNTER_KEY, "0L AS n_before", "n AS n_after"),
         ]
     )
     if not is_small(sides):
-        sides = by_key(sides, COUNTER_KEY, sides.count())
+        sides = by_key(sides, COUNTER_KEY, 2 * after.count() if only_raised else sides.count())
     totals = sides.groupBy(*COUNTER_KEY).agg(F.sum("n_before").alias("n_before"), F.sum("n_after").alias("n_after"))
     return totals.where("n_before != n_after")
 

@@ -46,9 +46,9 @@ def bulk_load_append(
     options = LoadOptions(source, output_folder(spark, output))
     store = QuadStore(spark, options.location)
     store.add(read_quads(spark, data_dir))
-    before = store.counters()
+    before, layers = store.counters(), store.snapshot().layers
     loads.bulk_load(spark, options, read_delivery(spark, data_dir))
-    return hide_labels(compare_counters(before, store.counters()))
+    return hide_labels(compare_counters(before, store.counters(since=layers), increments=True))
 
 
 def bulk_load_resume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

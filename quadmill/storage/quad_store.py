@@ -47,9 +47,12 @@ class QuadStore(LayeredTables):
     def size(self) -> int:
         return self.statements().count() if self.snapshot().layers else 0
 
-    def counters(self) -> DataFrame:
-        """One row per counter."""
-        layers = self.snapshot().layers
+    def counters(self, since: Sequence[str] = ()) -> DataFrame:
+        """One row per counter; or only what loads have added ``since`` the store had these layers."""
+        current = self.snapshot().layers
+        if not set(since) <= set(current):
+            raise ValueError(f"layers of {self.location} were rewritten in the meantime")
+        layers = [layer for layer in current if layer not in since]
         rows = self._table(layers, COUNTERS)
         if len(layers) < 2:
             return rows

@@ -6,11 +6,23 @@ import pytest
 
 from quadmill.jobs.loads import Warehouse
 from quadmill.jobs.refresh import refresh_resources
+from quadmill.operators.counters import compare_counters
 from quadmill.plans import joins
 from quadmill.plans.staging import stage
 from quadmill.storage.encoded_store import EncodedStore
 from quadmill.storage.quad_store import QuadStore
-from tests.support import document, documents, in_order, link, literal, rows, rows_read, scanned_rows, statements
+from tests.support import (
+    document,
+    documents,
+    in_order,
+    link,
+    literal,
+    rows,
+    rows_read,
+    scanned_rows,
+    shuffled_rows,
+    statements,
+)
 from tests.test_growth import file_rows, largest_task
 from tests.test_store import assert_holds
 
@@ -97,3 +109,19 @@ def test_the_uses_of_terms_at_two_times_come_from_one_reading(spark, tmp_path):
     store.compact()
     assert rows(store.term_uses(before), *columns) == expected
     assert rows(store.term_uses(), "term_value", "uses") == [(term, uses) for term, *_, uses in expected]
+
+
+def test_counters_that_a_load_leaves_alone_are_not_shuffled(session, tmp_path):
+    odd = [literal("a:s", None, None), literal("a:s", "a:p0", "", "a:g")]
+    store = QuadStore(session, str(tmp_path))
+    store.add(statements(session, numbered(1000) + odd))
+    before, layers = store.counters(), store.snapshot().layers
+    assert compare_counters(before, store.counters(since=layers), increments=True).isEmpty()
+
+    store.add(statements(session, [*odd, literal("a:t", None, None), literal(None, "a:p0", "", "a:h")] * 2))
+    risen = compare_counters(before, store.counters(since=layers), increments=True)
+    assert shuffled_rows(risen) < 50
+    assert rows(risen) == rows(compare_counters(before, store.counters()))
+    assert rows(risen.where("stat = 'C'"), "g", "n_before", "n_after") == [(None, 501, 502), ("a:h", 0, 1)]
+    with pytest.raises(ValueError):
+        store.counters(since=["merged-away"])
